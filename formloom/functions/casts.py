@@ -63,6 +63,11 @@ def cell_text(cell: Column, column_type: str) -> Column:
     return text(cell) if column_type == "variant" else cell.cast("string")
 
 
+def show(cell: Column, column_type: str) -> Column:
+    """A typed cell as text: variants as compact JSON, dates as YYYY-MM-DD."""
+    return compact_json(cell) if column_type == "variant" else cell.cast("string")
+
+
 def convert(cell: Column, from_type: str, to_type: str) -> Column:
     """Take a typed cell as a JSON value, dates as strings, and read that as another type."""
     if from_type == to_type:
@@ -97,7 +102,7 @@ def _shown_scalar(cell: Column) -> Column:
 
 
 def shown(cell: Column) -> Column:
-    """A :func:`typed_cell` as text: variants as compact JSON, dates as YYYY-MM-DD."""
+    """A :func:`typed_cell` as :func:`show` would print its value."""
     return F.coalesce(_shown_scalar(cell), compact_json(cell["variant"]))
 
 

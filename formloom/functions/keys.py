@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from formloom.config import Product
 
 
-def surrogate_key(*parts: Column | str) -> Column:
-    """Lower-case hex SHA-256 of the parts joined without a separator; NULL if any part is."""
-    return F.sha2(F.concat(*parts), 256)
+def surrogate_key(value: Column | str) -> Column:
+    """The SHA-256 of a text in lower-case hex."""
+    return F.sha2(value, 256)
 
 
-def document_key(product: Product, suffix: Column | str) -> Column:
-    """The key of something inside one tenant's document: a field, a value or a nested row."""
-    return surrogate_key("tenant_id", product.id_column, suffix)
+def document_key_sql(product: Product, suffix: str) -> str:
+    """SQL for the key of a field or value inside one tenant's document; NULL if that is NULL.
+
+    The tenant, the document's id and the expression ``suffix`` are hashed without separators.
+    """
+    return f"sha2(concat(tenant_id, {product.id_column}, {suffix}), 256)"
+
+
+def document_key(product: Product, suffix: str) -> Column:
+    """:func:`document_key_sql` as a column."""
+    return F.expr(document_key_sql(product, suffix))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formloom.config import AWARD, Product
 from formloom.operators.documents import parse_documents
 from formloom.operators.model import Model
+from formloom.session import TUNING, fill_in
 from formloom.sources.scratch import new_folder
 from formloom.sources.tables import loaded_between, read_table
 from formloom.sources.warehouse import Warehouse
@@ -21,6 +22,7 @@ def deliveries(
     spark: SparkSession, data_dir: str, product: Product = AWARD, before: datetime | None = None
 ) -> DataFrame:
     """A product's raw table, whole or as it was at an earlier moment."""
+    fill_in(spark, TUNING)
     return loaded_between(read_table(spark, data_dir, f"{product.name}_versions"), end=before)
 
 

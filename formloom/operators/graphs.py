@@ -68,6 +68,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr(turned).distinct()
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in "ab")
+    target = f"min(least({a}, {b})).node"
+    if seed % 2 == 0:
+        # Sending leaves to their neighbour folds a hub's whole star at once. Two leaves would only
+        # trade places that way, hence every other pass.
+        target = f"if(count(*) = 1, min(b), {target})"
+    return edges.groupBy("a").agg(F.expr(target)).toDF("node", "component")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by edges ``a``-``b``, a ``component`` label.
 
@@ -79,10 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(_both_ways(edges))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        seed = F.lit(len(merges))
-        a, b = (F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in "ab")
-        least = F.min(F.least(a, b))["node"].alias("component")
-        merge = checkpoint(edges.groupBy(F.col("a").alias("node")).agg(least))
+        merge = checkpoint(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         edges = checkpoint(
             _both_ways(

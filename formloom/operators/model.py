@@ -25,7 +25,7 @@ class Field:
     """A form field as a column: its name there, the element id it is filled from, and its type."""
 
     name: str
-    element_id: str | None
+    element_id: str
     column_type: str
     is_bridge: bool = False
     comment: str | None = None

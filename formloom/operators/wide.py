@@ -1,53 +1,75 @@
 """Pivoting forms into typed wide rows, and merging such rows.
 
 Tenants have different columns, so pivoting takes two steps. :func:`with_cells` types the answers
-of all tenants in one plan, as an array in each tenant's column order. :func:`spread` then names the
-entries of one tenant's array, which is a plain projection. Neither step shuffles.
+of all tenants in one plan, into one array per column type. :func:`spread` then names the entries
+of one tenant's arrays, which is a plain projection. Neither step shuffles.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formloom.config import SPARK_TYPES, type_name
-from formloom.functions.casts import convert, typed_cell
+from formloom.config import FIELD_TYPES, SPARK_TYPES, type_name
+from formloom.functions.casts import convert, read_as
 from formloom.operators.model import Field
-from formloom.sources.scratch import broadcast_if_small
-from formloom.sources.tables import local_table
+from formloom.sources.scratch import local_lookup
 
 
 @cache
 def _cells() -> Column:
-    return F.transform(
-        "slots", lambda slot: typed_cell(F.try_element_at("answers", slot["id"]), slot["type"])
-    )
+    def of_type(column_type: str) -> Column:
+        return F.transform(
+            f"slots.{column_type}.id",
+            lambda element_id: read_as(F.try_element_at("answers", element_id), column_type),
+        ).alias(column_type)
+
+    return F.struct(*map(of_type, FIELD_TYPES))
 
 
 def with_cells(forms: DataFrame, by: str, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
     """Add ``cells``: a row's ``answers`` to the fields listed for its value of the column ``by``.
 
-    ``slots`` holds the name, id and type of each cell. Both are NULL where nothing is listed.
+    ``cells`` has an array for each field type, and ``slots`` has the name and element id of each
+    entry in arrays of the same shape. Rows for which nothing is listed are dropped.
     """
-    slots = [
-        (owner, [(field.name, field.element_id, field.column_type) for field in owned])
-        for owner, owned in fields.items()
-    ]
-    schema = f"{by} string, slots array<struct<name:string,id:string,type:string>>"
-    lookup = broadcast_if_small(local_table(forms.sparkSession, slots, schema), len(repr(slots)))
-    return forms.join(lookup, by, "left").withColumn("cells", _cells())
+
+    def slots(owned: Sequence[Field]) -> dict[str, list[tuple[str, str]]]:
+        return {
+            column_type: [(f.name, f.element_id) for f in owned if f.column_type == column_type]
+            for column_type in FIELD_TYPES
+        }
+
+    arrays = ",".join(f"`{name}`:array<struct<name:string,id:string>>" for name in FIELD_TYPES)
+    owners = [(owner, slots(owned)) for owner, owned in fields.items()]
+    lookup = local_lookup(forms.sparkSession, owners, f"{by} string, slots struct<{arrays}>")
+    return forms.join(lookup, by).withColumn("cells", _cells())
+
+
+def has_unreadable_answer() -> Column:
+    """Whether a row of :func:`with_cells` has an answer that does not fit its field's type."""
+
+    def misfit(slot: Column, cell: Column) -> Column:
+        return cell.isNull() & F.map_contains_key("answers", slot["id"])
+
+    misfits = (F.zip_with(f"slots.{name}", f"cells.{name}", misfit) for name in FIELD_TYPES)
+    return reduce(or_, (F.array_contains(found, True) for found in misfits))
 
 
 def spread(rows: DataFrame, keep: Sequence[str], fields: Sequence[Field]) -> DataFrame:
     """The columns to ``keep``, followed by one typed column for each entry of ``cells``."""
-    cells = (
-        f"cells[{at}].`{field.column_type}` AS `{field.name}`" for at, field in enumerate(fields)
-    )
-    return rows.selectExpr(*keep, *cells)
+    taken: Counter[str] = Counter()
+    columns = []
+    for field in fields:
+        columns.append(f"cells.`{field.column_type}`[{taken[field.column_type]}] AS `{field.name}`")
+        taken[field.column_type] += 1
+    return rows.selectExpr(*keep, *columns)
 
 
 def column_for(field: Field, **notes: object) -> T.StructField:

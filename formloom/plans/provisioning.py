@@ -66,7 +66,7 @@ def route_documents(raw: DataFrame, namespace: Namespace, product: Product = AWA
         .join(directory.side(tenants), "tenant_id")
     )
     destination = F.when(F.col("held"), _HOLDING_AREA).otherwise(F.col("sqlized_tenant_id"))
-    stored = namespace.written("documents", documents, [destination])
+    stored = namespace.written("documents", documents.withColumn("__to", destination), ["__to"])
     namespace.commit(
         {
             "routed": namespace.warehouse.without_parts(stored, [_HOLDING_AREA]),

@@ -69,7 +69,7 @@ def store_documents(raw: DataFrame, store: Namespace, product: Product) -> None:
     """Store each document once, split by tenant, in a table named after the product."""
     documents = parse_documents(raw.dropDuplicates(["load_id"]), product)
     rows = documents.select(*DELIVERY_COLUMNS, "tenant_id")
-    store.commit({product.name: store.written(product.name, rows, [F.col("tenant_id")])})
+    store.commit({product.name: store.written(product.name, rows, ["tenant_id"])})
 
 
 def offboard(tenants: DataFrame, store: Namespace, archive: Namespace, product: Product) -> None:
@@ -86,5 +86,5 @@ def offboard(tenants: DataFrame, store: Namespace, archive: Namespace, product:
     documents = warehouse.read(leaving)
     archived = archive.read_or_empty(product.name, like=documents).select("load_id")
     new = documents.join(archived, "load_id", "left_anti")
-    archive.commit({product.name: archive.appended(product.name, new, [F.col("tenant_id")])})
+    archive.commit({product.name: archive.appended(product.name, new, ["tenant_id"])})
     store.commit({product.name: warehouse.without_parts(table, tenant_ids)})

@@ -108,7 +108,7 @@ def publish_subforms(
     with staging_folder(warehouse.spark) as folder:
         store = Warehouse(warehouse.spark, folder)
         balanced = typed.select(_TARGET, *keys, "cells").hint("rebalance", _TARGET)
-        staged = store.write("staged/rows", balanced, [F.col(_TARGET)])
+        staged = store.write("staged/rows", balanced, [_TARGET])
 
         def write(columns: Sequence[Field], targets: list[str]) -> dict[str, Table]:
             parts = together((store.part(staged, target) for target in targets), staged.schema.fields)

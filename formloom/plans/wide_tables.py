@@ -11,16 +11,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formloom.config import AWARD, Product
 from formloom.errors import UnusableInput
-from formloom.functions.casts import is_unreadable
 from formloom.operators.documents import highest_ranked, is_accepted, parse_deliveries
 from formloom.operators.model import Field, Layout, Model
-from formloom.operators.wide import column_for, conform, spread, upsert, with_cells
+from formloom.operators.wide import column_for, conform, has_unreadable_answer, spread, upsert, with_cells
 from formloom.plans.parallel import in_parallel
 from formloom.sources.across import common_columns
 from formloom.sources.scratch import staging_folder
@@ -30,8 +29,8 @@ from formloom.sources.warehouse import Namespace, Table, Warehouse
 # The delivery that a wide row came from.
 SOURCE_COLUMN = T.StructField("__load_id", T.LongType())
 
-# Rejected deliveries are staged under this tenant id, which no document can have.
-_NO_TENANT = ""
+# Rejected deliveries are staged under an empty tenant id, which no document can have.
+_REJECTS = Layout(tenant_id="", tenant_schema="", fields=())
 
 Progress = Callable[[str, str], None]
 
@@ -96,7 +95,7 @@ def evolve_wide_tables(documents: DataFrame, warehouse: Warehouse, product: Prod
 class StagedRows:
     """Current documents, typed and written by one job so that each tenant can be read alone.
 
-    ``extra`` names further columns to carry along.
+    Documents of tenants without a layout are left out. ``extra`` columns are carried along.
     """
 
     def __init__(
@@ -105,15 +104,14 @@ class StagedRows:
         layouts: Sequence[Layout],
         product: Product,
         folder: str,
-        extra: Sequence[str] = (),
+        extra: Sequence[Column | str] = (),
     ) -> None:
         self._product = product
         self._store = Warehouse(documents.sparkSession, folder)
         typed = with_cells(documents, "tenant_id", {one.tenant_id: one.fields for one in layouts})
-        rows = typed.selectExpr(*product.common_names, "load_id", "cells", *extra)
+        rows = typed.select(*product.common_names, "load_id", "cells", *extra)
         # Rebalancing joins small tenants into few files and splits large ones over many tasks.
-        balanced = rows.hint("rebalance", "tenant_id")
-        self._table = self._store.write("staged/rows", balanced, [F.col("tenant_id")])
+        self._table = self._store.write("staged/rows", rows.hint("rebalance", "tenant_id"), ["tenant_id"])
 
     def everything(self) -> DataFrame:
         return self._store.read(self._table)
@@ -141,26 +139,24 @@ def merged_wide_table(
     return replace(namespace.written(product.wide_table, rows), schema=schema)
 
 
-def _stage(parsed: DataFrame, layouts: Sequence[Layout], product: Product, folder: str) -> StagedRows:
-    """Stage the rows of the model, and the rejected deliveries, which thus need no scan of theirs."""
+def _rows_and_rejects(parsed: DataFrame, product: Product) -> DataFrame:
+    """The current documents that have elements, and each rejected delivery once, from one scan."""
     accepted = is_accepted()
     marked = parsed.withColumns(
         {
-            "tenant_id": F.when(accepted, F.col("tenant_id")).otherwise(_NO_TENANT),
+            "tenant_id": F.when(accepted, F.col("tenant_id")).otherwise(_REJECTS.tenant_id),
             "checksum": F.xxhash64("load_id", "raw"),
             "raw": F.when(~accepted, F.col("raw")),
         }
     )
     ranked = highest_ranked(marked, [*product.identity, F.when(~accepted, F.col("load_id"))])
-    modelled = F.col("has_elements") & F.col("tenant_id").isin([one.tenant_id for one in layouts])
-    extra = ("checksum", "sender", "loaded_at", "raw", "verdict")
-    return StagedRows(ranked.where(modelled | ~accepted), layouts, product, folder, extra)
+    return ranked.where(F.col("has_elements") | ~accepted)
 
 
 def _set_aside(model: Model, staged: StagedRows) -> dict[str, DataFrame]:
     clashing = model.catalog.where("refusal IS NULL AND clashes")
     return {
-        "rejected_deliveries": staged.of(_NO_TENANT).select(*DELIVERY_COLUMNS, "verdict"),
+        "rejected_deliveries": staged.of(_REJECTS.tenant_id).select(*DELIVERY_COLUMNS, "verdict"),
         "refused_tenants": model.tenants.where("refusal IS NOT NULL"),
         "clashing_fields": clashing.select("tenant_id", "tenant_schema", "id", "sqlized_id"),
     }
@@ -168,7 +164,7 @@ def _set_aside(model: Model, staged: StagedRows) -> dict[str, DataFrame]:
 
 def _require_clean(control: Namespace, staged: StagedRows) -> None:
     problems = [name for name in control.tables if not control.read(name).isEmpty()]
-    if not staged.everything().where(F.exists("cells", is_unreadable)).isEmpty():
+    if not staged.everything().where("unreadable").isEmpty():
         problems.append("unreadable answers")
     if problems:
         raise UnusableInput(f"a strict build found {', '.join(problems)}; see {control.path}")
@@ -200,7 +196,9 @@ def load_wide_tables(
     run, mark = next_run(control), f"{product.name}.loaded"
 
     with staging_folder(warehouse.spark) as folder:
-        staged = _stage(parsed, layouts, product, folder)
+        unreadable = (has_unreadable_answer() if strict else F.lit(False)).alias("unreadable")
+        extra = ("checksum", "sender", "loaded_at", "raw", "verdict", unreadable)
+        staged = StagedRows(_rows_and_rejects(parsed, product), [*layouts, _REJECTS], product, folder, extra)
         reports = _set_aside(model, staged)
         writes = [partial(control.written, name, rows) for name, rows in reports.items()]
         totals, *written = in_parallel(warehouse.spark, [partial(_summarize, staged), *writes])

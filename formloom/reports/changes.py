@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.config import AWARD, Product
-from formloom.functions.casts import shown
+from formloom.config import AWARD, FIELD_TYPES, Product
+from formloom.functions.casts import show
 from formloom.functions.helpers import array_compare, tenant_schema
 from formloom.functions.values import compact_json, item_texts
 from formloom.operators.model import Model
@@ -62,20 +62,20 @@ def answer_changes(documents: DataFrame, product: Product = AWARD) -> DataFrame:
     )
 
 
+def _shown_cells(column_type: str) -> Column:
+    return F.transform(f"cells.{column_type}", lambda cell: show(cell, column_type))
+
+
 def _filled_columns(model: Model, name: str) -> DataFrame:
     """Each wide row as an array of the names and texts of its non-null columns."""
     fields = {layout.tenant_id: layout.fields for layout in model.layouts()}
     common = model.product.common_columns
-    header = (
-        compact_json(F.col(c.name)) if c.type == "variant" else F.col(c.name).cast("string")
-        for c in common
-    )
-    keys = F.concat(F.lit([column.name for column in common]), "slots.name")
-    values = F.concat(F.array(*header), F.transform("cells", shown))
-    pairs = F.arrays_zip(keys.alias("key"), values.alias("value"))
+    header = F.array(*(show(F.col(column.name), column.type) for column in common))
+    cells = map(_shown_cells, FIELD_TYPES)
+    keys = F.concat(F.lit(list(model.product.common_names)), *(f"slots.{name}.name" for name in FIELD_TYPES))
+    pairs = F.arrays_zip(keys.alias("key"), F.concat(header, *cells).alias("value"))
     return (
         with_cells(model.rows(), "tenant_id", fields)
-        .where("slots IS NOT NULL")
         .select(
             tenant_schema("tenant_id").alias("tenant_schema"),
             model.product.id_column,

@@ -111,5 +111,5 @@ def tenant_wide_rows(
     latest = current(
         documents, product, answers=F.when(own, F.col("answers")), wanted=own & F.col("has_elements")
     )
-    rows = with_cells(latest.where("wanted"), "tenant_id", fields).where("slots IS NOT NULL")
+    rows = with_cells(latest.where("wanted"), "tenant_id", fields)
     return spread(rows, product.common_names, next(iter(fields.values()), ()))

@@ -6,21 +6,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS: Mapping[str, str] = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that can be changed in a running session.
+TUNING: Mapping[str, str] = {
+    # Split the partitions of hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Form JSON compresses about tenfold, so even a few megabytes of Parquet are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Variant cells are always read whole, so spreading them over typed subcolumns only costs.
+    "spark.sql.variant.inferShreddingSchema": "false",
+    "spark.sql.variant.pushVariantIntoScan": "false",
+}
+
+# Settings that must be made before a session starts.
+STARTUP: Mapping[str, str] = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build generates code for every tenant's tables, which overflows the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that a session has not made itself, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("formloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("formloom").config(map={**STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in(spark, TUNING)
+    return spark

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from formloom.config import SPARK_TYPES, Product, type_name
 from formloom.functions.values import canonical
-from formloom.sources.scratch import broadcast_if_small
+from formloom.sources.scratch import local_lookup
 from formloom.sources.tables import local_table
 from formloom.sources.warehouse import (
     COMMIT,
@@ -49,12 +49,12 @@ def read_named(
         for name, table in tables.items()
         for folder in table.folders
     ]
-    names = local_table(
+    names = local_lookup(
         warehouse.spark, origins, "__origin string, tenant_schema string, table_name string"
     )
     origin = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
     rows = warehouse.scan(together(tables.values(), columns)).withColumn("__origin", origin)
-    return rows.join(broadcast_if_small(names, len(repr(origins))), "__origin").drop("__origin")
+    return rows.join(names, "__origin").drop("__origin")
 
 
 def table_sizes(warehouse: Warehouse, tables: Mapping[TableName, Table]) -> DataFrame:
@@ -112,7 +112,7 @@ def unpivot_tables(
         for schema, table in tables.items()
         for at, column in enumerate(table.columns[first:])
     ]
-    columns = local_table(
+    columns = local_lookup(
         warehouse.spark,
         described,
         "tenant_schema string, at int, column_name string, column_type string, comment string",
@@ -121,7 +121,7 @@ def unpivot_tables(
     value = F.when(F.col("column_type") == "variant", canonical(printed)).otherwise(printed)
     return (
         rows.select("tenant_schema", *keep, F.posexplode_outer("cells").alias("at", "printed"))
-        .join(broadcast_if_small(columns, len(repr(described))), ["tenant_schema", "at"])
+        .join(columns, ["tenant_schema", "at"])
         .withColumns({"position": F.col("at") + first + 1, "value": value})
         .drop("at", "printed")
     )

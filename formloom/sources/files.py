@@ -11,7 +11,8 @@ class Files:
     """Listing, reading and writing small files on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java_string = getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString
         self.system = self.hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self.system.makeQualified(self.hadoop_path(root)).toString()
 
@@ -29,7 +30,7 @@ class Files:
     def read_text(self, path: str) -> str:
         stream = self.system.open(self.hadoop_path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._java_string(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formloom.sources.files import Files
+from formloom.sources.tables import local_table
 
 BROADCAST_LIMIT_SETTING = "spark.formloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -60,6 +62,11 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= int(limit) else "merge")
 
 
+def local_lookup(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """Metadata held in Python as the lookup side of a join, broadcast if it is small."""
+    return broadcast_if_small(local_table(spark, rows, schema), len(repr(rows)))
+
+
 class Measured:
     """Rows that were computed once and weighed, so that joins can broadcast them safely."""
 

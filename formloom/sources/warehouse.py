@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,9 +49,9 @@ def folder_name(value: str) -> str:
     return "sha256." + hashlib.sha256(value.encode()).hexdigest()
 
 
-def _folder_name_column(value: Column) -> Column:
-    digest = F.concat(F.lit("sha256."), F.sha2(value, 256))
-    return F.when(value.rlike(rf"^{_PLAIN_NAME}\z"), value).otherwise(digest)
+def _folder_name_sql(column: str) -> str:
+    is_plain = f"regexp_substr(`{column}`, '^{_PLAIN_NAME}') = `{column}`"
+    return f"if({is_plain}, `{column}`, concat('sha256.', sha2(`{column}`, 256)))"
 
 
 def _write_folder(folder: str) -> str:
@@ -94,6 +94,35 @@ class Table:
         return bool(self.keys) and len(self.folders) > 1
 
 
+@dataclass(frozen=True)
+class Commit:
+    """One state of a namespace. Version 0 is the state before anything is stored."""
+
+    version: int
+    tables: Mapping[str, Table]
+    marks: Mapping[str, Any]
+
+    def to_json(self) -> str:
+        tables = {
+            name: {"schema": table.schema.jsonValue(), "folders": table.folders, "keys": table.keys}
+            for name, table in self.tables.items()
+        }
+        return json.dumps({"version": self.version, "tables": tables, "marks": self.marks})
+
+    @classmethod
+    def from_json(cls, content: str) -> Commit:
+        stored = json.loads(content)
+        tables = {
+            name: Table(T.StructType.fromJson(t["schema"]), tuple(t["folders"]), tuple(t["keys"]))
+            for name, t in stored["tables"].items()
+        }
+        return cls(stored["version"], tables, stored["marks"])
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.version:010d}.json"
+
+
 class Warehouse:
     """An environment: a root folder with a namespace for each tenant or purpose."""
 
@@ -101,6 +130,7 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
+        self._last_commits: dict[str, Commit] = {}
 
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
@@ -114,26 +144,44 @@ class Warehouse:
         found = (self.namespace(name) for name in self.files.names(self.root))
         return [one for one in found if one.exists and (having is None or having in one.tables)]
 
-    def write(self, home: str, rows: DataFrame, split_by: Sequence[Column] = ()) -> Table:
+    def last_commit(self, namespace: str) -> Commit:
+        """A namespace's newest commit. Commits never change, so none is read twice."""
+        log = self.path(f"{namespace}/_commits")
+        known = self._last_commits.get(namespace, Commit(0, {}, {}))
+        names = self.files.names(log)
+        if names and names[-1] != known.file_name:
+            known = Commit.from_json(self.files.read_text(f"{log}/{names[-1]}"))
+            self._last_commits[namespace] = known
+        return known
+
+    def add_commit(self, namespace: str, commit: Commit) -> None:
+        log = self.path(f"{namespace}/_commits")
+        if not self.files.create_text(log, commit.file_name, commit.to_json()):
+            raise CommitConflict(f"another writer has changed {self.path(namespace)}")
+        self._last_commits[namespace] = commit
+
+    def write(self, home: str, rows: DataFrame, split_by: Sequence[str] = ()) -> Table:
         """Write rows to a new folder below ``home``, with a subfolder per value of ``split_by``.
 
         No reader sees them until a namespace commits the returned table.
         """
-        parts = {f"{_PART}{level}": _folder_name_column(by) for level, by in enumerate(split_by)}
-        return self._write(home, rows.withColumns(parts) if parts else rows, list(parts))
+        return self._write(home, rows, split_by, rows.schema)
 
-    def _write(self, home: str, rows: DataFrame, parts: Sequence[str]) -> Table:
+    def _write(self, home: str, rows: DataFrame, split_by: Sequence[str], schema: T.StructType) -> Table:
         folder = f"{home}/{uuid4().hex}"
-        rows.write.parquet(self.path(folder), partitionBy=parts or None)
-        columns = [column for column in rows.schema if column.name not in parts]
-        return Table(T.StructType(columns), (folder,))
+        parts = {f"{_PART}{level}": _folder_name_sql(by) for level, by in enumerate(split_by)}
+        if parts:
+            columns = (f"`{name}`" for name in schema.names)
+            rows = rows.selectExpr(*columns, *(f"{sql} AS {name}" for name, sql in parts.items()))
+        rows.write.parquet(self.path(folder), partitionBy=list(parts) or None)
+        return Table(schema, (folder,))
 
     def write_many(
         self, name: str, rows: DataFrame, owner: str, owners: Iterable[str]
     ) -> dict[str, Table]:
         """Write in one job a table of the other columns for each value of the column ``owner``."""
-        parted = rows.withColumn(f"{_PART}0", _folder_name_column(F.col(owner))).drop(owner)
-        whole = self._write(f"{_SHARED_AREA}/{folder_name(name)}", parted, [f"{_PART}0"])
+        others = T.StructType([column for column in rows.schema if column.name != owner])
+        whole = self._write(f"{_SHARED_AREA}/{folder_name(name)}", rows, [owner], others)
         return {value: self.part(whole, value) for value in owners}
 
     def part(self, table: Table, *values: str) -> Table:
@@ -206,25 +254,19 @@ class Namespace:
         self.warehouse = warehouse
         self.name = name
         self.path = warehouse.path(name)
-        self.version = 0
-        self.tables: dict[str, Table] = {}
-        self.marks: dict[str, Any] = {}
-        if commits := warehouse.files.names(f"{self.path}/_commits"):
-            stored = json.loads(warehouse.files.read_text(f"{self.path}/_commits/{commits[-1]}"))
-            self.version = int(commits[-1].removesuffix(".json"))
-            self.marks = stored["marks"]
-            self.tables = {
-                table: Table(
-                    T.StructType.fromJson(state["schema"]),
-                    tuple(state["folders"]),
-                    tuple(state["keys"]),
-                )
-                for table, state in stored["tables"].items()
-            }
+        self._state = warehouse.last_commit(name)
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self._state.version > 0
+
+    @property
+    def tables(self) -> Mapping[str, Table]:
+        return self._state.tables
+
+    @property
+    def marks(self) -> Mapping[str, Any]:
+        return self._state.marks
 
     def read(self, name: str, *part: str) -> DataFrame:
         """A table without its bookkeeping columns, or one part of a split table alone."""
@@ -239,11 +281,11 @@ class Namespace:
         """A table's rows, or no rows with the columns of ``like`` before its first write."""
         return self.warehouse.read(self.tables.get(name) or Table(like.schema), matching)
 
-    def written(self, name: str, rows: DataFrame, split_by: Sequence[Column] = ()) -> Table:
+    def written(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> Table:
         """The table holding just these rows."""
         return self.warehouse.write(f"{self.name}/{folder_name(name)}", rows, split_by)
 
-    def appended(self, name: str, rows: DataFrame, split_by: Sequence[Column] = ()) -> Table:
+    def appended(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> Table:
         """The table with these rows added."""
         return self.extended(name, self.written(name, rows, split_by))
 
@@ -257,7 +299,8 @@ class Namespace:
 
         Only the changes are written. One whose ``__deleted`` column is true removes its key.
         """
-        logged = self.appended(name, changes.withColumn(COMMIT, F.lit(self.version).cast("long")))
+        version = F.lit(self._state.version).cast("long")
+        logged = self.appended(name, changes.withColumn(COMMIT, version))
         columns = [field for field in logged.schema if field.name not in (COMMIT, DELETED)]
         table = Table(T.StructType(columns), logged.folders, tuple(keys))
         if len(table.folders) > MAX_CHANGE_SETS:
@@ -269,18 +312,11 @@ class Namespace:
     ) -> None:
         """Publish new states of tables, None dropping one, and leave all others as they are."""
         merged = {name: table for name, table in {**self.tables, **tables}.items() if table}
-        notes = {**self.marks, **(marks or {})}
-        states = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders, "keys": table.keys}
-            for name, table in merged.items()
-        }
-        content = json.dumps({"tables": states, "marks": notes})
-        file_name = f"{self.version + 1:010d}.json"
-        if not self.warehouse.files.create_text(f"{self.path}/_commits", file_name, content):
-            raise CommitConflict(f"another writer has changed {self.path}")
-        self.version, self.tables, self.marks = self.version + 1, merged, notes
+        state = Commit(self._state.version + 1, merged, {**self.marks, **(marks or {})})
+        self.warehouse.add_commit(self.name, state)
+        self._state = state
 
-    def publish(self, name: str, rows: DataFrame, split_by: Sequence[Column] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and read it back."""
         self.commit({name: self.written(name, rows, split_by)})
         return self.read(name)

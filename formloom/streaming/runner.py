@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formloom.session import fill_in
 from formloom.sources.tables import DELIVERY_SCHEMA
 from formloom.sources.warehouse import Namespace, Table
 
@@ -18,6 +19,8 @@ STATE_SETTINGS: Mapping[str, str] = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job waits for a watermark to emit rows, so eviction can wait for the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # A backlog is worked off in micro-batches of at most this many bytes of files.
@@ -45,13 +48,11 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    filled = fill_in(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled:
             spark.conf.unset(name)
 
 
