@@ -13,9 +13,11 @@ from formloom.jobs.inputs import LAST_RUN, award_model, deliveries, documents, o
 from formloom.plans.build import build_models, model_table_sizes, run_report
 from formloom.plans.maintenance import prune_stale_rows, retype_columns
 from formloom.plans.provisioning import provision, provisioning_actions
-from formloom.plans.star_tables import publish_star_tables, read_bridges
+from formloom.plans.star_tables import audit_published, publish_star_tables, read_bridges
 from formloom.plans.wide_tables import evolve_wide_tables, load_wide_tables
+from formloom.reports.drift import pending_changes
 from formloom.sources.across import common_columns, read_named, unpivot_tables
+from formloom.sources.listings import list_columns, list_schemas
 from formloom.sources.tables import local_table, read_table
 from formloom.sources.warehouse import Warehouse
 
@@ -70,6 +72,15 @@ def provision_tenants(spark: SparkSession, data_dir: str, store: str | None = No
     return provision(actions, open_warehouse(spark, store))
 
 
+def preview_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
+) -> DataFrame:
+    """Lay out the wide tables as of the last run, and list per tenant what a refresh would add."""
+    warehouse = open_warehouse(spark, store)
+    evolve_wide_tables(documents(spark, data_dir, before=last_run), warehouse)
+    return pending_changes(award_model(spark, data_dir), list_schemas(warehouse), list_columns(warehouse))
+
+
 def evolve_wide_schemas(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
@@ -120,6 +131,13 @@ def publish_bridges(spark: SparkSession, data_dir: str, store: str | None = None
     return read_bridges(warehouse)
 
 
+def audit_published_keys(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the models up to date, and count key violations in the tables as they are stored."""
+    warehouse = open_warehouse(spark, store)
+    build_models(deliveries(spark, data_dir), warehouse)
+    return audit_published(warehouse)
+
+
 def prune_stale_awards(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:

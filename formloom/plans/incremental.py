@@ -9,7 +9,7 @@ from formloom.config import AWARD, Product
 from formloom.operators.documents import RANK, current, rank
 from formloom.operators.model import Model
 from formloom.operators.star import bridge_items
-from formloom.sources.scratch import checkpoint
+from formloom.sources.scratch import Measured, checkpoint
 from formloom.sources.tables import DELIVERY_COLUMNS
 from formloom.sources.warehouse import DELETED, Namespace
 
@@ -17,15 +17,20 @@ CURRENT_DOCUMENTS = "current_documents"
 BRIDGE_CONTENTS = "bridge_contents"
 
 
-def outranking(batch: DataFrame, stored: DataFrame, product: Product, *carry: str) -> DataFrame:
-    """The rows of a batch, one per id, that are new or rank above the stored row of their id.
+def outranking(
+    batch: DataFrame, namespace: Namespace, table: str, product: Product, *carry: str
+) -> DataFrame:
+    """The rows of a batch, one per id, that are new to a table or rank above its row of that id.
 
-    ``replaces`` holds the rank of that stored row and its columns named in ``carry``.
+    ``replaces`` holds the rank of that stored row and its columns named in ``carry``. The ids of a
+    small batch are broadcast, so a few columns of the table are scanned but it is not shuffled.
     """
+    key = list(product.identity)
+    arrivals = Measured(batch, key)
+    stored = namespace.read_or_empty(table, like=batch, matching=arrivals.side())
     replaces = F.struct(rank().alias("rank"), *carry).alias("replaces")
-    return batch.join(stored.select(*product.identity, replaces), list(product.identity), "left").where(
-        F.isnull("replaces") | (rank() > F.col("replaces.rank"))
-    )
+    paired = arrivals.rows.join(stored.select(*key, replaces), key, "left")
+    return paired.where(F.isnull("replaces") | (rank() > F.col("replaces.rank")))
 
 
 def merge_current(
@@ -40,8 +45,8 @@ def merge_current(
     number = F.lit(batch)
     winners = current(documents, product).select(*columns)
     winners = winners.withColumns({"first_batch": number, "last_batch": number, "writes": F.lit(1)})
-    stored = namespace.read_or_empty(CURRENT_DOCUMENTS, like=winners)
-    changes = outranking(winners, stored, product, "first_batch", "writes").withColumns(
+    newer = outranking(winners, namespace, CURRENT_DOCUMENTS, product, "first_batch", "writes")
+    changes = newer.withColumns(
         {
             "first_batch": F.coalesce("replaces.first_batch", number),
             "writes": F.coalesce("replaces.writes", F.lit(0)) + 1,

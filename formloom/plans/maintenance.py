@@ -6,6 +6,7 @@ The next build republishes the facts and bridges of the tenants that were repair
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 from formloom.config import AWARD, SPARK_TYPES, Product, type_name
 from formloom.functions.casts import is_filled, typed_cell
 from formloom.functions.helpers import tenant_schema
-from formloom.operators.documents import current, highest_ranked
+from formloom.operators.documents import RANK, current, highest_ranked
 from formloom.operators.model import Layout, Model
 from formloom.operators.tenants import with_namespace
 from formloom.plans.parallel import in_parallel
@@ -23,13 +24,23 @@ from formloom.plans.wide_tables import (
     StagedRows,
     control_namespace,
     ensure_wide_table,
+    load_mark,
     merged_wide_table,
     next_run,
 )
 from formloom.sources.across import common_columns, together
 from formloom.sources.scratch import Measured, broadcast_if_small, checkpoint, staging_folder
 from formloom.sources.tables import local_table
-from formloom.sources.warehouse import Warehouse
+from formloom.sources.warehouse import Table, Warehouse
+
+
+class _TypeChange(NamedTuple):
+    tenant_schema: str
+    column_name: str
+    stored_type: str
+    new_type: str
+    tenant_id: str
+    element_id: str
 
 
 def find_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product = AWARD) -> DataFrame:
@@ -40,9 +51,7 @@ def find_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product
     """
     key = product.id_column
     per_tenant = checkpoint(
-        highest_ranked(documents, ["tenant_id", key]).select(
-            "tenant_id", key, "version_key", "update_date", "load_id", "has_elements"
-        )
+        highest_ranked(documents, ["tenant_id", key]).select("tenant_id", key, *RANK, "has_elements")
     )
     refused = with_namespace(per_tenant.select("tenant_id").distinct()).select("tenant_id", "refusal")
     now = current(per_tenant, product).selectExpr(
@@ -73,30 +82,38 @@ def find_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product
 
 def prune_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product = AWARD) -> DataFrame:
     """Delete and return the stale rows. Only the tables that have any are rewritten."""
-    stale = checkpoint(find_stale_rows(documents, warehouse, product))
+    stale = Measured(find_stale_rows(documents, warehouse, product))
 
     def prune(schema: str) -> None:
         namespace = warehouse.namespace(schema)
         stored = warehouse.read(namespace.tables[product.wide_table])
-        doomed = stale.where(F.col("tenant_schema") == schema).select(product.id_column)
-        kept = stored.join(doomed, product.id_column, "left_anti").to(stored.schema)
+        doomed = stale.rows.where(F.col("tenant_schema") == schema).select(product.id_column)
+        kept = stored.join(stale.side(doomed), product.id_column, "left_anti").to(stored.schema)
         pruned = namespace.written(product.wide_table, kept)
-        namespace.commit({product.wide_table: pruned}, {f"{product.name}.loaded": None})
+        namespace.commit({product.wide_table: pruned}, {load_mark(product): None})
 
-    affected = stale.select("tenant_schema").distinct().collect()
+    affected = stale.rows.select("tenant_schema").distinct().collect()
     in_parallel(warehouse.spark, [partial(prune, tenant.tenant_schema) for tenant in affected])
-    return stale
+    return stale.rows
+
 
+def _type_changes(layout: Layout, table: Table) -> list[_TypeChange]:
+    stored = {column.name.lower(): type_name(column.dataType) for column in table.columns}
+    return [
+        _TypeChange(layout.tenant_schema, field.name, old, field.column_type, layout.tenant_id, field.element_id)
+        for field in layout.fields
+        if (old := stored.get(field.name.lower(), field.column_type)) != field.column_type
+    ]
 
-def _migration_report(rows: DataFrame, changes: list[tuple]) -> DataFrame:
+
+def _migration_report(rows: DataFrame, changes: list[_TypeChange]) -> DataFrame:
     column = ("tenant_schema", "column_name", "stored_type", "new_type")
-    changed = local_table(
-        rows.sparkSession, changes, ", ".join(f"{name} string" for name in (*column, "tenant_id", "id"))
-    )
+    schema = ", ".join(f"{name} string" for name in _TypeChange._fields)
+    changed = local_table(rows.sparkSession, changes, schema)
     answer = F.col("answer")
     outcomes = (
         rows.join(broadcast_if_small(changed, len(repr(changes))), "tenant_id")
-        .withColumn("answer", F.try_element_at("answers", "id"))
+        .withColumn("answer", F.try_element_at("answers", "element_id"))
         .select(
             *column,
             answer.isNotNull().alias("answered"),
@@ -125,18 +142,12 @@ def retype_columns(model: Model, warehouse: Warehouse) -> DataFrame:
     """
     product = model.product
     namespaces = {one.name: one for one in warehouse.namespaces(having=product.wide_table)}
-    changes, affected = [], []
-    for layout in (one for one in model.layouts() if one.tenant_schema in namespaces):
-        columns = namespaces[layout.tenant_schema].tables[product.wide_table].columns
-        stored = {column.name.lower(): type_name(column.dataType) for column in columns}
-        retyped = [
-            (layout.tenant_schema, field.name, old, field.column_type, layout.tenant_id, field.element_id)
-            for field in layout.fields
-            if (old := stored.get(field.name.lower(), field.column_type)) != field.column_type
-        ]
-        changes += retyped
-        affected += [layout] if retyped else []
-
+    affected = {
+        layout: changes
+        for layout in model.layouts()
+        if (namespace := namespaces.get(layout.tenant_schema))
+        and (changes := _type_changes(layout, namespace.tables[product.wide_table]))
+    }
     rows = checkpoint(
         model.rows()
         .where(F.col("tenant_id").isin([layout.tenant_id for layout in affected]))
@@ -144,7 +155,7 @@ def retype_columns(model: Model, warehouse: Warehouse) -> DataFrame:
     )
     run = next_run(control_namespace(warehouse, product))
     with staging_folder(warehouse.spark) as folder:
-        staged = StagedRows(rows, affected, product, folder)
+        staged = StagedRows(rows, list(affected), product, folder)
 
         def migrate(layout: Layout) -> None:
             namespace = namespaces[layout.tenant_schema]
@@ -157,7 +168,7 @@ def retype_columns(model: Model, warehouse: Warehouse) -> DataFrame:
                 ]
             )
             migrated = merged_wide_table(namespace, staged.wide(layout), product, schema)
-            namespace.commit({product.wide_table: migrated}, {f"{product.name}.loaded": None})
+            namespace.commit({product.wide_table: migrated}, {load_mark(product): None})
 
         in_parallel(warehouse.spark, [partial(migrate, layout) for layout in affected])
-    return _migration_report(rows, changes)
+    return _migration_report(rows, [one for changes in affected.values() for one in changes])

@@ -55,6 +55,11 @@ def digest(*state: object) -> str:
     return hashlib.sha256(repr(state).encode()).hexdigest()
 
 
+def load_mark(product: Product) -> str:
+    """The mark in which a tenant's namespace notes the :func:`digest` of its last load."""
+    return f"{product.name}.loaded"
+
+
 def control_namespace(warehouse: Warehouse, product: Product) -> Namespace:
     """Where a product's runs are counted and report what they set aside."""
     return warehouse.namespace(f"CONTROL_{product.name.upper()}")
@@ -193,7 +198,7 @@ def load_wide_tables(
     model = Model(parsed.where(is_accepted()), product)
     layouts = model.layouts()
     control = control_namespace(warehouse, product)
-    run, mark = next_run(control), f"{product.name}.loaded"
+    run, mark = next_run(control), load_mark(product)
 
     with staging_folder(warehouse.spark) as folder:
         unreadable = (has_unreadable_answer() if strict else F.lit(False)).alias("unreadable")

@@ -21,13 +21,12 @@ def _wide_columns(columns: DataFrame, product: Product) -> DataFrame:
     return columns.where(F.col("table_name") == product.wide_table.upper())
 
 
-def _with_has_column(documents: DataFrame, columns: DataFrame, product: Product) -> DataFrame:
+def _with_has_column(fields: DataFrame, columns: DataFrame, product: Product) -> DataFrame:
     stored = _wide_columns(columns, product).selectExpr(
         "table_schema AS tenant_schema", "column_name", "true AS is_stored"
     )
     return (
-        field_catalog(documents, product)
-        .withColumn("column_name", F.upper("sqlized_id"))
+        fields.withColumn("column_name", F.upper("sqlized_id"))
         .join(stored, ["tenant_schema", "column_name"], "left")
         .withColumn("has_column", F.isnotnull("is_stored"))
     )
@@ -36,7 +35,8 @@ def _with_has_column(documents: DataFrame, columns: DataFrame, product: Product)
 def missing_columns(documents: DataFrame, columns: DataFrame, product: Product = AWARD) -> DataFrame:
     """The field catalog, with whether each field has its column in the tenant's wide table."""
     schema = F.concat(F.lit(SCHEMA_PREFIX), "sqlized_tenant_id").alias("tenant_schema")
-    return _with_has_column(documents, columns, product).select(*CATALOG_COLUMNS, schema, "has_column")
+    fields = _with_has_column(field_catalog(documents, product), columns, product)
+    return fields.select(*CATALOG_COLUMNS, schema, "has_column")
 
 
 def tenant_layouts(documents: DataFrame, columns: DataFrame, product: Product = AWARD) -> DataFrame:
@@ -47,7 +47,7 @@ def tenant_layouts(documents: DataFrame, columns: DataFrame, product: Product =
 
     bridge, missing = F.col("is_bridge"), ~F.col("has_column")
     return (
-        _with_has_column(documents, columns, product)
+        _with_has_column(field_catalog(documents, product), columns, product)
         .groupBy("tenant_schema", "sqlized_tenant_id")
         .agg(
             F.count("*").alias("field_count"),
@@ -61,6 +61,24 @@ def tenant_layouts(documents: DataFrame, columns: DataFrame, product: Product =
     )
 
 
+def pending_changes(model: Model, schemas: DataFrame, columns: DataFrame) -> DataFrame:
+    """The columns that a build of the model would add, and whether it would add their tenant too."""
+    known = schemas.selectExpr("schema_name AS tenant_schema", "true AS is_known")
+    return (
+        _with_has_column(model.fields, columns, model.product)
+        .where("NOT has_column")
+        .join(known, "tenant_schema", "left")
+        .selectExpr(
+            "tenant_schema",
+            "is_known IS NULL AS is_new_tenant",
+            "sqlized_id AS column_name",
+            "column_type",
+            "is_bridge",
+            "first_loaded",
+        )
+    )
+
+
 def _with_filled_cells(model: Model, fields: DataFrame) -> DataFrame:
     field = ["tenant_schema", "sqlized_id"]
     filled = F.count_if(is_filled(F.col("cell"))).alias("filled_cells")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.config import AWARD, PROPOSAL, Product
@@ -83,12 +83,13 @@ def allocate_to_sponsors_and_units(documents: DataFrame) -> DataFrame:
     )
 
 
-def _projects(documents: DataFrame, product: Product, element_id: str) -> DataFrame:
+def _projects(documents: DataFrame, product: Product, element_id: str, name: str) -> DataFrame:
+    """Per project, a struct of when its first document was created and the money in all of them."""
     return (
         current(documents, product, money=answer_as(element_id, "number"))
         .where("project_id IS NOT NULL")
         .groupBy("tenant_id", "project_id")
-        .agg(F.min("create_date"), F.sum("money"), F.lit(True))
+        .agg(F.struct(F.min("create_date").alias("at"), F.sum("money").alias("money")).alias(name))
     )
 
 
@@ -97,18 +98,16 @@ def proposal_conversion(proposals: DataFrame, awards: DataFrame) -> DataFrame:
 
     Each product is reduced to one row per project before the join.
     """
-    project = ["tenant_id", "project_id"]
-    proposed = _projects(proposals, PROPOSAL, REQUESTED_AMOUNT).toDF(*project, "proposed_at", "requested", "proposed")
-    awarded = _projects(awards, AWARD, AMOUNT).toDF(*project, "awarded_at", "awarded", "won")
     return (
-        proposed.join(awarded, project, "left")
-        .groupBy("tenant_id", F.year("proposed_at").alias("year"))
+        _projects(proposals, PROPOSAL, REQUESTED_AMOUNT, "proposed")
+        .join(_projects(awards, AWARD, AMOUNT, "granted"), ["tenant_id", "project_id"], "left")
+        .groupBy("tenant_id", F.year("proposed.at").alias("year"))
         .agg(
             F.count("*").alias("projects"),
-            F.count("won").alias("won"),
-            F.sum("requested").alias("requested"),
-            F.sum("awarded").alias("awarded"),
-            F.avg(F.datediff("awarded_at", "proposed_at")).alias("mean_days"),
+            F.count("granted").alias("won"),
+            F.sum("proposed.money").alias("requested"),
+            F.sum("granted.money").alias("awarded"),
+            F.avg(F.datediff("granted.at", "proposed.at")).alias("mean_days"),
         )
     )
 
@@ -116,7 +115,7 @@ def proposal_conversion(proposals: DataFrame, awards: DataFrame) -> DataFrame:
 def broken_lookups(documents: DataFrame, sponsors: DataFrame, units: DataFrame) -> DataFrame:
     """The sponsor and unit answers that name no record, an unknown one, or another tenant's."""
 
-    def ids_in(element_id: str):
+    def ids_in(element_id: str) -> Column:
         items = F.filter(entries(answer_to(element_id)), is_present)
         return F.transform(items, lambda item: F.try_variant_get(item, "$.id", "string"))
 

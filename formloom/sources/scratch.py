@@ -68,13 +68,17 @@ def local_lookup(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
 
 
 class Measured:
-    """Rows that were computed once and weighed, so that joins can broadcast them safely."""
+    """Rows that were computed once and weighed, so that joins can broadcast them safely.
 
-    def __init__(self, rows: DataFrame) -> None:
+    Name ``columns`` if only those will be joined, and only they are weighed.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> None:
         self.rows = checkpoint(rows)
-        weight = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        self._columns = columns
+        weight = F.sum(F.octet_length(F.to_json(F.struct(*columns))))
         self.size: int = self.rows.agg(weight).first()[0] or 0
 
     def side(self, part: DataFrame | None = None) -> DataFrame:
-        """The rows, or a selection or summary of them, as the lookup side of a join."""
-        return broadcast_if_small(self.rows if part is None else part, self.size)
+        """The weighed columns, or a selection or summary of them, as the lookup side of a join."""
+        return broadcast_if_small(self.rows.select(*self._columns) if part is None else part, self.size)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formloom.config import AWARD, PROPOSAL
 from formloom.functions.awards import ACTIVE, SPONSOR, amount, referred_to
 from formloom.functions.times import SECONDS_PER_DAY, epoch_seconds, seconds_between
-from formloom.operators.documents import RANK, highest_ranked, parse_documents
+from formloom.operators.documents import RANK, current, parse_documents
 from formloom.plans.incremental import outranking
 from formloom.plans.parallel import in_parallel
 from formloom.sources.scratch import checkpoint
@@ -67,8 +67,7 @@ def total_by_sponsor(
     )
 
     def apply(batch: DataFrame, _: int) -> dict[str, Table]:
-        stored = namespace.read_or_empty("contributions", like=batch)
-        newer = checkpoint(outranking(highest_ranked(batch, ["award_id"]), stored, AWARD, *contribution))
+        newer = checkpoint(outranking(current(batch), namespace, "contributions", AWARD, *contribution))
         changes = _signed_totals(newer, 1).union(_signed_totals(newer.select("replaces.*"), -1))
         totals = (
             changes.union(namespace.read_or_empty("sponsor_totals", like=changes).select(changes.columns))

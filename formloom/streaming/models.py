@@ -132,8 +132,7 @@ def maintain_wide_tables(
 
     def merge_documents(documents: DataFrame) -> tuple[DataFrame, Table]:
         winners = current(documents, product).select(*kept)
-        stored = state.read_or_empty("documents", like=winners)
-        newer = checkpoint(outranking(winners, stored, product, "tenant_id"))
+        newer = checkpoint(outranking(winners, state, "documents", product, "tenant_id"))
         return newer, state.upserted("documents", newer.drop("replaces"), product.identity)
 
     def discover(documents: DataFrame) -> tuple[Table, list[Layout]]:

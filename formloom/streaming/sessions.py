@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.functions.times import epoch_seconds, seconds_between
 from formloom.operators.documents import parse_documents
-from formloom.sources.scratch import checkpoint
+from formloom.sources.scratch import Measured
 from formloom.sources.warehouse import DELETED, Namespace, Table
 from formloom.streaming.runner import start
 
@@ -50,11 +50,12 @@ def track_edit_sessions(
     def apply(batch: DataFrame, _: int) -> dict[str, Table]:
         added = namespace.written("saves", batch)
         new = namespace.warehouse.read(added)
-        earlier = namespace.read_or_empty("saves", like=new, matching=new.select(*_USER).distinct())
+        users = Measured(new.select(*_USER).distinct())
+        earlier = namespace.read_or_empty("saves", like=new, matching=users.side())
         known = earlier.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        slots = checkpoint(_slots_of_touched_sessions(known, gap_seconds))
+        slots = Measured(_slots_of_touched_sessions(known, gap_seconds))
         sessions = (
-            known.join(slots, [*_USER, "slot"])
+            known.join(slots.side(), [*_USER, "slot"])
             .groupBy(*_USER, "__first_slot")
             .agg(
                 F.min("saved").alias("session_start"),
@@ -63,7 +64,7 @@ def track_edit_sessions(
                 F.count_distinct("award_id").alias("awards"),
             )
         )
-        absorbed = slots.where("slot != __first_slot").selectExpr(*_USER, "slot AS __first_slot", f"true AS {DELETED}")
+        absorbed = slots.rows.where("slot != __first_slot").selectExpr(*_USER, "slot AS __first_slot", f"true AS {DELETED}")
         changes = sessions.unionByName(absorbed, allowMissingColumns=True)
         return {
             "saves": namespace.extended("saves", added),
