@@ -157,3 +157,7 @@ def key_audit(tables):
             counts = len(rows), keys.count(None), len(groups), sum(g not in known for g in groups)
             repeats = map(surplus, ([sha(d.id) for d in rows], keys, groups, row_keys))
             yield f.schema, f.name, mode, *counts, *repeats
+
+
+def audit_published_keys(tables):
+    return [(*row[:2], *row[3:]) for row in key_audit(tables) if row[2] == "name"]

@@ -1,6 +1,6 @@
 """Expected rows of the jobs that build and repair tenant models."""
 
-from tests.plain.terms import as_json, present, read, schema_of, sha, show, text
+from tests.plain.terms import as_json, present, read, schema_of, sha, show, sqlize, text
 
 
 def pieces(cell):
@@ -76,6 +76,15 @@ def evolve_wide_schemas(tables):
             yield schema, field.name, position, field.column_type, field.header or None, run
 
 
+def preview_refresh(tables):
+    for schema, columns in _stored_columns(tables).items():
+        own = [document for document in tables.awards.documents if document.schema == schema]
+        for field in (field for field, run in columns.values() if run == 2):
+            first = min(d.loaded_at for d in own if field.name in map(sqlize, d.ids))
+            is_new = schema not in tables.early.layouts
+            yield schema, is_new, field.name, field.column_type, field.bridge, first
+
+
 def upsert_wide_awards(tables):
     cells = {
         (row.schema, row.id, field.name): as_json(row.cell(field))

@@ -353,6 +353,9 @@ class Tables:
     def __getitem__(self, name):
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
+    def delivery_rows(self, product="award"):
+        return [tuple(row.values()) for row in self[f"{product}_versions"]]
+
     @cached_property
     def awards(self):
         return Build(self["award_versions"])

@@ -118,7 +118,7 @@ class _Sampler:
             return element(name, self.pick(ANYTHING), after if late else before, columnHeader=header)
 
         start = f"2023-{self.random.randint(1, 12):02}-01"
-        efforts = [50, 60, 100, 25.5, "75", 0, -5, None, "half"]
+        efforts = [50, 60, 100, 100, 120, 25.5, "75", 0, -5, None, "half"]
         form = [
             element(money, self.mostly(self.pick([100, 250, 9000]), NUMBERS), "number"),
             element("start", self.mostly(start, DATES), "date", columnHeader="Start"),
@@ -127,7 +127,7 @@ class _Sampler:
             element("activity type", self.pick(["Research", "Service", None, 5]), "radio"),
             element("Sponsor", self.records("S", 16), "select", lookupType="sponsor"),
             element("Admin unit", self.records("U", 26), "select", lookupType=self.pick(["unit", "", "a/b"])),
-            element("research-team", self.records("P", 25, effort=efforts), "researchTeam"),
+            element("research-team", self.records("P", 3 if tenant == "velmorath-u" else 25, effort=efforts), "researchTeam"),
             element("keywords", self.pick(SHAPES + TEXTS), extraSettings={"multi": self.pick([True, "Y"])}),
             element("tags", self.pick(ANYTHING), extraSettings={"multi": late}),
             element("sites", self.pick(ANYTHING), extraSettings=5 if late else {"multi": 1}),

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from formloom.sources.warehouse import Namespace
 from tests.plain import documents, estimates, fields, history, marts, models, portfolio, raw_store
 from tests.plain.terms import Tables
 
@@ -37,10 +38,18 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     )
 
 
-def assert_job_result(name: str, result: DataFrame, tables: Tables) -> None:
+def assert_job_result(name: str, result: DataFrame | Iterable[tuple], tables: Tables) -> None:
     """Check a job's result against the brute-force function of the same name."""
     if hasattr(estimates, name):
         getattr(estimates, name)(tables, rows_of(result))
     else:
         expected = next(getattr(module, name) for module in _EXACT if hasattr(module, name))
         assert_same_rows(result, expected(tables))
+
+
+def stored_contents(namespace: Namespace) -> dict[str, tuple]:
+    """The schema and the sorted rows, as JSON, of every table of a namespace."""
+    return {
+        name: (table.schema, sorted(rows_of(namespace.read(name).selectExpr("to_json(struct(*))"))))
+        for name, table in namespace.tables.items()
+    }
