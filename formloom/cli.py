@@ -60,7 +60,9 @@ def _list_unused(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("formloom", description="Star schemas from JSON form documents.")
+    parser = argparse.ArgumentParser(
+        "formloom", description="Star schemas from JSON form documents."
+    )
     commands = parser.add_subparsers(required=True)
 
     build = commands.add_parser("build", help="build or refresh every tenant's model")
@@ -73,7 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="fail rather than set anything aside")
     build.add_argument("--key-mode", choices=["name", "value"], default="name")
     build.add_argument("--split", choices=["text", "json"], default="text")
-    build.add_argument("--register", nargs="?", const="", metavar="PREFIX", help="add the tables to Spark's catalog")
+    build.add_argument(
+        "--register",
+        nargs="?",
+        const="",
+        metavar="PREFIX",
+        help="add the tables to Spark's catalog",
+    )
     build.set_defaults(command=_build)
 
     run = commands.add_parser("run", help="run one job over a folder of input tables")

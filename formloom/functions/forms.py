@@ -68,7 +68,9 @@ def answer_map(entries: Column) -> Column:
         unique = F.size(F.array_distinct(answered["id"])) == F.size(answered)
         return F.when(unique, answered).otherwise(_greatest_per_id(answered))
 
-    answered = F.filter(entries, lambda entry: entry["id"].isNotNull() & is_present(entry["answer"]))
+    answered = F.filter(
+        entries, lambda entry: entry["id"].isNotNull() & is_present(entry["answer"])
+    )
     return F.map_from_entries(bind(answered, without_repeats))
 
 

@@ -85,7 +85,7 @@ def suggest_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different answers each field has had, which tells code lists from free text."""
+    """About how many different answers each field has had, to tell code lists from free text."""
     return profiles.answer_cardinality(documents(spark, data_dir))
 
 
@@ -100,7 +100,7 @@ def frequent_bridge_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_value_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group keys hashed from the answer, beside those hashed from the field name that bridges use."""
+    """Group keys hashed from the answer, beside the ones that bridges hash from the field name."""
     return keys.group_keys(award_model(spark, data_dir))
 
 

@@ -23,7 +23,9 @@ def answer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.answer_changes(documents(spark, data_dir))
 
 
-def award_change_feed(spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN) -> DataFrame:
+def award_change_feed(
+    spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN
+) -> DataFrame:
     """The wide rows inserted, updated or deleted since the last run, and in which columns."""
     builds = [partial(award_model, spark, data_dir, before) for before in (last_run, None)]
     return changes.change_feed(*in_parallel(spark, builds))
@@ -37,7 +39,10 @@ def awards_as_of(
 
 
 def month_end_portfolio(
-    spark: SparkSession, data_dir: str, first: date = date(2022, 1, 1), last: date = date(2024, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2022, 1, 1),
+    last: date = date(2024, 12, 1),
 ) -> DataFrame:
     """Each tenant's awards and amounts by status at the end of every month."""
     return history.month_end_totals(documents(spark, data_dir), first, last)

@@ -29,7 +29,9 @@ def build_tenant_models(spark: SparkSession, data_dir: str, store: str | None =
     return model_table_sizes(warehouse, AWARD)
 
 
-def build_proposal_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def build_proposal_models(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Run the same build for proposals, leaving other products' tables as they are."""
     warehouse = open_warehouse(spark, store)
     build_models(deliveries(spark, data_dir, PROPOSAL), warehouse, PROPOSAL)
@@ -48,7 +50,7 @@ def refresh_tenant_models(
 def resume_tenant_models(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Rehearse a recovery: stop a refresh after its first upsert, restart it, and list the facts."""
+    """Rehearse a recovery: stop a refresh after its first upsert, restart it, list the facts."""
 
     def stop(step: str, tenant_schema: str) -> None:
         raise RunStopped(f"stopped once {tenant_schema} was {step}")
@@ -62,7 +64,8 @@ def resume_tenant_models(
     build_models(deliveries(spark, data_dir), reopened)
     fact, shown = AWARD.fact_table, ("award_id", "award_key", "update_date", "status_key")
     facts = {(one.name, fact): one.tables[fact] for one in reopened.namespaces(having=fact)}
-    return read_named(reopened, facts, common_columns(AWARD, *shown)).select("tenant_schema", *shown)
+    rows = read_named(reopened, facts, common_columns(AWARD, *shown))
+    return rows.select("tenant_schema", *shown)
 
 
 def provision_tenants(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -78,7 +81,9 @@ def preview_refresh(
     """Lay out the wide tables as of the last run, and list per tenant what a refresh would add."""
     warehouse = open_warehouse(spark, store)
     evolve_wide_tables(documents(spark, data_dir, before=last_run), warehouse)
-    return pending_changes(award_model(spark, data_dir), list_schemas(warehouse), list_columns(warehouse))
+    return pending_changes(
+        award_model(spark, data_dir), list_schemas(warehouse), list_columns(warehouse)
+    )
 
 
 def evolve_wide_schemas(
@@ -108,8 +113,14 @@ def upsert_wide_awards(
     warehouse = open_warehouse(spark, store)
     load_wide_tables(deliveries(spark, data_dir, before=last_run), warehouse)
     load_wide_tables(deliveries(spark, data_dir), warehouse)
-    return unpivot_tables(warehouse, AWARD.wide_table, AWARD, ["award_id", "update_date"]).selectExpr(
-        "tenant_schema", "award_id", "update_date", "column_name", "column_type AS stored_type", "value"
+    cells = unpivot_tables(warehouse, AWARD.wide_table, AWARD, ["award_id", "update_date"])
+    return cells.selectExpr(
+        "tenant_schema",
+        "award_id",
+        "update_date",
+        "column_name",
+        "column_type AS stored_type",
+        "value",
     )
 
 

@@ -33,7 +33,7 @@ def validate_documents(
 
 
 def tenant_routing(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Split the raw feed by tenant, holding refused tenants back, and list where each document is."""
+    """Split the raw feed by tenant, holding refused tenants back, and list what went where."""
     namespace = open_warehouse(spark, store).namespace("ROUTED")
     route_documents(deliveries(spark, data_dir), namespace)
     stored = namespace.read("routed").union(namespace.read("held"))
@@ -75,19 +75,25 @@ def compact_raw_history(spark: SparkSession, data_dir: str, store: str | None =
     return compact_history(deliveries(spark, data_dir), namespace)
 
 
-def offboard_closed_tenants(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def offboard_closed_tenants(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Move closed tenants' documents of both products to an archive, and count what is where."""
     warehouse = open_warehouse(spark, store)
     closed = closed_tenants(read_table(spark, data_dir, "tenant_history"))
 
     def move(product: Product) -> DataFrame:
-        live, archive = (warehouse.namespace(f"{area}_{product.name.upper()}") for area in ("RAW", "ARCHIVE"))
+        live, archive = (
+            warehouse.namespace(f"{area}_{product.name.upper()}") for area in ("RAW", "ARCHIVE")
+        )
         if not live.exists:
             store_documents(deliveries(spark, data_dir, product), live, product)
         offboard(closed, live, archive, product)
         remaining = live.read(product.name)
         archived = archive.read_or_empty(product.name, like=remaining)
-        places = remaining.selectExpr("tenant_id", "false AS moved").union(archived.selectExpr("tenant_id", "true"))
+        places = remaining.selectExpr("tenant_id", "false AS moved").union(
+            archived.selectExpr("tenant_id", "true")
+        )
         return places.withColumn("product", F.lit(product.name))
 
     return (

@@ -20,12 +20,16 @@ _WORD_LISTS = {
     "common_columns": AWARD.common_names,
 }
 
-NAMES = sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+NAMES = sorted(
+    entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql")
+)
 
 
 def statement(name: str) -> str:
     """The complete statement for the job of this name."""
-    terms = [f"{table} AS (SELECT unnest({list(words)}) AS word)" for table, words in _WORD_LISTS.items()]
+    terms = [
+        f"{table} AS (SELECT unnest({list(words)}) AS word)" for table, words in _WORD_LISTS.items()
+    ]
     terms += [(_FOLDER / "terms" / f"{term}.sql").read_text().strip() for term in _TERMS]
     query = (_FOLDER / f"{name}.sql").read_text().strip()
     return "WITH\n" + ",\n".join(terms) + f"\nSELECT * FROM (\n{query}\n)"

@@ -32,8 +32,14 @@ def estimate_amounts(
     count, least, greatest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     scored, estimate = rows.where(~teaches), F.lit(None).cast("double")
     if count:
-        regression = LinearRegression(solver="normal", regParam=_PENALTY / count, standardization=False)
+        regression = LinearRegression(
+            solver="normal", regParam=_PENALTY / count, standardization=False
+        )
         scored = train(examples, regression, model_path).transform(scored)
         # Rounding hides the last bits, which depend on the order in which tasks finish.
-        estimate = F.exp(F.least(F.greatest(F.round("prediction", 4), F.lit(least)), F.lit(greatest)))
-    return scored.select("award_id", "tenant_id", F.col("outcome").alias("amount"), estimate.alias("estimate"))
+        estimate = F.exp(
+            F.least(F.greatest(F.round("prediction", 4), F.lit(least)), F.lit(greatest))
+        )
+    return scored.select(
+        "award_id", "tenant_id", F.col("outcome").alias("amount"), estimate.alias("estimate")
+    )

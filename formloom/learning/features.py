@@ -57,7 +57,9 @@ def feature_table(
         **features,
     }
     named = {_PREFIX + name: value for name, value in own.items()}
-    latest = current(documents, product, outcome=outcome, sponsor_id=F.get(referred_to(SPONSOR), 0), **named)
+    latest = current(
+        documents, product, outcome=outcome, sponsor_id=F.get(referred_to(SPONSOR), 0), **named
+    )
     return checkpoint(
         latest.join(sponsors, "sponsor_id", "left").select(
             product.id_column,
@@ -71,7 +73,7 @@ def feature_table(
 
 
 def train(rows: DataFrame, estimator: Estimator, path: str) -> PipelineModel:
-    """Fit an estimator on a :func:`feature_table`, store it at a new path and load it from there."""
+    """Fit an estimator on a :func:`feature_table`, store it at a new path and load it back."""
     inputs = [name for name in rows.columns if name.startswith(_PREFIX)]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
     Pipeline(stages=[hasher, estimator]).fit(rows).save(path)

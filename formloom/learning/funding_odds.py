@@ -27,7 +27,10 @@ def predict_funding(
     from, every proposal gets even odds.
     """
     features = {
-        **numeric("requested", F.log(answer_as(REQUESTED_AMOUNT, "number").cast("double") / _TYPICAL_REQUEST)),
+        **numeric(
+            "requested",
+            F.log(answer_as(REQUESTED_AMOUNT, "number").cast("double") / _TYPICAL_REQUEST),
+        ),
         **numeric("review_score", answer_as("review score", "number")),
         "resubmission": answer_as("resubmission", "boolean"),
     }
@@ -36,10 +39,15 @@ def predict_funding(
     teaches = F.col("is_past") & F.isnotnull("outcome")
     scored, probability = rows.where(~teaches), F.lit(0.5)
     if examples := rows.where(teaches).count():
-        regression = LogisticRegression(labelCol="outcome", regParam=_PENALTY / examples, standardization=False)
+        regression = LogisticRegression(
+            labelCol="outcome", regParam=_PENALTY / examples, standardization=False
+        )
         scored = train(rows.where(teaches), regression, model_path).transform(scored)
         # Rounding hides the last bits, which depend on the order in which tasks finish.
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(
-        "proposal_id", "tenant_id", F.col("outcome").alias("label"), probability.alias("probability")
+        "proposal_id",
+        "tenant_id",
+        F.col("outcome").alias("label"),
+        probability.alias("probability"),
     )

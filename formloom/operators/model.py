@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cache
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from formloom.sources.scratch import Measured
 # of catalog describe more than a million columns.
 MAX_LAYOUT_BYTES = 512 * 1024 * 1024
 
+# Up to this many element ids are written into a plan as a filter on the answers.
+_FEW_IDS = 200
+
 
 @dataclass(frozen=True)
 class Field:
@@ -107,16 +109,26 @@ class Model:
         columns = ("sqlized_tenant_id", "tenant_schema", "sqlized_id", "id", "column_type")
         return self.side(fields.select(*columns))
 
+    def _answers_to(self, fields: DataFrame) -> Column:
+        """The answers to carry through the ranking: all, unless the fields have only a few ids."""
+        ids = [row.id for row in fields.select("id").distinct().take(_FEW_IDS + 1)]
+        if len(ids) > _FEW_IDS:
+            return F.col("answers")
+        return F.map_filter("answers", lambda element_id, _: element_id.isin(ids))
+
     def answered_cells(self, fields: DataFrame) -> DataFrame:
-        """One row per current answer to one of ``fields``: the ``answer`` and its typed ``cell``."""
-        answers = self.rows().select("*", F.explode("answers").alias("id", "answer"))
-        matched = answers.join(self._lookup(fields), ["sqlized_tenant_id", "id"])
-        return matched.withColumn("cell", _cell())
+        """One row per current ``answer`` to one of ``fields``, with its typed ``cell``."""
+        return (
+            self.rows(answers=self._answers_to(fields))
+            .select("*", F.explode("answers").alias("id", "answer"))
+            .join(self._lookup(fields), ["sqlized_tenant_id", "id"])
+            .withColumn("cell", _cell())
+        )
 
     def all_cells(self, fields: DataFrame, **columns: Column) -> DataFrame:
         """As :meth:`answered_cells`, but also with a row for each field left unanswered."""
         return (
-            self.rows(**columns)
+            self.rows(answers=self._answers_to(fields), **columns)
             .join(self._lookup(fields), "sqlized_tenant_id")
             .withColumn("answer", F.try_element_at("answers", "id"))
             .withColumn("cell", _cell())
@@ -125,16 +137,13 @@ class Model:
     def layouts(self) -> list[Layout]:
         """The table definition of each tenant that has fields and is not refused."""
         require_plannable(self._resolved)
-        found = self.catalog.where("refusal IS NULL").drop("max_timestamp", "first_loaded").collect()
-        found.sort(key=lambda row: (row.tenant_schema, row.sqlized_id))
-        return [
-            Layout(
-                *tenant,
-                tuple(
-                    Field(row.sqlized_id, row.id, row.column_type, row.is_bridge, row.comment or None)
-                    for row in rows
-                    if not row.clashes
-                ),
-            )
-            for tenant, rows in groupby(found, lambda row: (row.tenant_id, row.tenant_schema))
-        ]
+        field = "struct(sqlized_id, id, column_type, is_bridge, nullif(comment, ''))"
+        found = self.catalog.where("refusal IS NULL").selectExpr(
+            "tenant_id", "tenant_schema", "clashes", field
+        )
+        fields: dict[tuple[str, str], list[Field]] = {}
+        for tenant_id, schema, clashes, definition in sorted(found.collect()):
+            usable = fields.setdefault((tenant_id, schema), [])
+            if not clashes:
+                usable.append(Field(*definition))
+        return [Layout(*tenant, tuple(usable)) for tenant, usable in fields.items()]

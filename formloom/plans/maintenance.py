@@ -17,7 +17,7 @@ from formloom.functions.casts import is_filled, typed_cell
 from formloom.functions.helpers import tenant_schema
 from formloom.operators.documents import RANK, current, highest_ranked
 from formloom.operators.model import Layout, Model
-from formloom.operators.tenants import with_namespace
+from formloom.operators.tenants import tenant_directory
 from formloom.plans.parallel import in_parallel
 from formloom.plans.wide_tables import (
     SOURCE_COLUMN,
@@ -29,7 +29,13 @@ from formloom.plans.wide_tables import (
     next_run,
 )
 from formloom.sources.across import common_columns, together
-from formloom.sources.scratch import Measured, broadcast_if_small, checkpoint, staging_folder
+from formloom.sources.scratch import (
+    Measured,
+    as_lookup,
+    broadcast_if_small,
+    checkpoint,
+    staging_folder,
+)
 from formloom.sources.tables import local_table
 from formloom.sources.warehouse import Table, Warehouse
 
@@ -43,7 +49,9 @@ class _TypeChange(NamedTuple):
     element_id: str
 
 
-def find_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product = AWARD) -> DataFrame:
+def find_stale_rows(
+    documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
+) -> DataFrame:
     """The stored wide rows that a fresh build of the documents would not have, and why.
 
     The reasons are ``moved`` to another tenant, ``tenant_refused``, ``form_emptied``, and
@@ -51,9 +59,11 @@ def find_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product
     """
     key = product.id_column
     per_tenant = checkpoint(
-        highest_ranked(documents, ["tenant_id", key]).select("tenant_id", key, *RANK, "has_elements")
+        highest_ranked(documents, ["tenant_id", key]).select(
+            "tenant_id", key, *RANK, "has_elements"
+        )
     )
-    refused = with_namespace(per_tenant.select("tenant_id").distinct()).select("tenant_id", "refusal")
+    refused = tenant_directory(per_tenant).select("tenant_id", "refusal")
     now = current(per_tenant, product).selectExpr(
         *product.identity, "tenant_id AS owner", "load_id AS current_load_id", "has_elements"
     )
@@ -68,7 +78,7 @@ def find_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product
     return (
         warehouse.read(stored)
         .join(now, list(product.identity), "left")
-        .join(Measured(refused).side(), "tenant_id", "left")
+        .join(as_lookup(refused), "tenant_id", "left")
         .select(
             tenant_schema("tenant_id").alias("tenant_schema"),
             key,
@@ -80,7 +90,9 @@ def find_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product
     )
 
 
-def prune_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Product = AWARD) -> DataFrame:
+def prune_stale_rows(
+    documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
+) -> DataFrame:
     """Delete and return the stale rows. Only the tables that have any are rewritten."""
     stale = Measured(find_stale_rows(documents, warehouse, product))
 
@@ -100,7 +112,14 @@ def prune_stale_rows(documents: DataFrame, warehouse: Warehouse, product: Produc
 def _type_changes(layout: Layout, table: Table) -> list[_TypeChange]:
     stored = {column.name.lower(): type_name(column.dataType) for column in table.columns}
     return [
-        _TypeChange(layout.tenant_schema, field.name, old, field.column_type, layout.tenant_id, field.element_id)
+        _TypeChange(
+            layout.tenant_schema,
+            field.name,
+            old,
+            field.column_type,
+            layout.tenant_id,
+            field.element_id,
+        )
         for field in layout.fields
         if (old := stored.get(field.name.lower(), field.column_type)) != field.column_type
     ]

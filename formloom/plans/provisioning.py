@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from formloom.config import AWARD, Product
 from formloom.operators.documents import parse_documents
-from formloom.operators.tenants import tenant_directory, with_namespace
+from formloom.operators.tenants import tenant_directory
 from formloom.plans.wide_tables import ensure_wide_table
-from formloom.sources.scratch import Measured, checkpoint
+from formloom.sources.scratch import as_lookup, checkpoint
 from formloom.sources.tables import DELIVERY_COLUMNS
 from formloom.sources.warehouse import Namespace, Warehouse
 
@@ -58,12 +58,13 @@ def route_documents(raw: DataFrame, namespace: Namespace, product: Product = AWA
     ``namespace.read("routed", sqlized_tenant_id)`` then reads one tenant's files and no others.
     The only shuffle is by delivery id, so a large tenant is written by all tasks.
     """
-    directory = Measured(with_namespace(parse_documents(raw, product).select("tenant_id").distinct()))
-    tenants = directory.rows.selectExpr("tenant_id", "sqlized_tenant_id", "isnotnull(refusal) AS held")
+    tenants = tenant_directory(parse_documents(raw, product)).selectExpr(
+        "tenant_id", "sqlized_tenant_id", "isnotnull(refusal) AS held"
+    )
     documents = (
         parse_documents(raw.dropDuplicates(["load_id"]), product)
         .select(*DELIVERY_COLUMNS, "tenant_id", product.id_column)
-        .join(directory.side(tenants), "tenant_id")
+        .join(as_lookup(tenants), "tenant_id")
     )
     destination = F.when(F.col("held"), _HOLDING_AREA).otherwise(F.col("sqlized_tenant_id"))
     stored = namespace.written("documents", documents.withColumn("__to", destination), ["__to"])

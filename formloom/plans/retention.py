@@ -1,4 +1,4 @@
-"""Moving documents out of the raw store: versions that no build needs, and tenants that have left."""
+"""Moving documents out of the raw store: versions that no build needs, and departed tenants."""
 
 from __future__ import annotations
 
@@ -36,26 +36,41 @@ def document_fates(documents: DataFrame, product: Product = AWARD) -> DataFrame:
     ranks = checkpoint(
         documents.select("load_id", "tenant_id", product.id_column, "version_key", "update_date")
     )
-    latest = highest_ranked(ranks, ["tenant_id", product.id_column]).selectExpr("load_id", "true AS leads")
-    fate = F.when(F.max("leads"), "latest").when(F.max("defines"), "definition").otherwise("archived")
+    latest = highest_ranked(
+        ranks, ["tenant_id", product.id_column]
+    ).selectExpr("load_id", "true AS leads")
+    fate = (
+        F.when(F.max("leads"), "latest").when(F.max("defines"), "definition").otherwise("archived")
+    )
     return (
         ranks.unionByName(latest, allowMissingColumns=True)
         .unionByName(carriers, allowMissingColumns=True)
         .groupBy("load_id")
-        .agg(*(F.max(name).alias(name) for name in ("tenant_id", product.id_column)), fate.alias("fate"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("tenant_id", product.id_column)),
+            fate.alias("fate"),
+        )
     )
 
 
 def compact_history(raw: DataFrame, namespace: Namespace, product: Product = AWARD) -> DataFrame:
-    """Split the documents into a smaller raw table, ``kept``, and an ``archive``; return their fates.
+    """Split the documents into a smaller raw table, ``kept``, and an ``archive``.
 
-    The source is not changed. Both tables are written by one job and appear together.
+    Returns their fates. The source is not changed. One job writes both tables.
     """
     fates = checkpoint(document_fates(parse_documents(raw, product), product))
-    destinations = fates.selectExpr("load_id", "if(fate = 'archived', 'archive', 'kept') AS destination")
-    routed = raw.dropDuplicates(["load_id"]).join(destinations, "load_id").select(*raw.columns, "destination")
+    destinations = fates.selectExpr(
+        "load_id", "if(fate = 'archived', 'archive', 'kept') AS destination"
+    )
+    routed = (
+        raw.dropDuplicates(["load_id"])
+        .join(destinations, "load_id")
+        .select(*raw.columns, "destination")
+    )
     name = f"compacted_{product.name}"
-    namespace.commit(namespace.warehouse.write_many(name, routed, "destination", ["kept", "archive"]))
+    namespace.commit(
+        namespace.warehouse.write_many(name, routed, "destination", ["kept", "archive"])
+    )
     return fates
 
 

@@ -23,11 +23,11 @@ from formloom.operators.catalog import DEFINITION, newest_definition_first, with
 from formloom.operators.model import Field, require_plannable
 from formloom.operators.nested import SUBFORM, subform_rows
 from formloom.operators.ranking import first_per_group
-from formloom.operators.tenants import with_namespace
+from formloom.operators.tenants import tenant_directory
 from formloom.operators.wide import column_for, spread, with_cells
 from formloom.plans.parallel import in_parallel
 from formloom.sources.across import TableName, together
-from formloom.sources.scratch import Measured, staging_folder
+from formloom.sources.scratch import Measured, as_lookup, staging_folder
 from formloom.sources.warehouse import Table, Warehouse
 
 # Names a row's destination as <namespace>.<table>.
@@ -91,8 +91,8 @@ def publish_subforms(
 
     Tables with the same columns are written by one job, however many tenants have them.
     """
-    tenants = Measured(with_namespace(documents.select("tenant_id").distinct()))
-    welcome = tenants.side(tenants.rows.where("refusal IS NULL").select("tenant_id", "tenant_schema"))
+    tenants = tenant_directory(documents).where("refusal IS NULL")
+    welcome = as_lookup(tenants.select("tenant_id", "tenant_schema"))
     table = F.concat(F.lit(subform_prefix(product)), F.lower(sqlize_column("subform_id")))
     rows = subform_rows(documents, product).join(welcome, "tenant_id")
     rows = rows.withColumn(_TARGET, F.concat_ws(".", "tenant_schema", table))
@@ -111,10 +111,14 @@ def publish_subforms(
         staged = store.write("staged/rows", balanced, [_TARGET])
 
         def write(columns: Sequence[Field], targets: list[str]) -> dict[str, Table]:
-            parts = together((store.part(staged, target) for target in targets), staged.schema.fields)
+            parts = together(
+                (store.part(staged, target) for target in targets), staged.schema.fields
+            )
             schema = T.StructType([*staged.schema[:-1], *map(column_for, columns)])
             child = spread(store.read(parts), [_TARGET, *keys], columns)
-            named = child.select(*(F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema))
+            named = child.select(
+                *(F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema)
+            )
             return warehouse.write_many(f"sub_{product.name}", named, _TARGET, targets)
 
         written = in_parallel(warehouse.spark, [partial(write, *group) for group in alike.items()])

@@ -19,7 +19,14 @@ from formloom.config import AWARD, Product
 from formloom.errors import UnusableInput
 from formloom.operators.documents import highest_ranked, is_accepted, parse_deliveries
 from formloom.operators.model import Field, Layout, Model
-from formloom.operators.wide import column_for, conform, has_unreadable_answer, spread, upsert, with_cells
+from formloom.operators.wide import (
+    column_for,
+    conform,
+    has_unreadable_answer,
+    spread,
+    upsert,
+    with_cells,
+)
 from formloom.plans.parallel import in_parallel
 from formloom.sources.across import common_columns
 from formloom.sources.scratch import staging_folder
@@ -88,7 +95,9 @@ def ensure_wide_table(
     return len(added)
 
 
-def evolve_wide_tables(documents: DataFrame, warehouse: Warehouse, product: Product = AWARD) -> None:
+def evolve_wide_tables(
+    documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
+) -> None:
     """Give every tenant the table and columns that its forms call for, without loading rows."""
     control = control_namespace(warehouse, product)
     run = next_run(control)
@@ -116,7 +125,9 @@ class StagedRows:
         typed = with_cells(documents, "tenant_id", {one.tenant_id: one.fields for one in layouts})
         rows = typed.select(*product.common_names, "load_id", "cells", *extra)
         # Rebalancing joins small tenants into few files and splits large ones over many tasks.
-        self._table = self._store.write("staged/rows", rows.hint("rebalance", "tenant_id"), ["tenant_id"])
+        self._table = self._store.write(
+            "staged/rows", rows.hint("rebalance", "tenant_id"), ["tenant_id"]
+        )
 
     def everything(self) -> DataFrame:
         return self._store.read(self._table)
@@ -203,7 +214,9 @@ def load_wide_tables(
     with staging_folder(warehouse.spark) as folder:
         unreadable = (has_unreadable_answer() if strict else F.lit(False)).alias("unreadable")
         extra = ("checksum", "sender", "loaded_at", "raw", "verdict", unreadable)
-        staged = StagedRows(_rows_and_rejects(parsed, product), [*layouts, _REJECTS], product, folder, extra)
+        staged = StagedRows(
+            _rows_and_rejects(parsed, product), [*layouts, _REJECTS], product, folder, extra
+        )
         reports = _set_aside(model, staged)
         writes = [partial(control.written, name, rows) for name, rows in reports.items()]
         totals, *written = in_parallel(warehouse.spark, [partial(_summarize, staged), *writes])

@@ -23,7 +23,9 @@ def saves_by_subscription(documents: DataFrame, history: DataFrame) -> DataFrame
         "status",
         "tier",
     )
-    in_force = "subscriber = tenant_id AND since <= saved_at AND (until IS NULL OR saved_at < until)"
+    in_force = (
+        "subscriber = tenant_id AND since <= saved_at AND (until IS NULL OR saved_at < until)"
+    )
     return (
         once_per_delivery(documents, "tenant_id", "award_id", "saved_at")
         .join(intervals, F.expr(in_force), "left")
@@ -41,9 +43,14 @@ def saves_by_subscription(documents: DataFrame, history: DataFrame) -> DataFrame
 def monthly_summaries(documents: DataFrame) -> DataFrame:
     """Per tenant and month, the number of documents and a sketch of the awards that were saved."""
     return (
-        once_per_delivery(documents, "tenant_id", "award_id", F.trunc("saved_at", "month").alias("month"))
+        once_per_delivery(
+            documents, "tenant_id", "award_id", F.trunc("saved_at", "month").alias("month")
+        )
         .groupBy("tenant_id", "month")
-        .agg(F.count("*").alias("documents"), F.hll_sketch_agg("award_id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.hll_sketch_agg("award_id", SKETCH_BITS).alias("sketch"),
+        )
     )
 
 

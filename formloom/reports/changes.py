@@ -23,7 +23,9 @@ def list_changes(documents: DataFrame, product: Product = AWARD) -> DataFrame:
     """The element ids and admin team members that each version added and removed."""
     admins = item_texts(F.col("admin_team_members"))
     lists = F.struct("load_id", F.col("element_ids").alias("fields"), admins.alias("admins"))
-    steps = along_versions(product).with_previous(versions(documents, product, new=lists), "new", "old")
+    steps = along_versions(product).with_previous(
+        versions(documents, product, new=lists), "new", "old"
+    )
     changes = {}
     for name in ("fields", "admins"):
         changes[f"{name}_added"] = array_compare(f"old.{name}", f"new.{name}")
@@ -44,7 +46,9 @@ def list_changes(documents: DataFrame, product: Product = AWARD) -> DataFrame:
 def answer_changes(documents: DataFrame, product: Product = AWARD) -> DataFrame:
     """Who set, cleared or changed which answer, when, and from what to what."""
     form = F.map_entries(F.transform_values("answers", lambda _, answer: compact_json(answer)))
-    steps = along_versions(product).with_previous(versions(documents, product, new=form), "new", "old")
+    steps = along_versions(product).with_previous(
+        versions(documents, product, new=form), "new", "old"
+    )
     change = F.when(F.isnull("old_answer"), "set").when(F.isnull("new_answer"), "cleared")
     return (
         steps.where("old IS NOT NULL")
@@ -72,7 +76,9 @@ def _filled_columns(model: Model, name: str) -> DataFrame:
     common = model.product.common_columns
     header = F.array(*(show(F.col(column.name), column.type) for column in common))
     cells = map(_shown_cells, FIELD_TYPES)
-    keys = F.concat(F.lit(list(model.product.common_names)), *(f"slots.{name}.name" for name in FIELD_TYPES))
+    keys = F.concat(
+        F.lit(list(model.product.common_names)), *(f"slots.{name}.name" for name in FIELD_TYPES)
+    )
     pairs = F.arrays_zip(keys.alias("key"), F.concat(header, *cells).alias("value"))
     return (
         with_cells(model.rows(), "tenant_id", fields)

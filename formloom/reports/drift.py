@@ -32,7 +32,9 @@ def _with_has_column(fields: DataFrame, columns: DataFrame, product: Product) ->
     )
 
 
-def missing_columns(documents: DataFrame, columns: DataFrame, product: Product = AWARD) -> DataFrame:
+def missing_columns(
+    documents: DataFrame, columns: DataFrame, product: Product = AWARD
+) -> DataFrame:
     """The field catalog, with whether each field has its column in the tenant's wide table."""
     schema = F.concat(F.lit(SCHEMA_PREFIX), "sqlized_tenant_id").alias("tenant_schema")
     fields = _with_has_column(field_catalog(documents, product), columns, product)
@@ -62,7 +64,7 @@ def tenant_layouts(documents: DataFrame, columns: DataFrame, product: Product =
 
 
 def pending_changes(model: Model, schemas: DataFrame, columns: DataFrame) -> DataFrame:
-    """The columns that a build of the model would add, and whether it would add their tenant too."""
+    """The columns that a build of the model would add, and whether their tenant is new too."""
     known = schemas.selectExpr("schema_name AS tenant_schema", "true AS is_known")
     return (
         _with_has_column(model.fields, columns, model.product)
@@ -123,7 +125,11 @@ def outdated_bridges(model: Model, columns: DataFrame) -> DataFrame:
         F.col("sqlized_id").alias("field"),
         F.col("filled_cells").alias(f"answered_{model.product.name}s"),
     )
-    state = F.when(F.isnull("field"), "obsolete").when(F.col("is_stored"), "present").otherwise("missing")
+    state = (
+        F.when(F.isnull("field"), "obsolete")
+        .when(F.col("is_stored"), "present")
+        .otherwise("missing")
+    )
     return wanted.join(stored, ["table_schema", "table_name"], "full").select(
         "table_schema", "table_name", state.alias("state"), *wanted.columns[2:]
     )

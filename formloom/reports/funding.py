@@ -23,6 +23,7 @@ from formloom.functions.values import entries, is_present
 from formloom.operators.documents import current
 from formloom.operators.graphs import find_ancestors
 from formloom.operators.ranking import top_per_group
+from formloom.sources.scratch import Measured
 
 
 def funding_by_year_and_activity(documents: DataFrame) -> DataFrame:
@@ -38,7 +39,11 @@ def funding_by_year_and_activity(documents: DataFrame) -> DataFrame:
         amount=amount(),
     )
     group = ("tenant_id", "start_year", "activity_type")
-    totals = {"awards": F.count("*"), "cost_shared": F.count_if("shares_cost"), "total_amount": F.sum("amount")}
+    totals = {
+        "awards": F.count("*"),
+        "cost_shared": F.count_if("shares_cost"),
+        "total_amount": F.sum("amount"),
+    }
     finest = awards.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
     level = len(group) - F.bit_count(F.grouping_id())
     return (
@@ -66,7 +71,10 @@ def largest_sponsors(documents: DataFrame, sponsors: DataFrame, places: int = 10
 def allocate_to_sponsors_and_units(documents: DataFrame) -> DataFrame:
     """Amounts by sponsor and unit, each award divided equally among its combinations of the two."""
     awards = current(
-        documents, amount=amount(), sponsor_ids=referred_to(SPONSOR), unit_ids=referred_to(ADMIN_UNIT)
+        documents,
+        amount=amount(),
+        sponsor_ids=referred_to(SPONSOR),
+        unit_ids=referred_to(ADMIN_UNIT),
     )
     ways = F.expr("double(greatest(size(sponsor_ids), 1)) * greatest(size(unit_ids), 1)")
     return (
@@ -152,8 +160,9 @@ def funding_by_unit(documents: DataFrame, units: DataFrame) -> DataFrame:
     """
     unit = ["tenant_id", "unit_id"]
     parents = units.selectExpr("tenant_id", "unit_id AS parent_unit_id", "unit_id AS parent")
-    tree = units.join(parents, ["tenant_id", "parent_unit_id"], "left").selectExpr("unit_id AS node", "parent")
-    lineages = units.select(*unit).join(find_ancestors(tree).toDF("unit_id", "lineage"), "unit_id")
+    tree = units.join(parents, ["tenant_id", "parent_unit_id"], "left")
+    ancestors = find_ancestors(tree.selectExpr("unit_id AS node", "parent"))
+    lineages = Measured(units.select(*unit).join(ancestors.toDF("unit_id", "lineage"), "unit_id"))
 
     sets = (
         current(documents, amount=amount(), unit_ids=F.sort_array(referred_to(ADMIN_UNIT)))
@@ -162,12 +171,12 @@ def funding_by_unit(documents: DataFrame, units: DataFrame) -> DataFrame:
     )
     funded = (
         sets.withColumn("unit_id", F.explode("unit_ids"))
-        .join(lineages, unit)
+        .join(lineages.side(), unit)
         .withColumn("above", F.explode("lineage"))
         .groupBy("tenant_id", "unit_ids", "awards", "amount", "above")
         .agg(F.bool_or(F.col("above") == F.col("unit_id")).alias("own"))
     )
-    covered = lineages.selectExpr("tenant_id", "explode(lineage) AS above", "true AS covers")
+    covered = lineages.rows.selectExpr("tenant_id", "explode(lineage) AS above", "true AS covers")
     return (
         covered.unionByName(funded, allowMissingColumns=True)
         .groupBy(F.col("above").alias("unit_id"), "tenant_id")

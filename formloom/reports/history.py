@@ -1,4 +1,4 @@
-"""Awards over time: periods, past states, status moves and the soundness of their version numbers."""
+"""Awards over time: periods, past states, status moves and the soundness of version numbers."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from formloom.operators.sequences import (
     running_sum,
 )
 from formloom.operators.versions import along_versions, versions
-from formloom.sources.scratch import checkpoint
+from formloom.sources.scratch import as_lookup, checkpoint
 
 MAX_VERSION = 10**15
 
@@ -54,7 +54,9 @@ def award_periods(documents: DataFrame) -> DataFrame:
         counted.withColumn("period", periods)
         .groupBy("award_id", "period")
         .agg(
-            F.max(F.when(own & F.col("starts"), F.struct("load_id", "state", "effective"))).alias("first"),
+            F.max(
+                F.when(own & F.col("starts"), F.struct("load_id", "state", "effective"))
+            ).alias("first"),
             F.count_if(own).alias("versions"),
             F.max(F.when(~own, F.col("effective"))).alias("valid_to"),
         )
@@ -114,14 +116,16 @@ def month_end_totals(documents: DataFrame, first: date, last: date) -> DataFrame
         .agg(F.count("*").alias("awards"), F.sum("state.amount").alias("amount"))
     )
     return (
-        spans.withColumn("month", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))))
+        spans.withColumn(
+            "month", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH")))
+        )
         .groupBy("month", "tenant_id", "status_key")
         .agg(F.sum("awards").alias("awards"), F.sum("amount").alias("total_amount"))
     )
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, sizes: DataFrame) -> DataFrame:
-    """Add the ``median`` of a column to ``sizes``, which has each group's number of rows as ``size``.
+    """Add the ``median`` of a column to ``sizes``, which has each group's ``size`` in rows.
 
     Spark's own median gathers a group's values in one task. This counts rows per value and finds
     the middle by a running total over blocks of values.
@@ -131,7 +135,7 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, sizes: DataF
         counts, through=running_sum(F.col("count"))
     )
     return (
-        ranks.join(sizes, list(group))
+        ranks.join(as_lookup(sizes), list(group))
         .where("2 * through >= size AND 2 * (through - count) <= size")
         .groupBy(*sizes.columns)
         .agg(F.avg(value).alias("median"))
@@ -191,7 +195,9 @@ def audit_versions(documents: DataFrame, product: Product = AWARD) -> DataFrame:
         )
     )
     downwards = BlockedWindow((key,), "number", "block", descending=True)
-    numbered = numbers.where("number IS NOT NULL").withColumn("block", numeric_block(F.col("number")))
+    numbered = numbers.where("number IS NOT NULL").withColumn(
+        "block", numeric_block(F.col("number"))
+    )
     earliest = downwards.with_running(numbered, from_here=running_min(F.col("first_loaded")))
     deadlines = downwards.with_previous(earliest, "from_here", "overtaken_at").select(
         key, "number", "overtaken_at", F.explode("salts").alias("salt")

@@ -55,15 +55,25 @@ def describe_fields(model: Model) -> DataFrame:
         model.answered_cells(model.fields)
         .select(*_FIELD, F.explode(entries(F.col("answer"))).alias("item"))
         .where(is_present(F.col("item")))
-        .withColumn("written", F.when(~kind(F.col("item")).isin("object", "array"), text(F.col("item"))))
-        .groupBy(*_FIELD, _shape(F.col("item"), F.col("written")).alias("shape"), F.xxhash64(F.lower(F.trim("written"))).alias("value"))
+        .withColumn(
+            "written", F.when(~kind(F.col("item")).isin("object", "array"), text(F.col("item")))
+        )
+        .groupBy(
+            *_FIELD,
+            _shape(F.col("item"), F.col("written")).alias("shape"),
+            F.xxhash64(F.lower(F.trim("written"))).alias("value"),
+        )
         .count()
     )
     shapes = values.groupBy(*_FIELD, "shape").agg(
-        F.sum("count").alias("uses"), F.count("*").alias("values"), F.bit_xor("value").alias("digest")
+        F.sum("count").alias("uses"),
+        F.count("*").alias("values"),
+        F.bit_xor("value").alias("digest"),
     )
-    is_code_list = F.expr(
-        f"shape = 'text' AND `values` BETWEEN 2 AND {MAX_CODES} AND uses >= {MIN_USES_PER_CODE} * `values`"
+    is_code_list = (
+        (F.col("shape") == "text")
+        & F.col("values").between(2, MAX_CODES)
+        & (F.col("uses") >= MIN_USES_PER_CODE * F.col("values"))
     )
     candidate = F.struct("uses", "shape", F.when(is_code_list, F.hex("digest")).alias("codes"))
     usual = shapes.groupBy(*_FIELD).agg(F.max(candidate).alias("usual"))
@@ -99,10 +109,14 @@ def _links(fields: DataFrame) -> DataFrame:
         .groupBy(*meeting)
         .agg(F.min("least").alias("b"), F.bool_or("ambiguous").alias("ambiguous"))
     )
-    namesakes = fields.where("wording IS NOT NULL").select(F.struct(*_FIELD).alias("a"), "wording", "answer_shape")
+    namesakes = fields.where("wording IS NOT NULL").select(
+        F.struct(*_FIELD).alias("a"), "wording", "answer_shape"
+    )
     first_namesakes = namesakes.groupBy("wording", "answer_shape").agg(F.min("a").alias("b"))
     by_signature = signed.join(hubs.where("ambiguous IS NOT TRUE"), meeting).select("a", "b")
-    return by_signature.union(namesakes.join(first_namesakes, ["wording", "answer_shape"]).select("a", "b"))
+    return by_signature.union(
+        namesakes.join(first_namesakes, ["wording", "answer_shape"]).select("a", "b")
+    )
 
 
 def match_fields(model: Model) -> DataFrame:
@@ -110,7 +124,9 @@ def match_fields(model: Model) -> DataFrame:
     fields = checkpoint(describe_fields(model).withColumn("wording", wording(F.col("id"))))
     components = connected_components(_links(fields)).select("node.*", "component")
     grouped = checkpoint(
-        fields.join(components, _FIELD, "left").withColumn("component", F.coalesce("component", F.struct(*_FIELD)))
+        fields.join(components, _FIELD, "left").withColumn(
+            "component", F.coalesce("component", F.struct(*_FIELD))
+        )
     )
     names = (
         grouped.groupBy("component", F.lower("sqlized_id").alias("name"))
@@ -125,5 +141,14 @@ def match_fields(model: Model) -> DataFrame:
     )
     return (
         grouped.join(groups.join(names, "component"), "component")
-        .select(*_FIELD, "label", "column_type", "answer_shape", "group_id", "group_name", "group_fields", "group_tenants")
+        .select(
+            *_FIELD,
+            "label",
+            "column_type",
+            "answer_shape",
+            "group_id",
+            "group_name",
+            "group_fields",
+            "group_tenants",
+        )
     )

@@ -12,7 +12,7 @@ from formloom.functions.values import entries
 from formloom.operators.documents import current
 from formloom.operators.graphs import connected_components, find_roots
 from formloom.operators.ranking import top_per_group
-from formloom.sources.scratch import checkpoint
+from formloom.sources.scratch import as_lookup, checkpoint
 
 
 def renewal_families(documents: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def renewal_families(documents: DataFrame) -> DataFrame:
     )
     linked = checkpoint(
         awards.where("award_legacy_number IS NOT NULL")
-        .join(bearers, ["tenant_id", "award_legacy_number"])
+        .join(as_lookup(bearers), ["tenant_id", "award_legacy_number"])
         .selectExpr("award_id", "array_min(array_remove(bearers, award_id)) AS predecessor_id")
         .where("predecessor_id IS NOT NULL")
     )
@@ -44,7 +44,7 @@ def renewal_families(documents: DataFrame) -> DataFrame:
         awards.join(linked, "award_id", "left")
         .join(roots, "award_id", "left")
         .withColumn("family", F.coalesce("root", "award_id"))
-        .join(descendants, "family", "left")
+        .join(as_lookup(descendants), "family", "left")
         .withColumn("rooted", F.expr("predecessor_id IS NULL OR root IS NOT NULL"))
         .selectExpr(
             "tenant_id",
@@ -70,7 +70,9 @@ def research_groups(documents: DataFrame) -> DataFrame:
         .groupBy("tenant_id", "person_id", "least")
         .count()
     )
-    edges = members.selectExpr("struct(tenant_id, person_id) AS a", "struct(tenant_id, least AS person_id) AS b")
+    edges = members.selectExpr(
+        "struct(tenant_id, person_id) AS a", "struct(tenant_id, least AS person_id) AS b"
+    )
     components = connected_components(edges).selectExpr("node.*", "component.person_id AS label")
     people = checkpoint(
         members.groupBy("tenant_id", "person_id")
@@ -81,7 +83,7 @@ def research_groups(documents: DataFrame) -> DataFrame:
     groups = people.groupBy("tenant_id", "label").agg(
         F.min("person_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return people.join(groups, ["tenant_id", "label"]).drop("label")
+    return people.join(as_lookup(groups), ["tenant_id", "label"]).drop("label")
 
 
 def overcommitted_people(documents: DataFrame, limit: int = 100) -> DataFrame:
@@ -109,7 +111,10 @@ def overcommitted_people(documents: DataFrame, limit: int = 100) -> DataFrame:
     by_day = Window.partitionBy(*person).orderBy("day")
     return (
         steps.withColumns(
-            {"load": F.sum("change").over(by_day), "days": F.lead("day").over(by_day) - F.col("day")}
+            {
+                "load": F.sum("change").over(by_day),
+                "days": F.lead("day").over(by_day) - F.col("day"),
+            }
         )
         .where(F.col("load") > limit)
         .groupBy(*person)

@@ -109,7 +109,10 @@ def tenant_wide_rows(
     namesakes = documents.where(F.upper("sqlized_tenant_id") == sqlized_tenant.upper())
     fields = {layout.tenant_id: layout.fields for layout in Model(namesakes, product).layouts()}
     latest = current(
-        documents, product, answers=F.when(own, F.col("answers")), wanted=own & F.col("has_elements")
+        documents,
+        product,
+        answers=F.when(own, F.col("answers")),
+        wanted=own & F.col("has_elements"),
     )
     rows = with_cells(latest.where("wanted"), "tenant_id", fields)
     return spread(rows, product.common_names, next(iter(fields.values()), ()))

@@ -81,4 +81,14 @@ class Measured:
 
     def side(self, part: DataFrame | None = None) -> DataFrame:
         """The weighed columns, or a selection or summary of them, as the lookup side of a join."""
-        return broadcast_if_small(self.rows.select(*self._columns) if part is None else part, self.size)
+        rows = self.rows.select(*self._columns) if part is None else part
+        return broadcast_if_small(rows, self.size)
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Make an aggregate the lookup side of a join whose other side has hot keys.
+
+    Joined directly, an aggregate pins the partitioning of its keys, and Spark cannot split a hot
+    partition. Stored first, it is either broadcast or shuffled in a way that can be split.
+    """
+    return Measured(rows).side()

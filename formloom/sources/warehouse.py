@@ -34,8 +34,8 @@ HIDDEN_PREFIX = "__"
 DELETED = "__deleted"
 COMMIT = "__commit"
 
-# A keyed table is rewritten in one piece once this many sets of changes have piled up.
-MAX_CHANGE_SETS = 16
+# When appends or upserts have piled up more folders than this, the small ones are merged.
+MAX_FOLDERS = 32
 
 _SHARED_AREA = "_shared"
 _PART = "part__"
@@ -167,7 +167,9 @@ class Warehouse:
         """
         return self._write(home, rows, split_by, rows.schema)
 
-    def _write(self, home: str, rows: DataFrame, split_by: Sequence[str], schema: T.StructType) -> Table:
+    def _write(
+        self, home: str, rows: DataFrame, split_by: Sequence[str], schema: T.StructType
+    ) -> Table:
         folder = f"{home}/{uuid4().hex}"
         parts = {f"{_PART}{level}": _folder_name_sql(by) for level, by in enumerate(split_by)}
         if parts:
@@ -237,7 +239,9 @@ class Warehouse:
             for table in self.files.names(self.path(area))
             for write in self.files.names(self.path(f"{area}/{table}"))
         ]
-        written += [f"{one}/{part}" for one in partly_used for part in self.files.names(self.path(one))]
+        written += [
+            f"{one}/{part}" for one in partly_used for part in self.files.names(self.path(one))
+        ]
         return sorted(map(self.path, set(written) - used - partly_used))
 
 
@@ -287,12 +291,7 @@ class Namespace:
 
     def appended(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> Table:
         """The table with these rows added."""
-        return self.extended(name, self.written(name, rows, split_by))
-
-    def extended(self, name: str, added: Table) -> Table:
-        """The table with rows added that are written already."""
-        earlier = self.tables[name].folders if name in self.tables else ()
-        return replace(added, folders=earlier + added.folders)
+        return self.extended(name, self.written(name, rows, split_by), split_by)
 
     def upserted(self, name: str, changes: DataFrame, keys: Sequence[str]) -> Table:
         """The table with these rows in place of those that have the same keys.
@@ -300,12 +299,31 @@ class Namespace:
         Only the changes are written. One whose ``__deleted`` column is true removes its key.
         """
         version = F.lit(self._state.version).cast("long")
-        logged = self.appended(name, changes.withColumn(COMMIT, version))
+        logged = self.written(name, changes.withColumn(COMMIT, version))
         columns = [field for field in logged.schema if field.name not in (COMMIT, DELETED)]
-        table = Table(T.StructType(columns), logged.folders, tuple(keys))
-        if len(table.folders) > MAX_CHANGE_SETS:
-            return self.written(name, self.warehouse.read(table))
-        return table
+        return self.extended(name, Table(T.StructType(columns), logged.folders, tuple(keys)))
+
+    def extended(self, name: str, added: Table, split_by: Sequence[str] = ()) -> Table:
+        """The table with rows added that are written already."""
+        earlier = self.tables[name].folders if name in self.tables else ()
+        table = replace(added, folders=earlier + added.folders)
+        return table if len(table.folders) <= MAX_FOLDERS else self._merged(name, table, split_by)
+
+    def _merged(self, name: str, table: Table, split_by: Sequence[str]) -> Table:
+        """The table with its recent folders rewritten as one.
+
+        A folder that outweighs all later ones stays, so a row is rewritten only a few times.
+        """
+        sizes = [self.warehouse.files.size(self.warehouse.path(one)) for one in table.folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        recent = self.warehouse.scan(replace(table, folders=table.folders[kept:]))
+        if table.keys:
+            recent = latest_changes(recent, table.keys)
+            recent = recent if kept else without_deleted(recent)
+        merged = self.written(name, recent, split_by)
+        return replace(table, folders=table.folders[:kept] + merged.folders)
 
     def commit(
         self, tables: Mapping[str, Table | None], marks: Mapping[str, Any] | None = None

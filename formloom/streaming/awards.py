@@ -1,4 +1,4 @@
-"""Live views of the awards: their current state, totals by sponsor, and the proposals behind them."""
+"""Live views of the awards: current state, totals by sponsor, and the proposals behind them."""
 
 from __future__ import annotations
 
@@ -67,10 +67,14 @@ def total_by_sponsor(
     )
 
     def apply(batch: DataFrame, _: int) -> dict[str, Table]:
-        newer = checkpoint(outranking(current(batch), namespace, "contributions", AWARD, *contribution))
+        newer = checkpoint(
+            outranking(current(batch), namespace, "contributions", AWARD, *contribution)
+        )
         changes = _signed_totals(newer, 1).union(_signed_totals(newer.select("replaces.*"), -1))
         totals = (
-            changes.union(namespace.read_or_empty("sponsor_totals", like=changes).select(changes.columns))
+            changes.union(
+                namespace.read_or_empty("sponsor_totals", like=changes).select(changes.columns)
+            )
             .groupBy("tenant_id", "sponsor_id")
             .agg(*(F.sum(name).alias(name) for name in changes.columns[2:]))
             .where("awards > 0")
@@ -79,7 +83,9 @@ def total_by_sponsor(
             .select("tenant_id", "sponsor_id", "sponsor_kind", *changes.columns[2:])
         )
         writes = {
-            "contributions": partial(namespace.upserted, "contributions", newer.drop("replaces"), ["award_id"]),
+            "contributions": partial(
+                namespace.upserted, "contributions", newer.drop("replaces"), ["award_id"]
+            ),
             "sponsor_totals": partial(namespace.written, "sponsor_totals", totals),
         }
         return dict(zip(writes, in_parallel(batch.sparkSession, writes.values()), strict=True))

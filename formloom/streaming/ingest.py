@@ -59,12 +59,16 @@ def ingest(
             for name, schema in schemas.items()
         }
 
-    return start(first_seen(marked.drop("bad_line"), ["load_id", "broken"]), namespace, apply, every)
+    return start(
+        first_seen(marked.drop("bad_line"), ["load_id", "broken"]), namespace, apply, every
+    )
 
 
 def monthly_intake(namespace: Namespace) -> DataFrame:
     """What :func:`ingest` has stored, per month of arrival and sender."""
-    stored = namespace.read("raw").unionByName(namespace.read("quarantine"), allowMissingColumns=True)
+    stored = namespace.read("raw").unionByName(
+        namespace.read("quarantine"), allowMissingColumns=True
+    )
     return stored.groupBy(F.trunc("loaded_at", "month").alias("load_month"), "sender").agg(
         F.count_if(F.isnull("reason")).alias("documents"),
         F.count("reason").alias("quarantined"),
@@ -80,7 +84,12 @@ def keep_distinct_documents(
     The state holds a hash per document, not its text.
     """
     documents = parse_documents(feed, product).select(
-        surrogate_key("raw").alias("raw_hash"), "tenant_id", product.id_column, "version", "load_id", "raw"
+        surrogate_key("raw").alias("raw_hash"),
+        "tenant_id",
+        product.id_column,
+        "version",
+        "load_id",
+        "raw",
     )
 
     def apply(batch: DataFrame, _: int) -> dict[str, Table]:

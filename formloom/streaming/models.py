@@ -13,7 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.config import AWARD, Product
 from formloom.operators.catalog import find_definitions, merge_definitions, resolve_definitions
-from formloom.operators.documents import RANK, current, is_accepted, parse_deliveries, parse_documents
+from formloom.operators.documents import (
+    RANK,
+    current,
+    is_accepted,
+    parse_deliveries,
+    parse_documents,
+)
 from formloom.operators.model import Layout, Model
 from formloom.operators.wide import column_for
 from formloom.plans.incremental import outranking
@@ -69,7 +75,8 @@ def _needs_refill(stored: Table | None, wanted: T.StructType) -> bool:
         return True
     sources = {c.name: (c.dataType, c.metadata.get("element_id")) for c in stored.schema}
     return any(
-        column.name in sources and sources[column.name] != (column.dataType, column.metadata.get("element_id"))
+        column.name in sources
+        and sources[column.name] != (column.dataType, column.metadata.get("element_id"))
         for column in wanted
     )
 
@@ -88,7 +95,11 @@ def _rows_to_write(
 
 
 def _update_tenants(
-    state: Namespace, layouts: Sequence[Layout], newer: DataFrame, everything: DataFrame, product: Product
+    state: Namespace,
+    layouts: Sequence[Layout],
+    newer: DataFrame,
+    everything: DataFrame,
+    product: Product,
 ) -> None:
     warehouse, name = state.warehouse, product.wide_table
     tenants = {layout: warehouse.namespace(layout.tenant_schema) for layout in layouts}

@@ -29,7 +29,9 @@ DEFAULT_BATCH_BYTES = 64 * 1024**3
 ApplyBatch = Callable[[DataFrame, int], Mapping[str, Table]]
 
 
-def read_feed(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
     """The deliveries in the Parquet files that arrive in a folder, as a stream."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)

@@ -26,7 +26,11 @@ def _slots_of_touched_sessions(saves: DataFrame, gap_seconds: int) -> DataFrame:
     continues = seconds_between(F.lag("last").over(in_order), F.col("first")) <= gap_seconds
     return (
         saves.groupBy(*_USER, "slot")
-        .agg(F.min("saved").alias("first"), F.max("saved").alias("last"), F.bool_or("is_new").alias("is_new"))
+        .agg(
+            F.min("saved").alias("first"),
+            F.max("saved").alias("last"),
+            F.bool_or("is_new").alias("is_new"),
+        )
         .withColumn("opens", F.when(continues, None).otherwise(F.col("slot")))
         .withColumn("__first_slot", F.max("opens").over(in_order))
         .withColumn("touched", F.bool_or("is_new").over(Window.partitionBy(*_USER, "__first_slot")))
@@ -52,7 +56,9 @@ def track_edit_sessions(
         new = namespace.warehouse.read(added)
         users = Measured(new.select(*_USER).distinct())
         earlier = namespace.read_or_empty("saves", like=new, matching=users.side())
-        known = earlier.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        known = earlier.withColumn("is_new", F.lit(False)).unionByName(
+            new.withColumn("is_new", F.lit(True))
+        )
         slots = Measured(_slots_of_touched_sessions(known, gap_seconds))
         sessions = (
             known.join(slots.side(), [*_USER, "slot"])
@@ -64,7 +70,9 @@ def track_edit_sessions(
                 F.count_distinct("award_id").alias("awards"),
             )
         )
-        absorbed = slots.rows.where("slot != __first_slot").selectExpr(*_USER, "slot AS __first_slot", f"true AS {DELETED}")
+        absorbed = slots.rows.where("slot != __first_slot").selectExpr(
+            *_USER, "slot AS __first_slot", f"true AS {DELETED}"
+        )
         changes = sessions.unionByName(absorbed, allowMissingColumns=True)
         return {
             "saves": namespace.extended("saves", added),

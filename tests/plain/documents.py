@@ -46,13 +46,28 @@ def latest_versions_per_tenant(tables):
         for own in owners.values():
             d = own[-1]
             counts = len(own), len(owners)
-            yield d.tenant, d.id, d.load_id, compact(d.version), d.updated, *counts, d is history[-1]
+            yield (
+                d.tenant,
+                d.id,
+                d.load_id,
+                compact(d.version),
+                d.updated,
+                *counts,
+                d is history[-1],
+            )
 
 
 def answers_long(tables):
     for d in tables.awards.current:
         for position, element in d.elements:
-            yield d.tenant, d.id, d.updated, position, id_of(element), compact(element.get("answer"))
+            yield (
+                d.tenant,
+                d.id,
+                d.updated,
+                position,
+                id_of(element),
+                compact(element.get("answer")),
+            )
 
 
 def typed_answers(tables):
@@ -68,7 +83,12 @@ def typed_answers(tables):
 def tenant_wide_awards(tables):
     schema = "ANALYTICS_VELMORATH_U"
     fields = {(f.name, f.column_type): f for f in tables.awards.layouts.get(schema, [])}
-    typed = [("total_amount", "number"), ("_start", "date"), ("end_date", "date"), ("cost_share", "boolean")]
+    typed = [
+        ("total_amount", "number"),
+        ("_start", "date"),
+        ("end_date", "date"),
+        ("cost_share", "boolean"),
+    ]
     printed = [("activity_type", "varchar"), ("research_team", "variant"), ("keywords", "variant")]
     for d in tables.awards.by_schema[schema]:
         cells = [d.cell(fields[name]) if name in fields else None for name in typed]
@@ -104,7 +124,11 @@ def flatten_nested_forms(tables):
 def header_member_inventory(tables):
     documents = tables.awards.documents
     sizes = Counter(document.tenant for document in documents)
-    seen = ((d.tenant, name, kind(value), d.loaded_at) for d in documents for name, value in d.body.items())
+    seen = (
+        (d.tenant, name, kind(value), d.loaded_at)
+        for d in documents
+        for name, value in d.body.items()
+    )
     for key, found in grouped(seen, lambda one: one[:3]).items():
         yield *key, len(found), len(found) / sizes[key[0]], min(found)[3], max(found)[3]
 
@@ -115,6 +139,8 @@ def admins_of(document):
 
 def sql_functions(tables):
     for d in tables.awards.current:
-        outside = [u for u in present([d["createdUser"], d["updatedUser"]]) if u not in admins_of(d)]
+        outside = [
+            u for u in present([d["createdUser"], d["updatedUser"]]) if u not in admins_of(d)
+        ]
         status = None if d["statusName"] is None else sqlize(d["statusName"])
         yield d.id, d.sqlized_tenant, status, quoted(d["projectTitle"]), compact(outside)

@@ -20,7 +20,9 @@ def approx_field_cardinality(tables, rows):
     answers = defaultdict(list)
     for d in tables.awards.documents:
         for _, element in d.elements:
-            answers[d.sqlized_tenant, sqlize(id_of(element))] += present([compact(element.get("answer"))])
+            answers[d.sqlized_tenant, sqlize(id_of(element))] += present(
+                [compact(element.get("answer"))]
+            )
     assert sorted(row[:2] for row in rows) == sorted(answers)
     for tenant, name, count, distinct in rows:
         assert count == len(answers[tenant, name])
@@ -29,7 +31,9 @@ def approx_field_cardinality(tables, rows):
 
 def approx_number_quantiles(tables, rows):
     numbers = (field for field in tables.awards.fields if field.column_type == "number")
-    cells = {(f.schema, f.name): sorted(found) for f in numbers if (found := cells_of(tables.awards, f))}
+    cells = {
+        (f.schema, f.name): sorted(found) for f in numbers if (found := cells_of(tables.awards, f))
+    }
     assert sorted(row[:2] for row in rows) == sorted(cells)
     for schema, name, count, least, greatest, *estimates in rows:
         values = cells[schema, name]
@@ -56,9 +60,12 @@ def predict_proposal_funding(tables, rows):
     """Returns the area under the ROC curve, where there are enough rows to measure it."""
     labels = {"funded": 1, "declined": 0}
     teaches = grouped(
-        tables.proposals.current, lambda d: bool(d.created and d.created < LEARN_BEFORE and d.status in labels)
+        tables.proposals.current,
+        lambda d: bool(d.created and d.created < LEARN_BEFORE and d.status in labels),
+    )
+    assert sorted(row[:3] for row in rows) == sorted(
+        (d.id, d.tenant, labels.get(d.status)) for d in teaches[False]
     )
-    assert sorted(row[:3] for row in rows) == sorted((d.id, d.tenant, labels.get(d.status)) for d in teaches[False])
     assert all(0 <= row[3] <= 1 for row in rows)
     won, lost = ([row[3] for row in rows if row[2] == label] for label in (1, 0))
     if len(teaches[True]) < 1000 or len(won + lost) < 300:
@@ -72,11 +79,16 @@ def predict_proposal_funding(tables, rows):
 def estimate_award_amounts(tables, rows):
     """Returns the error relative to a constant guess, where there are enough rows to measure it."""
     teaches = grouped(
-        tables.awards.current, lambda d: bool(d.created and d.created < LEARN_BEFORE and (d.amount or 0) > 0)
+        tables.awards.current,
+        lambda d: bool(d.created and d.created < LEARN_BEFORE and (d.amount or 0) > 0),
+    )
+    assert sorted(row[:3] for row in rows) == sorted(
+        (d.id, d.tenant, d.amount) for d in teaches[False]
     )
-    assert sorted(row[:3] for row in rows) == sorted((d.id, d.tenant, d.amount) for d in teaches[False])
     assert all(0 < row[3] < math.inf if teaches[True] else row[3] is None for row in rows)
-    known = [(math.log(amount), math.log(guess or 1)) for *_, amount, guess in rows if (amount or 0) > 0]
+    known = [
+        (math.log(amount), math.log(guess or 1)) for *_, amount, guess in rows if (amount or 0) > 0
+    ]
     if len(teaches[True]) < 300 or len(known) < 100:
         return None
     constant = fmean(math.log(d.amount) for d in teaches[True])
@@ -87,7 +99,9 @@ def estimate_award_amounts(tables, rows):
 
 
 def match_fields_across_tenants(tables, rows):
-    assert sorted(row[:2] for row in rows) == sorted((f.schema, f.name) for f in tables.awards.fields)
+    assert (
+        sorted(row[:2] for row in rows) == sorted((f.schema, f.name) for f in tables.awards.fields)
+    )
     for group_id, members in grouped(rows, lambda row: row[5]).items():
         assert group_id == min(f"{row[0]}.{row[1]}" for row in members)
         assert {row[7:] for row in members} == {(len(members), len({row[0] for row in members}))}

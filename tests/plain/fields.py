@@ -3,7 +3,18 @@
 from collections import Counter
 
 from tests.plain.models import pieces
-from tests.plain.terms import compact, grouped, items, present, quoted, read, sha, show, sqlize, text
+from tests.plain.terms import (
+    compact,
+    grouped,
+    items,
+    present,
+    quoted,
+    read,
+    sha,
+    show,
+    sqlize,
+    text,
+)
 
 COMMON_COLUMNS = """award_key tenant_id tenant_key award_id award_number project_id project_number
     project_title admin_team_members award_legacy_number review_status create_date update_date
@@ -41,7 +52,9 @@ def field_name_collisions(tables):
 
 def data_dictionary(tables):
     for f in tables.awards.fields:
-        places = (f"{f.name}_group_key", f"brdg_award_{f.name.lower()}") if f.bridge else (f.name, None)
+        places = (
+            (f"{f.name}_group_key", f"brdg_award_{f.name.lower()}") if f.bridge else (f.name, None)
+        )
         yield f.schema, f.name, f.id, *places, f.column_type, f.header, quoted(f.header)
 
 
@@ -92,12 +105,19 @@ def stored_column_audit(tables):
         if field := fields.get(key):
             wanted = field.column_type.upper()
             reworded = (row["column_comment"] or "") != (field.header or "")
-            findings = wanted, wanted != row["data_type"], reworded, len(cells_of(tables.awards, field))
+            findings = (
+                wanted,
+                wanted != row["data_type"],
+                reworded,
+                len(cells_of(tables.awards, field)),
+            )
         yield *key, row["data_type"], field is None, *findings
 
 
 def bridge_table_drift(tables):
-    wanted = {(f.schema, f"BRDG_AWARD_{f.name.upper()}"): f for f in tables.awards.fields if f.bridge}
+    wanted = {
+        (f.schema, f"BRDG_AWARD_{f.name.upper()}"): f for f in tables.awards.fields if f.bridge
+    }
     stored = {(row["table_schema"], row["table_name"]) for row in tables["warehouse_columns"]}
     for key, field in wanted.items():
         state = "present" if key in stored else "missing"
@@ -112,7 +132,12 @@ def field_profile(tables):
         rows = tables.awards.by_schema[f.schema]
         answered = len(present(row.read(f.id) for row in rows))
         values = Counter(present(row.shown(f) for row in rows))
-        counts = len(rows), sum(f.id in row.ids for row in rows), answered, answered - values.total()
+        counts = (
+            len(rows),
+            sum(f.id in row.ids for row in rows),
+            answered,
+            answered - values.total(),
+        )
         top = min(values.items(), key=lambda pair: (-pair[1], pair[0]), default=(None, 0))
         longest = max(map(len, values), default=None)
         yield f.schema, f.name, f.column_type, *counts, len(values), longest, *top
@@ -123,14 +148,18 @@ def suggest_field_types(tables):
         answers = present(row.read(field.id) for row in tables.awards.by_schema[field.schema])
         samples = [answer for answer in answers if text(answer).strip(" ")]
         if samples and field.column_type == "varchar":
-            fits = {t: len(present(read(s, t) for s in samples)) for t in ("number", "date", "boolean")}
+            fits = {
+                t: len(present(read(s, t) for s in samples)) for t in ("number", "date", "boolean")
+            }
             fits["variant"] = sum(isinstance(sample, list | dict) for sample in samples)
             best = next((t for t, n in fits.items() if 100 * n >= 95 * len(samples)), "varchar")
             yield field.schema, field.name, len(samples), *fits.values(), best
 
 
 def frequent_bridge_values(tables):
-    pooled = [(f.name, text(item)) for d, f in tables.awards.bridge_cells for item in items(d.cell(f))]
+    pooled = [
+        (f.name, text(item)) for d, f in tables.awards.bridge_cells for item in items(d.cell(f))
+    ]
     totals = Counter(name for name, _ in pooled)
     for (name, value), count in Counter(pooled).items():
         if 100 * count >= totals[name]:
@@ -152,7 +181,9 @@ def key_audit(tables):
         groups = [sha(d.tenant, d.id, f.name) for d in rows for _ in pieces(d.cell(f))]
         row_keys = [sha(d.tenant, d.id, piece) for d in rows for piece in pieces(d.cell(f))]
         for mode in ("name", "value"):
-            keys = [sha(d.tenant, d.id, f.name if mode == "name" else text(d.cell(f))) for d in rows]
+            keys = [
+                sha(d.tenant, d.id, f.name if mode == "name" else text(d.cell(f))) for d in rows
+            ]
             known = set(keys)
             counts = len(rows), keys.count(None), len(groups), sum(g not in known for g in groups)
             repeats = map(surplus, ([sha(d.id) for d in rows], keys, groups, row_keys))

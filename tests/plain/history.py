@@ -29,12 +29,24 @@ def answer_change_log(tables):
             before, after = compact(old.read(name)), compact(new.read(name))
             if before != after:
                 change = "set" if before is None else "cleared" if after is None else "changed"
-                yield new.id, new.load_id, new.saved, new["updatedUser"], name, before, after, change
+                yield (
+                    new.id,
+                    new.load_id,
+                    new.saved,
+                    new["updatedUser"],
+                    name,
+                    before,
+                    after,
+                    change,
+                )
 
 
 def award_change_feed(tables):
     old, new = (
-        {(d.schema, d.id): d.common | {f.name: d.shown(f) for f in b.layouts[d.schema]} for d in b.modelled}
+        {
+            (d.schema, d.id): d.common | {f.name: d.shown(f) for f in b.layouts[d.schema]}
+            for d in b.modelled
+        }
         for b in (tables.early, tables.awards)
     )
     for key in old | new:
@@ -56,8 +68,12 @@ def awards_as_of(tables):
 
 def month_end_portfolio(tables):
     for month in (date(year, number, 1) for year in (2022, 2023, 2024) for number in range(1, 13)):
-        seen = ([d for d in all_ if month_of(d.saved) <= month] for all_ in tables.awards.by_id.values())
-        for key, found in grouped((s[-1] for s in seen if s), lambda d: (d.tenant, d.status)).items():
+        seen = (
+            [d for d in all_ if month_of(d.saved) <= month] for all_ in tables.awards.by_id.values()
+        )
+        for key, found in grouped(
+            (s[-1] for s in seen if s), lambda d: (d.tenant, d.status)
+        ).items():
             yield month, *key, len(found), total(d.amount for d in found)
 
 
@@ -88,12 +104,17 @@ def version_sequence_audit(tables):
             max(numbers, default=None),
             max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
             sum(len({d.raw for d in same}) > 1 for same in numbers.values()),
-            sum(any(e.version > d.version and e.loaded_at < d.loaded_at for e in numbered) for d in numbered),
+            sum(
+                any(e.version > d.version and e.loaded_at < d.loaded_at for e in numbered)
+                for d in numbered
+            ),
         )
 
 
 def documents_by_tenant_status(tables):
-    changes = sorted(tables["tenant_history"], key=lambda row: (row["changed_at"], row["change_id"]))
+    changes = sorted(
+        tables["tenant_history"], key=lambda row: (row["changed_at"], row["change_id"])
+    )
 
     def group_of(d):
         past = [c for c in changes if c["tenant_id"] == d.tenant and c["changed_at"] <= d.saved]

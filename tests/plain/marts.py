@@ -30,7 +30,9 @@ def bridge_json_items(tables):
 
 def bridge_contents(build):
     cells = build.bridge_cells
-    return Counter((d.schema, f.name, d.id, text(item)) for d, f in cells for item in items(d.cell(f)))
+    return Counter(
+        (d.schema, f.name, d.id, text(item)) for d, f in cells for item in items(d.cell(f))
+    )
 
 
 def incremental_bridge_refresh(tables):
@@ -72,7 +74,9 @@ def publish_subform_tables(tables):
         for row, _, ids in rows_below(d.body):
             found[d.schema, f"sub_award_{sqlize(ids[-1]).lower()}"].append((d, row))
     for table, rows in found.items():
-        uses = ((definition_of(d.tenant, e), d.updated) for d, row in rows for _, e in elements_of(row))
+        uses = (
+            (definition_of(d.tenant, e), d.updated) for d, row in rows for _, e in elements_of(row)
+        )
         definitions = [
             Field(definition, max(present(time for _, time in times), default=None))
             for definition, times in grouped(uses, lambda use: use[0]).items()
@@ -90,4 +94,11 @@ def award_history_scd2(tables):
         times = [max(d.saved for d in versions[: at + 1]) for at in starts] + [None]
         for number, (at, end) in enumerate(zip(starts, [*starts[1:], len(versions)], strict=True)):
             first = versions[at]
-            yield first.id, number + 1, first.load_id, *states[at], end - at, *times[number : number + 2]
+            yield (
+                first.id,
+                number + 1,
+                first.load_id,
+                *states[at],
+                end - at,
+                *times[number : number + 2],
+            )

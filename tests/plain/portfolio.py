@@ -26,7 +26,12 @@ def fact_bridge_join(tables):
         for value in set(map(text, items(d.cell(field)))) or [None]:
             having[d.schema, field.name, value].append(d)
     for key, found in having.items():
-        yield *key, len(found), sum(d.status == "active" for d in found), total(d.amount for d in found)
+        yield (
+            *key,
+            len(found),
+            sum(d.status == "active" for d in found),
+            total(d.amount for d in found),
+        )
 
 
 def sponsor_totals(documents):
@@ -38,7 +43,9 @@ def sponsor_totals(documents):
 
 
 def top_sponsors(tables):
-    known = {row["sponsor_id"]: (row["sponsor_name"], row["sponsor_kind"]) for row in tables["sponsors"]}
+    known = {
+        row["sponsor_id"]: (row["sponsor_name"], row["sponsor_kind"]) for row in tables["sponsors"]
+    }
     totals = sponsor_totals(d for d in tables.awards.current if d.amount is not None)
     for rows in grouped(totals, lambda row: row[0]).values():
         best = sorted(rows, key=lambda row: (-row[3], row[1]))[:10]
@@ -49,10 +56,14 @@ def top_sponsors(tables):
 def sponsor_unit_allocation(tables):
     shares = defaultdict(list)
     for d in tables.awards.current:
-        pairs = list(product(*(references(d.read(name)) or [None] for name in ("Sponsor", "Admin unit"))))
+        pairs = list(
+            product(*(references(d.read(name)) or [None] for name in ("Sponsor", "Admin unit")))
+        )
         for pair in pairs if d.amount is not None else []:
             shares[d.tenant, *pair].append((1 / len(pairs), d.amount / len(pairs)))
-    return [(*key, len(found), *map(sum, zip(*found, strict=True))) for key, found in shares.items()]
+    return [
+        (*key, len(found), *map(sum, zip(*found, strict=True))) for key, found in shares.items()
+    ]
 
 
 def _chain(start, parents):
@@ -86,7 +97,11 @@ def orphan_lookups(tables):
     owners = {("Admin unit", row["unit_id"]): row["tenant_id"] for row in tables["org_units"]}
     known = {("Sponsor", row["sponsor_id"]) for row in tables["sponsors"]} | set(owners)
     for d in tables.awards.current:
-        used = Counter((name, id_of(item)) for name in ("Sponsor", "Admin unit") for item in items(d.read(name)))
+        used = Counter(
+            (name, id_of(item))
+            for name in ("Sponsor", "Admin unit")
+            for item in items(d.read(name))
+        )
         for key, count in used.items():
             if key not in known:
                 yield d.tenant, d.id, *key, "no_reference" if key[1] is None else "unknown", count
@@ -99,7 +114,10 @@ def proposal_award_conversion(tables):
         return min((time.date() for time in present(d.created for d in documents)), default=None)
 
     proposed, awarded = (
-        grouped((d for d in b.current if d["projectId"] is not None), lambda d: (d.tenant, d["projectId"]))
+        grouped(
+            (d for d in b.current if d["projectId"] is not None),
+            lambda d: (d.tenant, d["projectId"]),
+        )
         for b in (tables.proposals, tables.awards)
     )
     years = grouped(proposed, lambda key: (key[0], (day := first_day(proposed[key])) and day.year))
@@ -118,9 +136,13 @@ def proposal_award_conversion(tables):
 
 def award_lineage(tables):
     awards = tables.awards.current
-    bearers = grouped((d for d in awards if d["awardNumber"] is not None), lambda d: (d.tenant, d["awardNumber"]))
+    bearers = grouped(
+        (d for d in awards if d["awardNumber"] is not None), lambda d: (d.tenant, d["awardNumber"])
+    )
     parents = {
-        d.id: min((e.id for e in bearers[d.tenant, d["awardLegacyNumber"]] if e is not d), default=None)
+        d.id: min(
+            (e.id for e in bearers[d.tenant, d["awardLegacyNumber"]] if e is not d), default=None
+        )
         for d in awards
     }
     chains = {d.id: _chain(d.id, parents) for d in awards}
@@ -138,7 +160,9 @@ def collaboration_groups(tables):
         awards.update(team)
         joined = team.union(*(groups.get(person, ()) for person in team))
         groups.update(dict.fromkeys(joined, joined))
-    return [(*person, awards[person], min(group)[1], len(group)) for person, group in groups.items()]
+    return [
+        (*person, awards[person], min(group)[1], len(group)) for person, group in groups.items()
+    ]
 
 
 def effort_overcommitment(tables):

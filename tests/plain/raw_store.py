@@ -42,7 +42,8 @@ def incremental_award_merge(tables):
 def compact_raw_history(tables):
     build = tables.awards
     fates = {
-        max(documents, key=lambda d: d.rank[1:]): "definition" for documents in build.carriers.values()
+        max(documents, key=lambda d: d.rank[1:]): "definition"
+        for documents in build.carriers.values()
     }
     for documents in grouped(build.documents, lambda d: (d.tenant, d.id)).values():
         fates[max(documents, key=lambda d: d.rank)] = "latest"
@@ -50,8 +51,15 @@ def compact_raw_history(tables):
 
 
 def offboard_closed_tenants(tables):
-    changes = sorted(tables["tenant_history"], key=lambda row: (row["changed_at"], row["change_id"]))
+    changes = sorted(
+        tables["tenant_history"], key=lambda row: (row["changed_at"], row["change_id"])
+    )
     closed = {c["tenant_id"]: c["changed_at"] if c["status"] == "closed" else None for c in changes}
     for product, build in (("award", tables.awards), ("proposal", tables.proposals)):
         for tenant, count in Counter(document.tenant for document in build.documents).items():
-            yield product, tenant, closed.get(tenant), *((count, 0) if closed.get(tenant) else (0, count))
+            yield (
+                product,
+                tenant,
+                closed.get(tenant),
+                *((count, 0) if closed.get(tenant) else (0, count)),
+            )

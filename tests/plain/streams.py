@@ -14,14 +14,24 @@ def _by_arrival(build, key):
 
 
 def monthly_intake(tables):
-    for key, count, good in _by_arrival(tables.awards, lambda r: (month_of(r["loaded_at"]), r["sender"])):
+    for key, count, good in _by_arrival(
+        tables.awards, lambda r: (month_of(r["loaded_at"]), r["sender"])
+    ):
         yield *key, len(good), count - len(good), sum(len(d.raw.encode()) for d in good)
 
 
 def feed_health(tables):
-    for key, count, good in _by_arrival(tables.awards, lambda r: (r["sender"], r["loaded_at"].date())):
+    for key, count, good in _by_arrival(
+        tables.awards, lambda r: (r["sender"], r["loaded_at"].date())
+    ):
         lags = [(d.loaded_at - d.updated).total_seconds() for d in good if d.updated]
-        yield *key, count, count - len(good), sum(lag > 86400 for lag in lags), max(lags, default=None)
+        yield (
+            *key,
+            count,
+            count - len(good),
+            sum(lag > 86400 for lag in lags),
+            max(lags, default=None),
+        )
 
 
 def distinct_documents(tables):
@@ -44,7 +54,9 @@ def matches(tables):
         usable = (d for d in documents if d.updated and d["projectId"] is not None)
         return grouped(usable, lambda d: (d.tenant, d["projectId"]))
 
-    first = by_project(d for d in tables.awards.documents if type(d.version) is Decimal and d.version == 0)
+    first = by_project(
+        d for d in tables.awards.documents if type(d.version) is Decimal and d.version == 0
+    )
     funded = by_project(d for d in tables.proposals.documents if d.status == "funded")
     return {
         (*project, decision.id, award.id, decision.updated, award.updated)
@@ -70,7 +82,9 @@ def sessions(tables):
 
 def field_catalog(tables):
     build = tables.awards
-    rivals = grouped(build.carriers, lambda one: (one.tenant.replace("-", "_")[:254], sqlize(one.id)))
+    rivals = grouped(
+        build.carriers, lambda one: (one.tenant.replace("-", "_")[:254], sqlize(one.id))
+    )
     for f in build.catalog:
         definitions = rivals[f.sqlized_tenant, f.name]
         first = min(d.loaded_at for definition in definitions for d in build.carriers[definition])

@@ -251,7 +251,11 @@ class Field:
         self.last_used = last_used
         self.sqlized_tenant, self.schema = sqlize_tenant(self.tenant), schema_of(self.tenant)
         self.name = sqlize(self.id)
-        reasons = {"lookup": self.lookup, "multi": self.multi, "standard": self.name in STANDARD_BRIDGES}
+        reasons = {
+            "lookup": self.lookup,
+            "multi": self.multi,
+            "standard": self.name in STANDARD_BRIDGES,
+        }
         self.reason = next((reason for reason, holds in reasons.items() if holds), None)
         self.bridge = self.reason is not None
         if self.bridge or self.type == "researchTeam":
@@ -287,7 +291,9 @@ class Build:
 
     @cached_property
     def versions(self):
-        return [list({compact(d.version): d for d in all_}.values()) for all_ in self.by_id.values()]
+        return [
+            list({compact(d.version): d for d in all_}.values()) for all_ in self.by_id.values()
+        ]
 
     @cached_property
     def carriers(self):

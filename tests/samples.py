@@ -66,20 +66,93 @@ def delivered(*texts, at=EARLY, first_id=1) -> list[tuple]:
     return [(load_id, "feed", at, raw) for load_id, raw in enumerate(texts, start=first_id)]
 
 
-# A string of the form <<...>> is written into the JSON bare, for number spellings that Python lacks.
-NUMBERS = [0, 7, 1200, -3, 2.5, "-2.5", " 12 ", "+5", "$1,200", "", "1e3", "5.", ".5", "12\n", 10**20 + 1]
-NUMBERS += ["<<1e3>>", "<<2.50>>", "<<1.5E10>>", "<<25e-7>>", "<<-0.0>>", 10**20 + 3, "9" * 39, True]
-DATES = ["2023-03-01", "2023-12-31T23:00:00-05:00", " 2024-02-29 ", "2023-02-29", "03/04/2022", "2024-1-1"]
-DATES += ["2024-06-30 10:00:00.123456Z", "2024-01-01T24:00:00", "0000-01-01", "2024-01-01Z", 20240101]
+# A string of the form <<...>> goes into the JSON bare, for number spellings that Python lacks.
+NUMBERS = [
+    0,
+    7,
+    1200,
+    -3,
+    2.5,
+    "-2.5",
+    " 12 ",
+    "+5",
+    "$1,200",
+    "",
+    "1e3",
+    "5.",
+    ".5",
+    "12\n",
+    10**20 + 1,
+]
+NUMBERS += [
+    "<<1e3>>",
+    "<<2.50>>",
+    "<<1.5E10>>",
+    "<<25e-7>>",
+    "<<-0.0>>",
+    10**20 + 3,
+    "9" * 39,
+    True,
+]
+DATES = [
+    "2023-03-01",
+    "2023-12-31T23:00:00-05:00",
+    " 2024-02-29 ",
+    "2023-02-29",
+    "03/04/2022",
+    "2024-1-1",
+]
+DATES += [
+    "2024-06-30 10:00:00.123456Z",
+    "2024-01-01T24:00:00",
+    "0000-01-01",
+    "2024-01-01Z",
+    20240101,
+]
 FLAGS = [True, False, "Y", "no", " t ", "TRUE", 1, 0, "maybe", "on", "yes\t"]
-TEXTS = ["plain", "a, b", "it's", 'say "hi"', "back\\slash", "two\nlines", "é😀", " ", "", "[1]", "1.0", "null"]
-SHAPES = [[], {}, [None], ["x", "x", None, ""], [[1, 2], {"b": 1, "a": "<<1e2>>"}], {"id": 1, "ID": "2"}]
+TEXTS = [
+    "plain",
+    "a, b",
+    "it's",
+    'say "hi"',
+    "back\\slash",
+    "two\nlines",
+    "é😀",
+    " ",
+    "",
+    "[1]",
+    "1.0",
+    "null",
+]
+SHAPES = [
+    [],
+    {},
+    [None],
+    ["x", "x", None, ""],
+    [[1, 2], {"b": 1, "a": "<<1e2>>"}],
+    {"id": 1, "ID": "2"},
+]
 ANYTHING = [None, *NUMBERS, *DATES, *FLAGS, *TEXTS, *SHAPES]
 VERSIONS = [None, "3", "10", "9", "", 2.5, -1, -10, -1.5, True, [1], {"a": 1}, 63, 64, 300, 5000]
 VERSIONS += [10**15, 10**15 + 1, "<<2.0>>", "<<1e1>>", 0, 0]
 
-TENANTS = ["velmorath-u"] * 5 + ["north-u"] * 3 + ["007", "007", "Twin-U", "late-u", "école", "x" * 260]
-UNUSABLE = [None, "", " \t\r\n", "\x0c", "{bad", "[1]", '"ping"', "null", "7", "{}", "NaN", "\ufeff{}"]
+TENANTS = (
+    ["velmorath-u"] * 5 + ["north-u"] * 3 + ["007", "007", "Twin-U", "late-u", "école", "x" * 260]
+)
+UNUSABLE = [
+    None,
+    "",
+    " \t\r\n",
+    "\x0c",
+    "{bad",
+    "[1]",
+    '"ping"',
+    "null",
+    "7",
+    "{}",
+    "NaN",
+    "\ufeff{}",
+]
 UNUSABLE += [award("", "A1", 1), award("north-u", "", 1), award("north-u", None, 1)]
 UNUSABLE += [award("north-u", "A1", 99) + tail for tail in (" x", "{}", ",1", "]", ',"1"]')]
 UNUSABLE += [award("north-u", "A1", 99)[:-1] + end for end in ("", ',"a":{"b":1,"b":1}}', ",}")]
@@ -95,15 +168,23 @@ class _Sampler:
 
     def records(self, prefix: str, count: int, **extra):
         def one():
-            record = {"id": f"{prefix}{self.random.randrange(count)}", "name": self.pick([None, *TEXTS])}
+            record = {
+                "id": f"{prefix}{self.random.randrange(count)}",
+                "name": self.pick([None, *TEXTS]),
+            }
             record |= {name: self.pick(values) for name, values in extra.items()}
-            return self.mostly(record, [None, "bare", {"name": "no id"}, {"id": None}, {"id": 5}], 0.85)
+            return self.mostly(
+                record, [None, "bare", {"name": "no id"}, {"id": None}, {"id": 5}], 0.85
+            )
 
         return self.mostly([one() for _ in range(self.random.randrange(4))], [one(), None])
 
     def subform(self, name: str, depth: int = 0) -> dict:
         def row():
-            form = [element("cost", self.pick(NUMBERS), "number"), element("note", self.pick(TEXTS))]
+            form = [
+                element("cost", self.pick(NUMBERS), "number"),
+                element("note", self.pick(TEXTS)),
+            ]
             form.append(self.pick([None, element("Row key", 1), element("cost", 5, "number")]))
             if depth < 4 and self.random.random() < 0.5:
                 form.append(self.subform("part/s", depth + 1))
@@ -115,7 +196,9 @@ class _Sampler:
     def form(self, tenant: str, late: bool, money: str) -> list:
         def changing(name, before, after):
             header = self.pick([None, "", name, "PI's \\ note ${x}"])
-            return element(name, self.pick(ANYTHING), after if late else before, columnHeader=header)
+            return element(
+                name, self.pick(ANYTHING), after if late else before, columnHeader=header
+            )
 
         start = f"2023-{self.random.randint(1, 12):02}-01"
         efforts = [50, 60, 100, 100, 120, 25.5, "75", 0, -5, None, "half"]
@@ -126,14 +209,30 @@ class _Sampler:
             element("cost.share", self.pick(FLAGS), "text" if tenant == "007" else "boolean"),
             element("activity type", self.pick(["Research", "Service", None, 5]), "radio"),
             element("Sponsor", self.records("S", 16), "select", lookupType="sponsor"),
-            element("Admin unit", self.records("U", 26), "select", lookupType=self.pick(["unit", "", "a/b"])),
-            element("research-team", self.records("P", 3 if tenant == "velmorath-u" else 25, effort=efforts), "researchTeam"),
-            element("keywords", self.pick(SHAPES + TEXTS), extraSettings={"multi": self.pick([True, "Y"])}),
+            element(
+                "Admin unit",
+                self.records("U", 26),
+                "select",
+                lookupType=self.pick(["unit", "", "a/b"]),
+            ),
+            element(
+                "research-team",
+                self.records("P", 3 if tenant == "velmorath-u" else 25, effort=efforts),
+                "researchTeam",
+            ),
+            element(
+                "keywords",
+                self.pick(SHAPES + TEXTS),
+                extraSettings={"multi": self.pick([True, "Y"])},
+            ),
             element("tags", self.pick(ANYTHING), extraSettings={"multi": late}),
             element("sites", self.pick(ANYTHING), extraSettings=5 if late else {"multi": 1}),
             element("z" * 300, self.pick(SHAPES), lookupType="long"),
             element(self.pick(["ref-no", "ref.no", "ref no"]), self.pick(NUMBERS), "one"),
-            element(self.pick(["", "2nd", "Order", "award number", 7, "load_id", "cells"]), self.pick(TEXTS)),
+            element(
+                self.pick(["", "2nd", "Order", "award number", 7, "load_id", "cells"]),
+                self.pick(TEXTS),
+            ),
             element(self.pick(["Notes", "notes"]) if late else "Notes", self.pick(TEXTS)),
             element("added later" if late else "retired", "12", None),
             changing("to number", "text", "number"),
@@ -141,9 +240,19 @@ class _Sampler:
             changing("to date", "researchTeam", "date"),
             changing("to flag", "number", "boolean"),
             self.subform("budget"),
-            self.pick([None, 5, {"type": "divider"}, {"id": None}, element(money, self.pick(ANYTHING), "number")]),
+            self.pick(
+                [
+                    None,
+                    5,
+                    {"type": "divider"},
+                    {"id": None},
+                    element(money, self.pick(ANYTHING), "number"),
+                ]
+            ),
         ]
-        return self.mostly([e for e in form if self.random.random() < 0.85], [[], None, {}, [None]], 0.9)
+        return self.mostly(
+            [e for e in form if self.random.random() < 0.85], [[], None, {}, [None]], 0.9
+        )
 
     def document(self, product: str, number: int, version, tenant: str, arrival: datetime) -> str:
         late = arrival >= datetime(2024, 7, 1)
@@ -153,43 +262,71 @@ class _Sampler:
             tenant = "north-u"
         saved = arrival - timedelta(minutes=self.pick([0, 0, 30, -90, 1440, 1441, 900_000]))
         users = ["bot", "bot", "bot", "ann", "Ann", "", None]
-        statuses = ["active"] * 4 + ["closed"] if product == "award" else ["funded", "funded", "declined"]
+        statuses = (
+            ["active"] * 4 + ["closed"] if product == "award" else ["funded", "funded", "declined"]
+        )
         body = {
             "tenantId": tenant,
             f"{product}Id": f"{product[0].upper()}{number}",
             f"{product}Number": self.mostly(f"N{number}", [None, "N0", 14]),
-            f"{product}LegacyNumber": self.pick([f"N{(number + step) % 70}" for step in (0, 1, 1, -1, 14)] + [None]),
+            f"{product}LegacyNumber": self.pick(
+                [f"N{(number + step) % 70}" for step in (0, 1, 1, -1, 14)] + [None]
+            ),
             "modificationNumber": version,
             "projectId": self.pick([f"J{number % 28}", f"J{number % 28}", None]),
             "projectNumber": self.pick([12, "12", 1.50]),
             "projectTitle": self.pick([None, *TEXTS]),
-            "adminTeamMembers": self.pick([["ann"], ["bot", "ann", "ann"], ["ann", "bot"], "bot", None, *SHAPES]),
+            "adminTeamMembers": self.pick(
+                [["ann"], ["bot", "ann", "ann"], ["ann", "bot"], "bot", None, *SHAPES]
+            ),
             "statusKey": self.mostly(self.pick(statuses), [None, "Active", ""]),
             "statusName": self.pick([None, "On hold", "select", "1st", ""]),
             "createdUser": self.pick(users),
             "updatedUser": self.pick(users),
             "createDate": self.mostly(saved.isoformat(), DATES),
-            "updateDate": self.mostly(saved.isoformat(), [None, "", 17, "2023-02-30T00:00:00"], 0.93),
+            "updateDate": self.mostly(
+                saved.isoformat(), [None, "", 17, "2023-02-30T00:00:00"], 0.93
+            ),
             "createdDate": self.pick([None, 1645802565000, "2022-02-25"]),
-            "formElements": self.form(tenant, late, "total-amount" if product == "award" else "requested-amount"),
+            "formElements": self.form(
+                tenant, late, "total-amount" if product == "award" else "requested-amount"
+            ),
         }
-        body = {name: value for name, value in body.items() if value is not None or self.pick([0, 1])}
-        printed = json.dumps(body, indent=self.pick([None, None, 1]), ensure_ascii=self.pick([True, False]))
+        body = {
+            name: value for name, value in body.items() if value is not None or self.pick([0, 1])
+        }
+        printed = json.dumps(
+            body, indent=self.pick([None, None, 1]), ensure_ascii=self.pick([True, False])
+        )
         return re.sub('"<<(.*?)>>"', r"\1", printed)
 
     def arrival(self) -> datetime:
-        days = [(2022, 3, 13), (2023, 10, 3), (2023, 12, 31), (2024, 1, 1), (2024, 3, 10), (2024, 7, 1), (2025, 1, 2)]
+        days = [
+            (2022, 3, 13),
+            (2023, 10, 3),
+            (2023, 12, 31),
+            (2024, 1, 1),
+            (2024, 3, 10),
+            (2024, 7, 1),
+            (2025, 1, 2),
+        ]
         return datetime(*self.pick(days)) + timedelta(minutes=15 * self.random.randrange(14))
 
     def deliveries(self, product: str, count: int) -> list[tuple]:
         sent = [(self.arrival(), raw) for raw in UNUSABLE]
         sent.append((EARLY, award("empty-u", "E1", 0)))
         sent.append((EARLY, award("clash-u", "C1", 0, element("Status key", "x"))))
-        sent += [(EARLY, award("gone-u", "G1", 0, element("Sponsor", "x"))), (LATE, award("gone-u", "G1", 1))]
+        sent += [
+            (EARLY, award("gone-u", "G1", 0, element("Sponsor", "x"))),
+            (LATE, award("gone-u", "G1", 1)),
+        ]
         for number in range(count):
             for version in range(40 if number == 0 else self.random.randint(1, 5)):
                 tenant = self.mostly(TENANTS[number % len(TENANTS)], TENANTS, 0.93)
-                arrival, spelled = self.arrival(), self.mostly(version * (1 if number else 20), VERSIONS)
+                arrival, spelled = (
+                    self.arrival(),
+                    self.mostly(version * (1 if number else 20), VERSIONS),
+                )
                 sent.append((arrival, self.document(product, number, spelled, tenant, arrival)))
         sent += [(self.arrival(), raw) for _, raw in self.random.sample(sent, 15)]
         self.random.shuffle(sent)
@@ -202,29 +339,67 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     sampler = _Sampler(seed)
     pick = sampler.pick
     schemas = ["ANALYTICS_VELMORATH_U", "ANALYTICS_007", "analytics_north_u", "ANALYTICS_ÉCOLE"]
-    stored = ["INTER_FACT_AWARD", "FACT_AWARD", "BRDG_AWARD_SPONSOR", "BRDG_AWARD_OLD", "BRDGXAWARD_X"]
-    names = ["AWARD_ID", "award_key", "TOTAL_AMOUNT", "_START", "SPONSOR", "keywords", "NOTES", "GONE"]
+    stored = [
+        "INTER_FACT_AWARD",
+        "FACT_AWARD",
+        "BRDG_AWARD_SPONSOR",
+        "BRDG_AWARD_OLD",
+        "BRDGXAWARD_X",
+    ]
+    names = [
+        "AWARD_ID",
+        "award_key",
+        "TOTAL_AMOUNT",
+        "_START",
+        "SPONSOR",
+        "keywords",
+        "NOTES",
+        "GONE",
+    ]
     statuses = ["active", "closed", "closed", "Closed", None]
     history = [
-        (change, pick([*TENANTS, "nobody"]), sampler.arrival(), pick(statuses), pick(["gold", None]))
+        (
+            change,
+            pick([*TENANTS, "nobody"]),
+            sampler.arrival(),
+            pick(statuses),
+            pick(["gold", None]),
+        )
         for change in range(40)
     ]
-    history += [(40, "007", datetime(2025, 2, 1), "active", None), (41, "007", datetime(2025, 2, 1), "closed", None)]
+    history += [
+        (40, "007", datetime(2025, 2, 1), "active", None),
+        (41, "007", datetime(2025, 2, 1), "closed", None),
+    ]
     parents = [None, *range(9), 11, 12, 10, 12, 14, 99, 3, 16, 17, 17, None, 20, 20, 22]
     return {
         "award_versions": sampler.deliveries("award", 70),
         "proposal_versions": sampler.deliveries("proposal", 45),
         "warehouse_schemas": [(name, None) for name in [*schemas, "ANALYTICS_GONE_U"]],
         "warehouse_columns": [
-            (schema, table, name, at, pick(["NUMBER", "DATE", "VARIANT"]), pick([None, "", "Start"]))
+            (
+                schema,
+                table,
+                name,
+                at,
+                pick(["NUMBER", "DATE", "VARIANT"]),
+                pick([None, "", "Start"]),
+            )
             for schema in schemas
             for table in stored
             for at, name in enumerate(names)
         ],
         "tenant_history": history + history[:5],
-        "sponsors": [(f"S{at}", pick([None, "Fund"]), pick([None, "state", "federal"])) for at in range(12)],
+        "sponsors": [
+            (f"S{at}", pick([None, "Fund"]), pick([None, "state", "federal"])) for at in range(12)
+        ],
         "org_units": [
-            (f"U{at}", "velmorath-u" if at < 16 else "north-u", None if up is None else f"U{up}", None)
+            (
+                f"U{at}",
+                "velmorath-u" if at < 16 else "north-u",
+                None if up is None else f"U{up}",
+                None,
+            )
             for at, up in enumerate(parents)
         ],
     }

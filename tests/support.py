@@ -28,7 +28,9 @@ def _nearly(one: tuple, other: tuple) -> bool:
     )
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
+) -> None:
     """Assert equal multisets of rows, allowing doubles to differ in their last digits."""
     got, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
     extra, missing = (sorted(rest.elements(), key=repr) for rest in (got - wanted, wanted - got))

@@ -8,7 +8,15 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from formloom import AWARD, PROPOSAL, Product, Warehouse, as_deliveries, build_models, register_namespace
+from formloom import (
+    AWARD,
+    PROPOSAL,
+    Product,
+    Warehouse,
+    as_deliveries,
+    build_models,
+    register_namespace,
+)
 from formloom.errors import RunStopped, UnusableInput
 from formloom.plans.star_tables import audit_published
 from formloom.sources.tables import local_table
@@ -24,7 +32,14 @@ def amount(value, header):
 
 
 FIRST_RUN = [
-    award("north-u", "A1", 9, amount(100, "Amount"), element("legacy note", "old", "mystery"), updateDate="2024-01-01"),
+    award(
+        "north-u",
+        "A1",
+        9,
+        amount(100, "Amount"),
+        element("legacy note", "old", "mystery"),
+        updateDate="2024-01-01",
+    ),
     award(
         "north-u",
         "A1",
@@ -35,13 +50,33 @@ FIRST_RUN = [
         element("Sponsor", "Fund 1"),
         updateDate="2024-02-01",
     ),
-    award("north-u", "A2", 1, amount(7, "Amount"), element("tags", [], **MULTI), updateDate="2024-01-15"),
-    award("south-u", "B1", 1, element("is.open", True, "boolean"), element("unit", None, lookupType="unit")),
+    award(
+        "north-u",
+        "A2",
+        1,
+        amount(7, "Amount"),
+        element("tags", [], **MULTI),
+        updateDate="2024-01-15",
+    ),
+    award(
+        "south-u",
+        "B1",
+        1,
+        element("is.open", True, "boolean"),
+        element("unit", None, lookupType="unit"),
+    ),
     award("empty-u", "C1", 1),
 ]
 SECOND_RUN = [
     *FIRST_RUN,
-    award("north-u", "A2", 2, amount(8, "Amount"), element("2nd priority", "HIGH"), updateDate="2024-03-01"),
+    award(
+        "north-u",
+        "A2",
+        2,
+        amount(8, "Amount"),
+        element("2nd priority", "HIGH"),
+        updateDate="2024-03-01",
+    ),
     award("north-u", "A3", 1, amount(9, "Grand total"), updateDate="2024-03-02"),
     award("south-u", "B1", 2),
 ]
@@ -68,7 +103,13 @@ def test_first_build_and_its_use_from_sql(spark, raw, warehouse):
         wide.select("award_id", "_start", "legacy_note", F.to_json("tags"), "total_amount"),
         [("A1", date(2024, 3, 1), None, '["New York","a,b"]', 251), ("A2", None, None, "[]", 7)],
     )
-    assert fact.columns[15:] == ["Sponsor_group_key", "tags_group_key", "_start", "legacy_note", "total_amount"]
+    assert fact.columns[15:] == [
+        "Sponsor_group_key",
+        "tags_group_key",
+        "_start",
+        "legacy_note",
+        "total_amount",
+    ]
     assert tags.columns == ["tags_group_key", "tags_value", "brdg_award_tags_key"]
     assert spark.read.parquet(*map(unquote, tags.inputFiles())).columns == tags.columns
     assert comment(tags, "tags_group_key") == comment(fact, "tags_group_key") == "Tags"
@@ -81,7 +122,10 @@ def test_first_build_and_its_use_from_sql(spark, raw, warehouse):
         JOIN first_analytics_north_u.brdg_award_tags USING (tags_group_key)"""
     )
     assert_same_rows(joined, [("A1", '"NewYork"'), ("A1", '"a'), ("A1", 'b"'), ("A2", "")])
-    described = {c.name: c.description for c in spark.catalog.listColumns("first_analytics_north_u.fact_award")}
+    described = {
+        c.name: c.description
+        for c in spark.catalog.listColumns("first_analytics_north_u.fact_award")
+    }
     assert described["total_amount"] == "PI's \\ total"
     assert spark.table("first_analytics_south_u.brdg_award_unit").isEmpty()
 
@@ -95,7 +139,9 @@ def test_refresh_upserts_and_a_rerun_writes_nothing(raw, warehouse):
         wide.select("award_id", "total_amount", "_2nd_priority", F.isnull("tags")),
         [("A1", 251, None, False), ("A2", 8, "HIGH", True), ("A3", 9, None, True)],
     )
-    assert (comment(wide, "total_amount"), comment(fact, "total_amount")) == ("PI's \\ total", "Grand total")
+    assert (
+        comment(wide, "total_amount"), comment(fact, "total_amount")
+    ) == ("PI's \\ total", "Grand total")
     assert_same_rows(warehouse.namespace(SOUTH).read("fact_award").select("is_open"), [(True,)])
 
     before = [warehouse.last_commit(name) for name in (NORTH, SOUTH)]
@@ -104,15 +150,22 @@ def test_refresh_upserts_and_a_rerun_writes_nothing(raw, warehouse):
 
 
 def test_rows_and_columns_that_leave_the_source_keep_their_values(raw, warehouse):
-    first = [award("t", name, 1, element("gone", name), element("Count", "x"), element("Sponsor", 1)) for name in "AB"]
+    first = [
+        award("t", name, 1, element("gone", name), element("Count", "x"), element("Sponsor", 1))
+        for name in "AB"
+    ]
     build_models(raw(delivered(*first)), warehouse)
     build_models(raw(delivered(award("t", "A", 2, element("count", 2.5, "number")))), warehouse)
     wide = warehouse.namespace("ANALYTICS_T").read("inter_fact_award")
     assert_same_rows(wide.select("award_id", "gone", "Count"), [("A", "A", "3"), ("B", "B", "x")])
-    assert_same_rows(audit_published(warehouse).select("field", "bridge_rows", "orphans"), [("Sponsor", 2, 2)])
+    assert_same_rows(
+        audit_published(warehouse).select("field", "bridge_rows", "orphans"), [("Sponsor", 2, 2)]
+    )
 
 
-def test_a_refresh_stopped_before_each_commit_ends_like_an_unbroken_one(spark, raw, tmp_path, monkeypatch):
+def test_a_refresh_stopped_before_each_commit_ends_like_an_unbroken_one(
+    spark, raw, tmp_path, monkeypatch
+):
     unbroken, broken = (Warehouse(spark, str(tmp_path / name)) for name in ("unbroken", "broken"))
     for warehouse in (unbroken, broken):
         build_models(raw(delivered(*FIRST_RUN)), warehouse)
@@ -142,8 +195,14 @@ def test_a_second_product_shares_namespaces_and_leaves_the_first_alone(raw, ware
     build_models(raw(delivered(FIRST_RUN[2].replace("awardId", "proposalId"))), warehouse, PROPOSAL)
     north = warehouse.namespace(NORTH)
     assert {name: north.tables[name] for name in before} == before
-    assert set(north.tables) - set(before) == {"inter_fact_proposal", "fact_proposal", "brdg_proposal_tags"}
-    assert_same_rows(north.read("fact_proposal").select("proposal_id", "proposal_key"), [("A2", sha("A2"))])
+    assert set(north.tables) - set(before) == {
+        "inter_fact_proposal",
+        "fact_proposal",
+        "brdg_proposal_tags",
+    }
+    assert_same_rows(
+        north.read("fact_proposal").select("proposal_id", "proposal_key"), [("A2", sha("A2"))]
+    )
 
 
 def test_a_product_from_configuration_over_a_bare_raw_column(spark, warehouse):
@@ -153,9 +212,20 @@ def test_a_product_from_configuration_over_a_bare_raw_column(spark, warehouse):
         {"name": "tenant_id", "member": "org"},
         {"name": "update_date", "member": "saved", "type": "timestamp"},
     ]
-    members = {"id_member": "ref", "tenant_member": "org", "form_member": "form", "lookup_member": "refersTo"}
+    members = {
+        "id_member": "ref",
+        "tenant_member": "org",
+        "form_member": "form",
+        "lookup_member": "refersTo",
+    }
     study = Product.from_config(
-        {"name": "study", "common_columns": columns, "widget_types": {"slider": "number"}, "ids_per_tenant": True} | members
+        {
+            "name": "study",
+            "common_columns": columns,
+            "widget_types": {"slider": "number"},
+            "ids_per_tenant": True,
+        }
+        | members
     )
     form = [element("size", "4", "slider"), element("site", "x", refersTo="place")]
     texts = [(json.dumps({"org": tenant, "ref": "S1", "form": form}),) for tenant in "aab"]
@@ -165,7 +235,9 @@ def test_a_product_from_configuration_over_a_bare_raw_column(spark, warehouse):
         assert_same_rows(fact, [(sha("S1"), "S1", tenant, None, sha(tenant, "S1", "site"), 4)])
 
 
-@pytest.mark.parametrize("settings", [{"name": "Bad name"}, {"name": "a", "widget_types": {"x": "float"}}])
+@pytest.mark.parametrize(
+    "settings", [{"name": "Bad name"}, {"name": "a", "widget_types": {"x": "float"}}]
+)
 def test_unusable_configuration_is_refused(settings):
     with pytest.raises(ValueError):
         Product.from_config(settings)
@@ -182,12 +254,19 @@ def test_keys_by_value_and_bridges_by_json_item(raw, warehouse):
 
 
 def test_fields_named_like_the_columns_that_a_build_makes(raw, warehouse):
-    bridges = [element(name, "b", **MULTI) for name in ("answer", "value", "group", "row", "position")]
-    plain = [element(name, "p") for name in ("Value group key", "load_id", "cells", "part__0", " metadata")]
+    bridges = [
+        element(name, "b", **MULTI) for name in ("answer", "value", "group", "row", "position")
+    ]
+    plain = [
+        element(name, "p")
+        for name in ("Value group key", "load_id", "cells", "part__0", " metadata")
+    ]
     build_models(raw(delivered(award("t", "A", 1, *bridges, *plain))), warehouse)
     build_models(raw(delivered(award("t", "A", 2, *bridges, *plain))), warehouse)
     fact = warehouse.namespace("ANALYTICS_T").read("fact_award")
-    assert_same_rows(fact.select("value_group_key", "Value_group_key__answer"), [(sha("tAvalue"), "p")])
+    assert_same_rows(
+        fact.select("value_group_key", "Value_group_key__answer"), [(sha("tAvalue"), "p")]
+    )
     assert_same_rows(audit_published(warehouse).select("bridge_rows", "orphans"), [(1, 0)] * 5)
 
 
@@ -210,6 +289,10 @@ def test_a_lenient_build_reports_what_it_set_aside(raw, warehouse):
     texts = ["{bad", award("a.b", "X", 1, element("x")), award("t", "Y", 1, element("award id"))]
     build_models(raw(delivered(*texts) * 2), warehouse)
     control = warehouse.namespace("CONTROL_AWARD")
-    assert_same_rows(control.read("rejected_deliveries").select("raw", "verdict"), [("{bad", "bad_json")])
-    assert_same_rows(control.read("refused_tenants").select("tenant_id", "refusal"), [("a.b", "bad_name")])
+    assert_same_rows(
+        control.read("rejected_deliveries").select("raw", "verdict"), [("{bad", "bad_json")]
+    )
+    assert_same_rows(
+        control.read("refused_tenants").select("tenant_id", "refusal"), [("a.b", "bad_name")]
+    )
     assert_same_rows(control.read("clashing_fields").select("id"), [("award id",)])

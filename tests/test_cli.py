@@ -12,7 +12,15 @@ def test_build_with_a_configuration_file(spark, warehouse, tmp_path, capsys):
     source, config = tmp_path / "raw.parquet", tmp_path / "award.toml"
     write_table(source, delivered(award("cli-u", "A", 1, element("size", "7", "slider"))))
     config.write_text('[widget_types]\nslider = "number"\n')
-    main(["build", f"--source={source}", f"--warehouse={warehouse.root}", f"--config={config}", "--register"])
+    main(
+        [
+            "build",
+            f"--source={source}",
+            f"--warehouse={warehouse.root}",
+            f"--config={config}",
+            "--register",
+        ]
+    )
     assert "published ANALYTICS_CLI_U" in capsys.readouterr().out
     assert_same_rows(spark.table("analytics_cli_u.fact_award").select("size"), [(7,)])
 

@@ -39,16 +39,26 @@ def parsed(printed):
 def test_text_kind_and_compact_json_of_any_value(spark, batch):
     printed = [json.dumps(value, indent=1) for value in batch]
     value = F.parse_json("input")
-    result = evaluate(spark, printed, values.compact_json(value), values.text(value), values.kind(value))
-    assert result == [(terms.compact(v), terms.text(v), terms.kind(v)) for v in map(parsed, printed)]
+    result = evaluate(
+        spark, printed, values.compact_json(value), values.text(value), values.kind(value)
+    )
+    assert result == [
+        (terms.compact(v), terms.text(v), terms.kind(v)) for v in map(parsed, printed)
+    ]
 
 
 @few_batches
-@given(st.lists((NUMBERS | VALUES).filter(lambda value: value is not None), min_size=40, max_size=60))
+@given(
+    st.lists((NUMBERS | VALUES).filter(lambda value: value is not None), min_size=40, max_size=60)
+)
 def test_order_keys_sort_like_their_values(spark, batch):
     printed = [*map(json.dumps, batch), "-1", "-1.5", "-1.55", "-10", "9", "10", '"9"', '"10"']
-    keys = dict(zip(printed, evaluate(spark, printed, values.order_key(F.parse_json("input"))), strict=True))
-    assert sorted(printed, key=keys.get) == sorted(printed, key=lambda one: terms.order(parsed(one)))
+    keys = dict(
+        zip(printed, evaluate(spark, printed, values.order_key(F.parse_json("input"))), strict=True)
+    )
+    assert (
+        sorted(printed, key=keys.get) == sorted(printed, key=lambda one: terms.order(parsed(one)))
+    )
 
 
 def test_exponents_are_spelled_out_but_strings_are_left_alone(spark):
@@ -58,15 +68,25 @@ def test_exponents_are_spelled_out_but_strings_are_left_alone(spark):
         '{"b":[1e21,"1.0E5"],"a":2.50}': '{"a":2.5,"b":[1000000000000000000000,"1.0E5"]}',
         '"[1.0]"': '"[1.0]"',
     }
-    assert evaluate(spark, spellings, values.compact_json(F.parse_json("input"))) == list(spellings.values())
+    assert evaluate(
+        spark, spellings, values.compact_json(F.parse_json("input"))
+    ) == list(spellings.values())
 
 
 @pytest.mark.parametrize(
     ("column_type", "fits", "misfits"),
     [
-        ("number", {"2.5": 3, "-2.5": -3, " +7 ": 7, "0.49": 0}, ["", "$1,200", "1e3", "1.", "1\n", "9" * 39]),
+        (
+            "number",
+            {"2.5": 3, "-2.5": -3, " +7 ": 7, "0.49": 0},
+            ["", "$1,200", "1e3", "1.", "1\n", "9" * 39],
+        ),
         ("boolean", {"YES": True, " 0": False, "t": True}, ["", "on", "2", "true\t"]),
-        ("date", {"2024-02-29T23:59:59-08:00": date(2024, 2, 29)}, ["2023-02-29", "03/04/2022", "2024", "today"]),
+        (
+            "date",
+            {"2024-02-29T23:59:59-08:00": date(2024, 2, 29)},
+            ["2023-02-29", "03/04/2022", "2024", "today"],
+        ),
         (
             "timestamp",
             {"2024-03-10 02:30:00.5Z": datetime(2024, 3, 10, 2, 30, 0, 500000)},
@@ -83,16 +103,31 @@ def test_reading_text_as_a_type(spark, column_type, fits, misfits):
 def test_converting_cells_between_all_types(spark, source):
     printed = ["1", "2.5", '"yes"', '"2024-01-02T03:04:05"', '["a"]', "null", '""']
     cell = casts.read_as(F.parse_json("input"), source)
-    result = evaluate(spark, printed, *(casts.show(casts.convert(cell, source, to), to) for to in FIELD_TYPES))
+    result = evaluate(
+        spark, printed, *(casts.show(casts.convert(cell, source, to), to) for to in FIELD_TYPES)
+    )
     cells = (terms.as_json(terms.read(parsed(one), source)) for one in printed)
-    assert result == [tuple(terms.show(terms.read(one, to), to) for to in FIELD_TYPES) for one in cells]
+    assert result == [
+        tuple(terms.show(terms.read(one, to), to) for to in FIELD_TYPES) for one in cells
+    ]
 
 
 def test_names(spark):
     columns = {"a__b--c": "a_b_c", "What?": "What_", "café": "caf_", "日本": "_", "": "_", "-1": "_1"}
-    columns |= {"Start": "_Start", "current date": "_current_date", "date": "date", "1" * 300: "_" + "1" * 249}
+    columns |= {
+        "Start": "_Start",
+        "current date": "_current_date",
+        "date": "date",
+        "1" * 300: "_" + "1" * 249,
+    }
     assert evaluate(spark, columns, helpers.sqlize_column("input")) == list(columns.values())
-    tenants = {"north-u": "north_u", "A--b": "A__b", "a.b c": "a.b c", "😀" * 300: "😀" * 254, None: None}
+    tenants = {
+        "north-u": "north_u",
+        "A--b": "A__b",
+        "a.b c": "a.b c",
+        "😀" * 300: "😀" * 254,
+        None: None,
+    }
     assert evaluate(spark, tenants, helpers.sqlize_tenant_id("input")) == list(tenants.values())
     assert len(set(helpers.RESERVED_WORDS)) == 91
 
@@ -100,7 +135,9 @@ def test_names(spark):
 @few_batches
 @given(st.lists(TEXTS, min_size=30, max_size=40))
 def test_any_text_gives_a_valid_name_and_a_literal_that_reads_back(spark, labels):
-    result = evaluate(spark, labels, helpers.sqlize_column("input"), helpers.escape_comment("input"))
+    result = evaluate(
+        spark, labels, helpers.sqlize_column("input"), helpers.escape_comment("input")
+    )
     names, literals = zip(*result, strict=True)
     assert all(re.fullmatch("[A-Za-z_][A-Za-z0-9_]{0,249}", name) for name in names)
     assert spark.sql(f"SELECT array({', '.join(literals)})").first()[0] == labels

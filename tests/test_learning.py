@@ -17,14 +17,18 @@ MODELS = ["predict_proposal_funding", "estimate_award_amounts"]
 @pytest.mark.parametrize("name", MODELS)
 def test_held_out_quality(spark, data_root, name):
     tables = Tables(data_root / "sf0.1")
-    score = getattr(estimates, name)(tables, rows_of(getattr(portfolio, name)(spark, tables.folder)))
+    score = getattr(estimates, name)(
+        tables, rows_of(getattr(portfolio, name)(spark, tables.folder))
+    )
     assert score is not None
 
 
 @pytest.mark.parametrize("name", MODELS)
 def test_models_are_stored_and_repeatable(spark, awkward, tmp_path, name):
     paths = [str(tmp_path / attempt) for attempt in "ab"]
-    first, second = (sorted(rows_of(getattr(portfolio, name)(spark, awkward.folder, path))) for path in paths)
+    first, second = (
+        sorted(rows_of(getattr(portfolio, name)(spark, awkward.folder, path))) for path in paths
+    )
     assert first == second
     assert len(PipelineModel.load(paths[0]).stages) == 2
 
@@ -38,7 +42,10 @@ def test_models_without_anything_to_learn_from(spark, tmp_path):
 
 def test_models_with_one_example_to_learn_from(spark, tmp_path):
     past = {"createDate": "2023-01-01", "statusKey": "funded"}
-    rows = delivered(award("t", "A", 1, element("total-amount", 80), proposalId="P", **past), award("t", "B", 1, proposalId="Q"))
+    rows = delivered(
+        award("t", "A", 1, element("total-amount", 80), proposalId="P", **past),
+        award("t", "B", 1, proposalId="Q"),
+    )
     folder = write_tables(tmp_path, award_versions=rows, proposal_versions=rows)
     assert rows_of(portfolio.predict_proposal_funding(spark, folder)) == [("Q", "t", None, 1.0)]
     assert portfolio.estimate_award_amounts(spark, folder).first().estimate == pytest.approx(80)
@@ -47,17 +54,46 @@ def test_models_with_one_example_to_learn_from(spark, tmp_path):
 def test_fields_are_grouped_by_name_label_or_codes_if_their_answers_agree(raw):
     campuses, flags = ["Main", "North", "Online"], ["yes", "no", "no"]
     forms = {
-        "a": [("F&A rate (%)", "F&A rate", [10]), ("campus", "Campus", campuses), ("ref", "Untitled", ["X"])],
-        "b": [("f&a rate %", "Overhead", ["12"]), ("site", "Where", campuses), ("due", "Due", ["2024-01-01"])],
-        "c": [("q17", "Overheads (rev. 2)", [8]), ("due", "Due", [500]), ("other", "Untitled", ["Y"])],
+        "a": [
+            ("F&A rate (%)", "F&A rate", [10]),
+            ("campus", "Campus", campuses),
+            ("ref", "Untitled", ["X"]),
+        ],
+        "b": [
+            ("f&a rate %", "Overhead", ["12"]),
+            ("site", "Where", campuses),
+            ("due", "Due", ["2024-01-01"]),
+        ],
+        "c": [
+            ("q17", "Overheads (rev. 2)", [8]),
+            ("due", "Due", [500]),
+            ("other", "Untitled", ["Y"]),
+        ],
         "d": [("costCenters", None, ["K1"]), ("foreign", "Foreign", flags)],
         "e": [("center-of-cost", None, ["K2"]), ("audited", "Audited", flags)],
     }
     texts = [
-        award(tenant, f"{tenant}{at}", 1, *(element(name, answers[at % len(answers)], columnHeader=label) for name, label, answers in form))
+        award(
+            tenant,
+            f"{tenant}{at}",
+            1,
+            *(
+                element(name, answers[at % len(answers)], columnHeader=label)
+                for name, label, answers in form
+            ),
+        )
         for tenant, form in forms.items()
         for at in range(9)
     ]
-    groups = grouped(match_fields(Model(parse_documents(raw(delivered(*texts))))).collect(), lambda row: row.group_id)
-    shared = sorted(sorted(row.sqlized_id for row in rows) for rows in groups.values() if len(rows) > 1)
-    assert shared == [["F_A_rate_", "f_a_rate_", "q17"], ["campus", "site"], ["center_of_cost", "costCenters"]]
+    groups = grouped(
+        match_fields(Model(parse_documents(raw(delivered(*texts))))).collect(),
+        lambda row: row.group_id,
+    )
+    shared = sorted(
+        sorted(row.sqlized_id for row in rows) for rows in groups.values() if len(rows) > 1
+    )
+    assert shared == [
+        ["F_A_rate_", "f_a_rate_", "q17"],
+        ["campus", "site"],
+        ["center_of_cost", "costCenters"],
+    ]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from formloom import Model, build_models
 from formloom.jobs.inputs import documents
 from formloom.jobs.registry import JOBS
-from formloom.sources.scratch import BROADCAST_LIMIT_SETTING
+from formloom.session import fill_in
+from formloom.sources.scratch import BROADCAST_LIMIT_SETTING, as_lookup
 from tests.samples import award, delivered, element
 from tests.support import assert_job_result
 
@@ -20,6 +21,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = []
+    yield lambda settings: changed.extend(fill_in(spark, settings))
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -36,7 +46,9 @@ def plan_of(capsys):
 def test_one_parse_no_python_and_no_cross_join(spark, awkward, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward.folder))
     assert plan.count("parseJson") == 1
-    assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert not any(
+        node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition")
+    )
 
 
 def test_the_pivot_adds_no_shuffle_to_the_ranking(spark, awkward, plan_of):
@@ -51,15 +63,28 @@ def test_a_job_reads_and_extracts_only_what_it_uses(spark, awkward, plan_of):
     assert "formElements" not in plan
 
 
-def test_a_catalog_beyond_the_limit_is_shuffled_instead_of_broadcast(spark, awkward, plan_of):
+def test_a_catalog_beyond_the_limit_is_shuffled_instead_of_broadcast(
+    spark, awkward, plan_of, configure
+):
     model = Model(documents(spark, awkward.folder))
     assert "BroadcastHashJoin" in plan_of(model.answered_cells(model.fields))
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
-    try:
-        assert "Broadcast" not in plan_of(model.answered_cells(model.fields))
-        assert_job_result("typed_answers", JOBS["typed_answers"](spark, awkward.folder), awkward)
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    assert "Broadcast" not in plan_of(model.answered_cells(model.fields))
+    assert_job_result("typed_answers", JOBS["typed_answers"](spark, awkward.folder), awkward)
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan_of, configure):
+    configure(
+        {
+            BROADCAST_LIMIT_SETTING: "0",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id < 50000, 0, id) AS key")
+    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key").selectExpr("sum(id + count)")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_a_build_reads_its_source_twice_however_many_tenants_it_has(spark, raw, warehouse):
@@ -69,6 +94,8 @@ def test_a_build_reads_its_source_twice_however_many_tenants_it_has(spark, raw,
         reads.add(1)
         return text
 
-    rows = delivered(*(award(f"t{at}", f"A{at}", 1, element("Sponsor", "x")) for at in range(6)), "{bad")
+    rows = delivered(
+        *(award(f"t{at}", f"A{at}", 1, element("Sponsor", "x")) for at in range(6)), "{bad"
+    )
     build_models(raw(rows).withColumn("raw", F.udf(counted).asNondeterministic()("raw")), warehouse)
     assert reads.value == 2 * len(rows)

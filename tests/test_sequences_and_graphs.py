@@ -7,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formloom.operators.graphs import connected_components, find_ancestors, find_roots
-from formloom.operators.sequences import BlockedWindow, numeric_block, running_max, running_min, running_sum
+from formloom.operators.sequences import (
+    BlockedWindow,
+    numeric_block,
+    running_max,
+    running_min,
+    running_sum,
+)
 from formloom.sources.tables import local_table
 from tests.plain.terms import grouped
 from tests.support import assert_same_rows
@@ -22,7 +28,9 @@ def test_blocked_windows_equal_plain_ones(spark, descending):
         for key, size in sizes.items()
         for step in chance.sample(range(-100, 9000), size)
     ]
-    table = local_table(spark, rows, "key string, step int, value int").withColumn("block", numeric_block(F.col("step")))
+    table = local_table(
+        spark, rows, "key string, step int, value int"
+    ).withColumn("block", numeric_block(F.col("step")))
     blocked, value = BlockedWindow(("key",), "step", "block", descending), F.col("value")
     result = blocked.with_running(
         blocked.with_previous(table, "value", "before"),
@@ -31,7 +39,9 @@ def test_blocked_windows_equal_plain_ones(spark, descending):
         least=running_min(value),
     )
     plain = Window.partitionBy("key").orderBy(F.desc("step") if descending else "step")
-    assert_same_rows(result, table.select("*", *(f(value).over(plain) for f in (F.lag, F.sum, F.max, F.min))))
+    assert_same_rows(
+        result, table.select("*", *(f(value).over(plain) for f in (F.lag, F.sum, F.max, F.min)))
+    )
 
 
 def test_no_block_holds_much_of_a_long_history(spark):
@@ -48,9 +58,16 @@ def test_roots_of_a_long_chain_beside_loops(spark):
 
 
 def test_ancestors_follow_a_loop_once(spark):
-    links = [(0, None), *((node, node - 1) for node in range(1, 12)), (20, 21), (21, 22), (22, 20), (23, 20)]
-    found = {node: sorted(line) for node, line in find_ancestors(local_table(spark, links, "node int, parent int")).collect()}
-    assert found == {
+    links = [
+        (0, None),
+        *((node, node - 1) for node in range(1, 12)),
+        (20, 21),
+        (21, 22),
+        (22, 20),
+        (23, 20),
+    ]
+    found = find_ancestors(local_table(spark, links, "node int, parent int")).collect()
+    assert {node: sorted(lineage) for node, lineage in found} == {
         **{node: list(range(node + 1)) for node in range(12)},
         **dict.fromkeys((20, 21, 22), [20, 21, 22]),
         23: [20, 21, 22, 23],
@@ -62,6 +79,7 @@ def test_components_of_a_path_a_star_and_pairs(spark):
     star = [(1000, leaf) for leaf in range(1001, 1500)]
     pairs = [(2000, 2001), (2001, 2000), (3000, 3000)]
     labels = connected_components(local_table(spark, path + star + pairs, "a int, b int")).collect()
-    groups = {label: sorted(row.node for row in rows) for label, rows in grouped(labels, lambda row: row.component).items()}
+    members = grouped(labels, lambda row: row.component)
+    groups = {label: sorted(row.node for row in rows) for label, rows in members.items()}
     assert sorted(groups.values()) == [list(range(201)), list(range(1000, 1500)), [2000, 2001]]
     assert all(label in nodes for label, nodes in groups.items())

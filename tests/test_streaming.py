@@ -1,4 +1,4 @@
-"""Each streaming job, fed in batches with restarts and a crash, ends like a computation over all."""
+"""Each streaming job, fed in batches with restarts and a crash, ends as a batch job would."""
 
 import random
 from datetime import datetime
@@ -42,7 +42,10 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
             for at, rows in enumerate(batches):
                 write_table(tmp_path / f"feed{at}" / f"{number}.parquet", rows)
             if number == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="RunStopped"):
+                with (
+                    monkeypatch.context() as patch,
+                    pytest.raises(StreamingQueryException, match="RunStopped"),
+                ):
                     patch.setattr(Warehouse, "add_commit", crash)
                     catch_up()
             catch_up()
@@ -66,19 +69,27 @@ def test_batches_in_any_order(feed, awkward, job, table):
 
 def test_sponsor_totals(spark, feed, awkward):
     def job(stream, namespace):
-        return awards.total_by_sponsor(stream, read_table(spark, awkward.folder, "sponsors"), namespace)
+        return awards.total_by_sponsor(
+            stream, read_table(spark, awkward.folder, "sponsors"), namespace
+        )
 
     state = feed(job, shuffled_batches(awkward.delivery_rows()))
     assert_same_rows(state.read("sponsor_totals"), expected.totals_by_sponsor(awkward))
 
 
 def test_matches(feed, awkward):
-    batches = (shuffled_batches(awkward.delivery_rows(product)) for product in ("proposal", "award"))
-    assert_same_rows(feed(awards.match_decisions_to_awards, *batches).read("matches"), expected.matches(awkward))
+    batches = (
+        shuffled_batches(awkward.delivery_rows(product)) for product in ("proposal", "award")
+    )
+    assert_same_rows(
+        feed(awards.match_decisions_to_awards, *batches).read("matches"), expected.matches(awkward)
+    )
 
 
 def test_distinct_documents(feed, awkward):
-    stored = feed(ingest.keep_distinct_documents, shuffled_batches(awkward.delivery_rows())).read("documents")
+    stored = feed(
+        ingest.keep_distinct_documents, shuffled_batches(awkward.delivery_rows())
+    ).read("documents")
     assert_same_rows(stored.drop("load_id", "raw"), expected.distinct_documents(awkward))
     sent = {(d.load_id, d.raw) for d in awkward.awards.documents}
     assert set(map(tuple, stored.select("load_id", "raw").collect())) <= sent
@@ -87,7 +98,10 @@ def test_distinct_documents(feed, awkward):
 def test_feed_health(feed, awkward):
     rows = sorted(awkward.delivery_rows(), key=lambda row: row[2])
     overlapping = [rows[:100], rows[99:200], rows[199:]]
-    assert_same_rows(feed(ingest.watch_feed_health, overlapping).read("feed_health"), expected.feed_health(awkward))
+    assert_same_rows(
+        feed(ingest.watch_feed_health, overlapping).read("feed_health"),
+        expected.feed_health(awkward),
+    )
 
 
 def test_wide_tables_follow_retyped_fields_and_refused_tenants(feed, awkward, warehouse):
@@ -95,18 +109,33 @@ def test_wide_tables_follow_retyped_fields_and_refused_tenants(feed, awkward, wa
     late = [row for row in awkward.delivery_rows() if row[2] >= CUTOFF]
     state = feed(models.maintain_wide_tables, [early[::2], late, early[1::2]])
     cells = unpivot_tables(warehouse, AWARD.wide_table, AWARD, ["award_id"])
-    assert_same_rows(cells.select("tenant_schema", "award_id", "column_name", "column_type", "value"), expected.wide_cells(awkward))
-    assert state.read("quarantine").count() == len(awkward.awards.deliveries) - len(awkward.awards.documents)
+    assert_same_rows(
+        cells.select("tenant_schema", "award_id", "column_name", "column_type", "value"),
+        expected.wide_cells(awkward),
+    )
+    assert (
+        state.read("quarantine").count()
+        == len(awkward.awards.deliveries) - len(awkward.awards.documents)
+    )
     refused_later = warehouse.namespace("ANALYTICS_TWIN_U")
     assert refused_later.exists and not refused_later.tables
 
 
 def test_a_late_save_joins_two_sessions(feed):
     def save(number, time):
-        return delivered(award("t", f"A{number}", 0, updatedUser="u", updateDate=f"2024-01-01T{time}"), first_id=number)
+        return delivered(
+            award("t", f"A{number}", 0, updatedUser="u", updateDate=f"2024-01-01T{time}"),
+            first_id=number,
+        )
 
-    state = feed(sessions.track_edit_sessions, [save(1, "10:00:00") + save(2, "11:00:00"), save(3, "11:30:01"), save(4, "10:30:00")])
-    assert_same_rows(state.read("sessions").selectExpr("string(session_end)", "saves"), [("2024-01-01 11:00:00", 3), ("2024-01-01 11:30:01", 1)])
+    state = feed(
+        sessions.track_edit_sessions,
+        [save(1, "10:00:00") + save(2, "11:00:00"), save(3, "11:30:01"), save(4, "10:30:00")],
+    )
+    assert_same_rows(
+        state.read("sessions").selectExpr("string(session_end)", "saves"),
+        [("2024-01-01 11:00:00", 3), ("2024-01-01 11:30:01", 1)],
+    )
 
 
 def test_a_batch_that_was_committed_is_not_applied_again(spark, warehouse, tmp_path, monkeypatch):
@@ -125,26 +154,37 @@ def test_a_batch_that_was_committed_is_not_applied_again(spark, warehouse, tmp_p
         patch.setattr(Warehouse, "add_commit", crash_afterwards)
         land_and_run("first", award("t", "A", 1))
     land_and_run("second", award("t", "A", 1), award("t", "B", 1))
-    assert_same_rows(warehouse.namespace("STATE").read("documents").select("award_id"), [("A",), ("B",)])
+    assert_same_rows(
+        warehouse.namespace("STATE").read("documents").select("award_id"), [("A",), ("B",)]
+    )
 
 
 def test_files_are_ingested_once_and_unchanged(spark, raw, awkward, warehouse, tmp_path):
     landing, rows = tmp_path / "landing", awkward.delivery_rows()
 
     def run():
-        ingest.ingest(ingest.read_delivery_files(spark, str(landing)), warehouse.namespace("IN")).awaitTermination()
+        ingest.ingest(
+            ingest.read_delivery_files(spark, str(landing)), warehouse.namespace("IN")
+        ).awaitTermination()
         return warehouse.namespace("IN")
 
     for batch in (rows[:150], rows[100:]):
         raw(batch).write.json(str(landing), mode="append")
         state = run()
     assert_same_rows(ingest.monthly_intake(state), expected.monthly_intake(awkward))
-    assert_same_rows(state.read("raw").select("load_id", "raw"), [(d.load_id, d.raw) for d in awkward.awards.documents])
+    assert_same_rows(
+        state.read("raw").select("load_id", "raw"),
+        [(d.load_id, d.raw) for d in awkward.awards.documents],
+    )
 
     # Lines broken on purpose, and one sound record with a time to the microsecond.
     broken = ["not json", '{"load_id": "x"}']
     sound = '{"load_id": 9000, "loaded_at": "2024-01-01T00:00:00.000001"}'
     (landing / "more.json").write_text("\n".join([*broken, *broken, sound]))
     quarantine = run().read("quarantine")
-    assert_same_rows(quarantine.where("reason = 'bad_record'").select("raw"), [(line,) for line in broken])
-    assert quarantine.where("load_id = 9000").first().loaded_at == datetime(2024, 1, 1, microsecond=1)
+    assert_same_rows(
+        quarantine.where("reason = 'bad_record'").select("raw"), [(line,) for line in broken]
+    )
+    assert (
+        quarantine.where("load_id = 9000").first().loaded_at == datetime(2024, 1, 1, microsecond=1)
+    )

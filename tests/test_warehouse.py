@@ -38,22 +38,49 @@ def test_a_namespace_cannot_leave_its_warehouse(warehouse, name):
         warehouse.namespace(name)
 
 
-def test_keyed_changes_apply_in_order_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_CHANGE_SETS", 2)
-    namespace, expected = warehouse.namespace("N"), {}
-    for changes in ({"a": 1, None: 1, "x": None}, {"a": None, "b": 2}, {None: 3}, {"a": 4, "b": None}):
+@pytest.mark.parametrize("bulk", [0, 3000])
+def test_keyed_changes_apply_in_order_while_folders_are_merged(spark, warehouse, monkeypatch, bulk):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    namespace, expected, oldest = warehouse.namespace("N"), {}, set()
+    first = {"a": 1, None: 1, "x": None, "y": 1} | {f"key {at}": at + 1 for at in range(bulk)}
+    for changes in (first, {"a": None, "b": 2, "y": None}, {None: 3}, {"a": 4, "b": None}):
         rows = [(key, value, value is None) for key, value in changes.items()]
         batch = local_table(spark, rows, f"key string, value int, {store.DELETED} boolean")
-        namespace.commit({"t": namespace.upserted("t", batch, ["key"])})
+        namespace.commit({"t": namespace.upserted("t", batch.coalesce(1), ["key"])})
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_same_rows(namespace.read("t"), expected.items())
         assert len(namespace.tables["t"].folders) <= 2
+        oldest.add(namespace.tables["t"].folders[0])
+    assert (len(oldest) == 1) == bool(bulk)
+
+
+def test_appended_parts_stay_apart_while_folders_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    namespace = warehouse.namespace("N")
+    for number in range(3):
+        rows = local_table(spark, [("a", number), ("b", number)], "part string, number int")
+        namespace.commit({"t": namespace.appended("t", rows, ["part"])})
+    assert len(namespace.tables["t"].folders) == 1
+    assert_same_rows(namespace.read("t", "b"), [("b", 0), ("b", 1), ("b", 2)])
 
 
 def test_any_text_can_name_a_part(spark, warehouse):
-    names = ["plain", "007", "", "a/b", "..", "*", "é" * 300, "x" * 250, "line\n", "__HIVE_DEFAULT_PARTITION__"]
+    names = [
+        "plain",
+        "007",
+        "",
+        "a/b",
+        "..",
+        "*",
+        "é" * 300,
+        "x" * 250,
+        "line\n",
+        "__HIVE_DEFAULT_PARTITION__",
+    ]
     namespace = warehouse.namespace("N")
-    namespace.publish("t", local_table(spark, [(name, "v") for name in names], "a string, b string"), ["a", "b"])
+    namespace.publish(
+        "t", local_table(spark, [(name, "v") for name in names], "a string, b string"), ["a", "b"]
+    )
     for name in names:
         assert_same_rows(namespace.read("t", name, "v"), [(name, "v")])
     assert namespace.read("t", "absent").isEmpty()
@@ -62,7 +89,10 @@ def test_any_text_can_name_a_part(spark, warehouse):
 def test_listings(spark, warehouse):
     warehouse.namespace("N").publish("t", spark.sql("SELECT 'x' AS name, 1 AS size, 2 AS __hidden"))
     assert_same_rows(list_schemas(warehouse), [("N",)])
-    assert_same_rows(list_columns(warehouse), [("N", "T", "NAME", 1, "VARCHAR", None), ("N", "T", "SIZE", 2, "INT", None)])
+    assert_same_rows(
+        list_columns(warehouse),
+        [("N", "T", "NAME", 1, "VARCHAR", None), ("N", "T", "SIZE", 2, "INT", None)],
+    )
 
 
 def test_staging_is_in_the_shared_folder_and_cleans_up_after_itself(spark):
