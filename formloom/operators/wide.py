@@ -80,6 +80,8 @@ def column_for(field: Field, **notes: object) -> T.StructField:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give the rows' columns the types, spelling, comments and order they have in ``schema``."""
+    if rows.schema == schema:
+        return rows
     given = {column.name.lower(): column for column in rows.schema}
     wanted = [column for column in schema if column.name.lower() in given]
     retyped = {

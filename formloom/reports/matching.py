@@ -24,6 +24,8 @@ MAX_CODES = 30
 MIN_USES_PER_CODE = 3
 
 _FIELD = ["tenant_schema", "sqlized_id"]
+_MEETING = ["signature", "answer_shape"]
+_CODES = "codes:"
 
 
 def wording(name: Column) -> Column:
@@ -35,9 +37,10 @@ def wording(name: Column) -> Column:
     return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
 
 
-def _shape(item: Column, written: Column) -> Column:
+def _shape(written: Column) -> Column:
+    """What an item looks like, given its text, which is NULL for objects and arrays."""
     return (
-        F.when(kind(item).isin("object", "array"), "record")
+        F.when(F.isnull(written), "record")
         .when(F.isnotnull(as_number(written)), "number")
         .when(F.isnotnull(as_date(written)), "date")
         .when(F.isnotnull(as_boolean(written)), "boolean")
@@ -51,16 +54,15 @@ def describe_fields(model: Model) -> DataFrame:
     The answers decide, because text widgets often hold numbers or dates. The declared type only
     stands in for a field that nobody has answered.
     """
+    item = F.col("item")
     values = (
         model.answered_cells(model.fields)
         .select(*_FIELD, F.explode(entries(F.col("answer"))).alias("item"))
-        .where(is_present(F.col("item")))
-        .withColumn(
-            "written", F.when(~kind(F.col("item")).isin("object", "array"), text(F.col("item")))
-        )
+        .where(is_present(item))
+        .withColumn("written", F.when(~kind(item).isin("object", "array"), text(item)))
         .groupBy(
             *_FIELD,
-            _shape(F.col("item"), F.col("written")).alias("shape"),
+            _shape(F.col("written")).alias("shape"),
             F.xxhash64(F.lower(F.trim("written"))).alias("value"),
         )
         .count()
@@ -88,35 +90,47 @@ def describe_fields(model: Model) -> DataFrame:
     )
 
 
-def _links(fields: DataFrame) -> DataFrame:
-    """Edges from each field to the least field with which it shares a telling signature.
-
-    A signature tells nothing if some tenant uses it for fields with different wordings, as with a
-    yes/no list or a label such as "Comment".
-    """
-    signatures = F.array("wording", wording(F.col("label")), F.concat(F.lit("codes:"), "codes"))
-    signed = fields.select(
-        F.struct(*_FIELD).alias("a"),
+def _signatures(fields: DataFrame) -> DataFrame:
+    codes = F.concat(F.lit(_CODES), "codes")
+    signatures = F.array_compact(F.array("wording", wording(F.col("label")), codes))
+    return fields.select(
+        F.struct(*_FIELD).alias("field"),
         "tenant_schema",
         "wording",
         "answer_shape",
-        F.explode(F.array_distinct(F.array_compact(signatures))).alias("signature"),
+        F.explode(F.array_distinct(signatures)).alias("signature"),
     )
-    meeting = ["signature", "answer_shape"]
-    hubs = (
-        signed.groupBy(*meeting, "tenant_schema")
-        .agg(F.min("a").alias("least"), (F.min("wording") != F.max("wording")).alias("ambiguous"))
-        .groupBy(*meeting)
-        .agg(F.min("least").alias("b"), F.bool_or("ambiguous").alias("ambiguous"))
+
+
+def _vague(signed: DataFrame) -> DataFrame:
+    """The signatures that say nothing about meaning.
+
+    These are the ones that a single tenant uses for differently worded fields, like the label
+    "Comment", and the pick lists that no one wording accounts for half of.
+    """
+    reused = (
+        signed.groupBy(*_MEETING, "tenant_schema")
+        .agg((F.min("wording") != F.max("wording")).alias("vague"))
+        .drop("tenant_schema")
     )
-    namesakes = fields.where("wording IS NOT NULL").select(
-        F.struct(*_FIELD).alias("a"), "wording", "answer_shape"
+    generic = (
+        signed.where(F.col("signature").startswith(_CODES))
+        .groupBy(*_MEETING, "wording")
+        .count()
+        .groupBy(*_MEETING)
+        .agg((2 * F.max("count") < F.sum("count")).alias("vague"))
     )
-    first_namesakes = namesakes.groupBy("wording", "answer_shape").agg(F.min("a").alias("b"))
-    by_signature = signed.join(hubs.where("ambiguous IS NOT TRUE"), meeting).select("a", "b")
-    return by_signature.union(
-        namesakes.join(first_namesakes, ["wording", "answer_shape"]).select("a", "b")
+    return reused.union(generic).where("vague").distinct()
+
+
+def _links(fields: DataFrame) -> DataFrame:
+    """Edges from each field to the least one with the same wording or another telling signature."""
+    signed = _signatures(fields)
+    telling = checkpoint(
+        signed.join(_vague(signed), _MEETING, "left").where("vague IS NULL OR signature = wording")
     )
+    hubs = telling.groupBy(*_MEETING).agg(F.min("field").alias("b"))
+    return telling.join(hubs, _MEETING).selectExpr("field AS a", "b")
 
 
 def match_fields(model: Model) -> DataFrame:

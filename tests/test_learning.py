@@ -72,6 +72,7 @@ def test_fields_are_grouped_by_name_label_or_codes_if_their_answers_agree(raw):
         "d": [("costCenters", None, ["K1"]), ("foreign", "Foreign", flags)],
         "e": [("center-of-cost", None, ["K2"]), ("audited", "Audited", flags)],
     }
+    forms |= {name: [(name, name, ["Low", "High"])] for name in ("risk", "priority", "impact")}
     texts = [
         award(
             tenant,
