@@ -94,7 +94,7 @@ def order_key(value: Column) -> Column:
     """
 
     def key(json: Column) -> Column:
-        digits = F.ltrim(json, F.lit("-"))
+        digits = F.replace(json, F.lit("-"))
         width = F.length(F.substring_index(digits, ".", 1)).cast("string")
         size = F.concat(F.lpad(width, 3, "0"), digits)
         inverted = F.translate(size, "0123456789", "9876543210")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ def _header_value(column: HeaderColumn) -> Column:
     return surrogate_key(written) if column.hashed else TEXT_READERS[column.type](written)
 
 
+@cache
 def _body() -> Column:
     # Spark's parser ignores whatever follows the first value. Parsing [<raw>,<checksum>] instead
     # shows whether raw was exactly one value: only then is the checksum the second entry.
@@ -74,8 +76,14 @@ def _verdict(product: Product) -> Column:
     )
 
 
+def _has_elements(product: Product) -> Column:
+    # The first entry nearly always settles it, which spares reading the whole form.
+    first_id = F.try_variant_get("body", f"$[0]['{product.form_member}'][0].id", "string")
+    return first_id.isNotNull() | (F.size(F.array_compact(form(product, "id:string")["id"])) > 0)
+
+
 @cache
-def _parsing_steps(product: Product) -> tuple[dict[str, Column], ...]:
+def _extraction_steps(product: Product) -> tuple[dict[str, Column], ...]:
     version = member(product.version_member)
     extracted = {
         "verdict": _verdict(product),
@@ -85,15 +93,23 @@ def _parsing_steps(product: Product) -> tuple[dict[str, Column], ...]:
         "version": compact_json(version),
         "version_key": F.coalesce(order_key(version), F.lit(_MISSING_VERSION)),
         "entries": form(product, ANSWER_MEMBERS),
+        "has_elements": _has_elements(product),
     }
     derived = {
         "sqlized_tenant_id": sqlize_tenant_id("tenant_id"),
         "saved_at": F.coalesce("update_date", "loaded_at"),
         "element_ids": F.array_compact("entries.id"),
-        "has_elements": F.exists("entries", lambda entry: entry["id"].isNotNull()),
         "answers": answer_map(F.col("entries")),
     }
-    return {"body": _body()}, extracted, derived
+    return extracted, derived
+
+
+def extract(parsed: DataFrame, product: Product = AWARD) -> DataFrame:
+    """Add to rows with a ``body`` those columns of :func:`parse_deliveries` that they lack."""
+    present = set(parsed.columns)
+    for step in _extraction_steps(product):
+        parsed = parsed.withColumns({name: step[name] for name in step if name not in present})
+    return parsed
 
 
 def parse_deliveries(raw: DataFrame, product: Product = AWARD) -> DataFrame:
@@ -106,9 +122,9 @@ def parse_deliveries(raw: DataFrame, product: Product = AWARD) -> DataFrame:
     * ``entries``, ``element_ids``, ``has_elements`` and the map ``answers``, from the form
     * ``body``, from which :func:`member` and :func:`form` read anything else
     """
-    for step in _parsing_steps(product):
-        raw = raw.withColumns(step)
-    return raw
+    return extract(
+        raw.drop(*chain(*_extraction_steps(product))).withColumn("body", _body()), product
+    )
 
 
 def is_accepted() -> Column:
@@ -138,6 +154,18 @@ def current(documents: DataFrame, product: Product = AWARD, **columns: Column) -
     return highest_ranked(documents.withColumns(columns), product.identity)
 
 
+def current_in_full(documents: DataFrame, product: Product = AWARD) -> DataFrame:
+    """:func:`current` for jobs that use most of a document.
+
+    These would shuffle nearly all of it anyway. So the parsed JSON is shuffled as it is and only
+    the winners are taken apart, which saves about a third of the processor time.
+    """
+    winners = current(documents, product).select(
+        *product.identity, *RANK, "sender", "loaded_at", "raw", "body"
+    )
+    return extract(winners, product)
+
+
 def rank() -> Column:
     """A document's rank as one comparable value."""
     return F.struct(*RANK)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formloom.config import AWARD, Product
 from formloom.functions.casts import typed_cell
 from formloom.operators.catalog import find_definitions, resolve_definitions
-from formloom.operators.documents import current
+from formloom.operators.documents import current, current_in_full
 from formloom.sources.scratch import Measured
 
 # Table definitions have to fit in the memory of the process that plans the jobs. This many bytes
@@ -19,7 +19,7 @@ from formloom.sources.scratch import Measured
 MAX_LAYOUT_BYTES = 512 * 1024 * 1024
 
 # Up to this many element ids are written into a plan as a filter on the answers.
-_FEW_IDS = 200
+_FEW_IDS = 64
 
 
 @dataclass(frozen=True)
@@ -97,9 +97,9 @@ class Model:
         """The fields that get a bridge table."""
         return self.fields.where("is_bridge")
 
-    def rows(self, **columns: Column) -> DataFrame:
-        """The current documents that have elements, with further ``columns`` if given."""
-        return current(self.documents, self.product, **columns).where("has_elements")
+    def rows(self) -> DataFrame:
+        """The current documents that have elements."""
+        return current_in_full(self.documents, self.product).where("has_elements")
 
     def side(self, part: DataFrame) -> DataFrame:
         """Something derived from the catalog as a join side, broadcast if the catalog is small."""
@@ -109,17 +109,20 @@ class Model:
         columns = ("sqlized_tenant_id", "tenant_schema", "sqlized_id", "id", "column_type")
         return self.side(fields.select(*columns))
 
-    def _answers_to(self, fields: DataFrame) -> Column:
-        """The answers to carry through the ranking: all, unless the fields have only a few ids."""
+    def _rows_for(self, fields: DataFrame, **columns: Column) -> DataFrame:
+        """The rows with their answers to the fields. If these are few, no others are shuffled."""
         ids = [row.id for row in fields.select("id").distinct().take(_FEW_IDS + 1)]
         if len(ids) > _FEW_IDS:
-            return F.col("answers")
-        return F.map_filter("answers", lambda element_id, _: element_id.isin(ids))
+            return self.rows().withColumns(columns)
+        wanted = F.map_filter("answers", lambda element_id, _: element_id.isin(ids))
+        return current(
+            self.documents, self.product, answers=wanted, **columns
+        ).where("has_elements")
 
     def answered_cells(self, fields: DataFrame) -> DataFrame:
         """One row per current ``answer`` to one of ``fields``, with its typed ``cell``."""
         return (
-            self.rows(answers=self._answers_to(fields))
+            self._rows_for(fields)
             .select("*", F.explode("answers").alias("id", "answer"))
             .join(self._lookup(fields), ["sqlized_tenant_id", "id"])
             .withColumn("cell", _cell())
@@ -128,7 +131,7 @@ class Model:
     def all_cells(self, fields: DataFrame, **columns: Column) -> DataFrame:
         """As :meth:`answered_cells`, but also with a row for each field left unanswered."""
         return (
-            self.rows(answers=self._answers_to(fields), **columns)
+            self._rows_for(fields, **columns)
             .join(self._lookup(fields), "sqlized_tenant_id")
             .withColumn("answer", F.try_element_at("answers", "id"))
             .withColumn("cell", _cell())

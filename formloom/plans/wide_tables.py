@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from formloom.config import AWARD, Product
 from formloom.errors import UnusableInput
-from formloom.operators.documents import highest_ranked, is_accepted, parse_deliveries
+from formloom.operators.documents import extract, highest_ranked, is_accepted, parse_deliveries
 from formloom.operators.model import Field, Layout, Model
 from formloom.operators.wide import (
     column_for,
@@ -166,7 +166,8 @@ def _rows_and_rejects(parsed: DataFrame, product: Product) -> DataFrame:
         }
     )
     ranked = highest_ranked(marked, [*product.identity, F.when(~accepted, F.col("load_id"))])
-    return ranked.where(F.col("has_elements") | ~accepted)
+    winners = ranked.select(*DELIVERY_COLUMNS, "tenant_id", "checksum", "verdict", "body")
+    return extract(winners, product).where(F.col("has_elements") | ~accepted)
 
 
 def _set_aside(model: Model, staged: StagedRows) -> dict[str, DataFrame]:

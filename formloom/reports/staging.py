@@ -11,7 +11,7 @@ from formloom.config import AWARD, Product
 from formloom.functions.helpers import sqlize_tenant_id, tenant_schema
 from formloom.functions.values import compact_json
 from formloom.operators.catalog import field_catalog
-from formloom.operators.documents import current, member
+from formloom.operators.documents import current, current_in_full, member
 from formloom.operators.model import Model
 from formloom.operators.wide import spread, with_cells
 
@@ -34,14 +34,7 @@ def staged_documents(documents: DataFrame, product: Product = AWARD) -> DataFram
     The dates come from the members ``createdDate`` and ``updatedDate`` and are left as JSON, since
     senders fill these with text or epoch numbers as they please.
     """
-    latest = current(
-        documents,
-        product,
-        created=member("createdDate"),
-        updated=member("updatedDate"),
-        form=member(product.form_member),
-    )
-    return latest.select(
+    return current_in_full(documents, product).select(
         "tenant_id",
         product.key_column,
         "tenant_key",
@@ -53,13 +46,13 @@ def staged_documents(documents: DataFrame, product: Product = AWARD) -> DataFram
         compact_json(F.col("admin_team_members")).alias("admin_team_members"),
         f"{product.name}_legacy_number",
         "review_status",
-        compact_json(F.col("created")).alias("create_date"),
-        compact_json(F.col("updated")).alias("update_date"),
+        compact_json(member("createdDate")).alias("create_date"),
+        compact_json(member("updatedDate")).alias("update_date"),
         "create_user",
         "update_user",
         "status_name",
         "status_key",
-        compact_json(F.col("form")).alias("form_elements_json"),
+        compact_json(member(product.form_member)).alias("form_elements_json"),
         "sqlized_tenant_id",
     )
 

@@ -15,7 +15,7 @@ from formloom.config import AWARD, Product
 from formloom.operators.catalog import find_definitions, merge_definitions, resolve_definitions
 from formloom.operators.documents import (
     RANK,
-    current,
+    current_in_full,
     is_accepted,
     parse_deliveries,
     parse_documents,
@@ -142,7 +142,7 @@ def maintain_wide_tables(
     kept = [*dict.fromkeys([*product.common_names, *RANK]), "has_elements", "answers"]
 
     def merge_documents(documents: DataFrame) -> tuple[DataFrame, Table]:
-        winners = current(documents, product).select(*kept)
+        winners = current_in_full(documents, product).select(*kept)
         newer = checkpoint(outranking(winners, state, "documents", product, "tenant_id"))
         return newer, state.upserted("documents", newer.drop("replaces"), product.identity)
 
