@@ -19,7 +19,8 @@ _PLAIN_DECIMAL = "0." + "#" * 340
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it.
 
-    Spark does not share repeated subexpressions across branches or inside lambdas.
+    Spark does not share repeated subexpressions across branches or inside lambdas. ``body``
+    should not name columns, which there resolve to an earlier alias of the same select if one fits.
     """
     return F.transform(F.array(value), body)[0]
 
@@ -54,13 +55,17 @@ def compact_json(value: Column) -> Column:
 
 def text(value: Column) -> Column:
     """A string's content, and the compact JSON of any other value."""
-    return bind(
-        value.cast("string"),
-        lambda printed: F.when(
-            _may_print_double(printed) & ~F.to_json(value).startswith('"'),
-            _respell_doubles(printed),
-        ).otherwise(printed),
-    )
+
+    def of(held: Column) -> Column:
+        is_string = F.to_json(held).startswith('"')
+        return bind(
+            held.cast("string"),
+            lambda printed: F.when(
+                _may_print_double(printed) & ~is_string, _respell_doubles(printed)
+            ).otherwise(printed),
+        )
+
+    return bind(value, of)
 
 
 def is_present(value: Column) -> Column:
@@ -93,7 +98,7 @@ def order_key(value: Column) -> Column:
     whole part, and a negative one has its digits inverted, so no precision is lost.
     """
 
-    def key(json: Column) -> Column:
+    def key(held: Column, json: Column) -> Column:
         digits = F.replace(json, F.lit("-"))
         width = F.length(F.substring_index(digits, ".", 1)).cast("string")
         size = F.concat(F.lpad(width, 3, "0"), digits)
@@ -101,14 +106,14 @@ def order_key(value: Column) -> Column:
         return (
             F.when(json.rlike("^[0-9]"), F.concat(F.lit("3"), size))
             .when(json.startswith("-"), F.concat(F.lit("2"), inverted, F.lit("~")))
-            .when(json.startswith('"'), F.concat(F.lit("4"), value.cast("string")))
+            .when(json.startswith('"'), F.concat(F.lit("4"), held.cast("string")))
             .when(json.startswith("{"), F.concat(F.lit("5"), json))
             .when(json.startswith("["), F.concat(F.lit("6"), json))
             .when(json == "false", "0")
             .when(json == "true", "1")
         )
 
-    return bind(compact_json(value), key)
+    return bind(value, lambda held: bind(compact_json(held), lambda json: key(held, json)))
 
 
 def entries(value: Column, entry_type: str = "variant") -> Column:

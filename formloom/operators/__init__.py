@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame building blocks. None of them changes a warehouse."""
+"""DataFrame-to-DataFrame building blocks. None of them changes a warehouse.
+
+Building a column expression costs a call into the JVM per node, so the large ones that every job
+needs are built once and cached.
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,12 @@ def merge_definitions(definitions: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _sighting_columns(product: Product) -> tuple[Column, list[Column]]:
+    entries = F.array_append(form(product, definition_members(product)), None)
+    return F.explode(entries).alias("entry"), definition_columns(F.col("entry"), product)
+
+
 def find_definitions(documents: DataFrame, product: Product = AWARD) -> DataFrame:
     """Every definition in a batch or stream of documents, with when it was last saved.
 
@@ -31,18 +38,13 @@ def find_definitions(documents: DataFrame, product: Product = AWARD) -> DataFram
     with another. Elements are reduced to definitions before the shuffle, so the result grows with
     form edits and not with documents.
     """
-    entries = F.array_append(form(product, definition_members(product)), None)
+    entries, definition = _sighting_columns(product)
     sightings = (
-        documents.select("tenant_id", "update_date", "loaded_at", F.explode(entries).alias("entry"))
+        documents.select("tenant_id", "update_date", "loaded_at", entries)
         .where("entry IS NULL OR entry.id IS NOT NULL")
-        .select(
-            "tenant_id",
-            *definition_columns(F.col("entry"), product),
-            F.col("update_date").alias("max_timestamp"),
-            F.col("loaded_at").alias("first_loaded"),
-        )
+        .select("tenant_id", *definition, "update_date", "loaded_at")
     )
-    return merge_definitions(sightings)
+    return merge_definitions(sightings.toDF(*DEFINITION, "max_timestamp", "first_loaded"))
 
 
 def newest_definition_first() -> list[Column]:
@@ -50,8 +52,9 @@ def newest_definition_first() -> list[Column]:
     return [F.desc_nulls_first("max_timestamp"), *map(F.asc_nulls_last, DEFINITION)]
 
 
-def with_column_type(fields: DataFrame, product: Product) -> DataFrame:
-    """Add ``bridge_reason``, ``is_bridge`` and ``column_type``, from the definition alone."""
+@cache
+def column_typing(product: Product) -> dict[str, Column]:
+    """A field's ``bridge_reason``, ``is_bridge`` and ``column_type``, from its definition alone."""
     reason = (
         F.when(F.col("lookup_type") != "", "lookup")
         .when(F.col("multiple_values"), "multi")
@@ -59,10 +62,29 @@ def with_column_type(fields: DataFrame, product: Product) -> DataFrame:
     )
     widget_types = F.create_map(*map(F.lit, chain(*product.widget_types)))
     by_widget = F.coalesce(F.try_element_at(widget_types, "data_type"), F.lit("varchar"))
-    is_bridge = F.col("bridge_reason").isNotNull()
-    return fields.withColumn("bridge_reason", reason).withColumns(
-        {"is_bridge": is_bridge, "column_type": F.when(is_bridge, "variant").otherwise(by_widget)}
-    )
+    return {
+        "bridge_reason": reason,
+        "is_bridge": reason.isNotNull(),
+        "column_type": F.when(reason.isNotNull(), "variant").otherwise(by_widget),
+    }
+
+
+@cache
+def _rivalry() -> dict[str, Column]:
+    field = Window.partitionBy("tenant_schema", "sqlized_tenant_id", "sqlized_id")
+    return {
+        "place": F.row_number().over(field.orderBy(*newest_definition_first())),
+        "definitions": F.count("*").over(field),
+        "spellings": F.collect_set("id").over(field),
+        "first_loaded": F.min("first_loaded").over(field),
+    }
+
+
+@cache
+def _clashes(product: Product) -> Column:
+    folded = F.lower("sqlized_id")
+    namesakes = F.count("*").over(Window.partitionBy("tenant_schema", "sqlized_tenant_id", folded))
+    return (namesakes > 1) | folded.isin(*map(str.lower, product.common_names))
 
 
 def resolve_definitions(definitions: DataFrame, product: Product = AWARD) -> DataFrame:
@@ -73,20 +95,8 @@ def resolve_definitions(definitions: DataFrame, product: Product = AWARD) -> Dat
     or like a common column. All windows start with the namespace and so share one shuffle.
     """
     named = with_namespace(definitions).withColumn("sqlized_id", sqlize_column("id"))
-    field = Window.partitionBy("tenant_schema", "sqlized_tenant_id", "sqlized_id")
-    winners = named.withColumns(
-        {
-            "place": F.row_number().over(field.orderBy(*newest_definition_first())),
-            "definitions": F.count("*").over(field),
-            "spellings": F.collect_set("id").over(field),
-            "first_loaded": F.min("first_loaded").over(field),
-        }
-    ).where("place = 1 OR id IS NULL")
-
-    folded = F.lower("sqlized_id")
-    namesakes = F.count("*").over(Window.partitionBy("tenant_schema", "sqlized_tenant_id", folded))
-    clashes = (namesakes > 1) | folded.isin(*(name.lower() for name in product.common_names))
-    return with_column_type(winners.drop("place").withColumn("clashes", clashes), product)
+    winners = named.withColumns(_rivalry()).where("place = 1 OR id IS NULL").drop("place")
+    return winners.withColumns({"clashes": _clashes(product), **column_typing(product)})
 
 
 def field_catalog(documents: DataFrame, product: Product = AWARD) -> DataFrame:

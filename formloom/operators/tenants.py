@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.functions.helpers import sqlize_tenant_id, tenant_schema
@@ -10,22 +12,26 @@ from formloom.functions.helpers import sqlize_tenant_id, tenant_schema
 _VALID_TENANT_ID = r"^[A-Za-z0-9_-]{1,200}\z"
 
 
+@cache
+def _namespace_steps() -> tuple[dict[str, Column], dict[str, Column]]:
+    names = {
+        "sqlized_tenant_id": sqlize_tenant_id("tenant_id"),
+        "tenant_schema": tenant_schema("tenant_id"),
+    }
+    namespace = Window.partitionBy("tenant_schema")
+    shared = F.min("tenant_id").over(namespace) != F.max("tenant_id").over(namespace)
+    unfit = ~F.col("tenant_id").rlike(_VALID_TENANT_ID)
+    return names, {"refusal": F.when(unfit, "bad_name").when(shared, "collision")}
+
+
 def with_namespace(rows: DataFrame) -> DataFrame:
     """Add ``sqlized_tenant_id``, ``tenant_schema`` and ``refusal`` to a summary of all tenants.
 
     A tenant is refused as ``bad_name`` if its id is unfit for a namespace, and as ``collision`` if
     another id leads to the same namespace, where their data would mix. Otherwise it is NULL.
     """
-    named = rows.withColumns(
-        {
-            "sqlized_tenant_id": sqlize_tenant_id("tenant_id"),
-            "tenant_schema": tenant_schema("tenant_id"),
-        }
-    )
-    namespace = Window.partitionBy("tenant_schema")
-    shared = F.min("tenant_id").over(namespace) != F.max("tenant_id").over(namespace)
-    unfit = ~F.col("tenant_id").rlike(_VALID_TENANT_ID)
-    return named.withColumn("refusal", F.when(unfit, "bad_name").when(shared, "collision"))
+    names, refusal = _namespace_steps()
+    return rows.withColumns(names).withColumns(refusal)
 
 
 def tenant_directory(documents: DataFrame) -> DataFrame:

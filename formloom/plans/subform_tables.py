@@ -19,7 +19,7 @@ from formloom.config import AWARD, Product
 from formloom.functions.forms import answer_map, definition_columns
 from formloom.functions.helpers import sqlize_column
 from formloom.functions.keys import surrogate_key
-from formloom.operators.catalog import DEFINITION, newest_definition_first, with_column_type
+from formloom.operators.catalog import DEFINITION, column_typing, newest_definition_first
 from formloom.operators.model import Field, require_plannable
 from formloom.operators.nested import SUBFORM, subform_rows
 from formloom.operators.ranking import first_per_group
@@ -71,7 +71,7 @@ def _discover(rows: DataFrame, taken: Sequence[str], product: Product) -> dict[s
         & ~F.col("data_type").eqNullSafe(SUBFORM)
     )
     catalog = Measured(
-        with_column_type(winners, product).select(
+        winners.withColumns(column_typing(product)).select(
             _TARGET, has_column.alias("has_column"), "sqlized_id", "id", "column_type", "comment"
         )
     )

@@ -1,5 +1,7 @@
-"""Small input tables. Every name and text in them is made up for the tests, and much is broken on
-purpose."""
+"""Small input tables.
+
+Every name and text in them is made up for the tests, and much is broken on purpose.
+"""
 
 from __future__ import annotations
 

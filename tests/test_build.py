@@ -1,4 +1,7 @@
-"""The model build: what it stores, how it refreshes, and how it recovers."""
+"""The model build: what it stores, how it refreshes, and how it recovers.
+
+All documents here, the broken ones too, are made up for the tests.
+"""
 
 import json
 from contextlib import suppress

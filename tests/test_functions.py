@@ -73,6 +73,16 @@ def test_exponents_are_spelled_out_but_strings_are_left_alone(spark):
     ) == list(spellings.values())
 
 
+def test_a_value_is_read_from_its_column_even_if_the_same_select_replaces_that(spark):
+    value = F.col("v")
+    rows = spark.sql("SELECT parse_json(json) AS v FROM VALUES ('1e3'), ('\"a\"') AS t(json)")
+    replaced = F.parse_json(F.lit('"other"')).alias("v")
+    result = rows.select(
+        replaced, values.text(value).alias("text"), values.order_key(value).alias("key")
+    )
+    assert [tuple(row)[1:] for row in result.collect()] == [("1000", "30041000"), ("a", "4a")]
+
+
 @pytest.mark.parametrize(
     ("column_type", "fits", "misfits"),
     [

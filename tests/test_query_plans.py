@@ -1,4 +1,7 @@
-"""Properties of the physical plans that matter on large input."""
+"""Properties of the physical plans that matter on large input.
+
+All documents here, the broken ones too, are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -177,7 +177,7 @@ def test_files_are_ingested_once_and_unchanged(spark, raw, awkward, warehouse, t
         [(d.load_id, d.raw) for d in awkward.awards.documents],
     )
 
-    # Lines broken on purpose, and one sound record with a time to the microsecond.
+    # Made up for the test: two broken lines, and a sound record timed to the microsecond.
     broken = ["not json", '{"load_id": "x"}']
     sound = '{"load_id": 9000, "loaded_at": "2024-01-01T00:00:00.000001"}'
     (landing / "more.json").write_text("\n".join([*broken, *broken, sound]))
