@@ -94,12 +94,18 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return (rows.withColumns(retyped) if retyped else rows).to(T.StructType(wanted))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: str, unmatched: DataFrame | None
+) -> DataFrame:
     """Merge rows into a table without deleting any.
 
     A matched row takes every incoming column, NULLs included, and keeps its other columns.
+    ``unmatched`` holds the stored keys that no incoming row has, and is None if there are none.
+    They are usually few enough to broadcast, so the wide rows themselves need no shuffle.
     """
-    untouched = stored.join(incoming.select(key), key, "left_anti")
-    if others := [name for name in stored.columns if name not in set(incoming.columns)]:
-        incoming = incoming.join(stored.select(key, *others), key, "left")
-    return incoming.unionByName(untouched).to(stored.schema)
+    given = set(incoming.columns)
+    if others := [name for name in stored.columns if name not in given]:
+        incoming = incoming.join(stored.select(key, *others), key, "left").to(stored.schema)
+    if unmatched is None:
+        return incoming
+    return incoming.unionByName(stored.join(unmatched, key, "left_semi"))

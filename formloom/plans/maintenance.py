@@ -21,11 +21,11 @@ from formloom.operators.tenants import tenant_directory
 from formloom.plans.parallel import in_parallel
 from formloom.plans.wide_tables import (
     SOURCE_COLUMN,
+    Merge,
     StagedRows,
     control_namespace,
     ensure_wide_table,
     load_mark,
-    merged_wide_table,
     next_run,
 )
 from formloom.sources.across import common_columns, together
@@ -174,7 +174,10 @@ def retype_columns(model: Model, warehouse: Warehouse) -> DataFrame:
     )
     run = next_run(control_namespace(warehouse, product))
     with staging_folder(warehouse.spark) as folder:
-        staged = StagedRows(rows, list(affected), product, folder)
+        staged = StagedRows(
+            rows, list(affected), product, folder, [F.xxhash64("load_id").alias("checksum")]
+        )
+        merge = Merge(staged, warehouse, list(affected), product)
 
         def migrate(layout: Layout) -> None:
             namespace = namespaces[layout.tenant_schema]
@@ -186,7 +189,7 @@ def retype_columns(model: Model, warehouse: Warehouse) -> DataFrame:
                     for c in namespace.tables[product.wide_table].schema
                 ]
             )
-            migrated = merged_wide_table(namespace, staged.wide(layout), product, schema)
+            migrated = merge.write(namespace, layout, schema)
             namespace.commit({product.wide_table: migrated}, {load_mark(product): None})
 
         in_parallel(warehouse.spark, [partial(migrate, layout) for layout in affected])

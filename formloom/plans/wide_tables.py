@@ -28,8 +28,8 @@ from formloom.operators.wide import (
     with_cells,
 )
 from formloom.plans.parallel import in_parallel
-from formloom.sources.across import common_columns
-from formloom.sources.scratch import staging_folder
+from formloom.sources.across import common_columns, together
+from formloom.sources.scratch import Measured, staging_folder
 from formloom.sources.tables import DELIVERY_COLUMNS
 from formloom.sources.warehouse import Namespace, Table, Warehouse
 
@@ -46,15 +46,24 @@ def ignore_progress(step: str, tenant_schema: str) -> None:
     """The default observer of a build."""
 
 
+@dataclass(frozen=True)
+class RowCounts:
+    """How a tenant's staged rows meet its stored ones, and a checksum of the staged rows."""
+
+    inserted: int = 0
+    updated: int = 0
+    kept: int = 0
+    checksum: int | None = None
+
+
 @dataclass(frozen=True)
 class TenantLoad:
-    """What a load brought for one tenant, and the wide table that it found."""
+    """What a load did for one tenant. Matched rows count as updated, changed or not."""
 
     layout: Layout
     is_new: bool
     columns_added: int
-    rows: int
-    table_before: Table
+    rows: RowCounts
 
 
 def digest(*state: object) -> str:
@@ -87,6 +96,10 @@ def ensure_wide_table(
     """
     stored = namespace.tables.get(product.wide_table)
     columns = stored.columns if stored else common_columns(product)
+    if tuple(
+        column.name for column in columns[: len(product.common_names)]
+    ) != product.common_names:
+        raise ValueError(f"{namespace.path}/{product.wide_table} has other common columns")
     present = {column.name.lower() for column in columns}
     added = [column_for(f, added_in_run=run) for f in fields if f.name.lower() not in present]
     if added or not stored:
@@ -144,15 +157,50 @@ class StagedRows:
         return spread(self.of(layout.tenant_id), keep, layout.fields)
 
 
-def merged_wide_table(
-    namespace: Namespace, incoming: DataFrame, product: Product, schema: T.StructType
-) -> Table:
-    """Write a tenant's wide table anew, with rows upserted and all cells typed as in ``schema``."""
-    stored = namespace.tables[product.wide_table]
-    rows = conform(incoming, schema)
-    if stored.folders:
-        rows = upsert(conform(namespace.warehouse.read(stored), schema), rows, product.id_column)
-    return replace(namespace.written(product.wide_table, rows), schema=schema)
+class Merge:
+    """Staged rows, with a ``checksum`` column, matched against their tenants' stored wide tables.
+
+    Matching takes one join of the keys alone for all tenants.
+    """
+
+    def __init__(
+        self, staged: StagedRows, warehouse: Warehouse, layouts: Sequence[Layout], product: Product
+    ) -> None:
+        self._staged, self._product = staged, product
+        key = ["tenant_id", product.id_column]
+        tables = (
+            warehouse.namespace(one.tenant_schema).tables.get(product.wide_table) for one in layouts
+        )
+        before = together(filter(None, tables), common_columns(product, *key))
+        incoming = staged.everything()
+        sides = incoming.selectExpr("tenant_id", "'staged' AS side", "checksum")
+        if before.folders:
+            stored = warehouse.read(before)
+            self._unmatched = Measured(stored.join(incoming, key, "left_anti"))
+            sides = sides.union(stored.selectExpr("tenant_id", "'stored'", "NULL"))
+            sides = sides.union(self._unmatched.rows.selectExpr("tenant_id", "'kept'", "NULL"))
+        sizes = (F.expr(f"count_if(side = '{side}')") for side in ("staged", "stored", "kept"))
+        totals = sides.groupBy("tenant_id").agg(*sizes, F.bit_xor("checksum")).collect()
+        self._counts = {
+            tenant_id: RowCounts(new - (old - kept), old - kept, kept, checksum)
+            for tenant_id, new, old, kept, checksum in totals
+        }
+
+    def counts(self, layout: Layout) -> RowCounts:
+        return self._counts.get(layout.tenant_id, RowCounts())
+
+    def write(self, namespace: Namespace, layout: Layout, schema: T.StructType) -> Table:
+        """Write a tenant's upserted wide table, with all cells typed as in ``schema``."""
+        name, key = self._product.wide_table, self._product.id_column
+        rows, counts = conform(self._staged.wide(layout), schema), self.counts(layout)
+        if counts.updated or counts.kept:
+            stored = conform(namespace.warehouse.read(namespace.tables[name]), schema)
+            rows = upsert(stored, rows, key, self._unmatched_keys(layout) if counts.kept else None)
+        return replace(namespace.written(name, rows), schema=schema)
+
+    def _unmatched_keys(self, layout: Layout) -> DataFrame:
+        own = self._unmatched.rows.where(F.col("tenant_id") == layout.tenant_id)
+        return self._unmatched.side(own.select(self._product.id_column))
 
 
 def _rows_and_rejects(parsed: DataFrame, product: Product) -> DataFrame:
@@ -187,11 +235,6 @@ def _require_clean(control: Namespace, staged: StagedRows) -> None:
         raise UnusableInput(f"a strict build found {', '.join(problems)}; see {control.path}")
 
 
-def _summarize(staged: StagedRows) -> dict[str, tuple[int, int]]:
-    totals = staged.everything().groupBy("tenant_id").agg(F.count("*"), F.bit_xor("checksum"))
-    return {tenant_id: (rows, checksum) for tenant_id, rows, checksum in totals.collect()}
-
-
 def load_wide_tables(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -220,7 +263,8 @@ def load_wide_tables(
         )
         reports = _set_aside(model, staged)
         writes = [partial(control.written, name, rows) for name, rows in reports.items()]
-        totals, *written = in_parallel(warehouse.spark, [partial(_summarize, staged), *writes])
+        match = partial(Merge, staged, warehouse, layouts, product)
+        merge, *written = in_parallel(warehouse.spark, [match, *writes])
         control.commit(dict(zip(reports, written, strict=True)))
         if strict:
             _require_clean(control, staged)
@@ -229,14 +273,13 @@ def load_wide_tables(
             namespace = warehouse.namespace(layout.tenant_schema)
             is_new = product.wide_table not in namespace.tables
             added = ensure_wide_table(namespace, product, layout.fields, run)
-            before = namespace.tables[product.wide_table]
-            rows, checksum = totals.get(layout.tenant_id, (0, 0))
-            state = digest(product, layout, rows, checksum)
-            if rows and namespace.marks.get(mark) != state:
-                merged = merged_wide_table(namespace, staged.wide(layout), product, before.schema)
+            counts = merge.counts(layout)
+            state = digest(product, layout, counts.checksum)
+            if (counts.inserted or counts.updated) and namespace.marks.get(mark) != state:
+                merged = merge.write(namespace, layout, namespace.tables[product.wide_table].schema)
                 namespace.commit({product.wide_table: merged}, {mark: state})
                 progress("upserted", layout.tenant_schema)
-            return TenantLoad(layout, is_new, added, rows, before)
+            return TenantLoad(layout, is_new, added, counts)
 
         loads = in_parallel(warehouse.spark, [partial(load, layout) for layout in layouts])
     control.commit({}, {"runs": run})

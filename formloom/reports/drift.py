@@ -1,4 +1,4 @@
-"""How far a warehouse has fallen behind the forms, judged from a listing of its columns.
+"""How far a warehouse has fallen behind the forms, going by a listing of its columns.
 
 The listing is that of an information schema, with names in upper case; see
 :func:`formloom.sources.listings.list_columns`.

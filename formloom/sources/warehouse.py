@@ -6,6 +6,7 @@ a small numbered JSON file, names it::
 
     <root>/<namespace>/_commits/0000000007.json
     <root>/<namespace>/<table>/<write id>/part-*.parquet
+    <root>/_shared/<table>/<write id>/<owner>/part-*.parquet    (tables written by one job)
 
 A job that stops at any point leaves the previous tables readable. Nothing is ever overwritten or
 deleted; :meth:`Warehouse.unused_folders` lists what a retention policy may remove.
@@ -40,6 +41,7 @@ MAX_FOLDERS = 32
 _SHARED_AREA = "_shared"
 _PART = "part__"
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,209}"
+_WRITE_ID = "[0-9a-f]{32}"
 
 
 def folder_name(value: str) -> str:
@@ -54,6 +56,10 @@ def _folder_name_sql(column: str) -> str:
     return f"if({is_plain}, `{column}`, concat('sha256.', sha2(`{column}`, 256)))"
 
 
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _write_folder(folder: str) -> str:
     return "/".join(folder.split("/")[:3])
 
@@ -118,10 +124,6 @@ class Commit:
         }
         return cls(stored["version"], tables, stored["marks"])
 
-    @property
-    def file_name(self) -> str:
-        return f"{self.version:010d}.json"
-
 
 class Warehouse:
     """An environment: a root folder with a namespace for each tenant or purpose."""
@@ -141,22 +143,22 @@ class Warehouse:
 
     def namespaces(self, having: str | None = None) -> list[Namespace]:
         """All namespaces, or those that have a table of the given name."""
-        found = (self.namespace(name) for name in self.files.names(self.root))
+        names = (name for name in self.files.names(self.root) if re.fullmatch(_PLAIN_NAME, name))
+        found = map(self.namespace, names)
         return [one for one in found if one.exists and (having is None or having in one.tables)]
 
     def last_commit(self, namespace: str) -> Commit:
         """A namespace's newest commit. Commits never change, so none is read twice."""
         log = self.path(f"{namespace}/_commits")
         known = self._last_commits.get(namespace, Commit(0, {}, {}))
-        names = self.files.names(log)
-        if names and names[-1] != known.file_name:
-            known = Commit.from_json(self.files.read_text(f"{log}/{names[-1]}"))
+        if self.files.exists(f"{log}/{_commit_file(known.version + 1)}"):
+            known = Commit.from_json(self.files.read_text(f"{log}/{self.files.names(log)[-1]}"))
             self._last_commits[namespace] = known
         return known
 
     def add_commit(self, namespace: str, commit: Commit) -> None:
         log = self.path(f"{namespace}/_commits")
-        if not self.files.create_text(log, commit.file_name, commit.to_json()):
+        if not self.files.create_text(log, _commit_file(commit.version), commit.to_json()):
             raise CommitConflict(f"another writer has changed {self.path(namespace)}")
         self._last_commits[namespace] = commit
 
@@ -238,6 +240,7 @@ class Warehouse:
             for area in (*self.files.names(self.root), _SHARED_AREA)
             for table in self.files.names(self.path(area))
             for write in self.files.names(self.path(f"{area}/{table}"))
+            if re.fullmatch(_WRITE_ID, write)
         ]
         written += [
             f"{one}/{part}" for one in partly_used for part in self.files.names(self.path(one))

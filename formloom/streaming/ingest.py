@@ -50,9 +50,11 @@ def ingest(
 
     def apply(batch: DataFrame, _: int) -> dict[str, Table]:
         reason = F.when(F.isnotnull("broken"), "bad_record").when(~is_accepted(), F.col("verdict"))
-        judged = parse_deliveries(batch, product).select(*DELIVERY_COLUMNS, reason.alias("reason"))
-        routed = judged.withColumn("destination", F.expr("if(reason IS NULL, 'raw', 'quarantine')"))
-        schemas = {"raw": judged.drop("reason").schema, "quarantine": judged.schema}
+        checked = parse_deliveries(batch, product).select(*DELIVERY_COLUMNS, reason.alias("reason"))
+        routed = checked.withColumn(
+            "destination", F.expr("if(reason IS NULL, 'raw', 'quarantine')")
+        )
+        schemas = {"raw": checked.drop("reason").schema, "quarantine": checked.schema}
         added = namespace.warehouse.write_many(namespace.name, routed, "destination", schemas)
         return {
             name: namespace.extended(name, replace(added[name], schema=schema))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formloom.errors import CommitConflict
 from formloom.session import fill_in
 from formloom.sources.tables import DELIVERY_SCHEMA
 from formloom.sources.warehouse import Namespace, Table
@@ -71,11 +72,16 @@ def start(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number > namespace.marks.get("batch", -1):
+        committed = namespace.marks.get("batch", -1)
+        if number > committed:
             namespace.commit(apply_batch(batch, number), {"batch": number})
-        else:
+        elif number == committed:
             # Stateful operators only save their state when their output is consumed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise CommitConflict(
+                f"the tables in {namespace.path} are ahead of the stream's progress"
+            )
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)

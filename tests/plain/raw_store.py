@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
-from tests.plain.terms import CUTOFF, grouped, judge, kind, sha
+from tests.plain.terms import CUTOFF, examine, grouped, kind, sha
 
 
 def validate_documents(tables):
@@ -15,7 +15,7 @@ def validate_documents(tables):
             form = d.body.get("formElements")
             skipped = len(form) - len(d.elements) if isinstance(form, list) else 0
             findings = kind(d.version) != "number", d.updated is None, len(d.elements), skipped
-        yield row["load_id"], judge(row["raw"], "award")[0], copies[row["load_id"]], *findings
+        yield row["load_id"], examine(row["raw"], "award")[0], copies[row["load_id"]], *findings
 
 
 def tenant_routing(tables):

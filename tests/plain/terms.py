@@ -165,7 +165,7 @@ def _refuse(what):
     raise ValueError(what)
 
 
-def judge(raw, product):
+def examine(raw, product):
     """A delivery's verdict and, if it is a document, its JSON object."""
     if not (raw or "").strip(" \t\r\n"):
         return "empty", None
@@ -283,7 +283,7 @@ class Build:
     def __init__(self, rows, product="award"):
         self.rows = rows
         self.deliveries = list({row["load_id"]: row for row in rows}.values())
-        bodies = ((row, judge(row["raw"], product)[1]) for row in self.deliveries)
+        bodies = ((row, examine(row["raw"], product)[1]) for row in self.deliveries)
         self.documents = [Document(row, body, product) for row, body in bodies if body]
         self.by_id = grouped(sorted(self.documents, key=lambda d: d.rank), lambda d: d.id)
         self.current = [history[-1] for history in self.by_id.values()]

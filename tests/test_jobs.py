@@ -1,5 +1,7 @@
 """Every batch job against its brute-force version, and against its SQL where it has any."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -11,23 +13,44 @@ from tests.samples import write_tables
 from tests.support import assert_job_result, assert_same_rows, rows_of
 
 
+def run_ahead(request, spark, folder):
+    """Runs the jobs of all selected tests that use a fixture side by side, which saves minutes."""
+
+    def run(name):
+        result = JOBS[name](spark, str(folder))
+        return result.columns, rows_of(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_awkward_input(request, spark, awkward):
+    return run_ahead(request, spark, awkward.folder)
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(request, spark, data_root):
+    return run_ahead(request, spark, data_root / "sf0.001")
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_brute_force_on_awkward_input(spark, awkward, name):
-    rows = rows_of(JOBS[name](spark, awkward.folder))
+def test_job_agrees_with_brute_force_on_awkward_input(on_awkward_input, awkward, name):
+    _, rows = on_awkward_input[name].result()
     assert rows
     assert_job_result(name, rows, awkward)
 
 
 @pytest.mark.parametrize("name", sql.NAMES)
-def test_job_agrees_with_its_sql(spark, data_root, name):
-    folder = data_root / "sf0.001"
+def test_job_agrees_with_its_sql(on_given_tables, data_root, name):
+    columns, rows = on_given_tables[name].result()
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_root}/sf0.001/{table}.parquet'")
         expected = database.execute(sql.statement(name))
-        result = JOBS[name](spark, str(folder))
-        assert result.columns == [column[0] for column in expected.description]
-        assert_same_rows(result, expected.fetchall())
+        assert columns == [column[0] for column in expected.description]
+        assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize(

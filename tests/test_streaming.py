@@ -159,6 +159,16 @@ def test_a_batch_that_was_committed_is_not_applied_again(spark, warehouse, tmp_p
     )
 
 
+def test_a_stream_that_lost_its_progress_fails_rather_than_skip_batches(spark, warehouse, tmp_path):
+    write_table(tmp_path / "feed" / "only.parquet", delivered(award("t", "A", 1)))
+    state = warehouse.namespace("STATE")
+    state.commit({}, {"batch": 5})
+    with pytest.raises(StreamingQueryException, match="ahead of the stream"):
+        awards.track_current_awards(
+            read_feed(spark, str(tmp_path / "feed")), state
+        ).awaitTermination()
+
+
 def test_files_are_ingested_once_and_unchanged(spark, raw, awkward, warehouse, tmp_path):
     landing, rows = tmp_path / "landing", awkward.delivery_rows()
 

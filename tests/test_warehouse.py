@@ -24,6 +24,13 @@ def test_a_write_is_invisible_until_it_is_committed(spark, warehouse):
     assert (reopened.namespace("N").read("numbers").count(), first.count()) == (5, 2)
 
 
+def test_foreign_files_under_the_root_are_neither_namespaces_nor_unused(spark, tmp_path):
+    (tmp_path / "other" / "data" / "2024").mkdir(parents=True)
+    (tmp_path / "notes.txt").touch()
+    shared = store.Warehouse(spark, str(tmp_path))
+    assert (shared.namespaces(), shared.unused_folders()) == ([], [])
+
+
 def test_a_writer_that_missed_a_commit_is_turned_away(warehouse):
     one, other = warehouse.namespace("N"), warehouse.namespace("N")
     one.commit({}, {"by": "one"})
