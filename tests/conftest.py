@@ -14,8 +14,6 @@ from tests.samples import awkward_tables, write_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # On tiny tables the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any timestamp that is not kept zone-less.
