@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Spark holds a number written with an exponent as a double and prints it as 1000.0 or 1.0E10.
 _PRINTED_DOUBLE = r"[0-9](\.0|E-?[0-9]+)([,\]}]|\z)"
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|[^-0-9"]++'
-_PLAIN_DECIMAL = "0." + "#" * 340
+_DECIMALS_OF_ANY_DOUBLE = 340
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,7 +32,8 @@ def _may_print_double(json: Column) -> Column:
 def _respell_doubles(json: Column) -> Column:
     def respell(token: Column) -> Column:
         # Adding zero turns a negative zero into a plain one.
-        plain = F.call_function("format_number", token.cast("double") + 0.0, F.lit(_PLAIN_DECIMAL))
+        padded = F.format_number(token.cast("double") + 0.0, _DECIMALS_OF_ANY_DOUBLE)
+        plain = F.regexp_replace(padded, r",|\.?0+\z", "")
         return F.when(token.rlike(r"^-?[0-9.]*" + _PRINTED_DOUBLE), plain).otherwise(token)
 
     return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_JSON_TOKEN), 0), respell), "")

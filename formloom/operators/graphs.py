@@ -1,6 +1,6 @@
 """Following links of any length in a logarithmic number of passes.
 
-Every pass ends in a checkpoint, so plans stay small and a lost executor costs one pass at most.
+Every pass is stored in the shared folder, so plans stay small and a lost executor costs one pass.
 Hubs are reduced by partial aggregation, or meet a single row in a join that Spark can split.
 """
 
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.sources.scratch import checkpoint
+from formloom.sources.scratch import checkpoint, scratch_table
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         ahead = reduce(DataFrame.union, finished, reached.where("NOT done")).selectExpr(
             "node AS root", "root AS next_root", "steps AS next_steps", "done AS next_done"
         )
-        reached = checkpoint(
+        reached = scratch_table(
             reached.where("NOT done")
             .join(ahead, "root", "left")
             .selectExpr(
@@ -53,7 +53,7 @@ def find_ancestors(nodes: DataFrame) -> DataFrame:
     reached = checkpoint(nodes.selectExpr("node", "parent", "array(node) AS lineage"))
     while not reached.where(is_open).isEmpty():
         ahead = reached.selectExpr("node AS parent", "parent AS further", "lineage AS inherited")
-        reached = checkpoint(
+        reached = scratch_table(
             reached.join(ahead, "parent", "left").selectExpr(
                 "node",
                 "further AS parent",
@@ -89,7 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(_both_ways(edges))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merge = checkpoint(_merge_targets(edges, seed=len(merges)))
+        merge = scratch_table(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         edges = checkpoint(
             _both_ways(

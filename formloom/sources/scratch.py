@@ -53,6 +53,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """A :func:`checkpoint` for loops: the rows written as Parquet and read back.
+
+    A checkpoint inherits the size estimate of its plan, and each join multiplies estimates. After
+    a dozen passes the planner would be busy with numbers of millions of digits; files have a size.
+    """
+    folder = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     """Mark a join side of a known size in bytes for broadcast, or for a shuffle beyond the limit.
 

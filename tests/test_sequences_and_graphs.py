@@ -83,3 +83,9 @@ def test_components_of_a_path_a_star_and_pairs(spark):
     groups = {label: sorted(row.node for row in rows) for label, rows in members.items()}
     assert sorted(groups.values()) == [list(range(201)), list(range(1000, 1500)), [2000, 2001]]
     assert all(label in nodes for label, nodes in groups.items())
+
+
+def test_planning_stays_cheap_over_many_passes(spark):
+    path = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(path).groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [50_001]
