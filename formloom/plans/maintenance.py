@@ -93,7 +93,10 @@ def find_stale_rows(
 def prune_stale_rows(
     documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
 ) -> DataFrame:
-    """Delete and return the stale rows. Only the tables that have any are rewritten."""
+    """Delete and return the stale rows. Only the tables that have any are rewritten.
+
+    ``documents`` must be the full history, since a row whose id is not among them is stale.
+    """
     stale = Measured(find_stale_rows(documents, warehouse, product))
 
     def prune(schema: str) -> None:

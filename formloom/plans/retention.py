@@ -36,14 +36,12 @@ def document_fates(documents: DataFrame, product: Product = AWARD) -> DataFrame:
     ranks = checkpoint(
         documents.select("load_id", "tenant_id", product.id_column, "version_key", "update_date")
     )
-    latest = highest_ranked(
-        ranks, ["tenant_id", product.id_column]
-    ).selectExpr("load_id", "true AS leads")
+    latest = highest_ranked(ranks, ["tenant_id", product.id_column])
     fate = (
         F.when(F.max("leads"), "latest").when(F.max("defines"), "definition").otherwise("archived")
     )
     return (
-        ranks.unionByName(latest, allowMissingColumns=True)
+        ranks.unionByName(latest.selectExpr("load_id", "true AS leads"), allowMissingColumns=True)
         .unionByName(carriers, allowMissingColumns=True)
         .groupBy("load_id")
         .agg(

@@ -34,10 +34,6 @@ from formloom.sources.warehouse import Table, Warehouse
 _TARGET = "__target"
 
 
-def subform_prefix(product: Product) -> str:
-    return f"sub_{product.name}_"
-
-
 def _key_columns(product: Product) -> dict[str, Column]:
     def key_of(path: str) -> Column:
         place = F.to_json(F.array("tenant_id", product.id_column, path))
@@ -84,19 +80,8 @@ def _discover(rows: DataFrame, taken: Sequence[str], product: Product) -> dict[s
     return {target: sorted(found, key=lambda field: field.name) for target, found in fields.items()}
 
 
-def publish_subforms(
-    documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
-) -> dict[TableName, Table]:
-    """Replace the child tables of all tenants that are not refused, and return the new tables.
-
-    Tables with the same columns are written by one job, however many tenants have them.
-    """
-    tenants = tenant_directory(documents).where("refusal IS NULL")
-    welcome = as_lookup(tenants.select("tenant_id", "tenant_schema"))
-    table = F.concat(F.lit(subform_prefix(product)), F.lower(sqlize_column("subform_id")))
-    rows = subform_rows(documents, product).join(welcome, "tenant_id")
-    rows = rows.withColumn(_TARGET, F.concat_ws(".", "tenant_schema", table))
-
+def _write(rows: DataFrame, warehouse: Warehouse, product: Product) -> dict[str, Table]:
+    """Write the table of each target. Those with the same columns share one job."""
     keys = _key_columns(product)
     fields = _discover(rows, list(keys), product)
     alike: dict[tuple[Field, ...], list[str]] = defaultdict(list)
@@ -111,26 +96,33 @@ def publish_subforms(
         staged = store.write("staged/rows", balanced, [_TARGET])
 
         def write(columns: Sequence[Field], targets: list[str]) -> dict[str, Table]:
-            parts = together(
-                (store.part(staged, target) for target in targets), staged.schema.fields
-            )
+            parts = together((store.part(staged, one) for one in targets), staged.schema.fields)
             schema = T.StructType([*staged.schema[:-1], *map(column_for, columns)])
-            child = spread(store.read(parts), [_TARGET, *keys], columns)
-            named = child.select(
-                *(F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema)
-            )
-            return warehouse.write_many(f"sub_{product.name}", named, _TARGET, targets)
+            child = spread(store.read(parts), [_TARGET, *keys], columns).to(schema.toNullable())
+            return warehouse.write_many(f"sub_{product.name}", child, _TARGET, targets)
 
         written = in_parallel(warehouse.spark, [partial(write, *group) for group in alike.items()])
+    return {target: table for tables in written for target, table in tables.items()}
+
+
+def publish_subforms(
+    documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
+) -> dict[TableName, Table]:
+    """Replace the child tables of all tenants that are not refused, and return the new tables."""
+    prefix = f"sub_{product.name}_"
+    tenants = (
+        tenant_directory(documents).where("refusal IS NULL").select("tenant_id", "tenant_schema")
+    )
+    target = F.concat("tenant_schema", F.lit(f".{prefix}"), F.lower(sqlize_column("subform_id")))
+    rows = subform_rows(documents, product).join(as_lookup(tenants), "tenant_id")
 
     by_tenant: dict[str, dict[str, Table]] = defaultdict(dict)
-    for tables in written:
-        for target, child in tables.items():
-            schema, name = target.split(".")
-            by_tenant[schema][name] = child
+    for qualified, table in _write(rows.withColumn(_TARGET, target), warehouse, product).items():
+        schema, name = qualified.split(".")
+        by_tenant[schema][name] = table
     for schema in {*by_tenant, *(namespace.name for namespace in warehouse.namespaces())}:
         namespace = warehouse.namespace(schema)
-        outdated = [name for name in namespace.tables if name.startswith(subform_prefix(product))]
-        if changes := {**dict.fromkeys(outdated), **by_tenant.get(schema, {})}:
+        outdated = [name for name in namespace.tables if name.startswith(prefix)]
+        if changes := {**dict.fromkeys(outdated), **by_tenant[schema]}:
             namespace.commit(changes)
     return {(schema, name): t for schema, tables in by_tenant.items() for name, t in tables.items()}
