@@ -92,29 +92,30 @@ def kind(value: Column) -> Column:
     )
 
 
-def order_key(value: Column) -> Column:
+def json_order_key(json: Column) -> Column:
     """Text that sorts as values do: false, true, numbers by size, strings, objects, arrays.
 
-    Variants cannot be compared or grouped, but this key can. A number is led by the length of its
-    whole part, and a negative one has its digits inverted, so no precision is lost.
+    It is made from compact JSON. A number is led by the length of its whole part, and a negative
+    one has its digits inverted, so no precision is lost.
     """
+    digits = F.replace(json, F.lit("-"))
+    width = F.length(F.substring_index(digits, ".", 1)).cast("string")
+    size = F.concat(F.lpad(width, 3, "0"), digits)
+    inverted = F.translate(size, "0123456789", "9876543210")
+    return (
+        F.when(json.rlike("^[0-9]"), F.concat(F.lit("3"), size))
+        .when(json.startswith("-"), F.concat(F.lit("2"), inverted, F.lit("~")))
+        .when(json.startswith('"'), F.concat(F.lit("4"), F.get_json_object(json, "$")))
+        .when(json.startswith("{"), F.concat(F.lit("5"), json))
+        .when(json.startswith("["), F.concat(F.lit("6"), json))
+        .when(json == "false", "0")
+        .when(json == "true", "1")
+    )
 
-    def key(held: Column, json: Column) -> Column:
-        digits = F.replace(json, F.lit("-"))
-        width = F.length(F.substring_index(digits, ".", 1)).cast("string")
-        size = F.concat(F.lpad(width, 3, "0"), digits)
-        inverted = F.translate(size, "0123456789", "9876543210")
-        return (
-            F.when(json.rlike("^[0-9]"), F.concat(F.lit("3"), size))
-            .when(json.startswith("-"), F.concat(F.lit("2"), inverted, F.lit("~")))
-            .when(json.startswith('"'), F.concat(F.lit("4"), held.cast("string")))
-            .when(json.startswith("{"), F.concat(F.lit("5"), json))
-            .when(json.startswith("["), F.concat(F.lit("6"), json))
-            .when(json == "false", "0")
-            .when(json == "true", "1")
-        )
 
-    return bind(value, lambda held: bind(compact_json(held), lambda json: key(held, json)))
+def order_key(value: Column) -> Column:
+    """A variant's :func:`json_order_key`. Variants cannot be compared or grouped, but this can."""
+    return bind(compact_json(value), json_order_key)
 
 
 def entries(value: Column, entry_type: str = "variant") -> Column:

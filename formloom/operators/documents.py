@@ -18,7 +18,7 @@ from formloom.functions.casts import TEXT_READERS
 from formloom.functions.forms import ANSWER_MEMBERS, answer_map, form_entries
 from formloom.functions.helpers import sqlize_tenant_id
 from formloom.functions.keys import surrogate_key
-from formloom.functions.values import compact_json, is_present, order_key
+from formloom.functions.values import compact_json, is_present, json_order_key
 from formloom.operators.ranking import first_per_group
 
 ACCEPTED = "ok"
@@ -84,18 +84,17 @@ def _has_elements(product: Product) -> Column:
 
 @cache
 def _extraction_steps(product: Product) -> tuple[dict[str, Column], ...]:
-    version = member(product.version_member)
     extracted = {
         "verdict": _verdict(product),
         "create_user": member("createdUser", "string"),
         "update_user": member("updatedUser", "string"),
         **{column.name: _header_value(column) for column in product.common_columns},
-        "version": compact_json(version),
-        "version_key": F.coalesce(order_key(version), F.lit(_MISSING_VERSION)),
+        "version": compact_json(member(product.version_member)),
         "entries": form(product, ANSWER_MEMBERS),
         "has_elements": _has_elements(product),
     }
     derived = {
+        "version_key": F.coalesce(json_order_key(F.col("version")), F.lit(_MISSING_VERSION)),
         "sqlized_tenant_id": sqlize_tenant_id("tenant_id"),
         "saved_at": F.coalesce("update_date", "loaded_at"),
         "element_ids": F.array_compact("entries.id"),
@@ -158,7 +157,7 @@ def current_in_full(documents: DataFrame, product: Product = AWARD) -> DataFrame
     """:func:`current` for jobs that use most of a document.
 
     These would shuffle nearly all of it anyway. So the parsed JSON is shuffled as it is and only
-    the winners are taken apart, which saves about a third of the processor time.
+    the winners are taken apart, which saves up to a third of the processor time.
     """
     winners = current(documents, product).select(
         *product.identity, *RANK, "sender", "loaded_at", "raw", "body"
