@@ -25,6 +25,20 @@ def test_build_with_a_configuration_file(spark, warehouse, tmp_path, capsys):
     assert_same_rows(spark.table("analytics_cli_u.fact_award").select("size"), [(7,)])
 
 
+def test_build_from_a_table_twice_and_list_what_that_superseded(raw, warehouse, capsys):
+    for version in (1, 2):
+        rows = delivered(award("t", "A", version, element("x", version)))
+        raw(rows).select("raw").createOrReplaceTempView("cli_source")
+        main(["build", "--table=cli_source", f"--warehouse={warehouse.root}"])
+    capsys.readouterr()
+    main(["unused", f"--warehouse={warehouse.root}"])
+    listed = [path.split("/")[-3:-1] for path in capsys.readouterr().out.splitlines()]
+    assert [table for area, table in listed if area == "ANALYTICS_T"] == [
+        "fact_award",
+        "inter_fact_award",
+    ]
+
+
 def test_run_writes_the_result(spark, awkward, tmp_path):
     main(["run", "stg_tenants", f"--data={awkward.folder}", f"--output={tmp_path}/out"])
     assert_job_result("stg_tenants", spark.read.parquet(f"{tmp_path}/out"), awkward)

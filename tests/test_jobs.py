@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pytest
 
+from formloom import PROPOSAL, register_views
 from formloom.jobs import sql
+from formloom.jobs.inputs import documents
 from formloom.jobs.registry import JOBS
 from formloom.sources.tables import SCHEMAS
 from tests.plain.terms import Tables
@@ -53,6 +55,16 @@ def test_job_agrees_with_its_sql(on_given_tables, data_root, name):
         assert_same_rows(rows, expected.fetchall())
 
 
+def test_staging_views_are_queried_by_name_for_any_product(spark, awkward):
+    register_views(documents(spark, awkward.folder, PROPOSAL), PROPOSAL)
+    current = spark.sql(
+        """SELECT proposal_id, tenant_schema
+        FROM stg_proposal_documents JOIN stg_proposal_tenants USING (tenant_id)"""
+    )
+    assert_same_rows(current, [(d.id, d.schema) for d in awkward.proposals.current])
+    assert spark.table("stg_proposal_fields").count() == len(awkward.proposals.catalog)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -14,7 +14,7 @@ from formloom.streaming import awards, ingest, models, sessions
 from formloom.streaming.runner import read_feed
 from tests.plain import streams as expected
 from tests.plain.terms import CUTOFF
-from tests.samples import award, delivered, write_table
+from tests.samples import award, delivered, element, write_table
 from tests.support import assert_same_rows
 
 
@@ -138,6 +138,28 @@ def test_a_late_save_joins_two_sessions(feed):
     )
 
 
+def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
+    def land(version, *elements):
+        rows = delivered(award("t", "A", version, *elements), first_id=version)
+        write_table(tmp_path / "draft.parquet", rows)
+        (tmp_path / "draft.parquet").rename(tmp_path / "feed" / f"{version}.parquet")
+
+    (tmp_path / "feed").mkdir()
+    stream = read_feed(spark, str(tmp_path / "feed"))
+    query = models.maintain_wide_tables(
+        stream, warehouse.namespace("STATE"), every="100 milliseconds"
+    )
+    try:
+        land(1, element("x", "old"))
+        query.processAllAvailable()
+        land(2, element("x", "new"), element("y", 1, "number"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    wide = warehouse.namespace("ANALYTICS_T").read(AWARD.wide_table)
+    assert_same_rows(wide.select("x", "y"), [("new", 1)])
+
+
 def test_a_batch_that_was_committed_is_not_applied_again(spark, warehouse, tmp_path, monkeypatch):
     add_commit = Warehouse.add_commit
 
