@@ -139,6 +139,10 @@ def maintain_wide_tables(
     Tenants are written before the state is committed, and writing them again does no harm.
     """
     warehouse = state.warehouse
+    if not state.exists:
+        if warehouse.namespaces(having=product.wide_table):
+            raise ValueError(f"{warehouse.root} has wide tables that this stream would replace")
+        state.commit({})
     kept = [*dict.fromkeys([*product.common_names, *RANK]), "has_elements", "answers"]
 
     def merge_documents(documents: DataFrame) -> tuple[DataFrame, Table]:

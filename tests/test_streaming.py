@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from formloom import AWARD, Warehouse
 from formloom.errors import RunStopped
+from formloom.plans.wide_tables import ensure_wide_table
 from formloom.sources.across import unpivot_tables
 from formloom.sources.tables import read_table
 from formloom.streaming import awards, ingest, models, sessions
@@ -160,6 +161,12 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     assert_same_rows(wide.select("x", "y"), [("new", 1)])
 
 
+def test_a_new_stream_does_not_take_over_existing_wide_tables(spark, warehouse, tmp_path):
+    ensure_wide_table(warehouse.namespace("ANALYTICS_T"), AWARD)
+    with pytest.raises(ValueError, match="would replace"):
+        models.maintain_wide_tables(read_feed(spark, str(tmp_path)), warehouse.namespace("STATE"))
+
+
 def test_a_batch_that_was_committed_is_not_applied_again(spark, warehouse, tmp_path, monkeypatch):
     add_commit = Warehouse.add_commit
 
