@@ -10,12 +10,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.sources.scratch import as_lookup
 
+# A run of characters between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """All columns of the row with the greatest ``content`` for each non-null ``key``.
@@ -65,9 +69,9 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
-def spaced_words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where it is used inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def shares_needed(texts: DataFrame, bytes_per_share: int) -> int:
