@@ -8,16 +8,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formloom.llm.corpus import fold_of
+from formloom.llm.decontamination import find_contamination
+from formloom.llm.language_model import score_documents, train_language_model
+from formloom.llm.main_text import extract_main_text
 from formloom.llm.packing import pack_documents
+from formloom.llm.quality_classifier import score_quality
+from formloom.llm.quality_rules import apply_quality_rules
+from formloom.llm.simhash import group_near_duplicates
+from formloom.llm.suffix_dedup import find_repeats
 from formloom.llm.token_store import read_token_store, write_token_store
 from formloom.llm.warc import read_warc, resolve_revisits, write_warc
 from formloom.sources.scratch import new_folder
 
+# Losing a good document costs more than keeping a doubtful one, so the bar is below one half.
+QUALITY_THRESHOLD = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents labelled as good, without the fifth of them that is held out for testing."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & (fold_of("doc_id", 5) != 0)).select("doc_id")
+
+
+def classify_quality(documents: DataFrame, data_dir: str) -> DataFrame:
+    """Quality scores and verdicts for ``documents``, learned from the labels in ``data_dir``."""
+    scores = score_quality(documents, _trusted_documents(documents.sparkSession, data_dir))
+    return scores.select(
+        "doc_id",
+        (fold_of("doc_id", 5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+        "prior",
+    )
+
+
+def positive_unlabelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learned from good examples alone."""
+    return classify_quality(read_table(spark, data_dir, "documents"), data_dir)
+
+
 def bit_packed_tokens(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Write the documents as token files, and list what reading them back gives."""
     folder = store or new_folder(spark, "tokens")
@@ -43,3 +77,60 @@ def online_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, data_dir, "documents"))
     digest = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
+def consensus_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 50 bytes or more that an earlier one has."""
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def likelihood_ratio_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule counts, and whether it is close enough to the trusted ones to stay."""
+    documents = read_table(spark, data_dir, "documents")
+    return apply_quality_rules(documents, _trusted_documents(spark, data_dir))
+
+
+def recurrent_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a model learned from six sevenths of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold_of("doc_id", 7) == 2
+    model = train_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document come from benchmark items, and from which."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and its group of near duplicates."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
