@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,11 +68,6 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even where it is used inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def shares_needed(texts: DataFrame, bytes_per_share: int) -> int:
     """In how many shares the column ``text`` must be dealt to keep each near the given size."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

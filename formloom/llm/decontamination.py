@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.llm.corpus import bind
+from formloom.functions.values import bind
 from formloom.llm.phrase_index import PhraseIndex, index_words
 from formloom.sources.scratch import scratch_table, staging_folder
 

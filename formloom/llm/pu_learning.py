@@ -5,41 +5,49 @@ A model is a vector of weights with the intercept last.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 
 _STEPS = 400
 _LEARNING_RATE = 0.3
 
+# The mean loss of calling all rows +1 or -1 under a model, and its gradient.
+Risk = Callable[[np.ndarray, np.ndarray, int], tuple[float, np.ndarray]]
+# From positive rows, unlabelled rows and a model, the gradient to descend.
+Direction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def _with_intercept(features: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.hstack([features - centre, np.ones((len(features), 1), features.dtype)])
 
 
 def _logistic_risk(rows: np.ndarray, model: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-    """The mean loss of calling all ``rows`` +1 or -1, and its gradient."""
     against = -label * (rows @ model)
     slopes = 0.5 + 0.5 * np.tanh(0.5 * against)
     return float(np.logaddexp(0, against).mean()), -label * (slopes @ rows) / len(rows)
 
 
+def _sigmoid_risk(rows: np.ndarray, model: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+    losses = 0.5 - 0.5 * np.tanh(0.5 * label * (rows @ model))
+    return float(losses.mean()), -label * ((losses * (1 - losses)) @ rows) / len(rows)
+
+
 def _descend(
-    positive: np.ndarray,
-    unlabelled: np.ndarray,
-    direction: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
-    penalty: float,
+    positive: np.ndarray, unlabelled: np.ndarray, phases: Sequence[Direction], penalty: float
 ) -> np.ndarray:
     """Full-batch Adam with a falling rate on centred features, with an L2 ``penalty``."""
     centre = positive.mean(axis=0)
     positive, unlabelled = _with_intercept(positive, centre), _with_intercept(unlabelled, centre)
     model, momentum, energy = np.zeros((3, len(centre) + 1), positive.dtype)
-    for step in range(1, _STEPS + 1):
-        gradient = direction(positive, unlabelled, model)
-        gradient[:-1] += penalty * model[:-1]
-        momentum += max(1 / step, 0.1) * (gradient - momentum)
-        energy += max(1 / step, 0.01) * (gradient * gradient - energy)
-        model -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / np.sqrt(energy + 1e-12)
+    for direction in phases:
+        for step in range(1, _STEPS + 1):
+            gradient = direction(positive, unlabelled, model)
+            gradient[:-1] += penalty * model[:-1]
+            momentum += max(1 / step, 0.1) * (gradient - momentum)
+            energy += max(1 / step, 0.01) * (gradient * gradient - energy)
+            model -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / np.sqrt(energy + 1e-12)
     return np.append(model[:-1], model[-1] - model[:-1] @ centre).astype(np.float64)
 
 
@@ -49,7 +57,7 @@ def fit_ranker(positive: np.ndarray, unlabelled: np.ndarray, penalty: float) ->
     def direction(positive: np.ndarray, unlabelled: np.ndarray, model: np.ndarray) -> np.ndarray:
         return _logistic_risk(positive, model, +1)[1] + _logistic_risk(unlabelled, model, -1)[1]
 
-    return _descend(positive, unlabelled, direction, penalty)
+    return _descend(positive, unlabelled, [direction], penalty)
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -67,21 +75,27 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return min(1.0, float(unlabelled[best] / positive[best]))
 
 
+def _non_negative_direction(
+    positive: np.ndarray, unlabelled: np.ndarray, model: np.ndarray, prior: float, risk: Risk
+) -> np.ndarray:
+    of_all, towards_all = risk(unlabelled, model, -1)
+    of_positives, towards_positives = risk(positive, model, -1)
+    negative_gradient = towards_all - prior * towards_positives
+    if of_all < prior * of_positives:
+        return -negative_gradient
+    return prior * risk(positive, model, +1)[1] + negative_gradient
+
+
 def fit_non_negative(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float
 ) -> np.ndarray:
     """Minimise the non-negative unbiased risk (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
     The loss on the unseen negatives is that of all unlabelled rows less the positives' share of it.
-    A true loss cannot be negative, so where this estimate is, the step goes to raise it again.
+    A true loss cannot be negative, so where this estimate is, the step goes to raise it again. The
+    bounded sigmoid loss forgives a prior that is slightly off, but from a blank model it can settle
+    on the larger class alone. It therefore starts where the logistic loss ends.
     """
-
-    def direction(positive: np.ndarray, unlabelled: np.ndarray, model: np.ndarray) -> np.ndarray:
-        of_all, towards_all = _logistic_risk(unlabelled, model, -1)
-        of_positives, towards_positives = _logistic_risk(positive, model, -1)
-        negative_gradient = towards_all - prior * towards_positives
-        if of_all < prior * of_positives:
-            return -negative_gradient
-        return prior * _logistic_risk(positive, model, +1)[1] + negative_gradient
-
-    return _descend(positive, unlabelled, direction, penalty)
+    risks = _logistic_risk, _sigmoid_risk
+    phases = [partial(_non_negative_direction, prior=prior, risk=risk) for risk in risks]
+    return _descend(positive, unlabelled, phases, penalty)

@@ -20,6 +20,8 @@ from formloom.llm.workers import MEGABYTE, Batches, map_batches, text_chunks
 from formloom.sources.scratch import scratch_table
 
 _SCORE_BINS = 1000
+# A ranker sees two heavily overlapping sets, so it needs more restraint than the classifier.
+_RANKER_PENALTY = 1e-3
 
 
 class _Sample(NamedTuple):
@@ -55,9 +57,9 @@ def _probability(model: np.ndarray) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(float(model[-1])), lambda a, b: a + b)))
 
 
-def _class_prior(rows: DataFrame, positive: _Sample, unlabelled: _Sample, penalty: float) -> float:
+def _class_prior(rows: DataFrame, positive: _Sample, unlabelled: _Sample) -> float:
     """Estimated over all documents, each scored by a ranker fitted on the other half of them."""
-    rankers = [fit_ranker(positive.outside(n), unlabelled.outside(n), penalty) for n in (0, 1)]
+    rankers = [fit_ranker(positive.outside(n), unlabelled.outside(n), _RANKER_PENALTY) for n in (0, 1)]
     score = F.when(F.col("half") == 0, _probability(rankers[0])).otherwise(_probability(rankers[1]))
     histogram = (
         rows.groupBy(F.floor(score * _SCORE_BINS).alias("bin"))
@@ -73,7 +75,7 @@ def score_quality(
     trusted: DataFrame,
     prior: float | None = None,
     sample_size: int = 20_000,
-    penalty: float = 1e-4,
+    penalty: float = 1e-5,
 ) -> DataFrame:
     """Per document: a ``score`` from 0 to 1 for being like those whose ``doc_id`` is ``trusted``.
 
@@ -99,6 +101,6 @@ def score_quality(
     positive = _draw(rows.where("trusted"), n_trusted, sample_size)
     unlabelled = _draw(rows, n_all, sample_size)
     if prior is None:
-        prior = _class_prior(rows, positive, unlabelled, 10 * penalty)
+        prior = _class_prior(rows, positive, unlabelled)
     score = _probability(fit_non_negative(positive.features, unlabelled.features, prior, penalty))
     return features.select("doc_id", score.alias("score"), F.lit(prior).alias("prior"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.llm.corpus import WORD, bind, mark_listed, texts_of
+from formloom.functions.values import bind
+from formloom.llm.corpus import WORD, mark_listed, texts_of
 from formloom.sources.scratch import scratch_table
 
 MIN_WORDS = 10
@@ -19,6 +20,7 @@ MAX_BUCKETS = 1 << 20
 
 # Weights are summed as integers of this many per nat, so no verdict depends on the order of rows.
 _UNITS = 1_000_000
+_PSEUDO_COUNT = 20
 
 
 def _words() -> Column:
@@ -97,17 +99,17 @@ def _ngram_buckets(texts: DataFrame, key: str, buckets: int) -> DataFrame:
 def _bucket_weights(texts: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """log(target probability / raw probability) for each bucket that the corpus uses.
 
-    The target is smoothed towards the raw distribution with one pseudo-count per bucket, so a
-    bucket that is too rare to judge weighs next to nothing.
+    Both multinomials are mixed with the uniform one, by the share that makes ``_PSEUDO_COUNT``
+    target n-grams per bucket. A bucket that is too rare to judge then weighs next to nothing.
     """
     ngrams = _ngram_buckets(mark_listed(texts, trusted, "trusted"), "trusted", buckets)
     counts = scratch_table(
         ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
     )
     n_raw, n_target = counts.agg(F.sum("raw"), F.sum("target")).first()
-    raw_share = F.col("raw") / (n_raw or 1)
-    target_share = (F.col("target") + buckets * raw_share) / ((n_target or 0) + buckets)
-    weight = F.round(F.log(target_share / raw_share) * _UNITS).cast("long")
+    expected = F.col("raw") * (n_target / n_raw if n_raw else 0.0)
+    ratio = (F.col("target") + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)
+    weight = F.round(F.log(ratio) * _UNITS).cast("long")
     return counts.select("bucket", weight.alias("weight"))
 
 

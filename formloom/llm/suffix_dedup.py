@@ -24,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formloom.functions.values import bind
 from formloom.llm import arrays, parcels
-from formloom.llm.corpus import bind, one_row_per_id, shares_needed, texts_of
+from formloom.llm.corpus import one_row_per_id, shares_needed, texts_of
 from formloom.llm.stretches import STRETCH, Stretches, earliest, repeats_earlier
 from formloom.llm.suffix_sort import SYMBOL_BYTES, rank_suffixes
 from formloom.llm.workers import MEGABYTE, Batches, map_batches, map_groups, text_chunks
