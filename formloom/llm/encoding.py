@@ -77,6 +77,8 @@ class WordEncoder:
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._begins_word[data[spaces + 1]]
+        # White space at the end of a text begins no word, whatever the next text starts with.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_rows(data, cuts).dictionary_encode()
