@@ -54,7 +54,7 @@ def pages_of(pages: DataFrame) -> DataFrame:
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     kept = one_row_per_id(documents).join(as_lookup(unwanted.select("doc_id")), "doc_id", "anti")
-    return kept.select(*(documents[f"`{name}`"] for name in documents.columns))
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in documents.columns))
 
 
 def mark_listed(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
