@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from formloom.functions.values import bind, compact_json, text
 
-_NUMBER = r"^ *[+-]?\d+(?:\.\d+)? *\z"
-_BOOLEAN = r"(?i)^ *(?:true|t|yes|y|1|false|f|no|n|0) *\z"
+NUMBER_PATTERN = r"^ *[+-]?\d+(?:\.\d+)? *\z"
+BOOLEAN_PATTERN = r"(?i)^ *(?:true|t|yes|y|1|false|f|no|n|0) *\z"
 # The zone is checked by a look-ahead, which leaves it out of the match.
-_TIMESTAMP = (
+TIMESTAMP_PATTERN = (
     r"^ *(?!0000)\d{4}-\d\d-\d\d"
     r"(?: *\z|[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?=(?:Z|[+-]\d\d:\d\d)? *\z))"
 )
@@ -24,17 +24,17 @@ _TIMESTAMP = (
 
 def as_number(written: Column) -> Column:
     """A plain decimal, rounded half away from zero to a whole number."""
-    return F.regexp_substr(written, F.lit(_NUMBER)).try_cast("decimal(38,0)")
+    return F.regexp_substr(written, F.lit(NUMBER_PATTERN)).try_cast("decimal(38,0)")
 
 
 def as_boolean(written: Column) -> Column:
     """true, t, yes, y, 1 or false, f, no, n, 0, in any case."""
-    return F.regexp_substr(written, F.lit(_BOOLEAN)).try_cast("boolean")
+    return F.regexp_substr(written, F.lit(BOOLEAN_PATTERN)).try_cast("boolean")
 
 
 def as_timestamp(written: Column) -> Column:
     """An ISO date with an optional time. A zone is dropped without shifting the time."""
-    return F.regexp_substr(written, F.lit(_TIMESTAMP)).try_cast("timestamp_ntz")
+    return F.regexp_substr(written, F.lit(TIMESTAMP_PATTERN)).try_cast("timestamp_ntz")
 
 
 def as_date(written: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark holds a number written with an exponent as a double and prints it as 1000.0 or 1.0E10.
+# Spark holds a number of more than 38 digits as a double and prints it as 1000.0 or 1.0E40.
 _PRINTED_DOUBLE = r"[0-9](\.0|E-?[0-9]+)([,\]}]|\z)"
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|[^-0-9"]++'
 _DECIMALS_OF_ANY_DOUBLE = 340

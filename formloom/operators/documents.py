@@ -29,6 +29,23 @@ RANK = ("version_key", "update_date", "load_id")
 # Sorts after every order key, so that a document without a version outranks all others.
 _MISSING_VERSION = "~"
 
+# Spark would hold a number with an exponent as a double, whose text is not that of the same number
+# written plainly. The rare document that has one is respelled first, so 1e3 is 1000 to every reader.
+_PLAIN_NUMBERS = r"""if(raw RLIKE r'[0-9][eE][-+]?[0-9]+\s*[,\]}]',
+    array_join(transform(
+        regexp_extract_all(raw, r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.\w]++|.', 0),
+        token -> if(token RLIKE r'^-?(0|[1-9]\d{0,99})(\.\d+)?[eE][-+]?0*\d\d?\z',
+            regexp_replace(format_number(double(token) + 0D, 340), r',|\.?0+\z', ''), token)), ''),
+    raw)"""
+
+# Spark's parser ignores whatever follows the first value. Parsing [<raw>,<checksum>] instead shows
+# whether raw was exactly one value: only then is the checksum the second entry.
+BODY_SQL = f"try_parse_json(concat('[', {_PLAIN_NUMBERS}, ',', string(xxhash64(raw)), ']'))"
+WELL_FORMED_SQL = "try_variant_get(body, '$[1]', 'bigint') <=> xxhash64(raw)"
+
+# Spark's parser follows 1,000 levels of nesting, of which the brackets above take one.
+MAX_DEPTH = 999
+
 
 def member(name: str, data_type: str = "variant") -> Column:
     """A top-level member of a parsed delivery; NULL if it is missing or does not fit the type."""
@@ -54,15 +71,12 @@ def _header_value(column: HeaderColumn) -> Column:
 
 @cache
 def _body() -> Column:
-    # Spark's parser ignores whatever follows the first value. Parsing [<raw>,<checksum>] instead
-    # shows whether raw was exactly one value: only then is the checksum the second entry.
-    sealed = F.concat(F.lit("["), "raw", F.lit(","), F.xxhash64("raw").cast("string"), F.lit("]"))
     # A generator keeps Spark from copying the parse into every filter that it pushes down.
-    return F.explode(F.array(F.try_parse_json(sealed)))
+    return F.explode(F.array(F.expr(BODY_SQL)))
 
 
 def _verdict(product: Product) -> Column:
-    well_formed = F.try_variant_get("body", "$[1]", "bigint").eqNullSafe(F.xxhash64("raw"))
+    well_formed = F.expr(WELL_FORMED_SQL)
     has_tenant = member(product.tenant_member, "string") != ""
     has_id = member(product.id_member, "string") != ""
     opening = F.regexp_substr("raw", F.lit(r"[^ \t\r\n]"))
@@ -126,6 +140,18 @@ def parse_deliveries(raw: DataFrame, product: Product = AWARD) -> DataFrame:
     )
 
 
+def rejection_reason() -> Column:
+    """A rejected delivery's verdict, or ``too_deep`` if its nesting is what stopped the parser."""
+
+    def follow(depth: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth > MAX_DEPTH, depth).otherwise(depth + step)
+
+    brackets = F.regexp_replace("raw", r'(?s)"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++', "")
+    too_deep = F.aggregate(F.split(brackets, ""), F.lit(0), follow) > MAX_DEPTH
+    return F.when((F.col("verdict") == "bad_json") & too_deep, "too_deep").otherwise(F.col("verdict"))
+
+
 def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
