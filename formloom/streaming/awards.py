@@ -99,11 +99,14 @@ def match_decisions_to_awards(
     namespace: Namespace,
     every: str | None = None,
     days: int = 90,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Append to ``matches`` each award set up within ``days`` of a decision to fund its project.
 
     Either side may arrive first. Time is cut into periods of that length, which are part of the
-    join key, so a decision only meets the set-ups of its own period and the next.
+    join key, so a decision only meets the set-ups of its own period and the next. The set-ups of a
+    busy project are spread over ``salts`` keys, each of which gets a copy of its decisions. Neither
+    number may change between restarts.
     """
     project = ["tenant_id", "project_id"]
     limit = days * SECONDS_PER_DAY
@@ -115,10 +118,13 @@ def match_decisions_to_awards(
 
     funded = parse_documents(proposal_feed, PROPOSAL).where("status_key = 'funded'")
     first_versions = parse_documents(award_feed, AWARD).where("version = '0'")
+    salt = F.pmod(F.hash("award_id"), F.lit(salts))
+    set_ups = events(first_versions, "award_id", "set_up_at").withColumn("salt", salt)
     matches = (
         events(funded, "proposal_id", "decided_at")
         .withColumn("period", F.expr("explode(array(period, period + 1))"))
-        .join(events(first_versions, "award_id", "set_up_at"), [*project, "period"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(set_ups, [*project, "period", "salt"])
         .where(seconds_between(F.col("decided_at"), F.col("set_up_at")).between(0, limit))
         .select(*project, "proposal_id", "award_id", "decided_at", "set_up_at")
     )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.config import AWARD, Product
 from formloom.functions.keys import surrogate_key
-from formloom.functions.times import SECONDS_PER_DAY, epoch_seconds, seconds_between
+from formloom.functions.times import SECONDS_PER_DAY, seconds_between
 from formloom.operators.documents import is_accepted, parse_deliveries, parse_documents
 from formloom.sources.tables import DELIVERY_COLUMNS, DELIVERY_SCHEMA
 from formloom.sources.warehouse import Namespace, Table
@@ -101,36 +101,29 @@ def keep_distinct_documents(
 
 
 def watch_feed_health(
-    feed: DataFrame,
-    namespace: Namespace,
-    product: Product = AWARD,
-    every: str | None = None,
-    disorder: str = "7 days",
+    feed: DataFrame, namespace: Namespace, product: Product = AWARD, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``feed_health`` current: per sender and day, the deliveries, rejects and late documents.
 
-    Deliveries come in order of arrival, give or take ``disorder``, so the state of older days is
-    dropped.
+    A backlog's files may be read in any order, so no day is ever closed.
     """
     lag = F.when(is_accepted(), seconds_between(F.col("update_date"), F.col("loaded_at")))
     deliveries = parse_deliveries(feed, product).select(
         "load_id",
         "sender",
         F.to_date("loaded_at").alias("day"),
-        F.timestamp_seconds(epoch_seconds(F.col("loaded_at"))).alias("arrival"),
         (~is_accepted()).alias("rejected"),
         lag.alias("lag"),
     )
     days = (
-        first_seen(deliveries.withWatermark("arrival", disorder), ["load_id", "arrival"])
-        .groupBy("sender", "day", F.window("arrival", "1 day"))
+        first_seen(deliveries, ["load_id"])
+        .groupBy("sender", "day")
         .agg(
             F.count("*").alias("deliveries"),
             F.count_if("rejected").alias("rejected"),
             F.count_if(F.col("lag") > SECONDS_PER_DAY).alias("late"),
             F.max("lag").cast("double").alias("max_lag_seconds"),
         )
-        .drop("window")
     )
 
     def apply(changed: DataFrame, _: int) -> dict[str, Table]:

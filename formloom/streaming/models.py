@@ -16,6 +16,7 @@ from formloom.operators.catalog import find_definitions, merge_definitions, reso
 from formloom.operators.documents import (
     RANK,
     current_in_full,
+    extract,
     is_accepted,
     parse_deliveries,
     parse_documents,
@@ -128,6 +129,12 @@ def _update_tenants(
         in_parallel(warehouse.spark, [partial(update, *tenant) for tenant in tenants.items()])
 
 
+def _parse_once(batch: DataFrame, product: Product) -> DataFrame:
+    """The parsed batch, stored for its several readers. Only rejects keep their text."""
+    parsed = parse_deliveries(batch, product).withColumn("raw", F.when(~is_accepted(), F.col("raw")))
+    return extract(checkpoint(parsed.select(*DELIVERY_COLUMNS, "verdict", "body")), product)
+
+
 def maintain_wide_tables(
     feed: DataFrame, state: Namespace, product: Product = AWARD, every: str | None = None
 ) -> StreamingQuery:
@@ -157,7 +164,7 @@ def maintain_wide_tables(
         return definitions, Model(documents, product, warehouse.read(definitions)).layouts()
 
     def apply(batch: DataFrame, _: int) -> dict[str, Table]:
-        parsed = parse_deliveries(batch, product)
+        parsed = _parse_once(batch, product)
         documents = parsed.where(is_accepted())
         rejected = parsed.where(~is_accepted()).select(*DELIVERY_COLUMNS, "verdict").distinct()
         (newer, latest), (definitions, layouts), quarantine = in_parallel(

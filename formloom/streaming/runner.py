@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formloom.errors import CommitConflict
-from formloom.session import fill_in
+from formloom.session import filled_in
 from formloom.sources.tables import DELIVERY_SCHEMA
 from formloom.sources.warehouse import Namespace, Table
 
-# Deliveries may be months late, so most state is never evicted and has to live on disk.
+# Deliveries may be months late, so state is never evicted and has to live on disk.
 STATE_SETTINGS: Mapping[str, str] = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job waits for a watermark to emit rows, so eviction can wait for the next real batch.
+    # No job has a watermark, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -39,24 +38,22 @@ def read_feed(
 
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key has been seen before.
+    """Drop the rows whose key has been seen before, keeping one state row per key.
 
-    Spark's streaming deduplication does not aggregate before it shuffles. So the copies from each
-    input partition are thinned out on their own first, and a flood of them reaches no single task.
+    Spark's streaming deduplication does not aggregate before it shuffles, and no built-in operator
+    can do so without state of its own. So each Arrow batch is first reduced to one row per key, and
+    a flood of copies reaches no single task.
     """
-    spread = stream.withColumn("__lane", F.spark_partition_id())
-    return spread.dropDuplicates([*key, "__lane"]).drop("__lane").dropDuplicates(list(key))
+    names = list(key)
 
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.array(range(len(batch)), pa.int64())
+            keys = pa.table(batch.select(names)).append_column("place", places)
+            firsts = keys.group_by(names, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    filled = fill_in(spark, STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for name in filled:
-            spark.conf.unset(name)
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(names)
 
 
 def start(
@@ -85,5 +82,5 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with filled_in(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{namespace.path}/_progress").start()

@@ -3,6 +3,9 @@
 Spark's session windows sort all of a user's saves in one task, and a sync bot can make a third of
 all saves. Here time is cut into slots as long as the allowed gap. The saves of one slot always
 share a session, so only slots are put in order, and a year has 17,520 half-hours.
+
+Saves are stored in a folder per period of slots, a week with the default gap. A batch reads only
+the periods that its own sessions reach into, so its cost does not grow with the history.
 """
 
 from __future__ import annotations
@@ -13,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.functions.times import epoch_seconds, seconds_between
 from formloom.operators.documents import parse_documents
-from formloom.sources.scratch import Measured
+from formloom.sources.across import together
+from formloom.sources.scratch import Measured, checkpoint
 from formloom.sources.warehouse import DELETED, Namespace, Table
 from formloom.streaming.runner import start
 
 _USER = ["tenant_id", "user_name"]
+_SLOTS_PER_PERIOD = 7 * 48
 
 
 def _slots_of_touched_sessions(saves: DataFrame, gap_seconds: int) -> DataFrame:
@@ -39,6 +44,31 @@ def _slots_of_touched_sessions(saves: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _periods_around(slots: DataFrame) -> set[int]:
+    """The periods of these slots and their neighbours. The calendar bounds their number."""
+    neighbours = slots.selectExpr("explode(array(slot - 1, slot + 1)) AS slot")
+    periods = neighbours.select(F.floor(F.col("slot") / _SLOTS_PER_PERIOD)).distinct()
+    return {period for (period,) in periods.collect()}
+
+
+def _gather(new: DataFrame, namespace: Namespace, gap_seconds: int) -> tuple[DataFrame, Measured]:
+    """Saves that include all of the sessions with a ``new`` one, and the slots of those sessions.
+
+    Where a session runs into a period that has not been read, twice as many are added as last time.
+    """
+    warehouse, stored = namespace.warehouse, namespace.tables.get("saves") or Table(new.schema)
+    periods, reach = _periods_around(new), 0
+    while True:
+        nearby = together((warehouse.part(stored, str(one)) for one in periods), new.schema.fields)
+        known = warehouse.read(nearby).selectExpr("*", "false AS is_new")
+        known = known.union(new.selectExpr("*", "true"))
+        slots = Measured(_slots_of_touched_sessions(known, gap_seconds))
+        if not (unread := _periods_around(slots.rows) - periods):
+            return known, slots
+        periods |= {period + step for period in unread for step in range(-reach, reach + 1)}
+        reach = 2 * reach + 1
+
+
 def track_edit_sessions(
     feed: DataFrame, namespace: Namespace, every: str | None = None, gap_seconds: int = 1800
 ) -> StreamingQuery:
@@ -50,16 +80,11 @@ def track_edit_sessions(
         "tenant_id", "update_user AS user_name", "update_date AS saved", "load_id", "award_id"
     )
     slot = F.floor(epoch_seconds(F.col("saved")) / gap_seconds).cast("long")
+    placed = {"slot": slot, "period": F.floor(slot / _SLOTS_PER_PERIOD).cast("string")}
 
     def apply(batch: DataFrame, _: int) -> dict[str, Table]:
-        added = namespace.written("saves", batch)
-        new = namespace.warehouse.read(added)
-        users = Measured(new.select(*_USER).distinct())
-        earlier = namespace.read_or_empty("saves", like=new, matching=users.side())
-        known = earlier.withColumn("is_new", F.lit(False)).unionByName(
-            new.withColumn("is_new", F.lit(True))
-        )
-        slots = Measured(_slots_of_touched_sessions(known, gap_seconds))
+        new = checkpoint(batch)
+        known, slots = _gather(new, namespace, gap_seconds)
         sessions = (
             known.join(slots.side(), [*_USER, "slot"])
             .groupBy(*_USER, "__first_slot")
@@ -75,8 +100,8 @@ def track_edit_sessions(
         )
         changes = sessions.unionByName(absorbed, allowMissingColumns=True)
         return {
-            "saves": namespace.extended("saves", added),
+            "saves": namespace.appended("saves", new.hint("rebalance", "period"), ["period"]),
             "sessions": namespace.upserted("sessions", changes, [*_USER, "__first_slot"]),
         }
 
-    return start(saves.dropna().withColumn("slot", slot), namespace, apply, every)
+    return start(saves.dropna().withColumns(placed), namespace, apply, every)

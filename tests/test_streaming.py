@@ -1,10 +1,11 @@
 """Each streaming job, fed in batches with restarts and a crash, ends as a batch job would."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from formloom import AWARD, Warehouse
 from formloom.errors import RunStopped
@@ -26,7 +27,10 @@ def shuffled_batches(rows):
 
 @pytest.fixture
 def feed(spark, warehouse, tmp_path, monkeypatch):
-    """Runs a job after each batch has landed. The second batch crashes just before its commit."""
+    """Lands a batch as a file, then the rest as a backlog that is read one file per micro-batch.
+
+    The second batch crashes just before its commit.
+    """
     add_commit = Warehouse.add_commit
 
     def crash(self, namespace, commit):
@@ -36,20 +40,23 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
 
     def run(job, *feeds):
         def catch_up():
-            streams = (read_feed(spark, str(tmp_path / f"feed{at}")) for at in range(len(feeds)))
-            job(*streams, warehouse.namespace("STATE")).awaitTermination()
+            streams = (read_feed(spark, f"{tmp_path}/feed{at}", 1) for at in range(len(feeds)))
+            run.query = job(*streams, warehouse.namespace("STATE"))
+            run.query.awaitTermination()
 
         for number, batches in enumerate(zip(*feeds, strict=True)):
             for at, rows in enumerate(batches):
                 write_table(tmp_path / f"feed{at}" / f"{number}.parquet", rows)
-            if number == 1:
-                with (
-                    monkeypatch.context() as patch,
-                    pytest.raises(StreamingQueryException, match="RunStopped"),
-                ):
-                    patch.setattr(Warehouse, "add_commit", crash)
-                    catch_up()
+            if number == 0:
+                catch_up()
+        with (
+            monkeypatch.context() as patch,
+            pytest.raises(StreamingQueryException, match="RunStopped"),
+        ):
+            patch.setattr(Warehouse, "add_commit", crash)
             catch_up()
+        catch_up()
+        assert warehouse.namespace("STATE").marks["batch"] == len(feeds[0]) - 1
         return warehouse.namespace("STATE")
 
     return run
@@ -94,13 +101,53 @@ def test_distinct_documents(feed, awkward):
     assert_same_rows(stored.drop("load_id", "raw"), expected.distinct_documents(awkward))
     sent = {(d.load_id, d.raw) for d in awkward.awards.documents}
     assert set(map(tuple, stored.select("load_id", "raw").collect())) <= sent
+    assert [state.numRowsTotal for state in feed.query.lastProgress.stateOperators] == [stored.count()]
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(feed):
+    flood = delivered(*[award("t", "A", 1)] * 5000)
+    assert feed(ingest.keep_distinct_documents, [flood, flood]).read("documents").count() == 1
+    (state,) = feed.query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 1
+
+
+def test_the_matches_of_a_busy_project_come_from_many_tasks(feed):
+    project = {"projectId": "J", "updateDate": "2024-01-01"}
+    decision = delivered(award("t", "A", 1, proposalId="P", statusKey="funded", **project))
+    set_ups = delivered(*(award("t", f"A{n}", 0, **project) for n in range(200)))
+    matches = feed(awards.match_decisions_to_awards, [[], decision], [set_ups, []]).read("matches")
+    by_task = [row["count"] for row in matches.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == 200 and max(by_task) <= 100
+
+
+def test_a_batch_of_wide_rows_is_read_once(feed):
+    batches = [delivered(award("t", "A", n, element("x")), "{bad", first_id=2 * n) for n in (0, 1)]
+    feed(models.maintain_wide_tables, batches)
+    assert feed.query.lastProgress.numInputRows == 2
+
+
+def test_a_new_save_reads_only_the_weeks_of_its_session(feed, monkeypatch):
+    def saves(first_id, times):
+        texts = (award("t", "A", 0, updatedUser="u", updateDate=str(time)) for time in times)
+        return delivered(*texts, first_id=first_id)
+
+    def watched(*arguments):
+        known, slots = gather(*arguments)
+        read.append(known.count())
+        return known, slots
+
+    read, gather, start = [], sessions._gather, datetime(2024, 1, 1)
+    monkeypatch.setattr(sessions, "_gather", watched)
+    history = saves(1, (start - timedelta(days=40 + 9 * n) for n in range(30)))
+    marathon = saves(100, (start + timedelta(minutes=30 * n) for n in range(1000)))
+    state = feed(sessions.track_edit_sessions, [history + marathon[:-1], marathon[-1:]])
+    assert read[-1] == 1000
+    assert sorted(row.saves for row in state.read("sessions").collect()) == [1] * 30 + [1000]
 
 
 def test_feed_health(feed, awkward):
-    rows = sorted(awkward.delivery_rows(), key=lambda row: row[2])
-    overlapping = [rows[:100], rows[99:200], rows[199:]]
     assert_same_rows(
-        feed(ingest.watch_feed_health, overlapping).read("feed_health"),
+        feed(ingest.watch_feed_health, shuffled_batches(awkward.delivery_rows())).read("feed_health"),
         expected.feed_health(awkward),
     )
 
