@@ -23,6 +23,17 @@ def numeric_block(value: Column) -> Column:
     return F.floor(F.sqrt(F.greatest(value.cast("double"), F.lit(0.0))) / 8)
 
 
+def range_block(value: Column, bounds: Column, count: int) -> Column:
+    """Blocks for rows in any order: how many of ``count`` sorted ``bounds`` the value has reached."""
+
+    def advance(reached: Column, step: Column) -> Column:
+        bound = F.try_element_at(bounds, reached + step)
+        return F.when(bound <= value, reached + step).otherwise(reached)
+
+    halving = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
+    return F.aggregate(halving, F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class Running:
     """A running aggregate of ``value``, and how two partial results of it combine."""

@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.config import AWARD, Product
 from formloom.functions.values import is_number
 from formloom.operators.documents import highest_ranked
-from formloom.operators.sequences import BlockedWindow, numeric_block
+from formloom.operators.sequences import BlockedWindow, numeric_block, range_block
+
+# Range bounds are drawn from one delivery in this many, and at most this many are kept.
+_DRAW_ONE_IN = 256
+_MAX_BOUNDS = 4095
+_BOUND_LENGTH = 256
+
+
+def _key_range(documents: DataFrame) -> Column:
+    """Which range the key of a version that is not a number lies in.
+
+    As in range partitioning, the bounds are keys drawn at random, so they are dense where keys are,
+    however these are spelled. They only decide the size of blocks, never a result.
+    """
+    lot = F.xxhash64("load_id")
+    drawn = documents.where(lot % _DRAW_ONE_IN == 0).where(~is_number(F.col("version")))
+    keys = drawn.select(lot.alias("lot"), F.left("version_key", F.lit(_BOUND_LENGTH)))
+    bounds = sorted({key for _, key in keys.orderBy("lot").take(_MAX_BOUNDS)})
+    literal = F.from_json(F.lit(json.dumps(bounds)), "array<string>")
+    return range_block(F.col("version_key"), literal, len(bounds))
 
 
 def versions(documents: DataFrame, product: Product = AWARD, **columns: Column) -> DataFrame:
     """The highest-ranked document for each id and version, with further ``columns`` if given.
 
     ``version_block`` cuts long histories up for :func:`along_versions`. Versions that are not
-    numbers fall into blocks by how their key begins.
+    numbers fall into blocks by their kind and by ranges of their key.
     """
     numbered = F.when(is_number(F.col("version")), numeric_block(F.col("version")).cast("string"))
-    block = F.coalesce(numbered, F.concat(F.lit("~"), F.left("version_key", F.lit(4))))
+    other = F.concat_ws("~", F.left("version_key", F.lit(1)), _key_range(documents))
     ranked = highest_ranked(documents.withColumns(columns), [*product.identity, "version_key"])
-    return ranked.withColumn("version_block", block)
+    return ranked.withColumn("version_block", F.coalesce(numbered, other))
 
 
 def along_versions(product: Product = AWARD) -> BlockedWindow:
