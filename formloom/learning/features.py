@@ -26,6 +26,9 @@ from formloom.sources.scratch import checkpoint
 # Features are hashed, so new tenants and categories need no dictionary and no refit to be scored.
 HASH_BUCKETS = 1024
 
+# The kinds of the sponsor table. Sponsors of another or no known kind make up the remaining share.
+SPONSOR_KINDS = ("federal", "state", "foundation", "industry", "internal")
+
 _PREFIX = "feature_"
 
 
@@ -45,7 +48,7 @@ def feature_table(
     """One narrow, checkpointed row per current document, to train on or to score.
 
     It has the given features and the common ones, the ``outcome``, and ``is_past``: whether the
-    document was created before ``learn_before``.
+    document was created before ``learn_before``. All its sponsors count, by the share of each kind.
     """
     team = F.size(referred_to(RESEARCH_TEAM))
     own = {
@@ -57,19 +60,21 @@ def feature_table(
         **features,
     }
     named = {_PREFIX + name: value for name, value in own.items()}
-    latest = current(
-        documents, product, outcome=outcome, sponsor_id=F.get(referred_to(SPONSOR), 0), **named
-    )
-    return checkpoint(
-        latest.join(sponsors, "sponsor_id", "left").select(
-            product.id_column,
-            "tenant_id",
-            "outcome",
-            F.coalesce(F.col("create_date") < moment(learn_before), F.lit(False)).alias("is_past"),
-            F.col("sponsor_kind").alias(f"{_PREFIX}lead_sponsor_kind"),
-            *named,
-        )
+    is_past = F.coalesce(F.col("create_date") < moment(learn_before), F.lit(False))
+    extra = {"outcome": outcome, "is_past": is_past, "sponsor_ids": referred_to(SPONSOR), **named}
+    key = [product.id_column, "tenant_id"]
+    latest = checkpoint(current(documents, product, **extra).select(*key, *extra))
+    shares = {
+        f"{_PREFIX}{kind}_share": F.count_if(F.col("sponsor_kind") == kind) / F.count("*")
+        for kind in SPONSOR_KINDS
+    }
+    by_kind = (
+        latest.select(*key, F.explode_outer("sponsor_ids").alias("sponsor_id"))
+        .join(sponsors, "sponsor_id", "left")
+        .groupBy(*key)
+        .agg(*(share.alias(name) for name, share in shares.items()))
     )
+    return checkpoint(latest.drop("sponsor_ids").join(by_kind, key))
 
 
 def train(rows: DataFrame, estimator: Estimator, path: str) -> PipelineModel:

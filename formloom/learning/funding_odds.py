@@ -23,7 +23,7 @@ def predict_funding(
 ) -> DataFrame:
     """Train on the proposals created before a moment and since decided, and score all others.
 
-    The features come from the tenant, the form and the lead sponsor only. With nothing to learn
+    The features come from the tenant, the form and its sponsors only. With nothing to learn
     from, every proposal gets even odds.
     """
     features = {
