@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.config import AWARD, Product
 from formloom.functions.casts import typed_cell
+from formloom.functions.forms import answer_map
 from formloom.operators.catalog import find_definitions, resolve_definitions
 from formloom.operators.documents import current, current_in_full
 from formloom.sources.scratch import Measured
 
-# Table definitions have to fit in the memory of the process that plans the jobs. This many bytes
-# of catalog describe more than a million columns.
-MAX_LAYOUT_BYTES = 512 * 1024 * 1024
-
-# Up to this many element ids are written into a plan as a filter on the answers.
-_FEW_IDS = 64
+# No table can usefully have more columns. A form that makes up new element ids for every document
+# soon does, and its tenant is then set aside so that it cannot stop the builds of the others.
+MAX_FIELDS = 20_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +30,7 @@ class Field:
     column_type: str
     is_bridge: bool = False
     comment: str | None = None
+    lookup_type: str | None = None
 
 
 @dataclass(frozen=True)
@@ -45,14 +45,9 @@ class Layout:
     def bridges(self) -> tuple[Field, ...]:
         return tuple(field for field in self.fields if field.is_bridge)
 
-
-def require_plannable(catalog: Measured) -> None:
-    """Refuse to turn a catalog into table definitions if they could not be held in memory."""
-    if catalog.size > MAX_LAYOUT_BYTES:
-        raise ValueError(
-            f"the field catalog takes {catalog.size} bytes, which is too many columns for any set"
-            " of tables; look for a form that makes up new element ids for every document"
-        )
+    @property
+    def lookups(self) -> tuple[Field, ...]:
+        return tuple(field for field in self.fields if field.lookup_type)
 
 
 @cache
@@ -97,6 +92,20 @@ class Model:
         """The fields that get a bridge table."""
         return self.fields.where("is_bridge")
 
+    @property
+    def oversized(self) -> DataFrame:
+        """As ``tenants``, those that get no tables only because they have too many fields."""
+        names = "tenant_id", "sqlized_tenant_id", "tenant_schema"
+        sizes = self.catalog.where("refusal IS NULL").groupBy(*names).count()
+        too_wide = sizes.where(F.col("count") > MAX_FIELDS)
+        return too_wide.selectExpr(*names, "'too_many_fields' AS refusal")
+
+    def over(self, documents: DataFrame) -> Model:
+        """The same catalog applied to some of its documents."""
+        narrowed = copy(self)
+        narrowed.documents = documents
+        return narrowed
+
     def rows(self) -> DataFrame:
         """The current documents that have elements."""
         return current_in_full(self.documents, self.product).where("has_elements")
@@ -110,14 +119,12 @@ class Model:
         return self.side(fields.select(*columns))
 
     def _rows_for(self, fields: DataFrame, **columns: Column) -> DataFrame:
-        """The rows with their answers to the fields. If these are few, no others are shuffled."""
-        ids = [row.id for row in fields.select("id").distinct().take(_FEW_IDS + 1)]
-        if len(ids) > _FEW_IDS:
-            return self.rows().withColumns(columns)
-        wanted = F.map_filter("answers", lambda element_id, _: element_id.isin(ids))
-        return current(
-            self.documents, self.product, answers=wanted, **columns
-        ).where("has_elements")
+        """The rows with their answers to the fields. No other answer is shuffled."""
+        ids = fields.groupBy("sqlized_tenant_id").agg(F.collect_list("id").alias("wanted_ids"))
+        documents = self.documents.join(self.side(ids), "sqlized_tenant_id", "left")
+        wanted = F.filter("entries", lambda entry: F.array_contains("wanted_ids", entry["id"]))
+        latest = current(documents, self.product, answers=answer_map(wanted), **columns)
+        return latest.where("has_elements")
 
     def answered_cells(self, fields: DataFrame) -> DataFrame:
         """One row per current ``answer`` to one of ``fields``, with its typed ``cell``."""
@@ -138,15 +145,17 @@ class Model:
         )
 
     def layouts(self) -> list[Layout]:
-        """The table definition of each tenant that has fields and is not refused."""
-        require_plannable(self._resolved)
-        field = "struct(sqlized_id, id, column_type, is_bridge, nullif(comment, ''))"
-        found = self.catalog.where("refusal IS NULL").selectExpr(
-            "tenant_id", "tenant_schema", "clashes", field
+        """The table definition of each tenant that has fields and is not refused or oversized."""
+        field = "struct(sqlized_id, id, column_type, is_bridge, nullif(comment, ''), lookup_type)"
+        tenants = (
+            self.catalog.where("refusal IS NULL")
+            .withColumn("fields", F.count("*").over(Window.partitionBy("tenant_schema")))
+            .where(F.col("fields") <= MAX_FIELDS)
+            .groupBy("tenant_id", "tenant_schema")
+            .agg(F.expr(f"sort_array(collect_list(if(clashes, NULL, {field})))"))
+        )
+        layouts = (
+            Layout(tenant_id, schema, tuple(Field(*field) for field in fields))
+            for tenant_id, schema, fields in tenants.toLocalIterator(prefetchPartitions=True)
         )
-        fields: dict[tuple[str, str], list[Field]] = {}
-        for tenant_id, schema, clashes, definition in sorted(found.collect()):
-            usable = fields.setdefault((tenant_id, schema), [])
-            if not clashes:
-                usable.append(Field(*definition))
-        return [Layout(*tenant, tuple(usable)) for tenant, usable in fields.items()]
+        return sorted(layouts, key=lambda layout: layout.tenant_id)

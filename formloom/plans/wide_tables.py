@@ -17,7 +17,13 @@ from pyspark.sql import types as T
 
 from formloom.config import AWARD, Product
 from formloom.errors import UnusableInput
-from formloom.operators.documents import extract, highest_ranked, is_accepted, parse_deliveries
+from formloom.operators.documents import (
+    extract,
+    highest_ranked,
+    is_accepted,
+    parse_deliveries,
+    rejection_reason,
+)
 from formloom.operators.model import Field, Layout, Model
 from formloom.operators.wide import (
     column_for,
@@ -220,9 +226,10 @@ def _rows_and_rejects(parsed: DataFrame, product: Product) -> DataFrame:
 
 def _set_aside(model: Model, staged: StagedRows) -> dict[str, DataFrame]:
     clashing = model.catalog.where("refusal IS NULL AND clashes")
+    rejected = staged.of(_REJECTS.tenant_id).select(*DELIVERY_COLUMNS, "verdict")
     return {
-        "rejected_deliveries": staged.of(_REJECTS.tenant_id).select(*DELIVERY_COLUMNS, "verdict"),
-        "refused_tenants": model.tenants.where("refusal IS NOT NULL"),
+        "rejected_deliveries": rejected.withColumn("reason", rejection_reason()),
+        "refused_tenants": model.tenants.where("refusal IS NOT NULL").union(model.oversized),
         "clashing_fields": clashing.select("tenant_id", "tenant_schema", "id", "sqlized_id"),
     }
 
