@@ -27,6 +27,9 @@ class Files:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def make_folder(self, folder: str) -> None:
+        self.system.mkdirs(self.hadoop_path(folder))
+
     def size(self, folder: str) -> int:
         return self.system.getContentSummary(self.hadoop_path(folder)).getLength()
 

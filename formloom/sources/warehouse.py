@@ -29,12 +29,16 @@ from pyspark.sql import types as T
 from formloom.errors import CommitConflict
 from formloom.operators.ranking import first_per_group
 from formloom.sources.files import Files
+from formloom.sources.serving import Served, repoint
 
 # Columns with this prefix are bookkeeping. No form field's name has two underscores in a row.
 HIDDEN_PREFIX = "__"
 DELETED = "__deleted"
 COMMIT = "__commit"
 
+# The mark of a namespace that names the SQL database which shows its tables.
+SERVED_AS = "served_as"
+
 # When appends or upserts have piled up more folders than this, the small ones are merged.
 MAX_FOLDERS = 32
 
@@ -94,6 +98,12 @@ class Table:
         """The columns without those kept for bookkeeping."""
         return [field for field in self.schema if not field.name.startswith(HIDDEN_PREFIX)]
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The schema with the two columns in which a keyed table logs its changes."""
+        schema = T.StructType(list(self.schema))
+        return schema.add(COMMIT, T.LongType()).add(DELETED, T.BooleanType()) if self.keys else schema
+
     @property
     def has_changes(self) -> bool:
         """Whether a key may occur in more than one folder."""
@@ -211,10 +221,7 @@ class Warehouse:
 
     def scan(self, table: Table) -> DataFrame:
         """Every stored row, including the superseded and deleted ones of a keyed table."""
-        schema = T.StructType(list(table.schema))
-        if table.keys:
-            schema.add(COMMIT, T.LongType()).add(DELETED, T.BooleanType())
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        reader = self.spark.read.schema(table.stored_schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self.path, table.folders))
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
@@ -336,6 +343,25 @@ class Namespace:
         state = Commit(self._state.version + 1, merged, {**self.marks, **(marks or {})})
         self.warehouse.add_commit(self.name, state)
         self._state = state
+        self.refresh_catalog()
+
+    def refresh_catalog(self) -> None:
+        """If the namespace is served under SQL names, make them show its tables as they are now."""
+        if database := self.marks.get(SERVED_AS):
+            served = {name: self._served(table) for name, table in self.tables.items()}
+            repoint(self.warehouse.spark, database, f"{self.path}/_databases", served)
+
+    def _served(self, table: Table) -> Served:
+        paths = [self.warehouse.path(one) for one in table.folders or [f"{self.name}/_empty"]]
+        if not table.folders:
+            self.warehouse.files.make_folder(paths[0])
+        rows = "{rows}"
+        if table.keys:
+            place = f"row_number() OVER (PARTITION BY {', '.join(table.keys)} ORDER BY {COMMIT} DESC)"
+            rows = f"(SELECT *, {place} AS __place FROM {rows})"
+            rows += f" WHERE __place = 1 AND {DELETED} IS NOT TRUE"
+        columns = ", ".join(f"`{column.name}`" for column in table.columns)
+        return Served(table.stored_schema, paths, f"SELECT {columns} FROM {rows}")
 
     def publish(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and read it back."""
