@@ -5,6 +5,7 @@ from formloom.functions.helpers import register_functions
 from formloom.operators.documents import parse_documents
 from formloom.operators.model import Model
 from formloom.plans.build import build_models
+from formloom.plans.staging_layer import install_staging_layer
 from formloom.reports.staging import register_views
 from formloom.sources.listings import register_namespace
 from formloom.sources.tables import as_deliveries
@@ -19,6 +20,7 @@ __all__ = [
     "Warehouse",
     "as_deliveries",
     "build_models",
+    "install_staging_layer",
     "parse_documents",
     "register_functions",
     "register_namespace",

@@ -11,16 +11,19 @@ from pathlib import Path
 from formloom.config import Product
 from formloom.jobs.registry import JOBS
 from formloom.plans.build import build_models, run_report
+from formloom.plans.staging_layer import install_staging_layer
 from formloom.session import get_session
-from formloom.sources.listings import register_namespace
 from formloom.sources.tables import as_deliveries
 from formloom.sources.warehouse import Warehouse
 
 
-def _build(options: argparse.Namespace) -> None:
-    spark = get_session()
+def _product(options: argparse.Namespace) -> Product:
     settings = tomllib.loads(options.config.read_text()) if options.config else {}
-    product = Product.from_config({"name": options.product, **settings})
+    return Product.from_config({"name": options.product, **settings})
+
+
+def _build(options: argparse.Namespace) -> None:
+    spark, product = get_session(), _product(options)
     source = spark.table(options.table) if options.table else spark.read.parquet(options.source)
     warehouse = Warehouse(spark, options.warehouse)
     loads = build_models(
@@ -30,14 +33,16 @@ def _build(options: argparse.Namespace) -> None:
         strict=options.strict,
         key_mode=options.key_mode,
         split=options.split,
+        serve=options.register,
         progress=lambda step, tenant_schema: print(f"{step} {tenant_schema}\n", end=""),
     )
-    if options.register is not None:
-        for load in loads:
-            register_namespace(warehouse.namespace(load.layout.tenant_schema), options.register)
     run_report(warehouse, loads, product).orderBy("tenant_schema").show(1000, truncate=False)
 
 
+def _deploy(options: argparse.Namespace) -> None:
+    install_staging_layer(get_session(), options.table, options.database, _product(options))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     if options.store and "store" not in inspect.signature(job).parameters:
@@ -70,8 +75,6 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", help="Parquet path with a column raw: all versions, as JSON")
     source.add_argument("--table", help="the same as a table of Spark's catalog")
     build.add_argument("--warehouse", required=True, help="root folder of the environment")
-    build.add_argument("--product", default="award")
-    build.add_argument("--config", type=Path, help="TOML file with the product's settings")
     build.add_argument("--strict", action="store_true", help="fail rather than set anything aside")
     build.add_argument("--key-mode", choices=["name", "value"], default="name")
     build.add_argument("--split", choices=["text", "json"], default="text")
@@ -80,10 +83,19 @@ def _parser() -> argparse.ArgumentParser:
         nargs="?",
         const="",
         metavar="PREFIX",
-        help="add the tables to Spark's catalog",
+        help="serve the tables under lasting names in Spark's catalog",
     )
     build.set_defaults(command=_build)
 
+    deploy = commands.add_parser("deploy", help="install the staging views and helpers for good")
+    deploy.add_argument("--table", required=True, help="raw table with columns load_id and raw")
+    deploy.add_argument("--database", required=True, help="existing database to install them in")
+    deploy.set_defaults(command=_deploy)
+
+    for command in (build, deploy):
+        command.add_argument("--product", default="award")
+        command.add_argument("--config", type=Path, help="TOML file with the product's settings")
+
     run = commands.add_parser("run", help="run one job over a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")

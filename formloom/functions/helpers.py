@@ -29,23 +29,30 @@ _NEEDS_UNDERSCORE = f"(?i)^(?=[0-9]|(?:{'|'.join(RESERVED_WORDS)})?$)"
 
 @dataclass(frozen=True)
 class Helper:
-    """A scalar SQL expression with numbered places for its arguments."""
+    """A scalar SQL expression with numbered places for its arguments.
+
+    A function that is called by name has one fixed ``data_type``, and may need its own ``body``.
+    """
 
     name: str
     purpose: str
     parameters: tuple[str, ...]
     data_type: str
     expression: str
+    body: str = ""
+
+    def sql(self, *arguments: str) -> str:
+        return self.expression.format(*arguments)
 
     def __call__(self, *columns: str) -> Column:
-        return F.expr(self.expression.format(*columns))
+        return F.expr(self.sql(*columns))
 
-    def register(self, spark: SparkSession) -> None:
+    def register(self, spark: SparkSession, database: str | None) -> None:
+        function = f"FUNCTION {database}.{self.name}" if database else f"TEMP FUNCTION {self.name}"
         signature = ", ".join(f"{name} {self.data_type}" for name in self.parameters)
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({signature}) "
-            f"RETURNS {self.data_type} COMMENT '{self.purpose}' "
-            f"RETURN {self.expression.format(*self.parameters)}"
+            f"CREATE OR REPLACE {function}({signature}) RETURNS {self.data_type} "
+            f"COMMENT '{self.purpose}' RETURN {self.body or self.sql(*self.parameters)}"
         )
 
 
@@ -70,8 +77,10 @@ array_compare = Helper(
     "array_compare",
     "The entries of the second list that the first lacks, in order and with repeats",
     ("known", "candidates"),
-    "ARRAY<STRING>",
+    # Any list can be passed as variants, and its numbers, strings and booleans stay what they are.
+    "ARRAY<VARIANT>",
     "filter({1}, entry -> size(array_intersect({0}, array(entry))) = 0)",
+    "filter(candidates, entry -> NOT exists(known, other -> to_json(other) <=> to_json(entry)))",
 )
 
 # chr(92) is the backslash, whose literal depends on the session's parser settings.
@@ -84,10 +93,13 @@ escape_comment = Helper(
 )
 
 
-def register_functions(spark: SparkSession) -> None:
-    """Make the four helpers callable by name in this session's SQL. Spark inlines the calls."""
+def register_functions(spark: SparkSession, database: str | None = None) -> None:
+    """Make the four helpers callable by name in SQL. Spark inlines the calls.
+
+    They last as long as the session, or in a ``database`` as long as the catalog.
+    """
     for helper in (sqlize_tenant_id, sqlize_column, array_compare, escape_comment):
-        helper.register(spark)
+        helper.register(spark, database)
 
 
 def tenant_schema(tenant_id: str) -> Column:

@@ -160,8 +160,8 @@ def test_helpers_are_callable_in_sql_after_registering_twice(spark):
         "sqlize_tenant_id('a-b')": "a_b",
         "sqlize_column('2nd priority')": "_2nd_priority",
         "escape_comment(NULL)": "''",
-        "array_compare(array(1), array(1, 2, 2, 3))": ["2", "2", "3"],
-        "array_compare(array('a', NULL), array('b', NULL))": ["b"],
-        "array_compare(array(), array('a', NULL))": ["a", None],
+        "to_json(array_compare(array(1), array(1, 2, 2, 3)))": "[2,2,3]",
+        "to_json(array_compare(array('a', NULL), array('b', NULL)))": '["b"]',
+        "to_json(array_compare(array(), array('a', NULL)))": '["a",null]',
     }
     assert list(spark.sql(f"SELECT {', '.join(calls)}").first()) == list(calls.values())
