@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from formloom.config import AWARD, Product
 from formloom.operators.documents import RANK, current, rank
 from formloom.operators.model import Model
 from formloom.operators.star import bridge_items
+from formloom.plans.parallel import in_parallel
 from formloom.sources.scratch import Measured, checkpoint
 from formloom.sources.tables import DELIVERY_COLUMNS
 from formloom.sources.warehouse import DELETED, Namespace
 
 CURRENT_DOCUMENTS = "current_documents"
 BRIDGE_CONTENTS = "bridge_contents"
+BRIDGE_FIELDS = "bridge_fields"
+BRIDGE_SOURCES = "bridge_sources"
 
 
 def outranking(
@@ -56,15 +61,53 @@ def merge_current(
     namespace.commit({CURRENT_DOCUMENTS: merged})
 
 
+def _differences(stored: DataFrame, wanted: DataFrame, key: list[str], value: str) -> DataFrame:
+    """The wanted rows whose ``value`` is not the stored one. That of a key which is gone is NULL."""
+    before = stored.select(*key, F.col(value).alias("before"))
+    return wanted.join(before, key, "full").where(f"NOT {value} <=> before").drop("before")
+
+
 def refresh_bridge_contents(model: Model, namespace: Namespace) -> DataFrame:
     """Bring the stored bridge items in line with a model, and return what changed.
 
-    The store has one row per distinct item with its number of ``copies``. Items are compared, not
-    versions, because a form edit can change the bridges of documents that were not saved again.
+    The store has one row per distinct item with its number of ``copies``. It also notes the bridge
+    fields and the delivery behind each document. Items are rebuilt and compared only for documents
+    with another delivery and for fields that came, went or are filled from another id.
     """
-    key = ("tenant_schema", "field", model.product.id_column, "value")
-    wanted = bridge_items(model).selectExpr(*key, "1L AS copies")
-    stored = namespace.read_or_empty(BRIDGE_CONTENTS, like=wanted)
+    document, field = ["tenant_schema", model.product.id_column], ["tenant_schema", "field"]
+    fields = model.bridges.selectExpr("tenant_schema", "sqlized_id AS field", "id")
+    tenants = model.side(model.bridges.select("sqlized_tenant_id", "tenant_schema").distinct())
+    sources = checkpoint(
+        current(model.documents, model.product)
+        .where("has_elements")
+        .join(tenants, "sqlized_tenant_id")
+        .select(*document, "load_id")
+    )
+    changed_documents, changed_fields = (
+        Measured(_differences(namespace.read_or_empty(table, like=rows), rows, key, value))
+        for table, rows, key, value in (
+            (BRIDGE_SOURCES, sources, document, "load_id"),
+            (BRIDGE_FIELDS, fields, field, "id"),
+        )
+    )
+
+    def of_changed_documents(rows: DataFrame, how: str = "semi") -> DataFrame:
+        return rows.join(changed_documents.side(), document, how)
+
+    def items(deliveries: Measured, bridges: DataFrame) -> DataFrame:
+        chosen = model.over(model.documents.join(deliveries.side(), "load_id", "semi"))
+        return bridge_items(chosen, bridges).selectExpr(*key, "1L AS copies")
+
+    key = [*field, model.product.id_column, "value"]
+    wanted = items(changed_documents, model.bridges)
+    stored = namespace.read_or_empty(BRIDGE_CONTENTS, wanted, changed_documents.side().select(document))
+    if changed_fields.size:
+        of_fields = namespace.read_or_empty(BRIDGE_CONTENTS, wanted, changed_fields.side().select(field))
+        stored = stored.unionByName(of_changed_documents(of_fields, "anti"))
+        added = model.bridges.join(changed_fields.side(), ["tenant_schema", "id"], "semi")
+        others = of_changed_documents(sources, "anti").join(model.side(added), "tenant_schema", "semi")
+        wanted = wanted.union(items(Measured(others.select("load_id")), added))
+
     difference = checkpoint(
         stored.selectExpr(*key, "copies AS before", "0L AS after")
         .union(wanted.selectExpr(*key, "0L", "copies"))
@@ -73,5 +116,12 @@ def refresh_bridge_contents(model: Model, namespace: Namespace) -> DataFrame:
         .where("rows_before != rows_after")
     )
     changes = difference.selectExpr(*key, "rows_after AS copies", f"rows_after = 0 AS {DELETED}")
-    namespace.commit({BRIDGE_CONTENTS: namespace.upserted(BRIDGE_CONTENTS, changes, key)})
+    moves = changed_documents.rows.withColumn(DELETED, F.isnull("load_id"))
+    writes = {
+        BRIDGE_CONTENTS: partial(namespace.upserted, BRIDGE_CONTENTS, changes, key),
+        BRIDGE_SOURCES: partial(namespace.upserted, BRIDGE_SOURCES, moves, document),
+        BRIDGE_FIELDS: partial(namespace.written, BRIDGE_FIELDS, fields),
+    }
+    tables = in_parallel(namespace.warehouse.spark, writes.values())
+    namespace.commit(dict(zip(writes, tables, strict=True)))
     return difference
