@@ -62,6 +62,16 @@ def has_unreadable_answer() -> Column:
     return reduce(or_, (F.array_contains(found, True) for found in misfits))
 
 
+def filled_ids() -> Column:
+    """The element ids for which a row of :func:`with_cells` has a cell that is not NULL."""
+
+    def if_filled(slot: Column, cell: Column) -> Column:
+        return F.when(cell.isNotNull(), slot["id"])
+
+    ids = (F.zip_with(f"slots.{name}", f"cells.{name}", if_filled) for name in FIELD_TYPES)
+    return F.array_compact(F.concat(*ids))
+
+
 def spread(rows: DataFrame, keep: Sequence[str], fields: Sequence[Field]) -> DataFrame:
     """The columns to ``keep``, followed by one typed column for each entry of ``cells``."""
     taken: Counter[str] = Counter()

@@ -1,8 +1,13 @@
 """Typed child tables for subforms, whose answers the wide table only holds as JSON text.
 
-Each tenant gets ``sub_<product>_<subform>``, with a row per subform row and a column per nested
-field. A row points at its document by the product's key, and at the row it is nested in, if any,
-by ``parent_row_key``.
+Each tenant gets a table per path of subform ids, such as ``sub_award_budget__parts``, with a row per
+subform row and a column per nested element id of any version. A row points at its document by the
+product's key, and at the row it is nested in, if any, by ``parent_row_key``. Where names would
+collide, the one seen first keeps its name and the others get a digest of their ids.
+
+Every nested answer is either in its column or in the quarantine, with one of these reasons:
+``unreadable`` as the column's type, ``repeated`` in its row with a greater answer, or ``not_rows``
+although its element is a subform.
 """
 
 from __future__ import annotations
@@ -19,19 +24,22 @@ from formloom.config import AWARD, Product
 from formloom.functions.forms import answer_map, definition_columns
 from formloom.functions.helpers import sqlize_column
 from formloom.functions.keys import surrogate_key
+from formloom.functions.values import compact_json, is_present, kind
 from formloom.operators.catalog import DEFINITION, column_typing, newest_definition_first
-from formloom.operators.model import Field, require_plannable
+from formloom.operators.model import MAX_FIELDS, Field
 from formloom.operators.nested import SUBFORM, subform_rows
-from formloom.operators.ranking import first_per_group
+from formloom.operators.ranking import first_per_group, top_per_group
 from formloom.operators.tenants import tenant_directory
-from formloom.operators.wide import column_for, spread, with_cells
+from formloom.operators.wide import column_for, filled_ids, spread, with_cells
 from formloom.plans.parallel import in_parallel
-from formloom.sources.across import TableName, together
-from formloom.sources.scratch import Measured, as_lookup, staging_folder
+from formloom.sources.across import replace_tables, table_sizes, together
+from formloom.sources.scratch import Measured, as_lookup, checkpoint, staging_folder
 from formloom.sources.warehouse import Table, Warehouse
 
 # Names a row's destination as <namespace>.<table>.
 _TARGET = "__target"
+_SUBFORM = ["tenant_id", "ids"]
+_LONGEST_NAME = 100
 
 
 def _key_columns(product: Product) -> dict[str, Column]:
@@ -50,79 +58,138 @@ def _key_columns(product: Product) -> dict[str, Column]:
     }
 
 
-def _discover(rows: DataFrame, taken: Sequence[str], product: Product) -> dict[str, list[Field]]:
-    """The columns of each child table, by the rules of the field catalog."""
-    definitions = (
-        rows.select("*", F.explode_outer("entries").alias("entry"))
-        .select(_TARGET, "tenant_id", "update_date", *definition_columns(F.col("entry"), product))
-        .groupBy(_TARGET, *DEFINITION)
-        .agg(F.max("update_date").alias("max_timestamp"))
-        .withColumn("sqlized_id", sqlize_column("id"))
+def _unique_name(wish: Column, identity: Column, scope: str, taken: Sequence[str] = ()) -> Column:
+    """The wished name if nothing seen earlier in the scope wants it, else with a digest added."""
+    wish = F.left(wish, F.lit(_LONGEST_NAME))
+    rivals = Window.partitionBy(scope, F.lower(wish)).orderBy("first_loaded", identity)
+    is_free = (F.row_number().over(rivals) == 1) & ~F.lower(wish).isin(list(taken))
+    marked = F.concat_ws("__", wish, F.left(surrogate_key(identity), F.lit(12)))
+    return F.when(is_free, wish).otherwise(marked)
+
+
+def _plain_entries() -> Column:
+    return F.filter(
+        "entries", lambda entry: entry["id"].isNotNull() & ~entry["type"].eqNullSafe(SUBFORM)
     )
-    winners = first_per_group(definitions, [_TARGET, "sqlized_id"], newest_definition_first())
-    folded = F.lower("sqlized_id")
-    has_column = (
-        (F.count("*").over(Window.partitionBy(_TARGET, folded)) == 1)
-        & ~folded.isin(*taken)
-        & ~F.col("data_type").eqNullSafe(SUBFORM)
+
+
+def _definitions(documents: DataFrame, product: Product) -> DataFrame:
+    """The nested definitions of all versions. A NULL id stands for rows without plain elements."""
+    definition = definition_columns(F.col("entry"), product)
+    return (
+        subform_rows(documents, product, all_versions=True)
+        .select("*", F.explode_outer(_plain_entries()).alias("entry"))
+        .select(*_SUBFORM, "update_date", "loaded_at", *definition)
+        .groupBy("ids", *DEFINITION)
+        .agg(F.max("update_date").alias("max_timestamp"), F.min("loaded_at").alias("first_loaded"))
     )
-    catalog = Measured(
-        winners.withColumns(column_typing(product)).select(
-            _TARGET, has_column.alias("has_column"), "sqlized_id", "id", "column_type", "comment"
-        )
+
+
+def _targets(definitions: DataFrame, tenants: DataFrame, prefix: str) -> DataFrame:
+    wish = F.expr(f"array_join(transform(ids, id -> {sqlize_column.sql('id')}), '__')")
+    name = _unique_name(F.lower(wish), F.to_json("ids"), "tenant_id")
+    return (
+        definitions.groupBy(*_SUBFORM)
+        .agg(F.min("first_loaded").alias("first_loaded"))
+        .join(tenants.where("refusal IS NULL"), "tenant_id")
+        .select(*_SUBFORM, F.concat("tenant_schema", F.lit(f".{prefix}"), name).alias(_TARGET))
+    )
+
+
+def _columns(definitions: DataFrame, taken: Sequence[str], product: Product) -> dict[str, list[Field]]:
+    """The columns of each child table, typed by the rules of the field catalog.
+
+    Ids that turn up after a table has as many columns as one can have are left to the quarantine.
+    """
+    field = [_TARGET, "id"]
+    first_loaded = F.min("first_loaded").over(Window.partitionBy(*field))
+    winners = first_per_group(
+        definitions.withColumn("first_loaded", first_loaded), field, newest_definition_first()
+    )
+    column = F.when(F.isnotnull("id"), F.struct("name", "id", "column_type", "is_bridge", "comment"))
+    tables = (
+        top_per_group(winners, [_TARGET], ["first_loaded", "id"], MAX_FIELDS)
+        .withColumn("sqlized_id", sqlize_column("id"))
+        .withColumns(column_typing(product))
+        .withColumn("name", _unique_name(F.col("sqlized_id"), F.col("id"), _TARGET, taken))
+        .groupBy(_TARGET)
+        .agg(F.sort_array(F.collect_list(column)))
     )
-    require_plannable(catalog)
-    fields: dict[str, list[Field]] = {}
-    for target, usable, name, element_id, column_type, comment in catalog.rows.collect():
-        found = fields.setdefault(target, [])
-        if usable:
-            found.append(Field(name, element_id, column_type, comment=comment))
-    return {target: sorted(found, key=lambda field: field.name) for target, found in fields.items()}
+    return {target: [Field(*one) for one in found] for target, found in tables.toLocalIterator()}
+
 
+def _unplaced() -> Column:
+    """The answers of a row of :func:`with_cells` that none of its cells or child rows holds."""
+
+    def judge(entry: Column) -> Column:
+        answer, element_id = entry["answer"], entry["id"]
+        reason = (
+            F.when(element_id.isNull() | ~is_present(answer), None)
+            .when(entry["type"] == SUBFORM, F.when(kind(answer) != "array", "not_rows"))
+            .when(F.to_json(answer) != F.to_json(F.try_element_at("answers", element_id)), "repeated")
+            .when(~F.array_contains("filled_ids", element_id), "unreadable")
+        )
+        found = element_id.alias("id"), compact_json(answer).alias("answer"), reason.alias("reason")
+        return F.when(reason.isNotNull(), F.struct(*found))
 
-def _write(rows: DataFrame, warehouse: Warehouse, product: Product) -> dict[str, Table]:
+    return F.array_compact(F.transform("entries", judge))
+
+
+def _write_tables(
+    store: Warehouse, staged: Table, fields: dict[str, list[Field]], warehouse: Warehouse, name: str
+) -> dict[str, Table]:
     """Write the table of each target. Those with the same columns share one job."""
-    keys = _key_columns(product)
-    fields = _discover(rows, list(keys), product)
     alike: dict[tuple[Field, ...], list[str]] = defaultdict(list)
     for target, found in fields.items():
         alike[tuple(found)].append(target)
+    keys = T.StructType([c for c in staged.schema if c.name not in ("cells", "unplaced")])
 
-    answers = answer_map(F.arrays_zip("entries.id", "entries.answer"))
-    typed = with_cells(rows.withColumn("answers", answers), _TARGET, fields).withColumns(keys)
-    with staging_folder(warehouse.spark) as folder:
-        store = Warehouse(warehouse.spark, folder)
-        balanced = typed.select(_TARGET, *keys, "cells").hint("rebalance", _TARGET)
-        staged = store.write("staged/rows", balanced, [_TARGET])
-
-        def write(columns: Sequence[Field], targets: list[str]) -> dict[str, Table]:
-            parts = together((store.part(staged, one) for one in targets), staged.schema.fields)
-            schema = T.StructType([*staged.schema[:-1], *map(column_for, columns)])
-            child = spread(store.read(parts), [_TARGET, *keys], columns).to(schema.toNullable())
-            return warehouse.write_many(f"sub_{product.name}", child, _TARGET, targets)
+    def write(columns: Sequence[Field], targets: list[str]) -> dict[str, Table]:
+        parts = together((store.part(staged, one) for one in targets), staged.schema.fields)
+        schema = T.StructType([*keys, *map(column_for, columns)])
+        child = spread(store.read(parts), keys.names, columns).to(schema.toNullable())
+        return warehouse.write_many(name, child, _TARGET, targets)
 
-        written = in_parallel(warehouse.spark, [partial(write, *group) for group in alike.items()])
+    written = in_parallel(warehouse.spark, [partial(write, *group) for group in alike.items()])
     return {target: table for tables in written for target, table in tables.items()}
 
 
-def publish_subforms(
-    documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
-) -> dict[TableName, Table]:
-    """Replace the child tables of all tenants that are not refused, and return the new tables."""
-    prefix = f"sub_{product.name}_"
-    tenants = (
-        tenant_directory(documents).where("refusal IS NULL").select("tenant_id", "tenant_schema")
+def publish_subforms(documents: DataFrame, warehouse: Warehouse, product: Product = AWARD) -> DataFrame:
+    """Replace the child tables of all tenants that are not refused, and the quarantine.
+
+    Returns each table's ``row_count``, ``column_count`` and number of ``quarantined`` answers.
+    """
+    prefix, keys = f"sub_{product.name}_", _key_columns(product)
+    definitions = checkpoint(_definitions(documents, product))
+    targets = Measured(_targets(definitions, tenant_directory(documents), prefix))
+    fields = _columns(definitions.join(targets.side(), _SUBFORM), list(keys), product)
+    rows = (
+        subform_rows(documents, product)
+        .join(targets.side(), _SUBFORM)
+        .withColumn("plain", _plain_entries())
+        .withColumn("answers", answer_map(F.arrays_zip("plain.id", "plain.answer")))
+    )
+    typed = (
+        with_cells(rows, _TARGET, fields)
+        .withColumns({**keys, "filled_ids": filled_ids()})
+        .select(_TARGET, *keys, "cells", _unplaced().alias("unplaced"))
     )
-    target = F.concat("tenant_schema", F.lit(f".{prefix}"), F.lower(sqlize_column("subform_id")))
-    rows = subform_rows(documents, product).join(as_lookup(tenants), "tenant_id")
-
-    by_tenant: dict[str, dict[str, Table]] = defaultdict(dict)
-    for qualified, table in _write(rows.withColumn(_TARGET, target), warehouse, product).items():
-        schema, name = qualified.split(".")
-        by_tenant[schema][name] = table
-    for schema in {*by_tenant, *(namespace.name for namespace in warehouse.namespaces())}:
-        namespace = warehouse.namespace(schema)
-        outdated = [name for name in namespace.tables if name.startswith(prefix)]
-        if changes := {**dict.fromkeys(outdated), **by_tenant[schema]}:
-            namespace.commit(changes)
-    return {(schema, name): t for schema, tables in by_tenant.items() for name, t in tables.items()}
+    with staging_folder(warehouse.spark) as folder:
+        store = Warehouse(warehouse.spark, folder)
+        staged = store.write("staged/rows", typed.hint("rebalance", _TARGET), [_TARGET])
+        written = _write_tables(store, staged, fields, warehouse, f"sub_{product.name}")
+        unplaced = store.read(staged).selectExpr(
+            f"split_part({_TARGET}, '.', 1) AS tenant_schema",
+            f"split_part({_TARGET}, '.', 2) AS table_name",
+            product.id_column,
+            "row_key",
+            "inline(unplaced)",
+        )
+        quarantine = warehouse.namespace("QUARANTINE").publish(f"{prefix}answers", unplaced)
+
+    tables = {tuple(target.split(".")): table for target, table in written.items()}
+    tenants = [one.name for one in warehouse.namespaces() if one.name != "QUARANTINE"]
+    replace_tables(warehouse, tenants, (prefix,), tables)
+    table = ["tenant_schema", "table_name"]
+    counts = quarantine.groupBy(*table).agg(F.count("*").alias("quarantined"))
+    return table_sizes(warehouse, tables).join(counts, table, "left").fillna(0)

@@ -57,6 +57,22 @@ def read_named(
     return rows.join(names, "__origin").drop("__origin")
 
 
+def replace_tables(
+    warehouse: Warehouse,
+    namespaces: Iterable[str],
+    prefixes: tuple[str, ...],
+    tables: Mapping[TableName, Table],
+) -> None:
+    """Publish written tables, and drop all others with these prefixes from the ``namespaces``."""
+    new: dict[str, dict[str, Table]] = {name: {} for name in namespaces}
+    for (schema, name), table in tables.items():
+        new.setdefault(schema, {})[name] = table
+    for namespace in map(warehouse.namespace, new):
+        outdated = [name for name in namespace.tables if name.startswith(prefixes)]
+        if changes := {**dict.fromkeys(outdated), **new[namespace.name]}:
+            namespace.commit(changes)
+
+
 def table_sizes(warehouse: Warehouse, tables: Mapping[TableName, Table]) -> DataFrame:
     """The ``row_count`` and ``column_count`` of each table. No column is read for it."""
     widths = local_table(
