@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from formloom.config import PROPOSAL
-from formloom.jobs.inputs import award_model, documents
+from formloom.config import AWARD, PROPOSAL
+from formloom.jobs.inputs import award_model, deliveries, documents
+from formloom.operators.documents import parse_documents
+from formloom.operators.model import Model
 from formloom.reports import drift, fields, keys, matching, profiles, staging
 from formloom.sources.tables import read_table
 
@@ -54,6 +58,13 @@ def match_fields_across_tenants(spark: SparkSession, data_dir: str) -> DataFrame
     return matching.match_fields(award_model(spark, data_dir))
 
 
+def match_migrated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the fields of migrated tenants, which kept their own wording, with everyone else's."""
+    raw = deliveries(spark, data_dir).union(read_table(spark, data_dir, "migrated_award_versions"))
+    product = replace(AWARD, ids_per_tenant=True)
+    return matching.match_fields(Model(parse_documents(raw, product), product))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field, and whether the warehouse's wide table has a column for it."""
     return drift.missing_columns(documents(spark, data_dir), _stored_columns(spark, data_dir))

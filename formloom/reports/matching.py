@@ -1,8 +1,12 @@
 """Finding the fields of different tenants that mean the same, whatever they are called.
 
-Each field is described by a few signatures: the words of its id, the words of its label, and its
-list of codes if it has one. Fields that share a signature and whose answers look alike are linked,
-and linked fields form a group. Fields meet through their signatures, never pair by pair.
+First, fields whose id or label has the same words, and whose answers have the same shape, form a
+*family*. Then a family joins a larger one if most of the words of one are found in the other, their
+answers overlap, and no tenant uses both: a form does not ask the same thing twice. Shared answers
+alone link nothing, since unrelated fields often share a pick list.
+
+Nothing is compared pair by pair. Fields meet through their wording, a family meets only the largest
+few that have one of its words, and answers are compared by sketches of fixed size over all of them.
 """
 
 from __future__ import annotations
@@ -12,25 +16,30 @@ from pyspark.sql import functions as F
 
 from formloom.functions.casts import as_boolean, as_date, as_number
 from formloom.functions.values import entries, is_present, kind, text
-from formloom.operators.graphs import connected_components
+from formloom.operators.graphs import connected_components, find_roots
 from formloom.operators.model import Model
+from formloom.operators.ranking import first_per_group, top_per_group
 from formloom.sources.scratch import checkpoint
 
 # Words that tell nothing about a field's meaning.
-FILLER_WORDS = ("", "a", "an", "and", "field", "for", "of", "the", "untitled")
+FILLER_WORDS = ("", *"a an and any at field for if is of on or the to untitled".split())
 
-# A field is a code list if it has at most this many values, each used this often on average.
-MAX_CODES = 30
-MIN_USES_PER_CODE = 3
+# Two families are alike if more than this share of either's words, and at least this share of the
+# smaller one's distinct answers, occur in the other.
+MIN_WORD_OVERLAP = 0.5
+MIN_ANSWER_OVERLAP = 0.3
 
+_STEM_LETTERS = 5
+_RIVALS_PER_WORD = 10
+_SKETCH_BITS = 10
 _FIELD = ["tenant_schema", "sqlized_id"]
 _MEETING = ["signature", "answer_shape"]
-_CODES = "codes:"
 
 
 def wording(name: Column) -> Column:
-    """The sorted words of a name, without case, signs, plurals and remarks in parentheses."""
-    spaced = F.regexp_replace(name, r"\(.*?\)|['’]s\b|(?<=\p{Ll})(?=\p{Lu})", " ")
+    """The sorted words of a name, without case, signs, plurals, numbering and remarks."""
+    unnumbered = F.regexp_replace(name, r"(?i)^\s*(?:section|part|question)?\s*\d+\s*[-.:)]\s", "")
+    spaced = F.regexp_replace(unnumbered, r"\(.*?\)|['’]s\b|(?<=\p{Ll})(?=\p{Lu})", " ")
     singular = F.regexp_replace(F.lower(spaced), r"(?<=\p{L}{3})(?<!s)s(?![\p{L}\p{N}])", "")
     joined = F.regexp_replace(singular, r"(?<=\p{L})&(?=\p{L})", "")
     words = F.array_except(F.split(joined, r"[^\p{L}\p{N}]+"), F.lit(list(FILLER_WORDS)))
@@ -48,99 +57,144 @@ def _shape(written: Column) -> Column:
     )
 
 
+def _traits(item: Column, written: Column, shape: Column) -> Column:
+    """What like answers share across tenants: words, members, the year or the order of magnitude."""
+    magnitude = F.length(F.abs(as_number(written)).cast("string"))
+    return (
+        F.when(shape == "text", F.regexp_extract_all(F.lower(written), F.lit(r"\p{L}+"), 0))
+        .when(shape == "record", F.map_keys(F.try_variant_get(item, "$", "map<string,variant>")))
+        .otherwise(F.array(F.concat_ws(" ", shape, magnitude, F.year(as_date(written)))))
+    )
+
+
 def describe_fields(model: Model) -> DataFrame:
-    """Each field with the ``answer_shape`` of most of its answers, and a digest of its ``codes``.
+    """Each field with the ``answer_shape`` of most of its answers, and a sketch of their ``traits``.
 
     The answers decide, because text widgets often hold numbers or dates. The declared type only
-    stands in for a field that nobody has answered.
+    stands in for a field that nobody has answered. The sketch keeps the least hashes of all traits.
     """
-    item = F.col("item")
-    values = (
+    item, written = F.col("item"), F.col("written")
+    shapes = (
         model.answered_cells(model.fields)
         .select(*_FIELD, F.explode(entries(F.col("answer"))).alias("item"))
         .where(is_present(item))
         .withColumn("written", F.when(~kind(item).isin("object", "array"), text(item)))
-        .groupBy(
-            *_FIELD,
-            _shape(F.col("written")).alias("shape"),
-            F.xxhash64(F.lower(F.trim("written"))).alias("value"),
+        .withColumn("shape", _shape(written))
+        .select("*", F.posexplode_outer(_traits(item, written, F.col("shape"))).alias("at", "trait"))
+        .groupBy(*_FIELD, "shape")
+        .agg(
+            F.count_if(F.zeroifnull("at") == 0).alias("uses"),
+            F.theta_sketch_agg("trait", _SKETCH_BITS).alias("traits"),
         )
-        .count()
-    )
-    shapes = values.groupBy(*_FIELD, "shape").agg(
-        F.sum("count").alias("uses"),
-        F.count("*").alias("values"),
-        F.bit_xor("value").alias("digest"),
-    )
-    is_code_list = (
-        (F.col("shape") == "text")
-        & F.col("values").between(2, MAX_CODES)
-        & (F.col("uses") >= MIN_USES_PER_CODE * F.col("values"))
     )
-    candidate = F.struct("uses", "shape", F.when(is_code_list, F.hex("digest")).alias("codes"))
-    usual = shapes.groupBy(*_FIELD).agg(F.max(candidate).alias("usual"))
+    usual = first_per_group(shapes, _FIELD, [F.desc("uses"), F.desc("shape")])
     declared = F.expr("decode(column_type, 'varchar', 'text', 'variant', 'record', column_type)")
     return model.fields.join(usual, _FIELD, "left").select(
         *_FIELD,
-        "id",
+        F.concat_ws(".", *_FIELD).alias("field"),
         F.col("comment").alias("label"),
+        wording(F.col("id")).alias("wording"),
+        F.array_compact(F.array(wording(F.col("id")), wording(F.col("comment")))).alias("names"),
         "column_type",
-        F.coalesce("usual.shape", declared).alias("answer_shape"),
-        "usual.codes",
+        F.coalesce("shape", declared).alias("answer_shape"),
+        "traits",
     )
 
 
-def _signatures(fields: DataFrame) -> DataFrame:
-    codes = F.concat(F.lit(_CODES), "codes")
-    signatures = F.array_compact(F.array("wording", wording(F.col("label")), codes))
-    return fields.select(
-        F.struct(*_FIELD).alias("field"),
-        "tenant_schema",
-        "wording",
-        "answer_shape",
-        F.explode(F.array_distinct(signatures)).alias("signature"),
-    )
-
+def _same_wording(fields: DataFrame) -> DataFrame:
+    """Edges from each field to the least one that has one of its names.
 
-def _vague(signed: DataFrame) -> DataFrame:
-    """The signatures that say nothing about meaning.
-
-    These are the ones that a single tenant uses for differently worded fields, like the label
-    "Comment", and the pick lists that no one wording accounts for half of.
+    A label that one tenant gives to differently named fields, like "Comment", does not count.
     """
-    reused = (
+    signed = fields.withColumn("signature", F.explode("names")).drop("traits")
+    vague = (
         signed.groupBy(*_MEETING, "tenant_schema")
         .agg((F.min("wording") != F.max("wording")).alias("vague"))
-        .drop("tenant_schema")
+        .where("vague")
+        .select(*_MEETING, "vague")
+        .distinct()
+    )
+    telling = checkpoint(
+        signed.join(vague, _MEETING, "left").where("vague IS NULL OR signature = wording")
     )
-    generic = (
-        signed.where(F.col("signature").startswith(_CODES))
-        .groupBy(*_MEETING, "wording")
+    hubs = telling.groupBy(*_MEETING).agg(F.min("field").alias("b"))
+    return telling.join(hubs, _MEETING).selectExpr("field AS a", "b")
+
+
+def _candidates(fields: DataFrame) -> DataFrame:
+    """Each ``family`` with the larger ones that it is alike to, as ``parent``, and a ``score``."""
+    families = fields.groupBy("family", "answer_shape").agg(
+        F.struct(F.count("*"), "family").alias("size"),
+        F.theta_union_agg("traits", _SKETCH_BITS).alias("traits"),
+    )
+    words = F.explode(F.split(F.array_join("names", " "), " "))
+    uses = (
+        fields.select("family", words.alias("word"))
+        .where("word != ''")
+        .groupBy("family", F.left("word", F.lit(_STEM_LETTERS)).alias("stem"))
         .count()
-        .groupBy(*_MEETING)
-        .agg((2 * F.max("count") < F.sum("count")).alias("vague"))
+        .groupBy("family")
+        .agg(F.map_from_entries(F.collect_list(F.struct("stem", "count"))).alias("uses"))
     )
-    return reused.union(generic).where("vague").distinct()
+    block = ["answer_shape", "stem"]
+    listed = checkpoint(families.join(uses, "family")).select(
+        "answer_shape", F.explode(F.map_keys("uses")).alias("stem"), F.struct("*").alias("one")
+    )
+    rivals = top_per_group(listed, block, [F.desc("one.size")], _RIVALS_PER_WORD)
 
+    def total(counts: Column) -> Column:
+        return F.aggregate(F.map_values(counts), F.lit(0.0), lambda so_far, count: so_far + count)
 
-def _links(fields: DataFrame) -> DataFrame:
-    """Edges from each field to the least one with the same wording or another telling signature."""
-    signed = _signatures(fields)
-    telling = checkpoint(
-        signed.join(_vague(signed), _MEETING, "left").where("vague IS NULL OR signature = wording")
+    def covered(side: str, by: str) -> Column:
+        shared = F.map_filter(f"{side}.uses", lambda stem, _: F.map_contains_key(f"{by}.uses", stem))
+        return total(shared) / total(F.col(f"{side}.uses"))
+
+    in_both = F.theta_sketch_estimate(F.theta_intersection("one.traits", "other.traits"))
+    fewer = F.least(*(F.theta_sketch_estimate(f"{side}.traits") for side in ("one", "other")))
+    words_alike = covered("one", "other"), covered("other", "one")
+    answers_alike = F.try_divide(in_both, fewer)
+    return (
+        listed.join(rivals.withColumnRenamed("one", "other"), block)
+        .where("one.size < other.size")
+        .where((F.greatest(*words_alike) > MIN_WORD_OVERLAP) & (answers_alike >= MIN_ANSWER_OVERLAP))
+        .select(
+            "one.family",
+            F.col("other.family").alias("parent"),
+            (words_alike[0] + words_alike[1] + answers_alike).alias("score"),
+        )
+        .distinct()
     )
-    hubs = telling.groupBy(*_MEETING).agg(F.min("field").alias("b"))
-    return telling.join(hubs, _MEETING).selectExpr("field AS a", "b")
+
+
+def _adoptions(fields: DataFrame) -> DataFrame:
+    """The best ``parent`` of each family, as ``node``, with which it shares no tenant.
+
+    Of families that want the same parent and share a tenant among them, only the best gets it.
+    """
+    tenants = fields.select("family", "tenant_schema").distinct()
+    candidates, pair = checkpoint(_candidates(fields)), ["family", "parent"]
+    of_parent = tenants.withColumnRenamed("family", "parent")
+    clashes = candidates.join(tenants, "family").join(of_parent, ["parent", "tenant_schema"])
+    best_first = [F.desc("score"), "family", "parent"]
+    wishes = checkpoint(first_per_group(candidates.join(clashes, pair, "anti"), ["family"], best_first))
+    claims = wishes.join(tenants, "family")
+    won = first_per_group(claims, ["parent", "tenant_schema"], best_first)
+    lost = claims.join(won, ["family", "tenant_schema"], "anti")
+    return wishes.join(lost, "family", "anti").selectExpr("family AS node", "parent")
 
 
 def match_fields(model: Model) -> DataFrame:
     """Every field with its group: an id, the commonest column name in it, and its size."""
-    fields = checkpoint(describe_fields(model).withColumn("wording", wording(F.col("id"))))
-    components = connected_components(_links(fields)).select("node.*", "component")
+    fields = checkpoint(describe_fields(model))
+    families = connected_components(_same_wording(fields)).toDF("field", "family")
+    fields = checkpoint(
+        fields.join(families, "field", "left").withColumn("family", F.coalesce("family", "field"))
+    )
+    roots = find_roots(_adoptions(fields)).selectExpr("node AS family", "root")
     grouped = checkpoint(
-        fields.join(components, _FIELD, "left").withColumn(
-            "component", F.coalesce("component", F.struct(*_FIELD))
-        )
+        fields.drop("traits")
+        .join(roots, "family", "left")
+        .withColumn("component", F.coalesce("root", "family"))
     )
     names = (
         grouped.groupBy("component", F.lower("sqlized_id").alias("name"))
@@ -149,7 +203,7 @@ def match_fields(model: Model) -> DataFrame:
         .agg(F.expr("min_by(name, struct(-count, name))").alias("group_name"))
     )
     groups = grouped.groupBy("component").agg(
-        F.min(F.concat_ws(".", *_FIELD)).alias("group_id"),
+        F.min("field").alias("group_id"),
         F.count("*").alias("group_fields"),
         F.count_distinct("tenant_schema").alias("group_tenants"),
     )

@@ -20,6 +20,7 @@ DELIVERY_COLUMNS = ("load_id", "sender", "loaded_at", "raw")
 SCHEMAS: Mapping[str, str] = {
     "award_versions": DELIVERY_SCHEMA,
     "proposal_versions": DELIVERY_SCHEMA,
+    "migrated_award_versions": DELIVERY_SCHEMA,
     "warehouse_schemas": "schema_name string, created_at timestamp_ntz",
     "warehouse_columns": (
         "table_schema string, table_name string, column_name string, ordinal_position int,"
