@@ -5,6 +5,10 @@ class UnusableInput(ValueError):
     """A strict run met a delivery, tenant, field or answer that it would have had to set aside."""
 
 
+class BrokenKeys(ValueError):
+    """Tables were not published because their foreign keys do not hold."""
+
+
 class CommitConflict(RuntimeError):
     """Another writer changed a namespace after this one had read it."""
 

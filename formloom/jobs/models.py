@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
 
@@ -11,15 +12,38 @@ from formloom.config import AWARD, PROPOSAL, type_name
 from formloom.errors import RunStopped
 from formloom.jobs.inputs import LAST_RUN, award_model, deliveries, documents, open_warehouse
 from formloom.plans.build import build_models, model_table_sizes, run_report
+from formloom.plans.lookup_stars import publish_lookups, read_lookup_stars
 from formloom.plans.maintenance import prune_stale_rows, retype_columns
 from formloom.plans.provisioning import provision, provisioning_actions
+from formloom.plans.reconciliation import reconcile
 from formloom.plans.star_tables import audit_published, publish_star_tables, read_bridges
-from formloom.plans.wide_tables import evolve_wide_tables, load_wide_tables
+from formloom.plans.wide_tables import (
+    control_namespace,
+    evolve_wide_tables,
+    load_wide_tables,
+    next_run,
+)
 from formloom.reports.drift import pending_changes
-from formloom.sources.across import common_columns, read_named, unpivot_tables
+from formloom.reports.served import served_figures
+from formloom.sources.across import common_columns, read_named, union_all, unpivot_tables
 from formloom.sources.listings import list_columns, list_schemas
+from formloom.sources.scratch import checkpoint
 from formloom.sources.tables import local_table, read_table
-from formloom.sources.warehouse import Warehouse
+from formloom.sources.warehouse import SERVED_AS, Warehouse
+
+
+def _after_last_run(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None,
+    last_run: datetime,
+    run: Callable[[DataFrame, Warehouse], object],
+) -> Warehouse:
+    """The warehouse as its last run left it. One without wide tables gets that ``run`` first."""
+    warehouse = open_warehouse(spark, store)
+    if not warehouse.namespaces(having=AWARD.wide_table):
+        run(deliveries(spark, data_dir, before=last_run), warehouse)
+    return warehouse
 
 
 def build_tenant_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -41,9 +65,8 @@ def build_proposal_models(
 def refresh_tenant_models(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Build the models as of the last run, refresh them, and report what that did per tenant."""
-    warehouse = open_warehouse(spark, store)
-    build_models(deliveries(spark, data_dir, before=last_run), warehouse)
+    """Refresh the models of the last run, and report what that did per tenant."""
+    warehouse = _after_last_run(spark, data_dir, store, last_run, build_models)
     return run_report(warehouse, build_models(deliveries(spark, data_dir), warehouse))
 
 
@@ -55,8 +78,7 @@ def resume_tenant_models(
     def stop(step: str, tenant_schema: str) -> None:
         raise RunStopped(f"stopped once {tenant_schema} was {step}")
 
-    warehouse = open_warehouse(spark, store)
-    build_models(deliveries(spark, data_dir, before=last_run), warehouse)
+    warehouse = _after_last_run(spark, data_dir, store, last_run, build_models)
     with suppress(RunStopped):
         build_models(deliveries(spark, data_dir), warehouse, progress=stop)
 
@@ -68,6 +90,53 @@ def resume_tenant_models(
     return rows.select("tenant_schema", *shown)
 
 
+def serve_tenant_models(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    last_run: datetime = LAST_RUN,
+    prefix: str = "",
+) -> DataFrame:
+    """Build and refresh the models under their SQL names, and report what SQL shows after each run.
+
+    A store that has models already is only refreshed.
+    """
+    warehouse = open_warehouse(spark, store)
+
+    def run(before: datetime | None) -> DataFrame:
+        number = next_run(control_namespace(warehouse, AWARD))
+        build_models(deliveries(spark, data_dir, before=before), warehouse, serve=prefix)
+        tenants = warehouse.namespaces(having=AWARD.fact_table)
+        databases = {one.name: one.marks[SERVED_AS] for one in tenants if SERVED_AS in one.marks}
+        return checkpoint(served_figures(spark, databases).selectExpr(f"{number} AS run", "*"))
+
+    moments = [None] if warehouse.namespaces(having=AWARD.wide_table) else [last_run, None]
+    return union_all([run(moment) for moment in moments])
+
+
+def publish_lookup_stars(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish facts, lookup bridges and dimensions of sponsors, units and so on, and join them."""
+    warehouse = open_warehouse(spark, store)
+    layouts = [load.layout for load in load_wide_tables(deliveries(spark, data_dir), warehouse)]
+    publish_star_tables(warehouse, layouts, split=None)
+    sponsors = read_table(spark, data_dir, "sponsors").selectExpr(
+        "NULL AS tenant_id", "'sponsor' AS lookup_type", "sponsor_id AS reference", "sponsor_name AS name"
+    )
+    units = read_table(spark, data_dir, "org_units")
+    records = sponsors.union(units.selectExpr("tenant_id", "'unit'", "unit_id", "unit_name"))
+    publish_lookups(warehouse, layouts, records)
+    return read_lookup_stars(warehouse)
+
+
+def reconcile_tenant_models(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Build the models, and account per tenant for every delivery, answer and amount."""
+    warehouse = open_warehouse(spark, store)
+    build_models(deliveries(spark, data_dir), warehouse)
+    return reconcile(deliveries(spark, data_dir), warehouse)
+
+
 def provision_tenants(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Check each tenant's name, and create the namespace and wide table that the listings lack."""
     listings = (read_table(spark, data_dir, f"warehouse_{kind}") for kind in ("schemas", "columns"))
@@ -78,9 +147,10 @@ def provision_tenants(spark: SparkSession, data_dir: str, store: str | None = No
 def preview_refresh(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Lay out the wide tables as of the last run, and list per tenant what a refresh would add."""
+    """List per tenant what a refresh would add to the last run's tables. The store is only read."""
     warehouse = open_warehouse(spark, store)
-    evolve_wide_tables(documents(spark, data_dir, before=last_run), warehouse)
+    if not store:
+        evolve_wide_tables(documents(spark, data_dir, before=last_run), warehouse)
     return pending_changes(
         award_model(spark, data_dir), list_schemas(warehouse), list_columns(warehouse)
     )
@@ -89,9 +159,8 @@ def preview_refresh(
 def evolve_wide_schemas(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Load the wide tables as of the last run, add the columns of newer fields, and list all."""
-    warehouse = open_warehouse(spark, store)
-    load_wide_tables(deliveries(spark, data_dir, before=last_run), warehouse)
+    """Add the columns of newer fields to the last run's wide tables, and list all columns."""
+    warehouse = _after_last_run(spark, data_dir, store, last_run, load_wide_tables)
     evolve_wide_tables(documents(spark, data_dir), warehouse)
     columns = [
         (one.name, c.name, position, type_name(c.dataType), c.metadata.get("comment"), run)
@@ -109,9 +178,8 @@ def evolve_wide_schemas(
 def upsert_wide_awards(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Load the wide tables as of the last run, merge the present into them, and list every cell."""
-    warehouse = open_warehouse(spark, store)
-    load_wide_tables(deliveries(spark, data_dir, before=last_run), warehouse)
+    """Merge the present into the last run's wide tables, and list every cell."""
+    warehouse = _after_last_run(spark, data_dir, store, last_run, load_wide_tables)
     load_wide_tables(deliveries(spark, data_dir), warehouse)
     cells = unpivot_tables(warehouse, AWARD.wide_table, AWARD, ["award_id", "update_date"])
     return cells.selectExpr(
@@ -152,9 +220,8 @@ def audit_published_keys(spark: SparkSession, data_dir: str, store: str | None =
 def prune_stale_awards(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Load the wide tables twice, then delete and list the rows that the upsert left behind."""
-    warehouse = open_warehouse(spark, store)
-    load_wide_tables(deliveries(spark, data_dir, before=last_run), warehouse)
+    """Refresh the wide tables, then delete and list the rows that the upsert left behind."""
+    warehouse = _after_last_run(spark, data_dir, store, last_run, load_wide_tables)
     load_wide_tables(deliveries(spark, data_dir), warehouse)
     return prune_stale_rows(documents(spark, data_dir), warehouse)
 
@@ -162,7 +229,6 @@ def prune_stale_awards(
 def retype_stored_columns(
     spark: SparkSession, data_dir: str, store: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Load the wide tables as of the last run, then migrate the columns whose type has changed."""
-    warehouse = open_warehouse(spark, store)
-    load_wide_tables(deliveries(spark, data_dir, before=last_run), warehouse)
+    """Migrate the columns of the last run's wide tables whose field has changed its type."""
+    warehouse = _after_last_run(spark, data_dir, store, last_run, load_wide_tables)
     return retype_columns(award_model(spark, data_dir), warehouse)
