@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from formloom.config import AWARD, Product
 from formloom.operators.documents import parse_documents
 from formloom.operators.model import Model
-from formloom.session import TUNING, fill_in
 from formloom.sources.scratch import new_folder
 from formloom.sources.tables import loaded_between, read_table
 from formloom.sources.warehouse import Warehouse
 
-# Jobs that go from an earlier run to the present take that run to have happened at this moment.
+# Jobs that go from an earlier run to the present start from what their store holds. Only in a store
+# without such a run do they first make one, over the deliveries before this moment.
 LAST_RUN = datetime(2024, 7, 1)
 
 
@@ -22,7 +22,6 @@ def deliveries(
     spark: SparkSession, data_dir: str, product: Product = AWARD, before: datetime | None = None
 ) -> DataFrame:
     """A product's raw table, whole or as it was at an earlier moment."""
-    fill_in(spark, TUNING)
     return loaded_between(read_table(spark, data_dir, f"{product.name}_versions"), end=before)
 
 
@@ -37,4 +36,5 @@ def award_model(spark: SparkSession, data_dir: str, before: datetime | None = No
 
 
 def open_warehouse(spark: SparkSession, store: str | None) -> Warehouse:
+    """The warehouse at ``store``. Without one, a job rehearses in a scratch folder of this run."""
     return Warehouse(spark, store or new_folder(spark, "warehouse"))

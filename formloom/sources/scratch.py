@@ -17,13 +17,16 @@ from formloom.sources.tables import local_table
 BROADCAST_LIMIT_SETTING = "spark.formloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+_RUN = uuid4().hex
+_run_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="formloom-")
     if context.getCheckpointDir() is None:
@@ -32,8 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark).rstrip('/')}/formloom-{purpose}-{uuid4().hex}"
+    """A path in the shared folder that nothing has used. It is removed when this process ends."""
+    files = Files(spark, f"{shared_folder(spark).rstrip('/')}/formloom-{_RUN}")
+    if files.root not in _run_folders:
+        files.make_folder(files.root)
+        files.system.deleteOnExit(files.hadoop_path(files.root))
+        _run_folders.add(files.root)
+    return f"{files.root}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
