@@ -102,6 +102,14 @@ def form_elements(tables):
             yield d.load_id, position, *Field(definition, None).described
 
 
+def deploy_staging_layer(tables):
+    fields = Counter(field.sqlized_tenant for field in tables.awards.catalog)
+    for d in tables.awards.current:
+        status = None if d["statusName"] is None else sqlize(d["statusName"])
+        unanswered = compact([at for at, element in d.elements if element.get("answer") is None])
+        yield d.id, d.schema, fields[d.sqlized_tenant], status, quoted(d["projectTitle"]), unanswered
+
+
 def rows_below(holder, path=(), ids=()):
     """Every subform row inside a document or row, with the indexes and ids that lead to it."""
     for position, element in elements_of(holder):

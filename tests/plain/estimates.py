@@ -7,7 +7,7 @@ from datetime import date, datetime
 from statistics import fmean
 
 from tests.plain.fields import cells_of
-from tests.plain.terms import compact, grouped, id_of, present, sqlize
+from tests.plain.terms import Build, compact, grouped, id_of, present, sqlize
 
 LEARN_BEFORE = datetime(2024, 1, 1)
 
@@ -98,10 +98,13 @@ def estimate_award_amounts(tables, rows):
     return ratio
 
 
-def match_fields_across_tenants(tables, rows):
-    assert (
-        sorted(row[:2] for row in rows) == sorted((f.schema, f.name) for f in tables.awards.fields)
-    )
+def match_migrated_fields(tables, rows):
+    match_fields_across_tenants(tables, rows, Build(tables["migrated_award_versions"]).fields)
+
+
+def match_fields_across_tenants(tables, rows, more=()):
+    fields = *tables.awards.fields, *more
+    assert sorted(row[:2] for row in rows) == sorted((f.schema, f.name) for f in fields)
     for group_id, members in grouped(rows, lambda row: row[5]).items():
         assert group_id == min(f"{row[0]}.{row[1]}" for row in members)
         assert {row[7:] for row in members} == {(len(members), len({row[0] for row in members}))}

@@ -12,7 +12,9 @@ from tests.plain.terms import (
     id_of,
     items,
     newest,
+    order,
     present,
+    read,
     sha,
     sqlize,
     text,
@@ -68,23 +70,30 @@ def cross_tenant_fact(tables):
 
 
 def publish_subform_tables(tables):
-    keys = "row_key parent_row_key award_key award_id row_path row_depth row_index".split()
-    found = defaultdict(list)
-    for d in tables.awards.modelled:
-        for row, _, ids in rows_below(d.body):
-            found[d.schema, f"sub_award_{sqlize(ids[-1]).lower()}"].append((d, row))
-    for table, rows in found.items():
-        uses = (
-            (definition_of(d.tenant, e), d.updated) for d, row in rows for _, e in elements_of(row)
-        )
+    build, found = tables.awards, defaultdict(list)
+    for d in build.documents:
+        for row, _, ids in rows_below(d.body) if d.schema in build.layouts else ():
+            found[d.schema, ids].append((d, [element for _, element in elements_of(row)]))
+    for (schema, ids), rows in found.items():
+        uses = [(d, e) for d, row in rows for e in row if e.get("type") != "subform"]
         definitions = [
-            Field(definition, max(present(time for _, time in times), default=None))
-            for definition, times in grouped(uses, lambda use: use[0]).items()
+            Field(definition, max(present(d.updated for d, _ in own), default=None))
+            for definition, own in grouped(uses, lambda use: definition_of(use[0].tenant, use[1])).items()
         ]
-        fields = list(map(newest, grouped(definitions, lambda field: field.name).values()))
-        names = keys + [field.name.lower() for field in fields]
-        columns = [f for f in fields if f.type != "subform" and names.count(f.name.lower()) == 1]
-        yield *table, len(rows), len(keys) + len(columns)
+        types = {key: newest(own).column_type for key, own in grouped(definitions, lambda f: f.id).items()}
+        current = [row for d, row in rows if d is build.by_id[d.id][-1]]
+        unplaced = sum(not _is_placed(e, row, types) for row in current for e in row)
+        name = "sub_award_" + "__".join(map(sqlize, ids)).lower()
+        yield schema, name, len(current), 7 + len(types), unplaced
+
+
+def _is_placed(element, row, types):
+    answer = element.get("answer")
+    if answer is None or element.get("type") == "subform":
+        return answer is None or isinstance(answer, list)
+    rivals = [e.get("answer") for e in row if id_of(e) == id_of(element) and e.get("type") != "subform"]
+    is_greatest = order(answer) == max(map(order, present(rivals)))
+    return is_greatest and read(answer, types[id_of(element)]) is not None
 
 
 def award_history_scd2(tables):

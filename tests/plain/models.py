@@ -1,6 +1,19 @@
 """Expected rows of the jobs that build and repair tenant models."""
 
-from tests.plain.terms import as_json, present, read, schema_of, sha, show, sqlize, text
+from tests.plain.terms import (
+    as_json,
+    compact,
+    grouped,
+    id_of,
+    present,
+    read,
+    schema_of,
+    sha,
+    show,
+    sqlize,
+    text,
+    total,
+)
 
 
 def pieces(cell):
@@ -47,6 +60,69 @@ def resume_tenant_models(tables):
     return [(*key, sha(d.id), d.updated, d.status) for key, d in _stored_rows(tables).items()]
 
 
+def serve_tenant_models(tables):
+    live, ever, rows = {}, {}, {}
+    for run, build in enumerate((tables.early, tables.awards), start=1):
+        for schema, fields in build.layouts.items():
+            live[schema], ever[schema] = fields, ever.get(schema, []) + fields
+            sponsors = [field for field in fields if field.name == "Sponsor"]
+            rows.setdefault(schema, {}).update(
+                (d.id, (d.updated, any(d.cell(field) is not None for field in sponsors)))
+                for d in build.by_schema[schema]
+            )
+        for schema, fields in live.items():
+            columns = {field.name for field in ever[schema]}
+            bridges = {field.name for field in ever[schema] if field.bridge}
+            shape = 15 + len(columns), len(bridges), 15 + len(fields), len(rows[schema])
+            last = max(present(updated for updated, _ in rows[schema].values()), default=None)
+            is_live = any(field.name == "Sponsor" for field in fields)
+            yield run, schema, *shape, last, is_live * sum(has for _, has in rows[schema].values())
+
+
+def publish_lookup_stars(tables):
+    sponsors = {row["sponsor_id"]: row["sponsor_name"] for row in tables["sponsors"]}
+    units = grouped(tables["org_units"], lambda row: row["tenant_id"])
+    uses = [
+        ((d.tenant, field.lookup, id_of(item)), item, (d.schema, d.id, field.name, position))
+        for d, field in tables.awards.bridge_cells
+        for position, item in enumerate(d.cell(field) if type(d.cell(field)) is list else [d.cell(field)])
+        if field.lookup and item is not None
+    ]
+    for (tenant, lookup, reference), own in grouped(uses, lambda use: use[0]).items():
+        own_units = {row["unit_id"]: row["unit_name"] for row in units[tenant]}
+        records = {"sponsor": sponsors, "unit": own_units}.get(lookup, {})
+        names = present(text(item.get("name")) for _, item, _ in own if reference is not None)
+        name = max(present([records.get(reference)]) or names, default=None)
+        key = sha(compact([tenant, lookup, reference]))
+        yield from ((*place, lookup, reference, key, reference in records, name) for *_, place in own)
+
+
+def reconcile_tenant_models(tables):
+    build = tables.awards
+
+    def fate(d):
+        higher = build.by_id[d.id][build.by_id[d.id].index(d) + 1 :]
+        fates = {
+            "superseded": any(other.tenant == d.tenant for other in higher),
+            "other_tenant": higher,
+            "tenant_refused": build.refusal(d.tenant),
+            "no_elements": not d.elements,
+            "published": True,
+        }
+        return d.tenant, next(filter(fates.get, fates))
+
+    if rejected := len(build.deliveries) - len(build.documents):
+        yield None, "rejected", rejected, 0, None, None, None, None
+    for key, own in grouped(build.documents, fate).items():
+        stored = None, None, None
+        if key[1] == "published":
+            cells = [(f, d.cell(f)) for d in own for f in build.layouts[d.schema]]
+            amounts = (cell for f, cell in cells if (f.name, f.column_type) == ("total_amount", "number"))
+            stored = len(own), len(present(cell for _, cell in cells)), total(amounts)
+        answers = sum(len(present(d.answers.values())) for d in own)
+        yield *key, len(own), answers, total(d.amount for d in own), *stored
+
+
 def provision_tenants(tables):
     schemas = {row["schema_name"] for row in tables["warehouse_schemas"]}
     stored = {(row["table_schema"], row["table_name"]) for row in tables["warehouse_columns"]}
@@ -104,6 +180,8 @@ def publish_facts(tables):
         fields = sorted(tables.awards.layouts[row.schema], key=lambda field: not field.bridge)
         for position, field in enumerate(fields, start=16):
             name = f"{field.name}_group_key" if field.bridge else field.name
+            if not field.bridge and name.lower() in {f"{f.name.lower()}_group_key" for f in fields if f.bridge}:
+                name += "__answer"
             value = sha(row.tenant, row.id, field.name) if field.bridge else row.shown(field)
             yield row.schema, sha(row.id), position, name, field.header or None, value
 

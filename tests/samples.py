@@ -19,6 +19,7 @@ DELIVERY = {"load_id": pa.int64(), "sender": TEXT, "loaded_at": TIME, "raw": TEX
 COLUMNS = {
     "award_versions": DELIVERY,
     "proposal_versions": DELIVERY,
+    "migrated_award_versions": DELIVERY,
     "warehouse_schemas": {"schema_name": TEXT, "created_at": TIME},
     "warehouse_columns": {
         "table_schema": TEXT,
@@ -336,6 +337,18 @@ class _Sampler:
         return rows + self.random.choices(rows, k=25)
 
 
+def _respelled_numbers() -> list[tuple]:
+    """Two versions of one award, whose numeric ids are written plainly and with an exponent."""
+
+    def version(number: int, thousand: str, twenty: str) -> str:
+        records = [{"id": twenty, "name": thousand, "effort": 60}, {"id": 20}]
+        form = element(thousand, "1e3,"), element("Sponsor", records, "select", lookupType="sponsor")
+        printed = award("north-u", thousand, number, *form, projectNumber="<<1.5e10>>")
+        return re.sub('"<<(.*?)>>"', r"\1", printed)
+
+    return delivered(version(0, "<<1000>>", "<<20>>"), version(1, "<<1e3>>", "<<2E+1>>"), first_id=5000)
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """A few hundred deliveries and their lookup tables, with every kind of oddity mixed in."""
     sampler = _Sampler(seed)
@@ -375,7 +388,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     parents = [None, *range(9), 11, 12, 10, 12, 14, 99, 3, 16, 17, 17, None, 20, 20, 22]
     return {
-        "award_versions": sampler.deliveries("award", 70),
+        "award_versions": sampler.deliveries("award", 70) + _respelled_numbers(),
+        "migrated_award_versions": delivered(award("moved-u", "A1", 0, element("funder", {"id": 1}))),
         "proposal_versions": sampler.deliveries("proposal", 45),
         "warehouse_schemas": [(name, None) for name in [*schemas, "ANALYTICS_GONE_U"]],
         "warehouse_columns": [

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import tomllib
 from collections import Counter
 from collections.abc import Iterable
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from formloom.sources.warehouse import Namespace
 from tests.plain import documents, estimates, fields, history, marts, models, portfolio, raw_store
 from tests.plain.terms import Tables
 
 _EXACT = (documents, fields, history, marts, models, portfolio, raw_store)
+_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
@@ -40,6 +44,12 @@ def assert_same_rows(
     )
 
 
+def assert_job_columns(name: str, dtypes: list[tuple[str, str]]) -> None:
+    """Check the names, types and order of a job's columns."""
+    expected = StructType.fromDDL(_COLUMNS[name])
+    assert dtypes == [(column.name, column.dataType.simpleString()) for column in expected]
+
+
 def assert_job_result(name: str, result: DataFrame | Iterable[tuple], tables: Tables) -> None:
     """Check a job's result against the brute-force function of the same name."""
     if hasattr(estimates, name):

@@ -12,7 +12,7 @@ from formloom.jobs.registry import JOBS
 from formloom.sources.tables import SCHEMAS
 from tests.plain.terms import Tables
 from tests.samples import write_tables
-from tests.support import assert_job_result, assert_same_rows, rows_of
+from tests.support import assert_job_columns, assert_job_result, assert_same_rows, rows_of
 
 
 def run_ahead(request, spark, folder):
@@ -20,7 +20,7 @@ def run_ahead(request, spark, folder):
 
     def run(name):
         result = JOBS[name](spark, str(folder))
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -39,7 +39,8 @@ def on_given_tables(request, spark, data_root):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_agrees_with_brute_force_on_awkward_input(on_awkward_input, awkward, name):
-    _, rows = on_awkward_input[name].result()
+    columns, rows = on_awkward_input[name].result()
+    assert_job_columns(name, columns)
     assert rows
     assert_job_result(name, rows, awkward)
 
@@ -51,7 +52,7 @@ def test_job_agrees_with_its_sql(on_given_tables, data_root, name):
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_root}/sf0.001/{table}.parquet'")
         expected = database.execute(sql.statement(name))
-        assert columns == [column[0] for column in expected.description]
+        assert list(dict(columns)) == [column[0] for column in expected.description]
         assert_same_rows(rows, expected.fetchall())
 
 
@@ -72,9 +73,14 @@ def test_staging_views_are_queried_by_name_for_any_product(spark, awkward):
         "award_lineage",
         "collaboration_groups",
         "cross_tenant_fact",
+        "deploy_staging_layer",
         "funding_rollup",
+        "match_fields_across_tenants",
         "publish_facts",
+        "publish_lookup_stars",
         "publish_subform_tables",
+        "reconcile_tenant_models",
+        "serve_tenant_models",
         "tenant_wide_awards",
     ],
 )

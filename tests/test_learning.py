@@ -1,13 +1,15 @@
 """Held-out quality of the models, and the grouping of fields by meaning."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.ml import PipelineModel
 
 from formloom import Model, parse_documents
-from formloom.jobs import portfolio
+from formloom.jobs import fields, portfolio
 from formloom.reports.matching import match_fields
 from tests.plain import estimates
-from tests.plain.terms import Tables, grouped
+from tests.plain.terms import Tables, grouped, sqlize
 from tests.samples import award, delivered, element, write_tables
 from tests.support import rows_of
 
@@ -51,7 +53,82 @@ def test_models_with_one_example_to_learn_from(spark, tmp_path):
     assert portfolio.estimate_award_amounts(spark, folder).first().estimate == pytest.approx(80)
 
 
-def test_fields_are_grouped_by_name_label_or_codes_if_their_answers_agree(raw):
+def test_every_sponsor_counts_in_whatever_order(spark, tmp_path):
+    def sponsored(name, *ids, amount=None):
+        form = element("Sponsor", [{"id": one} for one in ids]), element("total-amount", amount)
+        return award("t", name, 1, *form, createDate="2023-01-01")
+
+    texts = [sponsored(f"{s}{n}", s, amount=a) for s, a in (("F", 9000), ("S", 90)) for n in range(9)]
+    texts += [sponsored(ids, *ids) for ids in ("FS", "SF", "FG")]
+    sponsors = [("F", None, "federal"), ("G", None, "federal"), ("S", None, "state")]
+    folder = write_tables(tmp_path, award_versions=delivered(*texts), sponsors=sponsors)
+    guess = {row[0]: row[-1] for row in rows_of(portfolio.estimate_award_amounts(spark, folder))}
+    assert guess["FS"] == guess["SF"] < guess["FG"] / 2
+
+
+def shared_groups(matches):
+    groups = grouped(matches.collect(), lambda row: row.group_id).values()
+    return sorted(sorted(row.sqlized_id for row in rows) for rows in groups if len(rows) > 1)
+
+
+def test_reworded_labels_match_if_long_pick_lists_overlap(raw):
+    codes = [f"{a}{b}land" for a in "bcdfghjk" for b in "aeiouy"]
+    forms = {
+        "a": [("country", "Country", codes[:40]), ("origin", "Country of the partner", codes)],
+        "b": [("ctry", "3. Country of the project", codes[10:]), ("site", "Field site", codes)],
+        "c": [("music", "Country music", ["Yodel", "Banjo"])],
+    }
+    texts = [
+        award(
+            tenant,
+            f"{tenant}{at}",
+            1,
+            *(element(name, own[at % len(own)], columnHeader=label) for name, label, own in form),
+        )
+        for tenant, form in forms.items()
+        for at in range(len(codes))
+    ]
+    matches = match_fields(Model(parse_documents(raw(delivered(*texts)))))
+    assert shared_groups(matches) == [["country", "ctry"]]
+
+
+# The element ids of the given tables that are known to mean the same.
+SYNONYMS = [
+    "total-amount|award total|obligated_amt|funds granted",
+    "start|begin_dt|project start|effective from",
+    "end date|expiry_dt|project end|effective until",
+    "Sponsor|funder|funding agency|grantor_ref",
+    "Prime sponsor|prime sponsor|originating funder|flow-through|prime_src",
+    "Admin unit|home dept|managing unit|org_code",
+    "research-team|personnel|investigators|project staff",
+    "activity type|purpose|kind of work|act_cd",
+    "abstract|summary|project description|synopsis",
+    "keywords|topics|subject terms|tags",
+    "cost.share|matching funds|cs_flag|own contribution",
+    "instrument type|agreement kind|mechanism|vehicle",
+    "terms & conditions|special conditions|award terms|tc_list",
+    "reporting requirements|deliverables|required reports|rpt_list",
+    "F&A rate (%)|f&a rate %|idc_pct|overhead|indirect rate",
+    "income-type|Income type |billing basis|payment method|revenue kind",
+]
+
+
+def test_precision_and_recall_of_differently_named_pairs(spark, data_root):
+    meaning = {sqlize(name): names for names in SYNONYMS for name in names.split("|")}
+    rows = fields.match_migrated_fields(spark, str(data_root / "sf0.01")).collect()
+    pairs = [
+        (meaning.get(a.sqlized_id) == meaning.get(b.sqlized_id), a.group_id == b.group_id)
+        for a, b in combinations(rows, 2)
+        if a.sqlized_id != b.sqlized_id and {a.sqlized_id, b.sqlized_id} & meaning.keys()
+    ]
+    right, false, missed = map(pairs.count, [(True, True), (False, True), (True, False)])
+    print(f"precision {right / (right + false):.3f}, recall {right / (right + missed):.3f}")
+    assert right / (right + false) >= 0.95 and right / (right + missed) >= 0.85
+    groups = grouped(rows, lambda row: row.sqlized_id)
+    assert groups["terms_conditions"][0].group_id != groups["reporting_requirements"][0].group_id
+
+
+def test_fields_are_grouped_by_name_or_label_if_their_answers_agree_and_never_by_codes(raw):
     campuses, flags = ["Main", "North", "Online"], ["yes", "no", "no"]
     forms = {
         "a": [
@@ -86,15 +163,7 @@ def test_fields_are_grouped_by_name_label_or_codes_if_their_answers_agree(raw):
         for tenant, form in forms.items()
         for at in range(9)
     ]
-    groups = grouped(
-        match_fields(Model(parse_documents(raw(delivered(*texts))))).collect(),
-        lambda row: row.group_id,
-    )
-    shared = sorted(
-        sorted(row.sqlized_id for row in rows) for rows in groups.values() if len(rows) > 1
-    )
-    assert shared == [
+    assert shared_groups(match_fields(Model(parse_documents(raw(delivered(*texts)))))) == [
         ["F_A_rate_", "f_a_rate_", "q17"],
-        ["campus", "site"],
         ["center_of_cost", "costCenters"],
     ]

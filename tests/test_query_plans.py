@@ -3,12 +3,15 @@
 All documents here, the broken ones too, are made up for the tests.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from formloom import Model, build_models
+from formloom import Model, build_models, parse_documents
 from formloom.jobs.inputs import documents
 from formloom.jobs.registry import JOBS
+from formloom.operators.versions import along_versions, versions
 from formloom.session import fill_in
 from formloom.sources.scratch import BROADCAST_LIMIT_SETTING, as_lookup
 from tests.samples import award, delivered, element
@@ -60,6 +63,21 @@ def test_the_pivot_adds_no_shuffle_to_the_ranking(spark, awkward, plan_of):
     assert "row_number(), 1, Partial" in plan
 
 
+def test_the_key_audit_shuffles_its_keys_once(spark, awkward, plan_of):
+    plan = plan_of(JOBS["key_audit"](spark, awkward.folder))
+    assert len(re.findall(r"hashpartitioning\(.*\bkey#", plan)) == 1
+    assert "Expand" not in plan and "SortMergeJoin" not in plan
+
+
+def test_padded_quoted_versions_spread_over_many_blocks(raw):
+    history = parse_documents(raw(delivered(*(award("t", "A", f"{n:012}") for n in range(20_000)))))
+    ranked = versions(history)
+    sizes = [row["count"] for row in ranked.groupBy("version_block").count().collect()]
+    assert len(sizes) > 40 and max(sizes) < 2500
+    steps = along_versions().with_previous(ranked, "load_id", "before")
+    assert steps.where("load_id != coalesce(before, 0) + 1").isEmpty()
+
+
 def test_a_job_reads_and_extracts_only_what_it_uses(spark, awkward, plan_of):
     plan = plan_of(JOBS["stg_tenants"](spark, awkward.folder))
     assert "ReadSchema: struct<raw:string>" in plan
