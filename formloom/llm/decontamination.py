@@ -11,7 +11,7 @@ from formloom.sources.scratch import scratch_table, staging_folder
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """As phrases, every ``window`` consecutive words of each item, or all words of a shorter one."""
+    """As phrases: every ``window`` consecutive words of an item, or all words of a shorter one."""
 
     def windows(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window, F.lit(0)))

@@ -59,7 +59,8 @@ class GrayIndex:
             depth, queries, nodes, distances = stack.pop()
             level = self._levels[depth]
             differing = self._codes[queries] ^ level.patterns.take(nodes, mode="clip")
-            distances = distances + np.bitwise_count(differing & level.masks.take(nodes, mode="clip"))
+            differing &= level.masks.take(nodes, mode="clip")
+            distances = distances + np.bitwise_count(differing)
             near = np.flatnonzero((distances <= radius) & (nodes * level.span < queries))
             if level.span == 1:
                 yield self._order[queries[near]], self._order[nodes[near]]

@@ -148,7 +148,8 @@ class Outline:
             return
         parent, in_article = self._open, self._open_tags["article"] > 0
         step, furniture = _describe(tag, attributes, in_article)
-        self._open = Element(tag, step, furniture, parent, parent.nearest_box(), parent.nearest_block())
+        box, block = parent.nearest_box(), parent.nearest_block()
+        self._open = Element(tag, step, furniture, parent, box, block)
         self._open_tags[tag] += 1
         self._elements.append(self._open)
         if tag == "main" or (tag == "h1" and in_article):

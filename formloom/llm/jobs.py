@@ -119,8 +119,8 @@ def recurrent_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).select(
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

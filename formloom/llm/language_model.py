@@ -169,7 +169,8 @@ def train_language_model(
     counted = map_batches(texts, _count_words, "word binary, ending int, n long")
     word_counts = scratch_table(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")))
     tokens, distinct = np.zeros((2, ENDINGS), np.int64)
-    for ending, total, words in word_counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+    by_ending = word_counts.groupBy("ending").agg(F.sum("n"), F.count("*"))
+    for ending, total, words in by_ending.collect():
         tokens[ending], distinct[ending] = total, words
     ends = texts.count()
     vocabulary = _vocabulary(word_counts, tokens + distinct, ends, network_words, listed_words)

@@ -55,8 +55,8 @@ def article_of(html: str, winners: list[str]) -> str:
 def _extract(batches: Batches) -> Batches:
     for batch in batches:
         pages = zip(batch["html"], batch["paths"].to_pylist(), strict=True)
-        texts = pa.array([article_of(html.as_py(), paths or []) for html, paths in pages], pa.string())
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
+        texts = [article_of(html.as_py(), paths or []) for html, paths in pages]
+        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def extract_main_text(pages: DataFrame, max_paths: int = 4, min_support: float = 0.1) -> DataFrame:

@@ -13,7 +13,9 @@ from formloom.llm.arrays import flat_bytes, run_offsets
 PARCELS = "share long, records binary, content binary"
 
 
-def wrap(shares: np.ndarray, records: np.ndarray, contents: pa.Array | None = None) -> pa.RecordBatch:
+def wrap(
+    shares: np.ndarray, records: np.ndarray, contents: pa.Array | None = None
+) -> pa.RecordBatch:
     """One row for each of the ``shares`` that ``records`` go to, with their byte ``contents``."""
     order = np.argsort(shares)
     shares, compress = shares[order], ZstdCompressor(level=1).compress

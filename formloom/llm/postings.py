@@ -44,7 +44,7 @@ class Postings:
         self._keys = np.concatenate([[-_FAR], sums[1:] + np.repeat(bases, self._counts), [_FAR]])
 
     def _nearest(self, terms: np.ndarray, positions: np.ndarray, direction: int) -> np.ndarray:
-        """Where each term next stands from a position on, in either direction; far off if nowhere."""
+        """Where each term next stands from a position on, up or down; far off if nowhere."""
         keys = (terms << 32) + positions
         if direction > 0:
             return self._keys[np.searchsorted(self._keys, keys)] - (terms << 32)
@@ -63,7 +63,8 @@ class Postings:
         by_rarity = np.zeros(len(terms), np.int64)
         by_rarity[slots] = slots[np.lexsort((counts[slots], arrays.owners_of(lengths[possible])))]
         for part in arrays.slices_by_weight(counts[by_rarity[offsets[possible]]], 1 << 19):
-            phrases, slots, positions = self._intersect(terms, offsets, by_rarity, possible[part], slop)
+            some = possible[part]
+            phrases, slots, positions = self._intersect(terms, offsets, by_rarity, some, slop)
             if slop == 0:
                 starts = positions - (slots - offsets[phrases])
                 yield Matches(phrases, starts, starts + lengths[phrases])
@@ -109,7 +110,9 @@ class Postings:
         first, last = offsets[phrases], offsets[phrases + 1] - 1
         alive = np.ones(len(phrases), bool)
 
-        def walk(slots: np.ndarray, positions: np.ndarray, goal: np.ndarray, step: int) -> np.ndarray:
+        def walk(
+            slots: np.ndarray, positions: np.ndarray, goal: np.ndarray, step: int
+        ) -> np.ndarray:
             slots, positions = slots.copy(), positions.copy()
             while len(moving := np.flatnonzero(alive & (slots != goal))):
                 slots[moving] += step

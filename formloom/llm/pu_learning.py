@@ -61,15 +61,16 @@ def fit_ranker(positive: np.ndarray, unlabelled: np.ndarray, penalty: float) ->
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
-    """The share of positives among the unlabelled, from histograms of a ranker's scores, best first.
+    """The share of positives among the unlabelled, from histograms of scores, best bin first.
 
     Above any threshold, the share of unlabelled rows is at least the prior times the share of
     positives, and equal to it where no negative is left. Best-bin estimation (Garg et al., 2021)
     takes the ratio at the threshold where its upper confidence bound is least.
     """
     n_positive, n_unlabelled = positive_counts.sum(), unlabelled_counts.sum()
-    positive, unlabelled = positive_counts.cumsum(), unlabelled_counts.cumsum()
-    positive, unlabelled = positive[positive > 0] / n_positive, unlabelled[positive > 0] / n_unlabelled
+    reached = positive_counts.cumsum() > 0
+    positive = positive_counts.cumsum()[reached] / n_positive
+    unlabelled = unlabelled_counts.cumsum()[reached] / n_unlabelled
     uncertainty = np.sqrt(2 / n_positive) + np.sqrt(2 / n_unlabelled)
     best = np.argmin((unlabelled + uncertainty) / positive)
     return min(1.0, float(unlabelled[best] / positive[best]))

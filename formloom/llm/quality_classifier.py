@@ -59,7 +59,9 @@ def _probability(model: np.ndarray) -> Column:
 
 def _class_prior(rows: DataFrame, positive: _Sample, unlabelled: _Sample) -> float:
     """Estimated over all documents, each scored by a ranker fitted on the other half of them."""
-    rankers = [fit_ranker(positive.outside(n), unlabelled.outside(n), _RANKER_PENALTY) for n in (0, 1)]
+    rankers = [
+        fit_ranker(positive.outside(n), unlabelled.outside(n), _RANKER_PENALTY) for n in (0, 1)
+    ]
     score = F.when(F.col("half") == 0, _probability(rankers[0])).otherwise(_probability(rankers[1]))
     histogram = (
         rows.groupBy(F.floor(score * _SCORE_BINS).alias("bin"))
@@ -85,9 +87,9 @@ def score_quality(
     unlabelled documents, drawn by a hash of their id. Only the text enters a score.
 
     Null and empty texts get one score, as do equal texts. If no document is trusted, every score is
-    0.5 and the prior null. Null, repeated and unknown trusted ids do no harm. Rows without an id are
-    ignored, rows that share one count once, other columns are not read, and an empty table gives
-    no rows.
+    0.5 and the prior null. Null, repeated and unknown trusted ids do no harm. Rows without an id
+    are ignored, rows that share one count once, other columns are not read, and an empty table
+    gives no rows.
     """
     schema = "doc_id long, features array<float>"
     features = scratch_table(map_batches(texts_of(documents), _describe_partition, schema))

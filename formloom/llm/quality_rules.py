@@ -103,9 +103,8 @@ def _bucket_weights(texts: DataFrame, trusted: DataFrame, buckets: int) -> DataF
     target n-grams per bucket. A bucket that is too rare to judge then weighs next to nothing.
     """
     ngrams = _ngram_buckets(mark_listed(texts, trusted, "trusted"), "trusted", buckets)
-    counts = scratch_table(
-        ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
-    )
+    totals = F.count("*").alias("raw"), F.count_if("trusted").alias("target")
+    counts = scratch_table(ngrams.groupBy("bucket").agg(*totals))
     n_raw, n_target = counts.agg(F.sum("raw"), F.sum("target")).first()
     expected = F.col("raw") * (n_target / n_raw if n_raw else 0.0)
     ratio = (F.col("target") + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)
@@ -119,10 +118,10 @@ def apply_quality_rules(
     """Per document: its counts, ``base_failed``, its ``log_ratio`` and whether it is ``kept``.
 
     A text fails the base rules if it has under ten words, or if over a fifth of them lie in
-    repeated windows of five. ``log_ratio`` is the mean, over its hashed words and word pairs, of the
-    natural log of their probability among the documents whose ``doc_id`` is ``trusted`` to that in
-    the whole corpus (as in Xie et al., "Data selection via importance resampling", 2023). A text is
-    kept if it passes the base rules and its ratio is at least ``threshold``; nothing is sampled.
+    repeated windows of five. ``log_ratio`` is the mean, over its hashed words and word pairs, of
+    the natural log of their probability among the documents whose ``doc_id`` is ``trusted`` to that
+    in the whole corpus (as in Xie et al., "Data selection via importance resampling", 2023). A text
+    is kept if it passes the base rules and its ratio is at least ``threshold``; nothing is sampled.
     The default is a little below zero, where the ratio of a good text lies in a mostly good corpus.
     The table of weights is broadcast, and has at most ``buckets`` rows.
 

@@ -59,7 +59,7 @@ def _finer_masks(mask: Column, parts: int) -> Column:
 
 
 def _deal_into_groups(prints: DataFrame, max_distance: int, limit: int) -> DataFrame:
-    """Copies of distinct fingerprints such that any close two share a ``group`` of at most ``limit``.
+    """Deal distinct fingerprints so that any close two share a ``group`` of at most ``limit``.
 
     A group holds the fingerprints that agree on the bits of a mask. One that is too large is dealt
     again by the bits on which its members may still differ, which loses no pair either.
@@ -98,7 +98,8 @@ def _least_linked(distinct: DataFrame, max_distance: int, cell_size: int) -> Dat
     dealt = _deal_into_groups(distinct.select("fingerprint", "first_doc"), max_distance, cell_size)
     cells = dealt.select("fingerprint", "first_doc", F.pmod("group", F.lit(n_cells)).alias("cell"))
     link = partial(_link_cell, max_distance=max_distance)
-    components = scratch_table(connected_components(map_groups(cells, "cell", link, "a long, b long")))
+    forests = map_groups(cells, "cell", link, "a long, b long")
+    components = scratch_table(connected_components(forests))
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     return components.join(as_lookup(least), "component").selectExpr("node AS first_doc", "least")
 
@@ -124,7 +125,8 @@ def group_near_duplicates(
     if not 0 <= max_distance < math.log2(cell_size):
         raise ValueError("max_distance must not be negative, and cell_size above 2 ** max_distance")
     compute = partial(_fingerprint_partition, shingle_words=shingle_words, seed=seed)
-    prints = scratch_table(map_batches(texts_of(documents), compute, "doc_id long, fingerprint long"))
+    schema = "doc_id long, fingerprint long"
+    prints = scratch_table(map_batches(texts_of(documents), compute, schema))
     distinct = scratch_table(
         prints.groupBy("fingerprint").agg(
             F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")

@@ -1,8 +1,8 @@
 """Cutting texts so that equal windows of bytes can be brought together without shuffling them all.
 
-The *anchor* of a window is the least hash of the shorter strings inside it (its minimizer), so equal
-windows have equal anchors wherever they stand. Consecutive windows mostly share their anchor, and
-such a run of windows is a *stretch*.
+The *anchor* of a window is the least hash of the shorter strings inside it (its minimizer), so
+equal windows have equal anchors wherever they stand. Consecutive windows mostly share their anchor,
+and such a run of windows is a *stretch*.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def _anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def earliest(doc_ids: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """For each row, the least of the ``doc_ids`` in its class, which is a number below the count."""
+    """For each row, the least of the ``doc_ids`` in its class: a number below the row count."""
     least = np.full(len(doc_ids), np.iinfo(np.int64).max)
     np.minimum.at(least, classes, np.ascontiguousarray(doc_ids))
     return least[classes]

@@ -166,15 +166,10 @@ def _find_repeats(share: pa.Table, length: int) -> Batches:
 
 def _merge_touching(spans: Column) -> Column:
     """Maximal runs of sorted spans, none of which lies inside another."""
-    opening = F.filter(
-        spans, lambda span, i: span["start"] > F.coalesce(F.get(spans, i - 1)["end"], F.lit(-1))
-    )
-    closing = F.filter(
-        spans, lambda span, i: (i == F.size(spans) - 1) | (span["end"] < F.get(spans, i + 1)["start"])
-    )
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
-    )
+    starts, ends, last = spans["start"], spans["end"], F.size(spans) - 1
+    opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(spans, i - 1)["end"]))
+    closing = F.filter(ends, lambda end, i: (i == last) | (end < F.get(spans, i + 1)["start"]))
+    return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
 
 def _with_spans(texts: DataFrame, length: int, share_bytes: int) -> DataFrame:
@@ -231,7 +226,7 @@ def find_repeats(
 def cut_repeats(
     documents: DataFrame, length: int = 50, share_bytes: int = 16 * MEGABYTE
 ) -> DataFrame:
-    """The documents with all their columns, and the spans of :func:`find_repeats` cut from ``text``.
+    """The documents with all their columns, and the spans of :func:`find_repeats` cut out.
 
     A character goes whole if any of its bytes does, so texts stay valid. A document that is cut
     down to nothing is dropped; one that came empty or null stays as it came.

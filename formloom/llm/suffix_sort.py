@@ -45,7 +45,8 @@ def _multikey_quicksort(
 
         order = np.concatenate([less, equal, greater])
         sizes = np.concatenate([n_less, n_equal, sizes - n_less - n_equal])
-        first_rank = np.concatenate([first_rank, first_rank + n_less, first_rank + n_less + n_equal])
+        pivot_rank = first_rank + n_less
+        first_rank = np.concatenate([first_rank, pivot_rank, pivot_rank + n_equal])
         agreed = np.concatenate([agreed, agreed + SYMBOL_BYTES, agreed])
 
         unsorted = (sizes > 1) & (agreed < depth)
@@ -67,9 +68,9 @@ class BlindTries:
     """One binary Patricia trie for each group of consecutive ``starts``.
 
     An inner node stores only the position of the bit at which its subtrees differ. Of ``n``
-    suffixes, number ``i`` is leaf ``i`` and may add the inner node ``n + i``. The children of a node
-    are in the slots ``2 * node`` and ``2 * node + 1``; a leaf needs none, so a group's root is kept
-    in the first slot of its first member.
+    suffixes, number ``i`` is leaf ``i`` and may add the inner node ``n + i``. The children of a
+    node are in the slots ``2 * node`` and ``2 * node + 1``; a leaf needs none, so a group's root is
+    kept in the first slot of its first member.
     """
 
     def __init__(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int) -> None:
@@ -86,7 +87,7 @@ class BlindTries:
         return (self._text[self._starts[members] + (position >> 3)] >> (7 - (position & 7))) & 1
 
     def _steps(self, members: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Level by level, who passes a node that branches before its ``stop``, and to which slot."""
+        """Level by level, who passes a node that branches before its ``stop``, to which slot."""
         walking, slots = np.arange(len(members)), self._root_slot[members]
         while len(walking):
             nodes = self._slots[slots]

@@ -20,7 +20,9 @@ WORD_BUCKETS = 64
 # Each sign is a kind of its own. Control characters are the kind that is left over.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n")
 _BYTE_KINDS = [*(kind.encode() for kind in (*_KINDS, *string.punctuation)), bytes(range(128, 256))]
-_KIND_OF_BYTE = np.array([[code in kind for kind in _BYTE_KINDS] for code in range(256)], np.float32)
+_KIND_OF_BYTE = np.array(
+    [[code in kind for kind in _BYTE_KINDS] for code in range(256)], np.float32
+)
 
 
 def _byte_counts(texts: pa.Array) -> np.ndarray:

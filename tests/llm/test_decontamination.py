@@ -92,4 +92,5 @@ def test_one_word_in_twenty_is_enough(spark):
 def test_empty_tables(spark, odd_documents, odd_texts, no_documents):
     clean = find_contamination(odd_documents, local_table(spark, [], BENCHMARK))
     assert clean.where("n_hit = 0 AND NOT contaminated").count() == len(odd_texts)
-    assert find_contamination(no_documents, local_table(spark, [(1, "a", "x")], BENCHMARK)).isEmpty()
+    benchmark = local_table(spark, [(1, "a", "x")], BENCHMARK)
+    assert find_contamination(no_documents, benchmark).isEmpty()

@@ -35,7 +35,8 @@ def test_markup_of_one_page(html, text):
 def test_everything_around_and_between_the_article_is_left_out():
     noise = prose(1, 200)
     html = f"""<!DOCTYPE html><html><head><title>{noise}</title><style>p {{}}</style></head>
-        <body class="has-sidebar"><header><h1>{noise}</h1></header><div id="cookie-bar">{noise}</div>
+        <body class="has-sidebar"><header><h1>{noise}</h1></header>
+        <div id="cookie-bar">{noise}</div>
         <div class="post"><h2>Head</h2><p>First <a href="/">link</a> and some more.</p>
           <div class="ad-slot">{noise}</div><form><p>{noise}</p></form><p>Second.</p>
           <section id="comments"><article><p>{noise}</p></article></section></div>

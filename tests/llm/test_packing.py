@@ -55,7 +55,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_o
     texts = ["a b c d e f g", "a b c d e f g h i"]
     pieces = pack_documents(documents_of(spark, enumerate(texts)), 16)
     sequences = assemble_sequences(pieces, 16, pad_id=300).orderBy("n_tokens").collect()
-    assert list(map(ids_in, sequences)) == [ids_of_text(texts[0]), ids_of_text(texts[1]) + [300] * 6]
+    eight, ten = map(ids_of_text, texts)
+    assert list(map(ids_in, sequences)) == [eight, ten + [300] * 6]
     assert [(row.doc_ids, row.offsets) for row in sequences] == [([0], [0]), ([1], [0])]
 
 

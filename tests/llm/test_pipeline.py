@@ -59,7 +59,9 @@ def test_the_sequences_hold_exactly_what_was_kept(spark, folder, ids_of_text):
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_a_stage_takes_odd_rows_and_none(spark, folder, odd_documents, odd_texts, no_documents, name):
+def test_a_stage_takes_odd_rows_and_none(
+    spark, folder, odd_documents, odd_texts, no_documents, name
+):
     stage = dict(corpus_pipeline.STAGES)[name]
     result = stage(spark, odd_documents, folder)
     doc_ids = [row.doc_id for row in result.collect()]
@@ -75,7 +77,8 @@ COLUMNS = {
     ),
     "bit_packed_tokens": "doc_id long, start long, n_tokens long, ids_crc32 long",
     "warc_round_trip": (
-        "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+        "page_id long, payload_bytes long, payload_digest string, record_type string,"
+        " refers_to long"
     ),
     "online_packing": (
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long,"

@@ -85,7 +85,9 @@ def test_rules_and_ratios_agree_with_brute_force(spark):
     texts, trusted = by_id(rows), [23, 26, 83, 83, None]
     result = apply_quality_rules(documents_of(spark, rows), ids_of(spark, trusted), -0.01, 256)
     hashed = {doc_id: list(buckets_of(text, 256)) for doc_id, text in texts.items()}
-    raw, target = (Counter(b for key in keys for b in hashed[key]) for keys in (texts, {23, 26, 83}))
+    raw, target = (
+        Counter(b for key in keys for b in hashed[key]) for keys in (texts, {23, 26, 83})
+    )
     scale = target.total() / raw.total()
     for row, doc_id in zip(sorted(result.collect()), texts, strict=True):
         assert row[:7] == (doc_id, *counts_of(texts[doc_id]))

@@ -70,7 +70,9 @@ def test_the_length_is_exact_and_matches_stay_inside_documents(spark):
 def test_a_hot_phrase_amid_different_bytes_spreads_over_the_shares():
     def largest_share(hot_tags):
         columns = {"doc_id": doc_ids, "text": texts, "tags": [[tag]] * 900, "hot_tags": hot_tags}
-        sent = pa.Table.from_batches(suffix_dedup._send_stretches([pa.record_batch(columns)], 50, 30))
+        sent = pa.Table.from_batches(
+            suffix_dedup._send_stretches([pa.record_batch(columns)], 50, 30)
+        )
         sizes = [len(parcels.unwrap_records(sent[at : at + 1], STRETCH)) for at in range(len(sent))]
         return max(sizes) / sum(sizes)
 

@@ -49,7 +49,8 @@ def test_ids_take_exactly_their_bits(width):
 
 
 def test_the_width_follows_the_greatest_id():
-    assert [bits_needed(n) for n in (0, 1, 31_999, 50_256, 65_535, 65_536)] == [1, 1, 15, 16, 16, 17]
+    widths = {0: 1, 1: 1, 31_999: 15, 50_256: 16, 65_535: 16, 65_536: 17}
+    assert {greatest: bits_needed(greatest) for greatest in widths} == widths
     with pytest.raises(ValueError, match="does not fit"):
         pack_bits(np.array([8], "<u4"), 3)
 
