@@ -119,11 +119,10 @@ def publish_lookup_stars(spark: SparkSession, data_dir: str, store: str | None =
     warehouse = open_warehouse(spark, store)
     layouts = [load.layout for load in load_wide_tables(deliveries(spark, data_dir), warehouse)]
     publish_star_tables(warehouse, layouts, split=None)
-    sponsors = read_table(spark, data_dir, "sponsors").selectExpr(
-        "NULL AS tenant_id", "'sponsor' AS lookup_type", "sponsor_id AS reference", "sponsor_name AS name"
-    )
-    units = read_table(spark, data_dir, "org_units")
-    records = sponsors.union(units.selectExpr("tenant_id", "'unit'", "unit_id", "unit_name"))
+    sponsors, units = (read_table(spark, data_dir, name) for name in ("sponsors", "org_units"))
+    shared = sponsors.selectExpr("NULL", "'sponsor'", "sponsor_id", "sponsor_name")
+    own = units.selectExpr("tenant_id", "'unit'", "unit_id", "unit_name")
+    records = shared.union(own).toDF("tenant_id", "lookup_type", "reference", "name")
     publish_lookups(warehouse, layouts, records)
     return read_lookup_stars(warehouse)
 

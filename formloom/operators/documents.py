@@ -30,7 +30,7 @@ RANK = ("version_key", "update_date", "load_id")
 _MISSING_VERSION = "~"
 
 # Spark would hold a number with an exponent as a double, whose text is not that of the same number
-# written plainly. The rare document that has one is respelled first, so 1e3 is 1000 to every reader.
+# written plainly. The rare document that has one is respelled first: 1e3 is 1000 to every reader.
 _PLAIN_NUMBERS = r"""if(raw RLIKE r'[0-9][eE][-+]?[0-9]+\s*[,\]}]',
     array_join(transform(
         regexp_extract_all(raw, r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.\w]++|.', 0),
@@ -149,7 +149,8 @@ def rejection_reason() -> Column:
 
     brackets = F.regexp_replace("raw", r'(?s)"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++', "")
     too_deep = F.aggregate(F.split(brackets, ""), F.lit(0), follow) > MAX_DEPTH
-    return F.when((F.col("verdict") == "bad_json") & too_deep, "too_deep").otherwise(F.col("verdict"))
+    verdict = F.col("verdict")
+    return F.when((verdict == "bad_json") & too_deep, "too_deep").otherwise(verdict)
 
 
 def is_accepted() -> Column:

@@ -24,7 +24,7 @@ def numeric_block(value: Column) -> Column:
 
 
 def range_block(value: Column, bounds: Column, count: int) -> Column:
-    """Blocks for rows in any order: how many of ``count`` sorted ``bounds`` the value has reached."""
+    """Blocks for rows in any order: how many of ``count`` sorted ``bounds`` a value reaches."""
 
     def advance(reached: Column, step: Column) -> Column:
         bound = F.try_element_at(bounds, reached + step)

@@ -18,8 +18,10 @@ from formloom.sources.warehouse import DELETED, Namespace
 
 CURRENT_DOCUMENTS = "current_documents"
 BRIDGE_CONTENTS = "bridge_contents"
-BRIDGE_FIELDS = "bridge_fields"
-BRIDGE_SOURCES = "bridge_sources"
+
+_FIELDS = "bridge_fields"
+_SOURCES = "bridge_sources"
+_FIELD = ["tenant_schema", "field"]
 
 
 def outranking(
@@ -61,66 +63,86 @@ def merge_current(
     namespace.commit({CURRENT_DOCUMENTS: merged})
 
 
-def _differences(stored: DataFrame, wanted: DataFrame, key: list[str], value: str) -> DataFrame:
-    """The wanted rows whose ``value`` is not the stored one. That of a key which is gone is NULL."""
-    before = stored.select(*key, F.col(value).alias("before"))
-    return wanted.join(before, key, "full").where(f"NOT {value} <=> before").drop("before")
+def _differences(
+    namespace: Namespace, table: str, wanted: DataFrame, key: list[str], value: str
+) -> Measured:
+    """The wanted rows whose ``value`` is not the stored one; it is NULL if the key is gone."""
+    before = namespace.read_or_empty(table, like=wanted).select(*key, F.col(value).alias("before"))
+    paired = wanted.join(before, key, "full")
+    return Measured(paired.where(f"NOT {value} <=> before").drop("before"))
 
 
-def refresh_bridge_contents(model: Model, namespace: Namespace) -> DataFrame:
-    """Bring the stored bridge items in line with a model, and return what changed.
+class _BridgeScope:
+    """What can have changed in the stored bridges.
 
-    The store has one row per distinct item with its number of ``copies``. It also notes the bridge
-    fields and the delivery behind each document. Items are rebuilt and compared only for documents
-    with another delivery and for fields that came, went or are filled from another id.
+    That is the documents with another delivery behind them, and the fields that came, went or are
+    filled from another id.
     """
-    document, field = ["tenant_schema", model.product.id_column], ["tenant_schema", "field"]
-    fields = model.bridges.selectExpr("tenant_schema", "sqlized_id AS field", "id")
-    tenants = model.side(model.bridges.select("sqlized_tenant_id", "tenant_schema").distinct())
-    sources = checkpoint(
-        current(model.documents, model.product)
-        .where("has_elements")
-        .join(tenants, "sqlized_tenant_id")
-        .select(*document, "load_id")
-    )
-    changed_documents, changed_fields = (
-        Measured(_differences(namespace.read_or_empty(table, like=rows), rows, key, value))
-        for table, rows, key, value in (
-            (BRIDGE_SOURCES, sources, document, "load_id"),
-            (BRIDGE_FIELDS, fields, field, "id"),
-        )
-    )
 
-    def of_changed_documents(rows: DataFrame, how: str = "semi") -> DataFrame:
-        return rows.join(changed_documents.side(), document, how)
+    def __init__(self, model: Model, namespace: Namespace) -> None:
+        self._model, self._namespace = model, namespace
+        self.document = ["tenant_schema", model.product.id_column]
+        self.item = [*_FIELD, model.product.id_column, "value"]
+        self.fields = model.bridges.selectExpr("tenant_schema", "sqlized_id AS field", "id")
+        tenants = model.side(model.bridges.select("sqlized_tenant_id", "tenant_schema").distinct())
+        self._sources = checkpoint(
+            current(model.documents, model.product)
+            .where("has_elements")
+            .join(tenants, "sqlized_tenant_id")
+            .select(*self.document, "load_id")
+        )
+        self.saved = _differences(namespace, _SOURCES, self._sources, self.document, "load_id")
+        self._edited = _differences(namespace, _FIELDS, self.fields, _FIELD, "id")
+
+    def _items(self, deliveries: Measured, bridges: DataFrame) -> DataFrame:
+        """The items of some deliveries. Spark moves this choice ahead of parsing."""
+        chosen = self._model.documents.join(deliveries.side(), "load_id", "semi")
+        items = bridge_items(self._model.over(chosen), bridges)
+        return items.selectExpr(*self.item, "1L AS copies")
+
+    def _not_saved_again(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.saved.side(), self.document, "anti")
+
+    def wanted_items(self) -> DataFrame:
+        items = self._items(self.saved, self._model.bridges)
+        if not self._edited.size:
+            return items
+        added = self._model.bridges.join(self._edited.side(), ["tenant_schema", "id"], "semi")
+        affected = self._sources.join(self._model.side(added), "tenant_schema", "semi")
+        others = Measured(self._not_saved_again(affected).select("load_id"))
+        return items.union(self._items(others, added))
+
+    def stored_items(self, like: DataFrame) -> DataFrame:
+        read = partial(self._namespace.read_or_empty, BRIDGE_CONTENTS, like)
+        items = read(self.saved.side().select(self.document))
+        if not self._edited.size:
+            return items
+        return items.unionByName(self._not_saved_again(read(self._edited.side().select(_FIELD))))
 
-    def items(deliveries: Measured, bridges: DataFrame) -> DataFrame:
-        chosen = model.over(model.documents.join(deliveries.side(), "load_id", "semi"))
-        return bridge_items(chosen, bridges).selectExpr(*key, "1L AS copies")
 
-    key = [*field, model.product.id_column, "value"]
-    wanted = items(changed_documents, model.bridges)
-    stored = namespace.read_or_empty(BRIDGE_CONTENTS, wanted, changed_documents.side().select(document))
-    if changed_fields.size:
-        of_fields = namespace.read_or_empty(BRIDGE_CONTENTS, wanted, changed_fields.side().select(field))
-        stored = stored.unionByName(of_changed_documents(of_fields, "anti"))
-        added = model.bridges.join(changed_fields.side(), ["tenant_schema", "id"], "semi")
-        others = of_changed_documents(sources, "anti").join(model.side(added), "tenant_schema", "semi")
-        wanted = wanted.union(items(Measured(others.select("load_id")), added))
+def refresh_bridge_contents(model: Model, namespace: Namespace) -> DataFrame:
+    """Bring the stored bridge items in line with a model, and return what changed.
 
+    The store has one row per distinct item with its number of ``copies``. It also notes the bridge
+    fields and the delivery behind each document, so only what they show to have changed is
+    exploded, shuffled and compared.
+    """
+    scope = _BridgeScope(model, namespace)
+    key, wanted = scope.item, scope.wanted_items()
     difference = checkpoint(
-        stored.selectExpr(*key, "copies AS before", "0L AS after")
+        scope.stored_items(like=wanted)
+        .selectExpr(*key, "copies AS before", "0L AS after")
         .union(wanted.selectExpr(*key, "0L", "copies"))
         .groupBy(*key)
         .agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
         .where("rows_before != rows_after")
     )
     changes = difference.selectExpr(*key, "rows_after AS copies", f"rows_after = 0 AS {DELETED}")
-    moves = changed_documents.rows.withColumn(DELETED, F.isnull("load_id"))
+    saved = scope.saved.rows.withColumn(DELETED, F.isnull("load_id"))
     writes = {
         BRIDGE_CONTENTS: partial(namespace.upserted, BRIDGE_CONTENTS, changes, key),
-        BRIDGE_SOURCES: partial(namespace.upserted, BRIDGE_SOURCES, moves, document),
-        BRIDGE_FIELDS: partial(namespace.written, BRIDGE_FIELDS, fields),
+        _SOURCES: partial(namespace.upserted, _SOURCES, saved, scope.document),
+        _FIELDS: partial(namespace.written, _FIELDS, scope.fields),
     }
     tables = in_parallel(namespace.warehouse.spark, writes.values())
     namespace.commit(dict(zip(writes, tables, strict=True)))

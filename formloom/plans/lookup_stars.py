@@ -32,7 +32,9 @@ from formloom.sources.warehouse import Table, Warehouse
 
 _CELLS = "tenant_id string, {id} string, answer variant, field string"
 _BRIDGE = "field string, group_key string, position int, dimension_key string"
-_DIMENSION = "dimension_key string, lookup_type string, reference string, known boolean, name string"
+_DIMENSION = (
+    "dimension_key string, lookup_type string, reference string, known boolean, name string"
+)
 _RECORD = ("tenant_id", "lookup_type", "reference")
 
 
@@ -94,7 +96,8 @@ def _items(warehouse: Warehouse, layouts: Sequence[Layout], product: Product) ->
 
 
 def _dimensions(items: DataFrame, records: DataFrame) -> DataFrame:
-    mentioned = items.groupBy("dimension", "dimension_key", *_RECORD).agg(F.max("name").alias("name"))
+    greatest_name = F.max("name").alias("name")
+    mentioned = items.groupBy("dimension", "dimension_key", *_RECORD).agg(greatest_name)
     described = records.selectExpr(*_RECORD, "struct(name) AS record")
     shared = described.where("tenant_id IS NULL").drop("tenant_id")
     return (
@@ -131,9 +134,10 @@ def _join_star(
                 by_field[field][namespace.name, product.fact_table] = fact
 
     def fact_keys(field: str) -> DataFrame:
-        keys = [T.StructField(key, T.StringType()) for key in (product.id_column, f"{field}_group_key")]
-        rows = read_named(warehouse, by_field[field], keys)
-        return rows.select("tenant_schema", F.lit(field), *(key.name for key in keys))
+        keys = product.id_column, f"{field}_group_key"
+        columns = [T.StructField(key, T.StringType()) for key in keys]
+        rows = read_named(warehouse, by_field[field], columns)
+        return rows.select("tenant_schema", F.lit(field), *keys)
 
     schema = f"tenant_schema string, field string, {product.id_column} string, group_key string"
     facts = union_all([local_table(warehouse.spark, [], schema), *map(fact_keys, by_field)])
@@ -141,7 +145,9 @@ def _join_star(
     return bridges, star.join(dimensions, ["tenant_schema", "dimension_key"], how)
 
 
-def _require_sound(warehouse: Warehouse, tables: Mapping[TableName, Table], product: Product) -> None:
+def _require_sound(
+    warehouse: Warehouse, tables: Mapping[TableName, Table], product: Product
+) -> None:
     """Fail unless every bridge row has exactly one fact row and one dimension row."""
     bridges, star = _join_star(warehouse, tables, product, "left")
     is_orphan = F.isnull(product.id_column) | F.isnull("lookup_type")
@@ -167,7 +173,8 @@ def publish_lookups(
         return warehouse.write_many(f"lookup_{kind}", rows.hint("rebalance", kind), kind, targets)
 
     bridges = items.select("bridge", *T.StructType.fromDDL(_BRIDGE).names)
-    writes = partial(write, "bridge", bridges), partial(write, "dimension", _dimensions(items, records))
+    dimensions = _dimensions(items, records)
+    writes = partial(write, "bridge", bridges), partial(write, "dimension", dimensions)
     tables = {
         tuple(target.split(".")): table
         for written in in_parallel(warehouse.spark, writes)
@@ -179,7 +186,9 @@ def publish_lookups(
 
 def read_lookup_stars(warehouse: Warehouse, product: Product = AWARD) -> DataFrame:
     """Every published lookup bridge row, with its document's id and its dimension's columns."""
-    tables = {(one.name, name): t for one in warehouse.namespaces() for name, t in one.tables.items()}
+    tables = {
+        (one.name, name): t for one in warehouse.namespaces() for name, t in one.tables.items()
+    }
     _, star = _join_star(warehouse, tables, product, "inner")
     described = ("lookup_type", "reference", "dimension_key", "known", "name")
     return star.select("tenant_schema", product.id_column, "field", "position", *described)

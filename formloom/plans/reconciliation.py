@@ -26,7 +26,7 @@ _STORED = "tenant_id string, fact_rows long, stored_cells long, fact_amount deci
 
 
 def delivery_fates(raw: DataFrame) -> DataFrame:
-    """Per ``load_id``: its ``tenant_id``, its ``fate``, and the ``answers`` and ``amount`` it holds.
+    """Per ``load_id``: ``tenant_id``, its ``fate``, and the ``answers`` and ``amount`` it holds.
 
     The fate is the first of these that applies: ``rejected``; ``superseded`` within its tenant;
     ``other_tenant``, whose document of the same id ranks higher; ``tenant_refused``;
@@ -88,4 +88,5 @@ def reconcile(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         .groupBy("tenant_id")
         .agg(*(F.sum(name).alias(name) for name in nothing.columns[1:]))
     )
-    return expected.join(stored.withColumn("fate", F.lit("published")), ["tenant_id", "fate"], "left")
+    published = stored.withColumn("fate", F.lit("published"))
+    return expected.join(published, ["tenant_id", "fate"], "left")

@@ -1,8 +1,8 @@
 """Typed child tables for subforms, whose answers the wide table only holds as JSON text.
 
-Each tenant gets a table per path of subform ids, such as ``sub_award_budget__parts``, with a row per
-subform row and a column per nested element id of any version. A row points at its document by the
-product's key, and at the row it is nested in, if any, by ``parent_row_key``. Where names would
+Each tenant gets a table per path of subform ids, such as ``sub_award_budget__parts``, with a row
+per subform row and a column per nested element id of any version. A row points at its document by
+the product's key, and at the row it is nested in, if any, by ``parent_row_key``. Where names would
 collide, the one seen first keeps its name and the others get a digest of their ids.
 
 Every nested answer is either in its column or in the quarantine, with one of these reasons:
@@ -33,7 +33,7 @@ from formloom.operators.tenants import tenant_directory
 from formloom.operators.wide import column_for, filled_ids, spread, with_cells
 from formloom.plans.parallel import in_parallel
 from formloom.sources.across import replace_tables, table_sizes, together
-from formloom.sources.scratch import Measured, as_lookup, checkpoint, staging_folder
+from formloom.sources.scratch import Measured, checkpoint, staging_folder
 from formloom.sources.warehouse import Table, Warehouse
 
 # Names a row's destination as <namespace>.<table>.
@@ -96,7 +96,9 @@ def _targets(definitions: DataFrame, tenants: DataFrame, prefix: str) -> DataFra
     )
 
 
-def _columns(definitions: DataFrame, taken: Sequence[str], product: Product) -> dict[str, list[Field]]:
+def _columns(
+    definitions: DataFrame, taken: Sequence[str], product: Product
+) -> dict[str, list[Field]]:
     """The columns of each child table, typed by the rules of the field catalog.
 
     Ids that turn up after a table has as many columns as one can have are left to the quarantine.
@@ -106,7 +108,7 @@ def _columns(definitions: DataFrame, taken: Sequence[str], product: Product) ->
     winners = first_per_group(
         definitions.withColumn("first_loaded", first_loaded), field, newest_definition_first()
     )
-    column = F.when(F.isnotnull("id"), F.struct("name", "id", "column_type", "is_bridge", "comment"))
+    column = F.expr("if(id IS NULL, NULL, struct(name, id, column_type, is_bridge, comment))")
     tables = (
         top_per_group(winners, [_TARGET], ["first_loaded", "id"], MAX_FIELDS)
         .withColumn("sqlized_id", sqlize_column("id"))
@@ -123,10 +125,11 @@ def _unplaced() -> Column:
 
     def judge(entry: Column) -> Column:
         answer, element_id = entry["answer"], entry["id"]
+        greatest = F.try_element_at("answers", element_id)
         reason = (
             F.when(element_id.isNull() | ~is_present(answer), None)
             .when(entry["type"] == SUBFORM, F.when(kind(answer) != "array", "not_rows"))
-            .when(F.to_json(answer) != F.to_json(F.try_element_at("answers", element_id)), "repeated")
+            .when(F.to_json(answer) != F.to_json(greatest), "repeated")
             .when(~F.array_contains("filled_ids", element_id), "unreadable")
         )
         found = element_id.alias("id"), compact_json(answer).alias("answer"), reason.alias("reason")
@@ -154,7 +157,9 @@ def _write_tables(
     return {target: table for tables in written for target, table in tables.items()}
 
 
-def publish_subforms(documents: DataFrame, warehouse: Warehouse, product: Product = AWARD) -> DataFrame:
+def publish_subforms(
+    documents: DataFrame, warehouse: Warehouse, product: Product = AWARD
+) -> DataFrame:
     """Replace the child tables of all tenants that are not refused, and the quarantine.
 
     Returns each table's ``row_count``, ``column_count`` and number of ``quarantined`` answers.

@@ -58,7 +58,7 @@ def _shape(written: Column) -> Column:
 
 
 def _traits(item: Column, written: Column, shape: Column) -> Column:
-    """What like answers share across tenants: words, members, the year or the order of magnitude."""
+    """What like answers share across tenants: words, members, the year or the magnitude."""
     magnitude = F.length(F.abs(as_number(written)).cast("string"))
     return (
         F.when(shape == "text", F.regexp_extract_all(F.lower(written), F.lit(r"\p{L}+"), 0))
@@ -68,19 +68,20 @@ def _traits(item: Column, written: Column, shape: Column) -> Column:
 
 
 def describe_fields(model: Model) -> DataFrame:
-    """Each field with the ``answer_shape`` of most of its answers, and a sketch of their ``traits``.
+    """Each field with the ``answer_shape`` of most of its answers and a sketch of their ``traits``.
 
     The answers decide, because text widgets often hold numbers or dates. The declared type only
     stands in for a field that nobody has answered. The sketch keeps the least hashes of all traits.
     """
     item, written = F.col("item"), F.col("written")
+    traits = _traits(item, written, F.col("shape"))
     shapes = (
         model.answered_cells(model.fields)
         .select(*_FIELD, F.explode(entries(F.col("answer"))).alias("item"))
         .where(is_present(item))
         .withColumn("written", F.when(~kind(item).isin("object", "array"), text(item)))
         .withColumn("shape", _shape(written))
-        .select("*", F.posexplode_outer(_traits(item, written, F.col("shape"))).alias("at", "trait"))
+        .select("*", F.posexplode_outer(traits).alias("at", "trait"))
         .groupBy(*_FIELD, "shape")
         .agg(
             F.count_if(F.zeroifnull("at") == 0).alias("uses"),
@@ -146,8 +147,9 @@ def _candidates(fields: DataFrame) -> DataFrame:
         return F.aggregate(F.map_values(counts), F.lit(0.0), lambda so_far, count: so_far + count)
 
     def covered(side: str, by: str) -> Column:
-        shared = F.map_filter(f"{side}.uses", lambda stem, _: F.map_contains_key(f"{by}.uses", stem))
-        return total(shared) / total(F.col(f"{side}.uses"))
+        own, theirs = F.col(f"{side}.uses"), F.col(f"{by}.uses")
+        shared = F.map_filter(own, lambda stem, _: F.map_contains_key(theirs, stem))
+        return total(shared) / total(own)
 
     in_both = F.theta_sketch_estimate(F.theta_intersection("one.traits", "other.traits"))
     fewer = F.least(*(F.theta_sketch_estimate(f"{side}.traits") for side in ("one", "other")))
@@ -156,7 +158,8 @@ def _candidates(fields: DataFrame) -> DataFrame:
     return (
         listed.join(rivals.withColumnRenamed("one", "other"), block)
         .where("one.size < other.size")
-        .where((F.greatest(*words_alike) > MIN_WORD_OVERLAP) & (answers_alike >= MIN_ANSWER_OVERLAP))
+        .where(F.greatest(*words_alike) > MIN_WORD_OVERLAP)
+        .where(answers_alike >= MIN_ANSWER_OVERLAP)
         .select(
             "one.family",
             F.col("other.family").alias("parent"),
@@ -176,7 +179,8 @@ def _adoptions(fields: DataFrame) -> DataFrame:
     of_parent = tenants.withColumnRenamed("family", "parent")
     clashes = candidates.join(tenants, "family").join(of_parent, ["parent", "tenant_schema"])
     best_first = [F.desc("score"), "family", "parent"]
-    wishes = checkpoint(first_per_group(candidates.join(clashes, pair, "anti"), ["family"], best_first))
+    possible = candidates.join(clashes, pair, "anti")
+    wishes = checkpoint(first_per_group(possible, ["family"], best_first))
     claims = wishes.join(tenants, "family")
     won = first_per_group(claims, ["parent", "tenant_schema"], best_first)
     lost = claims.join(won, ["family", "tenant_schema"], "anti")

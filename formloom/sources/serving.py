@@ -46,7 +46,9 @@ def _entries(spark: SparkSession, database: str) -> dict[str, set[str]]:
     return {entry.tableName: set(re.findall(_BACKING_NAME, entry.information)) for entry in lasting}
 
 
-def repoint(spark: SparkSession, database: str, location: str, tables: Mapping[str, Served]) -> None:
+def repoint(
+    spark: SparkSession, database: str, location: str, tables: Mapping[str, Served]
+) -> None:
     """Make the views of a database show exactly these tables. Other entries are never touched.
 
     What is right already is skipped, so this also repairs a catalog that has fallen behind. The
@@ -57,7 +59,7 @@ def repoint(spark: SparkSession, database: str, location: str, tables: Mapping[s
         create_database(spark, name, f"{location}/{name}")
     shown, existing = _entries(spark, database), set(_entries(spark, hidden))
     if foreign := [name for name in tables if name in shown and not shown[name]]:
-        raise ValueError(f"{database} has other entries named {foreign}, which will not be replaced")
+        raise ValueError(f"{database} has other entries named {foreign} that will not be replaced")
 
     in_use = set().union(*shown.values())
     for name, table in tables.items():
@@ -66,9 +68,8 @@ def repoint(spark: SparkSession, database: str, location: str, tables: Mapping[s
         if shown.get(name) == set(backing):
             continue
         for new in backing.keys() - existing:
-            spark.catalog.createTable(
-                f"`{hidden}`.{new}", backing[new], "parquet", table.schema, recursiveFileLookup="true"
-            )
+            options = {"path": backing[new], "source": "parquet", "recursiveFileLookup": "true"}
+            spark.catalog.createTable(f"`{hidden}`.{new}", schema=table.schema, **options)
             existing.add(new)
         rows = " UNION ALL ".join(f"SELECT * FROM `{hidden}`.{one}" for one in backing)
         verb = "ALTER" if name in shown else "CREATE"

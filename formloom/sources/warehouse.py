@@ -101,8 +101,8 @@ class Table:
     @property
     def stored_schema(self) -> T.StructType:
         """The schema with the two columns in which a keyed table logs its changes."""
-        schema = T.StructType(list(self.schema))
-        return schema.add(COMMIT, T.LongType()).add(DELETED, T.BooleanType()) if self.keys else schema
+        log = [T.StructField(COMMIT, T.LongType()), T.StructField(DELETED, T.BooleanType())]
+        return T.StructType([*self.schema, *(log if self.keys else ())])
 
     @property
     def has_changes(self) -> bool:
@@ -357,8 +357,8 @@ class Namespace:
             self.warehouse.files.make_folder(paths[0])
         rows = "{rows}"
         if table.keys:
-            place = f"row_number() OVER (PARTITION BY {', '.join(table.keys)} ORDER BY {COMMIT} DESC)"
-            rows = f"(SELECT *, {place} AS __place FROM {rows})"
+            newest_first = f"PARTITION BY {', '.join(table.keys)} ORDER BY {COMMIT} DESC"
+            rows = f"(SELECT *, row_number() OVER ({newest_first}) AS __place FROM {rows})"
             rows += f" WHERE __place = 1 AND {DELETED} IS NOT TRUE"
         columns = ", ".join(f"`{column.name}`" for column in table.columns)
         return Served(table.stored_schema, paths, f"SELECT {columns} FROM {rows}")

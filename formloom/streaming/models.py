@@ -131,8 +131,9 @@ def _update_tenants(
 
 def _parse_once(batch: DataFrame, product: Product) -> DataFrame:
     """The parsed batch, stored for its several readers. Only rejects keep their text."""
-    parsed = parse_deliveries(batch, product).withColumn("raw", F.when(~is_accepted(), F.col("raw")))
-    return extract(checkpoint(parsed.select(*DELIVERY_COLUMNS, "verdict", "body")), product)
+    parsed = parse_deliveries(batch, product).select(*DELIVERY_COLUMNS, "verdict", "body")
+    slim = parsed.withColumn("raw", F.when(~is_accepted(), F.col("raw")))
+    return extract(checkpoint(slim), product)
 
 
 def maintain_wide_tables(

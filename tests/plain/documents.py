@@ -107,7 +107,8 @@ def deploy_staging_layer(tables):
     for d in tables.awards.current:
         status = None if d["statusName"] is None else sqlize(d["statusName"])
         unanswered = compact([at for at, element in d.elements if element.get("answer") is None])
-        yield d.id, d.schema, fields[d.sqlized_tenant], status, quoted(d["projectTitle"]), unanswered
+        title = quoted(d["projectTitle"])
+        yield d.id, d.schema, fields[d.sqlized_tenant], status, title, unanswered
 
 
 def rows_below(holder, path=(), ids=()):

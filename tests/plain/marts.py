@@ -76,11 +76,13 @@ def publish_subform_tables(tables):
             found[d.schema, ids].append((d, [element for _, element in elements_of(row)]))
     for (schema, ids), rows in found.items():
         uses = [(d, e) for d, row in rows for e in row if e.get("type") != "subform"]
+        carriers = grouped(uses, lambda use: definition_of(use[0].tenant, use[1]))
         definitions = [
             Field(definition, max(present(d.updated for d, _ in own), default=None))
-            for definition, own in grouped(uses, lambda use: definition_of(use[0].tenant, use[1])).items()
+            for definition, own in carriers.items()
         ]
-        types = {key: newest(own).column_type for key, own in grouped(definitions, lambda f: f.id).items()}
+        rivals = grouped(definitions, lambda field: field.id)
+        types = {key: newest(own).column_type for key, own in rivals.items()}
         current = [row for d, row in rows if d is build.by_id[d.id][-1]]
         unplaced = sum(not _is_placed(e, row, types) for row in current for e in row)
         name = "sub_award_" + "__".join(map(sqlize, ids)).lower()
@@ -91,7 +93,9 @@ def _is_placed(element, row, types):
     answer = element.get("answer")
     if answer is None or element.get("type") == "subform":
         return answer is None or isinstance(answer, list)
-    rivals = [e.get("answer") for e in row if id_of(e) == id_of(element) and e.get("type") != "subform"]
+    rivals = [
+        e.get("answer") for e in row if id_of(e) == id_of(element) and e.get("type") != "subform"
+    ]
     is_greatest = order(answer) == max(map(order, present(rivals)))
     return is_greatest and read(answer, types[id_of(element)]) is not None
 

@@ -85,7 +85,8 @@ def publish_lookup_stars(tables):
     uses = [
         ((d.tenant, field.lookup, id_of(item)), item, (d.schema, d.id, field.name, position))
         for d, field in tables.awards.bridge_cells
-        for position, item in enumerate(d.cell(field) if type(d.cell(field)) is list else [d.cell(field)])
+        for cell in [d.cell(field)]
+        for position, item in enumerate(cell if isinstance(cell, list) else [cell])
         if field.lookup and item is not None
     ]
     for (tenant, lookup, reference), own in grouped(uses, lambda use: use[0]).items():
@@ -94,7 +95,8 @@ def publish_lookup_stars(tables):
         names = present(text(item.get("name")) for _, item, _ in own if reference is not None)
         name = max(present([records.get(reference)]) or names, default=None)
         key = sha(compact([tenant, lookup, reference]))
-        yield from ((*place, lookup, reference, key, reference in records, name) for *_, place in own)
+        for *_, place in own:
+            yield *place, lookup, reference, key, reference in records, name
 
 
 def reconcile_tenant_models(tables):
@@ -117,7 +119,9 @@ def reconcile_tenant_models(tables):
         stored = None, None, None
         if key[1] == "published":
             cells = [(f, d.cell(f)) for d in own for f in build.layouts[d.schema]]
-            amounts = (cell for f, cell in cells if (f.name, f.column_type) == ("total_amount", "number"))
+            amounts = (
+                cell for f, cell in cells if (f.name, f.column_type) == ("total_amount", "number")
+            )
             stored = len(own), len(present(cell for _, cell in cells)), total(amounts)
         answers = sum(len(present(d.answers.values())) for d in own)
         yield *key, len(own), answers, total(d.amount for d in own), *stored
@@ -180,7 +184,8 @@ def publish_facts(tables):
         fields = sorted(tables.awards.layouts[row.schema], key=lambda field: not field.bridge)
         for position, field in enumerate(fields, start=16):
             name = f"{field.name}_group_key" if field.bridge else field.name
-            if not field.bridge and name.lower() in {f"{f.name.lower()}_group_key" for f in fields if f.bridge}:
+            group_keys = {f"{f.name.lower()}_group_key" for f in fields if f.bridge}
+            if not field.bridge and name.lower() in group_keys:
                 name += "__answer"
             value = sha(row.tenant, row.id, field.name) if field.bridge else row.shown(field)
             yield row.schema, sha(row.id), position, name, field.header or None, value

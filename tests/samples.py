@@ -342,11 +342,13 @@ def _respelled_numbers() -> list[tuple]:
 
     def version(number: int, thousand: str, twenty: str) -> str:
         records = [{"id": twenty, "name": thousand, "effort": 60}, {"id": 20}]
-        form = element(thousand, "1e3,"), element("Sponsor", records, "select", lookupType="sponsor")
+        form = element(thousand, "1e3,"), element("Sponsor", records, lookupType="sponsor")
         printed = award("north-u", thousand, number, *form, projectNumber="<<1.5e10>>")
         return re.sub('"<<(.*?)>>"', r"\1", printed)
 
-    return delivered(version(0, "<<1000>>", "<<20>>"), version(1, "<<1e3>>", "<<2E+1>>"), first_id=5000)
+    return delivered(
+        version(0, "<<1000>>", "<<20>>"), version(1, "<<1e3>>", "<<2E+1>>"), first_id=5000
+    )
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -389,7 +391,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     parents = [None, *range(9), 11, 12, 10, 12, 14, 99, 3, 16, 17, 17, None, 20, 20, 22]
     return {
         "award_versions": sampler.deliveries("award", 70) + _respelled_numbers(),
-        "migrated_award_versions": delivered(award("moved-u", "A1", 0, element("funder", {"id": 1}))),
+        "migrated_award_versions": delivered(
+            award("moved-u", "A1", 0, element("funder", {"id": 1}))
+        ),
         "proposal_versions": sampler.deliveries("proposal", 45),
         "warehouse_schemas": [(name, None) for name in [*schemas, "ANALYTICS_GONE_U"]],
         "warehouse_columns": [

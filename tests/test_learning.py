@@ -58,7 +58,9 @@ def test_every_sponsor_counts_in_whatever_order(spark, tmp_path):
         form = element("Sponsor", [{"id": one} for one in ids]), element("total-amount", amount)
         return award("t", name, 1, *form, createDate="2023-01-01")
 
-    texts = [sponsored(f"{s}{n}", s, amount=a) for s, a in (("F", 9000), ("S", 90)) for n in range(9)]
+    texts = [
+        sponsored(f"{s}{n}", s, amount=a) for s, a in (("F", 9000), ("S", 90)) for n in range(9)
+    ]
     texts += [sponsored(ids, *ids) for ids in ("FS", "SF", "FG")]
     sponsors = [("F", None, "federal"), ("G", None, "federal"), ("S", None, "state")]
     folder = write_tables(tmp_path, award_versions=delivered(*texts), sponsors=sponsors)

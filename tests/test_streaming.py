@@ -101,7 +101,8 @@ def test_distinct_documents(feed, awkward):
     assert_same_rows(stored.drop("load_id", "raw"), expected.distinct_documents(awkward))
     sent = {(d.load_id, d.raw) for d in awkward.awards.documents}
     assert set(map(tuple, stored.select("load_id", "raw").collect())) <= sent
-    assert [state.numRowsTotal for state in feed.query.lastProgress.stateOperators] == [stored.count()]
+    (state,) = feed.query.lastProgress.stateOperators
+    assert state.numRowsTotal == stored.count()
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(feed):
@@ -146,10 +147,8 @@ def test_a_new_save_reads_only_the_weeks_of_its_session(feed, monkeypatch):
 
 
 def test_feed_health(feed, awkward):
-    assert_same_rows(
-        feed(ingest.watch_feed_health, shuffled_batches(awkward.delivery_rows())).read("feed_health"),
-        expected.feed_health(awkward),
-    )
+    state = feed(ingest.watch_feed_health, shuffled_batches(awkward.delivery_rows()))
+    assert_same_rows(state.read("feed_health"), expected.feed_health(awkward))
 
 
 def test_wide_tables_follow_retyped_fields_and_refused_tenants(feed, awkward, warehouse):
