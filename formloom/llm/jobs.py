@@ -24,6 +24,37 @@ from formloom.sources.scratch import new_folder
 # Losing a good document costs more than keeping a doubtful one, so the bar is below one half.
 QUALITY_THRESHOLD = 0.3
 
+# What benchmark_contamination returns, stated without an index in DuckDB's SQL, for tests.
+CONTAMINATION_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, item_id, regexp_extract_all(
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT doc_id, NULL AS item_id, text FROM documents
+              UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark)),
+    windows AS (
+        SELECT item_id, words[start:start + 12] AS phrase
+        FROM texts, unnest(generate_series(1, greatest(len(words) - 12, 1))) AS starts(start)
+        WHERE doc_id IS NULL AND len(words) > 0),
+    places AS (
+        SELECT doc_id, place, list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM texts WHERE doc_id IS NOT NULL)),
+    hits AS (
+        SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS hit
+        FROM (SELECT doc_id, place, ahead[1:size] AS phrase
+              FROM places, (SELECT DISTINCT len(phrase) AS size FROM windows))
+        JOIN windows USING (phrase))
+    SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE doc_id IS NOT NULL)
+    LEFT JOIN hits USING (doc_id)
+    GROUP BY doc_id, n_words
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -134,3 +165,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and its group of near duplicates."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+JOBS = (
+    warc_round_trip,
+    consensus_main_text,
+    likelihood_ratio_rules,
+    positive_unlabelled_quality,
+    recurrent_lm_scores,
+    simhash_groups,
+    suffix_array_dedup,
+    benchmark_contamination,
+    bit_packed_tokens,
+    online_packing,
+)

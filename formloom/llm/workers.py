@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -35,7 +36,7 @@ def ship_library(spark: SparkSession) -> None:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     files = Files(spark, new_folder(spark, "code"))
-    path = f"{files.root}/formloom-tasks.zip"
+    path = f"{files.root}/formloom-{uuid4().hex}.zip"
     stream = files.system.create(files.hadoop_path(path), False)
     try:
         stream.write(content.getvalue())

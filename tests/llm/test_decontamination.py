@@ -3,9 +3,11 @@
 import random
 import re
 
+import duckdb
 import pytest
 
 from formloom.llm.decontamination import find_contamination
+from formloom.llm.jobs import CONTAMINATION_SQL, benchmark_contamination
 from formloom.llm.phrase_index import PhraseIndex
 from formloom.sources.tables import local_table
 from tests.llm.samples import documents_of, prose
@@ -89,6 +91,16 @@ def test_one_word_in_twenty_is_enough(spark):
     assert_same_rows(result.select("doc_id", "contaminated"), [(19, True), (20, False)])
 
 
+def test_the_job_agrees_with_its_sql(spark, data_root):
+    folder = data_root / "sf0.01"
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        expected = database.execute(CONTAMINATION_SQL).fetchall()
+    assert any(contaminated for *_, contaminated in expected)
+    assert_same_rows(benchmark_contamination(spark, str(folder)), expected)
+
+
 def test_empty_tables(spark, odd_documents, odd_texts, no_documents):
     clean = find_contamination(odd_documents, local_table(spark, [], BENCHMARK))
     assert clean.where("n_hit = 0 AND NOT contaminated").count() == len(odd_texts)

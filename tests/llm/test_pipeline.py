@@ -5,6 +5,8 @@ import pytest
 
 import corpus_pipeline
 from formloom.llm import jobs
+from formloom.llm.__main__ import main
+from formloom.llm.token_store import read_token_store
 from formloom.sources.scratch import scratch_table
 from formloom.sources.tables import local_table
 from tests.llm.samples import documents_of, junk, prose
@@ -71,6 +73,12 @@ def test_a_stage_takes_odd_rows_and_none(
     assert stage(spark, no_documents, folder).isEmpty()
 
 
+def test_the_command_line_keeps_files_and_result(spark, folder, tmp_path):
+    store, output = f"{tmp_path}/store", f"{tmp_path}/output"
+    main(["bit_packed_tokens", f"--data={folder}", f"--store={store}", f"--output={output}"])
+    assert read_token_store(spark, store).count() == spark.read.parquet(output).count() == 365
+
+
 COLUMNS = {
     "positive_unlabelled_quality": (
         "doc_id long, held_out boolean, score double, predicted int, prior double"
