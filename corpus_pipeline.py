@@ -8,6 +8,8 @@ row with the greatest text, a null text counts as empty, and no documents give n
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from formloom.llm.jobs import classify_quality, read_table
 from formloom.llm.packing import pack_documents
 from formloom.llm.simhash import group_near_duplicates
 from formloom.llm.suffix_dedup import cut_repeats
+from formloom.session import get_session
 from formloom.sources.scratch import scratch_table
 
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
