@@ -36,12 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used. It is removed when this process ends."""
-    files = Files(spark, f"{shared_folder(spark).rstrip('/')}/formloom-{_RUN}")
-    if files.root not in _run_folders:
-        files.make_folder(files.root)
-        files.system.deleteOnExit(files.hadoop_path(files.root))
-        _run_folders.add(files.root)
-    return f"{files.root}/{purpose}-{uuid4().hex}"
+    own = f"{shared_folder(spark).rstrip('/')}/formloom-{_RUN}"
+    if own not in _run_folders:
+        files = Files(spark, own)
+        files.make_folder(own)
+        files.system.deleteOnExit(files.hadoop_path(own))
+        _run_folders.add(own)
+    return f"{own}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
