@@ -62,7 +62,7 @@ def route_documents(raw: DataFrame, namespace: Namespace, product: Product = AWA
         "tenant_id", "sqlized_tenant_id", "isnotnull(refusal) AS held"
     )
     documents = (
-        parse_documents(raw.dropDuplicates(["load_id"]), product)
+        parse_documents(raw.distinct(), product)
         .select(*DELIVERY_COLUMNS, "tenant_id", product.id_column)
         .join(as_lookup(tenants), "tenant_id")
     )

@@ -61,7 +61,7 @@ def compact_history(raw: DataFrame, namespace: Namespace, product: Product = AWA
         "load_id", "if(fate = 'archived', 'archive', 'kept') AS destination"
     )
     routed = (
-        raw.dropDuplicates(["load_id"])
+        raw.distinct()
         .join(destinations, "load_id")
         .select(*raw.columns, "destination")
     )
@@ -80,7 +80,7 @@ def closed_tenants(history: DataFrame) -> DataFrame:
 
 def store_documents(raw: DataFrame, store: Namespace, product: Product) -> None:
     """Store each document once, split by tenant, in a table named after the product."""
-    documents = parse_documents(raw.dropDuplicates(["load_id"]), product)
+    documents = parse_documents(raw.distinct(), product)
     rows = documents.select(*DELIVERY_COLUMNS, "tenant_id")
     store.commit({product.name: store.written(product.name, rows, ["tenant_id"])})
 
