@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,28 +14,47 @@ from formloom.llm.arrays import flat_bytes, run_offsets
 
 PARCELS = "share long, records binary, content binary"
 
+# A sender gathers this much before it wraps, so that parcels stay large when shares are many.
+_GATHERED_BYTES = 24 << 20
 
-def wrap(
-    shares: np.ndarray, records: np.ndarray, contents: pa.Array | None = None
-) -> pa.RecordBatch:
-    """One row for each of the ``shares`` that ``records`` go to, with their byte ``contents``."""
-    order = np.argsort(shares)
-    shares, compress = shares[order], ZstdCompressor(level=1).compress
-    bounds = run_offsets(shares)
+
+class Post(NamedTuple):
+    """Record ``i`` goes to ``shares[i]``, with the bytes ``contents[i]`` if there are contents."""
+
+    shares: np.ndarray
+    records: np.ndarray
+    contents: pa.Array | None = None
+
+
+def _wrap_together(posts: list[Post]) -> pa.RecordBatch:
+    shares = np.concatenate([post.shares for post in posts]).astype(np.int64)
+    # Records keep their order within a share, because runs of one document compress well.
+    keys = np.sort((shares << 32) + np.arange(len(shares)))
+    shares, order = keys >> 32, keys & 0xFFFFFFFF
+    bounds, compress = run_offsets(shares), ZstdCompressor(level=1).compress
+    rows = np.concatenate([post.records.view(np.uint8) for post in posts])
+    rows = rows.reshape(-1, posts[0].records.itemsize).take(order, axis=0)
     # Stored byte plane by byte plane, the unused high bytes of integers take no room.
-    planes = records.take(order).view(np.uint8).reshape(len(records), records.itemsize).T
-    packed = [compress(planes[:, first:after].tobytes()) for first, after in pairwise(bounds)]
-    content = [None] * len(packed)
-    if contents is not None:
-        data, offsets = flat_bytes(contents.take(order))
+    records = [compress(rows[first:after].T.tobytes()) for first, after in pairwise(bounds)]
+    content = pa.nulls(len(records), pa.binary())
+    if posts[0].contents is not None:
+        data, offsets = flat_bytes(pa.concat_arrays([post.contents for post in posts]).take(order))
         content = [compress(data[first:after]) for first, after in pairwise(offsets[bounds])]
-    return pa.record_batch(
-        {
-            "share": shares[bounds[:-1]].astype(np.int64),
-            "records": pa.array(packed, pa.binary()),
-            "content": pa.array(content, pa.binary()),
-        }
-    )
+    return pa.record_batch({"share": shares[bounds[:-1]], "records": records, "content": content})
+
+
+def wrap(posts: Iterable[Post]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's records into parcels."""
+    gathered, size = [], 0
+    for post in posts:
+        if len(post.records):
+            gathered.append(post)
+            size += sum(part.nbytes for part in post if part is not None)
+        if size >= _GATHERED_BYTES:
+            yield _wrap_together(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield _wrap_together(gathered)
 
 
 def _inflate(column: pa.ChunkedArray) -> list[np.ndarray]:

@@ -15,7 +15,7 @@ taken apart into single windows, which spread over all shares.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -38,13 +38,17 @@ _CHUNK_BYTES = 4 * MEGABYTE
 _SUFFIXES_PER_SORT = 1 << 18
 
 
+def _send(rows: DataFrame, post: Callable[[Batches], Iterator[parcels.Post]]) -> DataFrame:
+    return map_batches(rows, lambda batches: parcels.wrap(post(batches)), parcels.PARCELS)
+
+
 def _shares_of(anchors: np.ndarray, doc_ids: np.ndarray, salted: np.ndarray, n: int) -> np.ndarray:
     """The share of each anchor. Rows that need not meet their equals are spread by document."""
     keys = np.where(salted, arrays.mix(anchors + doc_ids.astype(np.uint64)), anchors)
     return (keys >> np.uint64(32)).astype(np.uint32) % np.uint32(n)
 
 
-def _send_anchors(batches: Batches, length: int, n_shares: int) -> Batches:
+def _post_anchors(batches: Batches, length: int, n_shares: int) -> Iterator[parcels.Post]:
     for doc_ids, texts in text_chunks(batches, _CHUNK_BYTES):
         stretches = Stretches.of(doc_ids, texts, length)
         order = np.argsort(stretches.anchors, kind="stable")
@@ -57,7 +61,7 @@ def _send_anchors(batches: Batches, length: int, n_shares: int) -> Batches:
         sightings["weight"][firsts[:-1]] = np.diff(by_anchor)
         sightings["shared"] = np.repeat(np.diff(firsts) > 1, np.diff(firsts))
         shares = _shares_of(anchors, owners, sightings["weight"] == 0, n_shares)
-        yield parcels.wrap(shares, sightings)
+        yield parcels.Post(shares, sightings)
 
 
 def _find_shared_tags(share: pa.Table, hot_weight: int) -> Batches:
@@ -73,9 +77,8 @@ def _find_shared_tags(share: pa.Table, hot_weight: int) -> Batches:
 
 def _shared_tags(texts: DataFrame, length: int, n_shares: int, hot_weight: int) -> DataFrame:
     """Per document with any: the ``tags`` that others have too, and which are ``hot_tags``."""
-    send = partial(_send_anchors, length=length, n_shares=n_shares)
     find = partial(_find_shared_tags, hot_weight=hot_weight)
-    sent = map_batches(texts, send, parcels.PARCELS)
+    sent = _send(texts, partial(_post_anchors, length=length, n_shares=n_shares))
     tags = scratch_table(map_groups(sent, "share", find, "doc_id long, tag int, hot boolean"))
     hot = as_lookup(tags.where("hot").select("tag", "hot").distinct())
     return (
@@ -106,11 +109,11 @@ def _settle_locally(stretches: Stretches) -> pa.Array:
     return pc.if_else(repeated, b"", contents)
 
 
-def _send_stretches(batches: Batches, length: int, n_shares: int) -> Batches:
-    def send(stretches: Stretches, contents: pa.Array) -> pa.RecordBatch:
+def _post_stretches(batches: Batches, length: int, n_shares: int) -> Iterator[parcels.Post]:
+    def send(stretches: Stretches, contents: pa.Array) -> parcels.Post:
         records = stretches.records
         shares = _shares_of(stretches.anchors, records["doc_id"], records["repeated"], n_shares)
-        return parcels.wrap(shares, records, contents)
+        return parcels.Post(shares, records, contents)
 
     for batch in batches:
         for part in arrays.slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), MEGABYTE):
@@ -177,8 +180,8 @@ def _with_spans(texts: DataFrame, length: int, share_bytes: int) -> DataFrame:
         raise ValueError(f"length must be at least {SYMBOL_BYTES}")
     n_shares = shares_needed(texts, share_bytes)
     tags = _shared_tags(texts, length, n_shares, hot_weight=share_bytes // (16 * length))
-    send = partial(_send_stretches, length=length, n_shares=n_shares)
-    sent = map_batches(texts.join(tags, "doc_id"), send, parcels.PARCELS)
+    post = partial(_post_stretches, length=length, n_shares=n_shares)
+    sent = _send(texts.join(tags, "doc_id"), post)
     find = partial(_find_repeats, length=length)
     found = map_groups(sent, "share", find, "doc_id long, start int, end int")
     merged = bind(F.sort_array(F.collect_list(F.struct("start", "end"))), _merge_touching)

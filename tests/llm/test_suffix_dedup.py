@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from formloom.llm import parcels, suffix_dedup
-from formloom.llm.stretches import STRETCH, Stretches
+from formloom.llm import suffix_dedup
+from formloom.llm.stretches import Stretches
 from formloom.llm.suffix_dedup import cut_repeats, find_repeats
 from formloom.llm.suffix_sort import rank_suffixes
 from tests.llm.samples import by_id, documents_of, prose
@@ -70,10 +70,8 @@ def test_the_length_is_exact_and_matches_stay_inside_documents(spark):
 def test_a_hot_phrase_amid_different_bytes_spreads_over_the_shares():
     def largest_share(hot_tags):
         columns = {"doc_id": doc_ids, "text": texts, "tags": [[tag]] * 900, "hot_tags": hot_tags}
-        sent = pa.Table.from_batches(
-            suffix_dedup._send_stretches([pa.record_batch(columns)], 50, 30)
-        )
-        sizes = [len(parcels.unwrap_records(sent[at : at + 1], STRETCH)) for at in range(len(sent))]
+        posts = suffix_dedup._post_stretches([pa.record_batch(columns)], 50, 30)
+        sizes = np.bincount(np.concatenate([post.shares for post in posts]))
         return max(sizes) / sum(sizes)
 
     noise = [random.Random(n).randbytes(20).hex() for n in range(900)]
