@@ -57,16 +57,27 @@ def wrap(posts: Iterable[Post]) -> Iterator[pa.RecordBatch]:
         yield _wrap_together(gathered)
 
 
-def _inflate(column: pa.ChunkedArray) -> list[np.ndarray]:
-    decompress = ZstdDecompressor().decompress
-    return [np.frombuffer(decompress(value), np.uint8) for value in column.to_pylist()]
-
-
-def unwrap_records(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    planes = np.hstack([part.reshape(layout.itemsize, -1) for part in _inflate(parcels["records"])])
-    return planes.T.copy().view(layout).ravel()
-
-
-def unwrap_content(parcels: pa.Table) -> np.ndarray:
-    """The bytes of all records in a row, in the order of :func:`unwrap_records`."""
-    return np.concatenate(_inflate(parcels["content"]))
+def unwrap(
+    batches: Iterable[pa.RecordBatch], layout: np.dtype, lot_bytes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The records of parcels and their contents in a row, about ``lot_bytes`` at a time."""
+
+    def lot() -> tuple[np.ndarray, np.ndarray]:
+        joined = np.hstack(planes).T.copy().view(layout).ravel(), np.concatenate(contents)
+        planes.clear()
+        contents.clear()
+        return joined
+
+    decompress, planes, contents, size = ZstdDecompressor().decompress, [], [], 0
+    for batch in batches:
+        for records, content in zip(batch["records"], batch["content"], strict=True):
+            inflated = np.frombuffer(decompress(records.as_py()), np.uint8)
+            planes.append(inflated.reshape(layout.itemsize, -1))
+            text = decompress(content.as_py()) if content.is_valid else b""
+            contents.append(np.frombuffer(text, np.uint8))
+            size += len(inflated) + len(text)
+            if size >= lot_bytes:
+                yield lot()
+                size = 0
+    if planes:
+        yield lot()

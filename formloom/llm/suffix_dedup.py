@@ -8,9 +8,9 @@ So the work is done in two shuffles, each dealt into shares of bounded size:
 2. The stretches with those tags travel with their bytes. Each share sorts their suffixes, and a
    suffix that shares ``length`` bytes with one of an earlier document starts a repeat.
 
-Hashes only decide where bytes meet; a collision costs work and never changes a result. Hot passages
-are settled by each sender, which passes on one copy. A hot anchor amid ever different bytes is
-taken apart into single windows, which spread over all shares.
+Hashes only decide where bytes meet; a collision costs work and never changes a result. Copies of a
+hot passage are reduced to one by each sender, and again by a share that overflows. A hot anchor
+amid ever different bytes is taken apart into single windows, which spread over all shares.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from formloom.llm import arrays, parcels
 from formloom.llm.corpus import one_row_per_id, shares_needed, texts_of
 from formloom.llm.stretches import STRETCH, Stretches, earliest, repeats_earlier
 from formloom.llm.suffix_sort import SYMBOL_BYTES, rank_suffixes
-from formloom.llm.workers import MEGABYTE, Batches, map_batches, map_groups, text_chunks
+from formloom.llm.workers import MEGABYTE, Batches, map_batches, stream_groups, text_chunks
 from formloom.sources.scratch import as_lookup, scratch_table
 
 # ``weight`` is the number of stretches that a sighting stands for.
 _SIGHTING = np.dtype([("doc_id", "<i8"), ("tag", "<i4"), ("weight", "<i4"), ("shared", "?")])
 _CHUNK_BYTES = 4 * MEGABYTE
-_SUFFIXES_PER_SORT = 1 << 18
+_SUFFIXES_PER_SORT = 1 << 16
 
 
 def _send(rows: DataFrame, post: Callable[[Batches], Iterator[parcels.Post]]) -> DataFrame:
@@ -64,22 +64,34 @@ def _post_anchors(batches: Batches, length: int, n_shares: int) -> Iterator[parc
         yield parcels.Post(shares, sightings)
 
 
-def _find_shared_tags(share: pa.Table, hot_weight: int) -> Batches:
-    sightings = parcels.unwrap_records(share, _SIGHTING)
-    sightings = sightings.take(np.argsort(sightings["tag"]))
-    groups = arrays.run_offsets(sightings["tag"])
-    sizes = np.diff(groups)
-    shared = np.repeat(sizes > 1, sizes) | sightings["shared"]
-    hot = np.repeat(arrays.row_sums(sightings["weight"], groups) > hot_weight, sizes)
-    columns = {"doc_id": sightings["doc_id"], "tag": sightings["tag"], "hot": hot}
-    yield pa.record_batch({name: values[shared] for name, values in columns.items()})
+def _find_shared_tags(share: Batches, lot_bytes: int, hot_weight: int) -> Batches:
+    """Report the sightings of tags that are seen twice, holding on to one sighting per tag."""
 
+    def report(sightings: np.ndarray) -> pa.RecordBatch:
+        columns = {name: sightings[name].copy() for name in ("doc_id", "tag")}
+        return pa.record_batch({**columns, "hot": sightings["weight"] > hot_weight})
 
-def _shared_tags(texts: DataFrame, length: int, n_shares: int, hot_weight: int) -> DataFrame:
-    """Per document with any: the ``tags`` that others have too, and which are ``hot_tags``."""
-    find = partial(_find_shared_tags, hot_weight=hot_weight)
+    held = np.empty(0, _SIGHTING)
+    for arrived, _ in parcels.unwrap(share, _SIGHTING, lot_bytes):
+        sightings = np.concatenate([held, arrived])
+        sightings = sightings.take(np.argsort(sightings["tag"]))
+        groups = arrays.run_offsets(sightings["tag"])
+        yield report(np.delete(sightings, groups[:-1]))
+        held = sightings.take(groups[:-1])
+        held["shared"] |= np.diff(groups) > 1
+        held["weight"] = np.minimum(arrays.row_sums(sightings["weight"], groups), hot_weight + 1)
+    yield report(held.compress(held["shared"]))
+
+
+def _shared_tags(texts: DataFrame, length: int, n_shares: int, share_bytes: int) -> DataFrame:
+    """Per document with any: the ``tags`` that others have too, and which are ``hot_tags``.
+
+    A tag is hot if its stretches alone would fill a sixteenth of a share.
+    """
+    hot_weight = share_bytes // (16 * length)
+    find = partial(_find_shared_tags, lot_bytes=2 * share_bytes, hot_weight=hot_weight)
     sent = _send(texts, partial(_post_anchors, length=length, n_shares=n_shares))
-    tags = scratch_table(map_groups(sent, "share", find, "doc_id long, tag int, hot boolean"))
+    tags = scratch_table(stream_groups(sent, "share", find, "doc_id long, tag int, hot boolean"))
     hot = as_lookup(tags.where("hot").select("tag", "hot").distinct())
     return (
         tags.drop("hot")
@@ -147,24 +159,25 @@ def _sort_and_match(records: np.ndarray, contents: pa.Array, length: int) -> pa.
     return _spans(doc_ids[firsts], starts, np.diff(runs) + length - 1)
 
 
-def _find_repeats(share: pa.Table, length: int) -> Batches:
-    records = parcels.unwrap_records(share, STRETCH)
-    sent = np.flatnonzero(~records["repeated"])
-    offsets = arrays.offsets_of(records["size"][sent])
-    contents = arrays.binary_rows(parcels.unwrap_content(share), offsets)
-    records["repeated"][sent] = repeats_earlier(records["doc_id"][sent], contents)
-    whole = records.compress(records["repeated"])
-    yield _spans(whole["doc_id"], whole["start"], whole["size"])
+def _find_repeats(share: Batches, length: int, lot_bytes: int) -> Batches:
+    records, contents = np.empty(0, STRETCH), pa.array([], pa.binary())
+    for arrived, data in parcels.unwrap(share, STRETCH, lot_bytes):
+        # Before another lot is taken on, the copies among the earlier ones make room.
+        records["repeated"] = repeats_earlier(records["doc_id"], contents)
+        sent = arrays.binary_rows(data, arrays.offsets_of(arrived["size"][~arrived["repeated"]]))
+        contents = pa.concat_arrays([contents.filter(~records["repeated"]), sent])
+        records = np.concatenate([records, arrived])
+        copies, records = (records.compress(records["repeated"] == flag) for flag in (True, False))
+        yield _spans(copies["doc_id"], copies["start"], copies["size"])
 
     # Equal windows have equal tags, so a few tags at a time can be sorted, within the cache.
-    rest = np.flatnonzero(~records["repeated"][sent])
-    rest = rest[np.argsort(records["tag"][sent[rest]])]
-    records = records.take(sent[rest])
+    order = np.argsort(records["tag"])
+    records = records.take(order)
     groups = arrays.run_offsets(records["tag"])
     weights = arrays.row_sums(records["size"] - length + 1, groups)
     for part in arrays.slices_by_weight(weights, _SUFFIXES_PER_SORT):
         rows = slice(groups[part.start], groups[part.stop])
-        yield _sort_and_match(records[rows], contents.take(rest[rows]), length)
+        yield _sort_and_match(records[rows], contents.take(order[rows]), length)
 
 
 def _merge_touching(spans: Column) -> Column:
@@ -179,11 +192,11 @@ def _with_spans(texts: DataFrame, length: int, share_bytes: int) -> DataFrame:
     if length < SYMBOL_BYTES:
         raise ValueError(f"length must be at least {SYMBOL_BYTES}")
     n_shares = shares_needed(texts, share_bytes)
-    tags = _shared_tags(texts, length, n_shares, hot_weight=share_bytes // (16 * length))
+    tags = _shared_tags(texts, length, n_shares, share_bytes)
     post = partial(_post_stretches, length=length, n_shares=n_shares)
     sent = _send(texts.join(tags, "doc_id"), post)
-    find = partial(_find_repeats, length=length)
-    found = map_groups(sent, "share", find, "doc_id long, start int, end int")
+    find = partial(_find_repeats, length=length, lot_bytes=2 * share_bytes)
+    found = stream_groups(sent, "share", find, "doc_id long, start int, end int")
     merged = bind(F.sort_array(F.collect_list(F.struct("start", "end"))), _merge_touching)
     # A share holds few rows of any one document, so collecting before the shuffle would only cost.
     spans = found.repartition("doc_id").groupBy("doc_id").agg(merged.alias("spans"))

@@ -52,16 +52,24 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
+def stream_groups(
+    rows: DataFrame, key: str, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the rows of each ``key``. The caller keeps the groups' size bounded."""
+    """Run ``work`` over the Arrow batches of each ``key``."""
     ship_library(rows.sparkSession)
 
-    def whole_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(pa.Table.from_batches(batches))
+    # Spark tells from these annotations that it may pass a group batch by batch.
+    def of_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+
+    return rows.groupBy(key).applyInArrow(of_group, schema)
+
 
-    return rows.groupBy(key).applyInArrow(whole_group, schema)
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Run ``work`` on all rows of each ``key`` at once. The caller keeps their number bounded."""
+    return stream_groups(rows, key, lambda batches: work(pa.Table.from_batches(batches)), schema)
 
 
 def text_chunks(batches: Batches, size: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
