@@ -34,7 +34,7 @@ _PIECES = (
 )
 # A sequence id is the number of its partition, followed by a counter of this many bits.
 _COUNTER_BITS = 36
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 8
 
 
 class Piece(NamedTuple):
