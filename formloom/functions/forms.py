@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formloom.config import Product
 from formloom.functions.casts import as_boolean
-from formloom.functions.values import bind, is_present, order_key
+from formloom.functions.values import bind, is_present, order_key, records
 
 ANSWER_MEMBERS = "id:string,answer:variant"
 
@@ -18,7 +18,11 @@ def form_entries(value: Column, path: str, members: str) -> Column:
     Entries keep their positions. One that is not an element, being no object or lacking an id,
     has a NULL id.
     """
-    return F.coalesce(F.try_variant_get(value, path, f"array<struct<{members}>>"), F.array())
+
+    def read(held: Column, entry_type: str) -> Column:
+        return F.try_variant_get(held, path, f"array<{entry_type}>")
+
+    return F.coalesce(records(value, members, read), F.array())
 
 
 def definition_members(product: Product) -> str:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark holds a number of more than 38 digits as a double and prints it as 1000.0 or 1.0E40.
+# Spark holds a number written with an exponent as a double and prints it as 1000.0 or 1.0E10.
 _PRINTED_DOUBLE = r"[0-9](\.0|E-?[0-9]+)([,\]}]|\z)"
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|[^-0-9"]++'
 _DECIMALS_OF_ANY_DOUBLE = 340
@@ -26,14 +26,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _may_print_double(json: Column) -> Column:
-    return (json.contains(".0") | json.contains("E")) & json.rlike(_PRINTED_DOUBLE)
+    has_signs = json.contains(".") & (json.contains(".0") | json.contains("E"))
+    return has_signs & json.rlike(_PRINTED_DOUBLE)
+
+
+def _plain_decimal(number: Column) -> Column:
+    # Adding zero turns a negative zero into a plain one.
+    padded = F.format_number(number.cast("double") + 0.0, _DECIMALS_OF_ANY_DOUBLE)
+    return F.regexp_replace(padded, r",|\.?0+\z", "")
 
 
 def _respell_doubles(json: Column) -> Column:
     def respell(token: Column) -> Column:
-        # Adding zero turns a negative zero into a plain one.
-        padded = F.format_number(token.cast("double") + 0.0, _DECIMALS_OF_ANY_DOUBLE)
-        plain = F.regexp_replace(padded, r",|\.?0+\z", "")
+        plain = _plain_decimal(token)
         return F.when(token.rlike(r"^-?[0-9.]*" + _PRINTED_DOUBLE), plain).otherwise(token)
 
     return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_JSON_TOKEN), 0), respell), "")
@@ -69,6 +74,15 @@ def text(value: Column) -> Column:
     return bind(value, of)
 
 
+def scalar_text(value: Column) -> Column:
+    """The :func:`text` of a string, number or boolean, without leaving generated code.
+
+    Numbers inside an object or array keep Spark's spelling.
+    """
+    is_double = F.schema_of_variant(value) == "DOUBLE"
+    return F.when(is_double, _plain_decimal(value)).otherwise(value.cast("string"))
+
+
 def is_present(value: Column) -> Column:
     """Whether a value is neither missing nor JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -126,6 +140,33 @@ def entries(value: Column, entry_type: str = "variant") -> Column:
     )
 
 
+def records(value: Column, members: str, read: Callable[[Column, str], Column] = entries) -> Column:
+    """The entries of a value as structs of ``members``, which are listed as ``name:type,...``.
+
+    A member of type string gets its :func:`text`. Spark's much faster cast gives just that unless
+    it prints a double, and only then are the members read again one by one. ``read`` finds the
+    entries, as :func:`entries` does.
+    """
+    listed = (member.split(":", 1) for member in members.split(","))
+    types = {name.strip("`"): data_type for name, data_type in listed}
+    strings = [name for name in types if types[name] == "string"]
+    uncast = ",".join(f"`{name}`:{'variant' if name in strings else types[name]}" for name in types)
+
+    def with_texts(entry: Column) -> Column:
+        values = {name: text(entry[name]) if name in strings else entry[name] for name in types}
+        return F.when(entry.isNotNull(), F.struct(*(values[name].alias(name) for name in types)))
+
+    def of(held: Column) -> Column:
+        def checked(cast: Column) -> Column:
+            doubtful = F.exists(F.concat(*(cast[name] for name in strings)), _may_print_double)
+            reread = F.transform(read(held, f"struct<{uncast}>"), with_texts)
+            return F.when(doubtful, reread).otherwise(cast)
+
+        return bind(read(held, f"struct<{members}>"), checked)
+
+    return bind(value, of)
+
+
 def item_texts(value: Column) -> Column:
     """The texts of the non-null entries of a value, in order and with repeats."""
     return F.array_compact(F.transform(entries(value), text))
@@ -133,4 +174,4 @@ def item_texts(value: Column) -> Column:
 
 def references(value: Column) -> Column:
     """The distinct ids of the objects that a value lists, or of the one object that it is."""
-    return F.array_distinct(F.array_compact(entries(value, "struct<id:string>")["id"]))
+    return F.array_distinct(F.array_compact(records(value, "id:string")["id"]))

@@ -18,7 +18,7 @@ from formloom.functions.casts import TEXT_READERS
 from formloom.functions.forms import ANSWER_MEMBERS, answer_map, form_entries
 from formloom.functions.helpers import sqlize_tenant_id
 from formloom.functions.keys import surrogate_key
-from formloom.functions.values import compact_json, is_present, json_order_key
+from formloom.functions.values import compact_json, is_present, json_order_key, scalar_text
 from formloom.operators.ranking import first_per_group
 
 ACCEPTED = "ok"
@@ -29,21 +29,7 @@ RANK = ("version_key", "update_date", "load_id")
 # Sorts after every order key, so that a document without a version outranks all others.
 _MISSING_VERSION = "~"
 
-# Spark would hold a number with an exponent as a double, whose text is not that of the same number
-# written plainly. The rare document that has one is respelled first: 1e3 is 1000 to every reader.
-_PLAIN_NUMBERS = r"""if(raw RLIKE r'[0-9][eE][-+]?[0-9]+\s*[,\]}]',
-    array_join(transform(
-        regexp_extract_all(raw, r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.\w]++|.', 0),
-        token -> if(token RLIKE r'^-?(0|[1-9]\d{0,99})(\.\d+)?[eE][-+]?0*\d\d?\z',
-            regexp_replace(format_number(double(token) + 0D, 340), r',|\.?0+\z', ''), token)), ''),
-    raw)"""
-
-# Spark's parser ignores whatever follows the first value. Parsing [<raw>,<checksum>] instead shows
-# whether raw was exactly one value: only then is the checksum the second entry.
-BODY_SQL = f"try_parse_json(concat('[', {_PLAIN_NUMBERS}, ',', string(xxhash64(raw)), ']'))"
-WELL_FORMED_SQL = "try_variant_get(body, '$[1]', 'bigint') <=> xxhash64(raw)"
-
-# Spark's parser follows 1,000 levels of nesting, of which the brackets above take one.
+# Spark's parser follows 1,000 levels of nesting, of which the brackets put around raw take one.
 MAX_DEPTH = 999
 
 
@@ -65,18 +51,21 @@ def form(product: Product, members: str) -> Column:
 def _header_value(column: HeaderColumn) -> Column:
     if column.type == "variant":
         return F.when(is_present(member(column.member)), member(column.member))
-    written = member(column.member, "string")
+    written = scalar_text(member(column.member))
     return surrogate_key(written) if column.hashed else TEXT_READERS[column.type](written)
 
 
 @cache
 def _body() -> Column:
+    # Spark's parser ignores whatever follows the first value. Parsing [<raw>,<checksum>] instead
+    # shows whether raw was exactly one value: only then is the checksum the second entry.
+    sealed = F.concat(F.lit("["), "raw", F.lit(","), F.xxhash64("raw").cast("string"), F.lit("]"))
     # A generator keeps Spark from copying the parse into every filter that it pushes down.
-    return F.explode(F.array(F.expr(BODY_SQL)))
+    return F.explode(F.array(F.try_parse_json(sealed)))
 
 
 def _verdict(product: Product) -> Column:
-    well_formed = F.expr(WELL_FORMED_SQL)
+    well_formed = F.try_variant_get("body", "$[1]", "bigint").eqNullSafe(F.xxhash64("raw"))
     has_tenant = member(product.tenant_member, "string") != ""
     has_id = member(product.id_member, "string") != ""
     opening = F.regexp_substr("raw", F.lit(r"[^ \t\r\n]"))
@@ -100,8 +89,8 @@ def _has_elements(product: Product) -> Column:
 def _extraction_steps(product: Product) -> tuple[dict[str, Column], ...]:
     extracted = {
         "verdict": _verdict(product),
-        "create_user": member("createdUser", "string"),
-        "update_user": member("updatedUser", "string"),
+        "create_user": scalar_text(member("createdUser")),
+        "update_user": scalar_text(member("updatedUser")),
         **{column.name: _header_value(column) for column in product.common_columns},
         "version": compact_json(member(product.version_member)),
         "entries": form(product, ANSWER_MEMBERS),

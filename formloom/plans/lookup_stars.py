@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from formloom.config import AWARD, Product
 from formloom.errors import BrokenKeys
 from formloom.functions.keys import document_key, surrogate_key
-from formloom.functions.values import entries, is_present
+from formloom.functions.values import entries, is_present, text
 from formloom.operators.model import Layout
 from formloom.plans.parallel import in_parallel
 from formloom.plans.star_tables import stored_answers, tenants_by_column
@@ -82,7 +82,7 @@ def _items(warehouse: Warehouse, layouts: Sequence[Layout], product: Product) ->
         for column, owners in tenants_by_column(tenants, lambda layout: layout.lookups, product)
     ]
     schema = ", ".join(f"{name} string" for name in _Link._fields)
-    reference, name = (F.try_variant_get("item", path, "string") for path in ("$.id", "$.name"))
+    reference, name = (text(F.try_variant_get("item", at, "variant")) for at in ("$.id", "$.name"))
     return (
         union_all([local_table(spark, [], _CELLS.format(id=product.id_column)), *cells])
         .join(local_lookup(spark, _links(layouts, product), schema), ["tenant_id", "field"])

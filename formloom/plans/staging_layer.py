@@ -12,9 +12,19 @@ from formloom.config import AWARD, Product
 from formloom.functions.casts import BOOLEAN_PATTERN, TIMESTAMP_PATTERN
 from formloom.functions.helpers import SCHEMA_PREFIX, register_functions
 from formloom.operators.catalog import DEFINITION
-from formloom.operators.documents import BODY_SQL, WELL_FORMED_SQL
 from formloom.reports.staging import CATALOG_COLUMNS
 
+# The JSON with every number that has an exponent written plainly, so that 1e3 reads as 1000.
+_PLAIN_NUMBERS = r"""if(raw RLIKE r'[0-9][eE][-+]?[0-9]+\s*[,\]}]',
+    array_join(transform(
+        regexp_extract_all(raw, r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.\w]++|.', 0),
+        token -> if(token RLIKE r'^-?(0|[1-9]\d{0,99})(\.\d+)?[eE][-+]?0*\d\d?\z',
+            regexp_replace(format_number(double(token) + 0D, 340), r',|\.?0+\z', ''), token)), ''),
+    raw)"""
+
+# The checksum is the second entry only if raw is exactly one JSON value.
+_BODY = f"try_parse_json(concat('[', {_PLAIN_NUMBERS}, ',', string(xxhash64(raw)), ']'))"
+
 # Sorts versions as values: false, true, numbers by size, strings, objects, arrays, none.
 _SIZE = """concat(
     lpad(length(substring_index(replace(version, '-'), '.', 1)), 3, '0'), replace(version, '-'))"""
@@ -46,8 +56,8 @@ def _documents(source: str, product: Product) -> str:
                    {_member(product.id_member)} AS {product.id_column},
                    {_json(product.version_member)} AS version,
                    try_cast({updated} AS timestamp_ntz) AS updated
-            FROM {source} LATERAL VIEW explode(array({BODY_SQL})) AS body
-            WHERE {WELL_FORMED_SQL})
+            FROM {source} LATERAL VIEW explode(array({_BODY})) AS body
+            WHERE try_variant_get(body, '$[1]', 'bigint') = xxhash64(raw))
         WHERE tenant_id != '' AND {product.id_column} != '')"""
 
 

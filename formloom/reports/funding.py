@@ -19,7 +19,7 @@ from formloom.functions.awards import (
     referred_to,
 )
 from formloom.functions.forms import answer_to
-from formloom.functions.values import entries, is_present
+from formloom.functions.values import entries, is_present, text
 from formloom.operators.documents import current
 from formloom.operators.graphs import find_ancestors
 from formloom.operators.ranking import top_per_group
@@ -125,7 +125,7 @@ def broken_lookups(documents: DataFrame, sponsors: DataFrame, units: DataFrame)
 
     def ids_in(element_id: str) -> Column:
         items = F.filter(entries(answer_to(element_id)), is_present)
-        return F.transform(items, lambda item: F.try_variant_get(item, "$.id", "string"))
+        return F.transform(items, lambda item: text(F.try_variant_get(item, "$.id", "variant")))
 
     lookups = F.create_map(F.lit(SPONSOR), ids_in(SPONSOR), F.lit(ADMIN_UNIT), ids_in(ADMIN_UNIT))
     records = (

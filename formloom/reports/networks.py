@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formloom.functions.awards import ACTIVE, END, RESEARCH_TEAM, START, answer_as, referred_to
 from formloom.functions.casts import read_as
 from formloom.functions.forms import answer_to
-from formloom.functions.values import entries
+from formloom.functions.values import records
 from formloom.operators.documents import current
 from formloom.operators.graphs import connected_components, find_roots
 from formloom.operators.ranking import top_per_group
@@ -96,7 +96,7 @@ def overcommitted_people(documents: DataFrame, limit: int = 100) -> DataFrame:
         documents,
         first_day=F.unix_date(answer_as(START, "date")),
         last_day=F.unix_date(answer_as(END, "date")),
-        team=entries(answer_to(RESEARCH_TEAM), "struct<id:string,effort:variant>"),
+        team=records(answer_to(RESEARCH_TEAM), "id:string,effort:variant"),
     ).where((F.col("status_key") == ACTIVE) & (F.col("first_day") <= F.col("last_day")))
     person = ("tenant_id", "person_id")
     steps = (
