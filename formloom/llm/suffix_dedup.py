@@ -39,6 +39,9 @@ _SUFFIXES_PER_SORT = 1 << 16
 
 
 def _send(rows: DataFrame, post: Callable[[Batches], Iterator[parcels.Post]]) -> DataFrame:
+    # Which copy a sender passes on depends on the order of its rows. Sorted, a task that is run
+    # again sends every share the same records as before, so no share misses any.
+    rows = rows.sortWithinPartitions("doc_id")
     return map_batches(rows, lambda batches: parcels.wrap(post(batches)), parcels.PARCELS)
 
 
@@ -49,6 +52,7 @@ def _shares_of(anchors: np.ndarray, doc_ids: np.ndarray, salted: np.ndarray, n:
 
 
 def _post_anchors(batches: Batches, length: int, n_shares: int) -> Iterator[parcels.Post]:
+    """One sighting per anchor and document. Only a chunk's first goes to the anchor's share."""
     for doc_ids, texts in text_chunks(batches, _CHUNK_BYTES):
         stretches = Stretches.of(doc_ids, texts, length)
         order = np.argsort(stretches.anchors, kind="stable")
@@ -122,6 +126,8 @@ def _settle_locally(stretches: Stretches) -> pa.Array:
 
 
 def _post_stretches(batches: Batches, length: int, n_shares: int) -> Iterator[parcels.Post]:
+    """The stretches of each ``text`` that have one of its ``tags``."""
+
     def send(stretches: Stretches, contents: pa.Array) -> parcels.Post:
         records = stretches.records
         shares = _shares_of(stretches.anchors, records["doc_id"], records["repeated"], n_shares)
@@ -160,6 +166,7 @@ def _sort_and_match(records: np.ndarray, contents: pa.Array, length: int) -> pa.
 
 
 def _find_repeats(share: Batches, length: int, lot_bytes: int) -> Batches:
+    """The repeated spans among the stretches of one share."""
     records, contents = np.empty(0, STRETCH), pa.array([], pa.binary())
     for arrived, data in parcels.unwrap(share, STRETCH, lot_bytes):
         # Before another lot is taken on, the copies among the earlier ones make room.
