@@ -5,20 +5,20 @@ First, fields whose id or label has the same words, and whose answers have the s
 answers overlap, and no tenant uses both: a form does not ask the same thing twice. Shared answers
 alone link nothing, since unrelated fields often share a pick list.
 
-Nothing is compared pair by pair. Fields meet through their wording, a family meets only the largest
-few that have one of its words, and answers are compared by sketches of fixed size over all of them.
+Not every pair is compared. Fields meet through their wording and families through their rarest
+words, and answers are compared by sketches of fixed size over all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.functions.casts import as_boolean, as_date, as_number
 from formloom.functions.values import entries, is_present, kind, text
 from formloom.operators.graphs import connected_components, find_roots
 from formloom.operators.model import Model
-from formloom.operators.ranking import first_per_group, top_per_group
+from formloom.operators.ranking import first_per_group
 from formloom.sources.scratch import checkpoint
 
 # Words that tell nothing about a field's meaning.
@@ -30,7 +30,6 @@ MIN_WORD_OVERLAP = 0.5
 MIN_ANSWER_OVERLAP = 0.3
 
 _STEM_LETTERS = 5
-_RIVALS_PER_WORD = 10
 _SKETCH_BITS = 10
 _FIELD = ["tenant_schema", "sqlized_id"]
 _MEETING = ["signature", "answer_shape"]
@@ -122,12 +121,12 @@ def _same_wording(fields: DataFrame) -> DataFrame:
     return telling.join(hubs, _MEETING).selectExpr("field AS a", "b")
 
 
-def _candidates(fields: DataFrame) -> DataFrame:
-    """Each ``family`` with the larger ones that it is alike to, as ``parent``, and a ``score``."""
-    families = fields.groupBy("family", "answer_shape").agg(
-        F.struct(F.count("*"), "family").alias("size"),
-        F.theta_union_agg("traits", _SKETCH_BITS).alias("traits"),
-    )
+def _total(counts: Column) -> Column:
+    return F.aggregate(F.map_values(counts), F.lit(0.0), lambda so_far, count: so_far + count)
+
+
+def _families(fields: DataFrame) -> DataFrame:
+    """Each ``family`` with its ``size``, its ``traits`` and the ``uses`` of each word stem."""
     words = F.explode(F.split(F.array_join("names", " "), " "))
     uses = (
         fields.select("family", words.alias("word"))
@@ -137,27 +136,55 @@ def _candidates(fields: DataFrame) -> DataFrame:
         .groupBy("family")
         .agg(F.map_from_entries(F.collect_list(F.struct("stem", "count"))).alias("uses"))
     )
+    families = fields.groupBy("family", "answer_shape").agg(
+        F.struct(F.count("*"), "family").alias("size"),
+        F.theta_union_agg("traits", _SKETCH_BITS).alias("traits"),
+    )
+    return checkpoint(families.join(uses, "family"))
+
+
+def _meetings(families: DataFrame) -> DataFrame:
+    """Pairs of ``one`` family and a larger ``other``, among them all whose words overlap enough.
+
+    Whoever has most of a family's words must have one of its rarer half. So a family asks only for
+    those, and common words bring no crowds together.
+    """
     block = ["answer_shape", "stem"]
-    listed = checkpoint(families.join(uses, "family")).select(
-        "answer_shape", F.explode(F.map_keys("uses")).alias("stem"), F.struct("*").alias("one")
+    listed = families.select(
+        "answer_shape", F.explode("uses").alias("stem", "times"), F.struct("*").alias("asked")
+    )
+    rarest_first = Window.partitionBy("asked.family").orderBy("count", "stem")
+    rarer = (F.sum("times").over(rarest_first) - F.col("times")) / _total(F.col("asked.uses"))
+    probes = (
+        listed.join(listed.groupBy(*block).count(), block)
+        .withColumn("rarer", rarer)
+        .where(F.col("rarer") < 1 - MIN_WORD_OVERLAP)
+        .selectExpr(*block, "asked AS asking")
     )
-    rivals = top_per_group(listed, block, [F.desc("one.size")], _RIVALS_PER_WORD)
+    return (
+        probes.join(listed, block)
+        .where("asking.family != asked.family")
+        .selectExpr(
+            "if(asking.size < asked.size, asking, asked) AS one",
+            "if(asking.size < asked.size, asked, asking) AS other",
+        )
+    )
+
 
-    def total(counts: Column) -> Column:
-        return F.aggregate(F.map_values(counts), F.lit(0.0), lambda so_far, count: so_far + count)
+def _candidates(fields: DataFrame) -> DataFrame:
+    """Each ``family`` with the larger ones that it is alike to, as ``parent``, and a ``score``."""
 
     def covered(side: str, by: str) -> Column:
         own, theirs = F.col(f"{side}.uses"), F.col(f"{by}.uses")
         shared = F.map_filter(own, lambda stem, _: F.map_contains_key(theirs, stem))
-        return total(shared) / total(own)
+        return _total(shared) / _total(own)
 
     in_both = F.theta_sketch_estimate(F.theta_intersection("one.traits", "other.traits"))
     fewer = F.least(*(F.theta_sketch_estimate(f"{side}.traits") for side in ("one", "other")))
     words_alike = covered("one", "other"), covered("other", "one")
     answers_alike = F.try_divide(in_both, fewer)
     return (
-        listed.join(rivals.withColumnRenamed("one", "other"), block)
-        .where("one.size < other.size")
+        _meetings(_families(fields))
         .where(F.greatest(*words_alike) > MIN_WORD_OVERLAP)
         .where(answers_alike >= MIN_ANSWER_OVERLAP)
         .select(
