@@ -20,7 +20,9 @@ END = 0
 
 _MAX_LANES = 512
 _MIN_UPDATES = 48
-_SCORED_AT_ONCE = 1 << 13
+_TOKENS_AT_FULL_RATE = 100_000
+_SCORED_AT_ONCE = 1 << 14
+_LOGITS_IN_CACHE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -44,21 +46,21 @@ class Architecture:
         symbols, classes = self.class_bounds[-1], len(self.class_bounds) - 1
         hidden, embedded = self.hidden_size, self.embedding_size
         gates = [(3 * hidden, embedded), (3 * hidden, hidden), (3 * hidden, 1)]
-        outputs = [(classes, hidden), (classes, 1), (symbols, hidden), (symbols, 1)]
-        return [(symbols, embedded), *gates, *outputs]
+        return [(symbols, embedded), *gates, (classes, hidden + 1), (symbols, hidden + 1)]
 
 
 class Layers(NamedTuple):
-    """Views of one flat vector. The gates' rows are update, reset and candidate, in that order."""
+    """Views of one flat vector.
+
+    The gates' rows are update, reset and candidate. The last column of an output layer is its bias.
+    """
 
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
     gate_bias: np.ndarray
     to_class: np.ndarray
-    class_bias: np.ndarray
     to_symbol: np.ndarray
-    symbol_bias: np.ndarray
 
     @classmethod
     def of(cls, vector: np.ndarray, architecture: Architecture) -> Layers:
@@ -69,26 +71,33 @@ class Layers(NamedTuple):
 
 def _softmax_layer(
     weights: np.ndarray,
-    bias: np.ndarray,
     states: np.ndarray,
     targets: np.ndarray,
-    gradients: tuple[np.ndarray, np.ndarray, np.ndarray] | None,
+    gradients: tuple[np.ndarray, np.ndarray] | None,
 ) -> np.ndarray:
-    """The targets' log probabilities. Adds to the loss ``gradients`` of the first three arguments."""
-    chosen = targets * len(targets) + np.arange(len(targets))
-    odds = weights @ states.T
-    odds += bias
-    odds -= odds.max(axis=0)
-    logits = odds.ravel()[chosen]
-    totals = np.exp(odds, out=odds).sum(axis=0)
-    if gradients:
-        of_weights, of_bias, of_states = gradients
-        odds *= 1 / totals
-        odds.ravel()[chosen] -= 1
-        of_weights += odds @ states
-        of_bias += odds.sum(axis=1, keepdims=True)
-        of_states += odds.T @ weights
-    return logits - np.log(totals)
+    """The targets' log probabilities. Adds to the loss ``gradients`` of weights and states."""
+    # States lie between -1 and 1, so modest weights prove that no exponential can overflow.
+    may_overflow = np.abs(weights).sum(axis=1).max() > 60
+    logs, ones = np.empty(len(targets), weights.dtype), np.ones(len(weights), weights.dtype)
+    width = max(1, _LOGITS_IN_CACHE // len(weights))
+    # Powers of two take half as long as those of e.
+    in_bits = weights / math.log(2)
+    for first in range(0, len(targets), width):
+        at = slice(first, first + width)
+        odds = in_bits @ states[at].T
+        if may_overflow:
+            odds -= odds.max(axis=0)
+        chosen = targets[at] * odds.shape[1] + np.arange(odds.shape[1])
+        logits = odds.ravel()[chosen]
+        totals = ones @ np.exp2(odds, out=odds)
+        logs[at] = logits * math.log(2) - np.log(totals)
+        if gradients:
+            of_weights, of_states = gradients
+            odds *= 1 / totals
+            odds.ravel()[chosen] -= 1
+            of_weights += odds @ states[at]
+            of_states[at] += odds.T @ weights
+    return logs
 
 
 class Network:
@@ -110,8 +119,8 @@ class Network:
         # Update gates from open to nearly shut give the units short and long memories at the start.
         hidden = architecture.hidden_size
         layers.gate_bias[:hidden, 0] = np.linspace(-2, 3, hidden)
-        layers.class_bias[:, 0] = np.log(np.bincount(network._class_of, counts))
-        layers.symbol_bias[:, 0] = np.log(counts)
+        layers.to_class[:, -1] = np.log(np.bincount(network._class_of, counts))
+        layers.to_symbol[:, -1] = np.log(counts)
         return network
 
     def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -132,20 +141,23 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each target's log probability, and with a ``gradient`` to fill, that of its state."""
+        """Each target's log probability, and with a ``gradient`` to fill, that of its state.
+
+        ``states`` has a row per target, with a constant 1 at its end for the biases.
+        """
         layers, bounds = self._layers, self.architecture.class_bounds
         order = np.argsort(self._class_of[targets], kind="stable")
         states, targets = states.take(order, axis=0), targets[order].astype(np.int64)
         classes = self._class_of[targets].astype(np.int64)
         errors = np.zeros_like(states if gradient else states[:, :0])
-        into = gradient and (gradient.to_class, gradient.class_bias, errors)
-        logs = _softmax_layer(layers.to_class, layers.class_bias, states, classes, into)
+        into = gradient and (gradient.to_class, errors)
+        logs = _softmax_layer(layers.to_class, states, classes, into)
         offsets = offsets_of(np.bincount(classes, minlength=len(bounds) - 1))
         for k in np.flatnonzero((np.diff(offsets) > 0) & (np.diff(bounds) > 1)):
             own, at = slice(bounds[k], bounds[k + 1]), slice(offsets[k], offsets[k + 1])
-            into = gradient and (gradient.to_symbol[own], gradient.symbol_bias[own], errors[at])
-            weights, bias = layers.to_symbol[own], layers.symbol_bias[own]
-            logs[at] += _softmax_layer(weights, bias, states[at], targets[at] - own.start, into)
+            into = gradient and (gradient.to_symbol[own], errors[at])
+            places = targets[at] - own.start
+            logs[at] += _softmax_layer(layers.to_symbol[own], states[at], places, into)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return logs[back], errors.take(back, axis=0)
@@ -162,21 +174,22 @@ class Network:
         gradient = Layers.of(vector, self.architecture)
         embedded = layers.embedding.take(inputs, axis=0)
         continues = (inputs != END).astype(state.dtype)
-        states, trace = np.empty((*inputs.shape, hidden), state.dtype), []
+        states, trace = np.ones((*inputs.shape, hidden + 1), state.dtype), []
         for step, vectors in enumerate(embedded):
             before = state * continues[step]
-            state, *activations = self._step(layers.from_input @ vectors.T + layers.gate_bias, before)
-            states[step] = state.T
+            drive = layers.from_input @ vectors.T + layers.gate_bias
+            state, *activations = self._step(drive, before)
+            states[step, :, :hidden] = state.T
             trace.append((before, *activations))
 
-        logs, errors = self._predict(states.reshape(-1, hidden), targets.ravel(), gradient)
+        logs, errors = self._predict(states.reshape(-1, hidden + 1), targets.ravel(), gradient)
         errors, error = errors.reshape(states.shape), np.zeros_like(state)
         of_embedded = np.empty((embedded.shape[2], *inputs.shape), state.dtype)
         delta = np.empty((3 * hidden, state.shape[1]), state.dtype)
         of_update, of_reset, of_candidate = np.split(delta, 3)
         for step in reversed(range(len(inputs))):
             before, update, reset, recalled, candidate = trace[step]
-            error += errors[step].T
+            error += errors[step, :, :hidden].T
             admitted = error * (1 - update)
             np.multiply(admitted, 1 - candidate * candidate, out=of_candidate)
             np.multiply(admitted * update, before - candidate, out=of_update)
@@ -188,9 +201,9 @@ class Network:
             of_candidate[:] = of_recalled
             gradient.from_state[:] += delta @ before.T
             error = (error * update + layers.from_state.T @ delta) * continues[step]
-        symbols = inputs.ravel().astype(np.intp)
+        symbols, n_symbols = inputs.ravel().astype(np.intp), len(layers.embedding)
         for feature, values in enumerate(of_embedded):
-            gradient.embedding[:, feature] = np.bincount(symbols, values.ravel(), len(self._class_of))
+            gradient.embedding[:, feature] = np.bincount(symbols, values.ravel(), n_symbols)
         return -float(logs.sum(dtype=np.float64)), vector, state
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -207,21 +220,25 @@ class Network:
         for window in slices_by_weight(busy, _SCORED_AT_ONCE):
             lanes = busy[window]
             places = firsts[ranges(np.zeros_like(lanes), lanes)] + window.start + owners_of(lanes)
-            embedded, states = layers.embedding.take(inputs[places], axis=0), []
+            embedded = layers.embedding.take(inputs[places], axis=0)
+            states = np.ones((len(places), len(state) + 1), state.dtype)
             for first, count in zip(offsets_of(lanes).tolist(), lanes.tolist(), strict=False):
                 drive = layers.from_input @ embedded[first : first + count].T + layers.gate_bias
                 state = self._step(drive, state[:, :count])[0]
-                states.append(state.T)
-            logs[places] = self._predict(np.concatenate(states), symbols[places])[0]
+                states[first : first + count, :-1] = state.T
+            logs[places] = self._predict(states, symbols[places])[0]
         return row_sums(logs, offsets, np.float64)
 
 
 class Trainer:
-    """Truncated backpropagation through time with RMSProp steps."""
+    """Truncated backpropagation through time with RMSProp steps.
+
+    The rate falls with the root of the tokens learned from, of which ``experience`` came earlier.
+    """
 
-    def __init__(self, network: Network, learning_rate: float, window: int) -> None:
+    def __init__(self, network: Network, rate: float, window: int, experience: float = 0) -> None:
         self.network, self.tokens_seen = network, 0
-        self._rate, self._window = learning_rate, window
+        self._rate, self._window, self._experience = rate, window, experience
         self._mean_square, self._updates = np.zeros_like(network.weights), 0
 
     def learn(self, symbols: np.ndarray) -> None:
@@ -236,11 +253,17 @@ class Trainer:
             steps = slice(first, first + self._window)
             _, gradient, state = self.network.backpropagate(inputs[steps], targets[steps], state)
             self._update(gradient)
+            self._experience += targets[steps].size
         self.tokens_seen += len(symbols)
 
     def _update(self, gradient: np.ndarray) -> None:
         self._updates += 1
-        # The gradient is summed over tokens. Adding one keeps a few of them from making a full step.
-        square = gradient * gradient + 1
-        self._mean_square += max(1 / self._updates, 0.05) * (square - self._mean_square)
-        self.network.weights -= self._rate * gradient / np.sqrt(self._mean_square)
+        # The gradient is summed over tokens. Adding one keeps a few from making a full step.
+        work = np.square(gradient)
+        work += 1
+        work -= self._mean_square
+        work *= max(1 / self._updates, 0.05)
+        self._mean_square += work
+        gradient /= np.sqrt(self._mean_square, out=work)
+        gradient *= self._rate / math.sqrt(1 + self._experience / _TOKENS_AT_FULL_RATE)
+        self.network.weights -= gradient

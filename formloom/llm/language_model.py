@@ -13,6 +13,7 @@ frequent are broadcast, and the others are joined.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,6 +44,9 @@ _PARTIAL_SCORES = (
     " unlisted array<binary>"
 )
 
+# Makes the trainer of a task's own copy of the network.
+_Coach = Callable[[Network], Trainer]
+
 
 def _endings(terms: pa.Array) -> np.ndarray:
     """A hash of each word's last two bytes, which tell of punctuation, inflection and language."""
@@ -107,9 +111,9 @@ def _weights_row(part: int, tokens: int, weights: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "tokens": [tokens], "weights": [packed]})
 
 
-def _train_partition(batches: Batches, shared: Broadcast, rate: float, window: int) -> Batches:
+def _train_partition(batches: Batches, shared: Broadcast, coach: _Coach) -> Batches:
     vocabulary, architecture, weights = shared.value
-    trainer = Trainer(Network(architecture, weights.copy()), rate, window)
+    trainer = coach(Network(architecture, weights.copy()))
     for _, texts in text_chunks(batches, _CHUNK_BYTES):
         words = split_words(texts)
         trainer.learn(vocabulary.symbols(words, vocabulary.places(words.terms))[0])
@@ -126,13 +130,17 @@ def _average(rows: pa.Table) -> Batches:
 
 
 def _mix_once(
-    texts: DataFrame, vocabulary: Vocabulary, network: Network, rate: float, window: int
-) -> Network:
-    """Train on every partition of ``texts`` and average the weights by the tokens behind them."""
+    texts: DataFrame, vocabulary: Vocabulary, network: Network, coach: _Coach
+) -> tuple[Network, float]:
+    """Train on every partition of ``texts`` and average the weights by the tokens behind them.
+
+    Also returns the mean number of tokens in a partition.
+    """
     context = texts.sparkSession.sparkContext
     shared = context.broadcast((vocabulary, network.architecture, network.weights))
-    train = partial(_train_partition, shared=shared, rate=rate, window=window)
-    trained, parts = map_batches(texts, train, _WEIGHTS), texts.rdd.getNumPartitions()
+    train = partial(_train_partition, shared=shared, coach=coach)
+    trained = map_batches(texts, train, _WEIGHTS)
+    parts = n_partitions = texts.rdd.getNumPartitions()
     while parts > 1:
         parent = F.expr(f"part div {_AVERAGED_AT_ONCE}") if parts > _AVERAGED_AT_ONCE else F.lit(0)
         trained = map_groups(trained.withColumn("parent", parent), "parent", _average, _WEIGHTS)
@@ -140,8 +148,9 @@ def _mix_once(
     mixed = trained.collect()
     shared.destroy()
     if not mixed:
-        return network
-    return Network(network.architecture, np.frombuffer(mixed[0].weights, np.float32))
+        return network, 0
+    weights = np.frombuffer(mixed[0].weights, np.float32)
+    return Network(network.architecture, weights), mixed[0].tokens / n_partitions
 
 
 def train_language_model(
@@ -158,8 +167,8 @@ def train_language_model(
 
     ``network_words`` get a symbol, and the counts of ``listed_words`` are broadcast, which takes at
     most 76 bytes each. Gradients reach back ``window`` tokens. The corpus is dealt by id into
-    ``mixings`` slices, each twice as large as the one before and learned at half the rate. The
-    weights depend on how the input is partitioned; the counts do not.
+    ``mixings`` slices, each twice as large as the one before. The weights depend on how the input
+    is partitioned; the counts do not.
 
     A null or empty text is one end token. Words with equal counts are ranked by their bytes. Rows
     without an id are ignored, rows that share one count once and other columns are not read. An
@@ -178,9 +187,12 @@ def train_language_model(
     architecture = Architecture.for_counts(vocabulary.symbol_counts, embedding_size, hidden_size)
     network = Network.untrained(architecture, vocabulary.symbol_counts)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**mixings - 1)) + 1
+    experience = 0.0
     for step in range(mixings):
+        coach = partial(Trainer, rate=learning_rate, window=window, experience=experience)
         part = texts.where(F.shiftright(lot, step) == 1)
-        network = _mix_once(part, vocabulary, network, learning_rate / 2**step, window)
+        network, learned = _mix_once(part, vocabulary, network, coach)
+        experience += learned
     n_tokens, n_distinct = int(tokens.sum()) + ends, int(distinct.sum()) + (ends > 0)
     return LanguageModel(vocabulary, network, word_counts, n_tokens, n_distinct)
 

@@ -30,8 +30,8 @@ def plain_log_likelihood(network, symbols):
         update, reset = (1 / (1 + np.exp(-drive[gate] - echo[gate])) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(drive[2] + reset * echo[2])
         k = max(k for k, bound in enumerate(bounds) if bound <= symbol)
-        classes = np.exp(layers.to_class @ state + layers.class_bias[:, 0])
-        words = np.exp(layers.to_symbol @ state + layers.symbol_bias[:, 0])
+        classes = np.exp(layers.to_class @ [*state, 1])
+        words = np.exp(layers.to_symbol @ [*state, 1])
         within = words[symbol] / words[bounds[k] : bounds[k + 1]].sum()
         total += math.log(classes[k] / classes.sum() * within)
     return total
@@ -46,6 +46,11 @@ def test_state_runs_through_whole_documents(network, monkeypatch, window_tokens)
     assert scores == pytest.approx([plain_log_likelihood(network, text) for text in texts])
 
 
+def test_huge_weights_do_not_overflow(network):
+    steep = Network(ARCHITECTURE, 500 * network.weights.astype(np.float32))
+    assert np.isfinite(steep.log_likelihoods(np.array([3, 1, 6, END]), np.array([0, 4])))
+
+
 def test_gradients_agree_with_finite_differences(network):
     draw = np.random.default_rng(1)
     symbols = draw.integers(0, 7, (7, 3))
@@ -55,7 +60,9 @@ def test_gradients_agree_with_finite_differences(network):
         return Network(ARCHITECTURE, weights).backpropagate(*window)[0]
 
     steps = 1e-5 * np.eye(len(network.weights))
-    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-5 for step in steps]
+    slopes = [
+        (loss(network.weights + step) - loss(network.weights - step)) / 2e-5 for step in steps
+    ]
     assert END in symbols[1:-1]
     assert network.backpropagate(*window)[1] == pytest.approx(slopes, abs=1e-6)
 
@@ -82,7 +89,8 @@ def test_an_untrained_model_spreads_its_mass_over_all_words_by_their_counts(odd_
     settings = {"network_words": 20, "listed_words": 60, "mixings": 0}
     model = train_language_model(odd_documents.where("doc_id > 40"), **settings)
     # The base keeps room for one unseen word, and the network for one with each ending.
-    room = math.log10(model.vocabulary.symbol_counts.sum() / (model.n_tokens + model.n_distinct + 1))
+    slots = model.vocabulary.symbol_counts.sum()
+    room = math.log10(slots / (model.n_tokens + model.n_distinct + 1))
     for row in score_documents(odd_documents, model).collect():
         assert row.score == pytest.approx(row.base_score - row.n_tokens * room, rel=1e-5)
 
