@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from formloom.config import AWARD, Product
 from formloom.functions.casts import typed_cell
-from formloom.functions.forms import answer_map
 from formloom.operators.catalog import find_definitions, resolve_definitions
-from formloom.operators.documents import current, current_in_full
+from formloom.operators.documents import current_in_full
 from formloom.sources.scratch import Measured
 
 # No table can usefully have more columns. A form that makes up new element ids for every document
@@ -118,18 +117,10 @@ class Model:
         columns = ("sqlized_tenant_id", "tenant_schema", "sqlized_id", "id", "column_type")
         return self.side(fields.select(*columns))
 
-    def _rows_for(self, fields: DataFrame, **columns: Column) -> DataFrame:
-        """The rows with their answers to the fields. No other answer is shuffled."""
-        ids = fields.groupBy("sqlized_tenant_id").agg(F.collect_list("id").alias("wanted_ids"))
-        documents = self.documents.join(self.side(ids), "sqlized_tenant_id", "left")
-        wanted = F.filter("entries", lambda entry: F.array_contains("wanted_ids", entry["id"]))
-        latest = current(documents, self.product, answers=answer_map(wanted), **columns)
-        return latest.where("has_elements")
-
     def answered_cells(self, fields: DataFrame) -> DataFrame:
         """One row per current ``answer`` to one of ``fields``, with its typed ``cell``."""
         return (
-            self._rows_for(fields)
+            self.rows()
             .select("*", F.explode("answers").alias("id", "answer"))
             .join(self._lookup(fields), ["sqlized_tenant_id", "id"])
             .withColumn("cell", _cell())
@@ -138,7 +129,8 @@ class Model:
     def all_cells(self, fields: DataFrame, **columns: Column) -> DataFrame:
         """As :meth:`answered_cells`, but also with a row for each field left unanswered."""
         return (
-            self._rows_for(fields, **columns)
+            self.rows()
+            .withColumns(columns)
             .join(self._lookup(fields), "sqlized_tenant_id")
             .withColumn("answer", F.try_element_at("answers", "id"))
             .withColumn("cell", _cell())
