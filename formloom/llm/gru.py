@@ -77,7 +77,7 @@ def _softmax_layer(
 ) -> np.ndarray:
     """The targets' log probabilities. Adds to the loss ``gradients`` of weights and states."""
     # States lie between -1 and 1, so modest weights prove that no exponential can overflow.
-    may_overflow = np.abs(weights).sum(axis=1).max() > 60
+    may_overflow = (np.abs(weights) @ np.ones_like(weights[0])).max() > 60
     logs, ones = np.empty(len(targets), weights.dtype), np.ones(len(weights), weights.dtype)
     width = max(1, _LOGITS_IN_CACHE // len(weights))
     # Powers of two take half as long as those of e.

@@ -13,9 +13,10 @@ frequent are broadcast, and the others are joined.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ _FIRST_WORD = _FIRST_ENDING + ENDINGS
 _LONGEST_LISTED_WORD = 64
 _CHUNK_BYTES = 8 * MEGABYTE
 _AVERAGED_AT_ONCE = 16
+_CHUNKS_SIDE_BY_SIDE = 4
 _WEIGHTS = "part long, tokens long, weights binary"
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double,"
@@ -73,7 +75,7 @@ class Vocabulary:
         """The symbols of all texts, each closed by its end, and their offsets."""
         has_own = places < self.n_words
         of_term = np.where(has_own, _FIRST_WORD + places, _FIRST_ENDING + _endings(words.terms))
-        symbols = np.insert(of_term[words.codes], words.offsets[1:], END)
+        symbols = np.insert(of_term.astype(np.int32)[words.codes], words.offsets[1:], END)
         return symbols, words.offsets + np.arange(len(words.offsets))
 
 
@@ -197,10 +199,10 @@ def train_language_model(
     return LanguageModel(vocabulary, network, word_counts, n_tokens, n_distinct)
 
 
-def _score_partition(batches: Batches, shared: Broadcast) -> Batches:
-    """All terms of the scores, except for the counts of unlisted words."""
-    vocabulary, architecture, weights = shared.value
-    network = Network(architecture, weights)
+def _count_terms(
+    batches: Batches, vocabulary: Vocabulary
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Per chunk: what the counts of listed words add to its documents' scores, and its symbols."""
     log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)
     within_ending = np.where(np.arange(len(log_counts)) < vocabulary.n_words, 0, log_counts)
     ending_totals = np.log10(vocabulary.symbol_counts)
@@ -213,10 +215,9 @@ def _score_partition(batches: Batches, shared: Broadcast) -> Batches:
         is_unlisted = places == len(vocabulary.listed)
         n_unlisted = row_sums(is_unlisted, words.offsets)
         unlisted = words.terms.take(words.codes[is_unlisted])
-        score = network.log_likelihoods(symbols, offsets) / math.log(10)
-        score += row_sums(within_ending[places], words.offsets, np.float64)
+        score = row_sums(within_ending[places], words.offsets, np.float64)
         score -= row_sums(ending_totals[symbols], offsets, np.float64)
-        yield pa.record_batch(
+        counted = pa.record_batch(
             {
                 "doc_id": doc_ids,
                 "n_tokens": words.lengths + 1,
@@ -226,6 +227,24 @@ def _score_partition(batches: Batches, shared: Broadcast) -> Batches:
                 "unlisted": pa.ListArray.from_arrays(offsets_of(n_unlisted), unlisted),
             }
         )
+        yield counted, symbols
+
+
+def _score_partition(batches: Batches, shared: Broadcast) -> Batches:
+    """All terms of the scores, except for the counts of unlisted words.
+
+    The network takes as many steps as the longest document has tokens, so it is given the symbols
+    of several chunks at once.
+    """
+    vocabulary, architecture, weights = shared.value
+    network, chunks = Network(architecture, weights), _count_terms(batches, vocabulary)
+    while several := list(islice(chunks, _CHUNKS_SIDE_BY_SIDE)):
+        counted, symbols = zip(*several, strict=True)
+        rows = pa.Table.from_batches(counted)
+        offsets = offsets_of(rows["n_tokens"].to_numpy())
+        logs = network.log_likelihoods(np.concatenate(symbols), offsets) / math.log(10)
+        place = rows.schema.get_field_index("score")
+        yield from rows.set_column(place, "score", pc.add(rows["score"], logs)).to_batches()
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
