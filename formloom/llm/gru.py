@@ -8,6 +8,7 @@ Activations are laid out as features by lanes, which keeps every gate contiguous
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ _MAX_LANES = 512
 _MIN_UPDATES = 48
 _TOKENS_AT_FULL_RATE = 100_000
 _SCORED_AT_ONCE = 1 << 14
-_LOGITS_IN_CACHE = 1 << 15
+_FLOATS_IN_CACHE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -69,35 +70,149 @@ class Layers(NamedTuple):
         return cls(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
 
 
-def _softmax_layer(
-    weights: np.ndarray,
-    states: np.ndarray,
-    targets: np.ndarray,
-    gradients: tuple[np.ndarray, np.ndarray] | None,
-) -> np.ndarray:
-    """The targets' log probabilities. Adds to the loss ``gradients`` of weights and states."""
-    # States lie between -1 and 1, so modest weights prove that no exponential can overflow.
-    may_overflow = (np.abs(weights) @ np.ones_like(weights[0])).max() > 60
-    logs, ones = np.empty(len(targets), weights.dtype), np.ones(len(weights), weights.dtype)
-    width = max(1, _LOGITS_IN_CACHE // len(weights))
-    # Powers of two take half as long as those of e.
-    in_bits = weights / math.log(2)
-    for first in range(0, len(targets), width):
-        at = slice(first, first + width)
-        odds = in_bits @ states[at].T
-        if may_overflow:
-            odds -= odds.max(axis=0)
-        chosen = targets[at] * odds.shape[1] + np.arange(odds.shape[1])
-        logits = odds.ravel()[chosen]
-        totals = ones @ np.exp2(odds, out=odds)
-        logs[at] = logits * math.log(2) - np.log(totals)
-        if gradients:
-            of_weights, of_states = gradients
-            odds *= 1 / totals
-            odds.ravel()[chosen] -= 1
-            of_weights += odds @ states[at]
-            of_states[at] += odds.T @ weights
-    return logs
+class _Softmax:
+    """An output layer with one softmax for each range of its outputs between two ``bounds``."""
+
+    def __init__(self, weights: np.ndarray, bounds: Sequence[int]) -> None:
+        self._weights, self._bounds = weights, np.array(bounds)
+        self._ones = np.ones(len(weights), weights.dtype)
+        # Powers of two take half as long as those of e.
+        self._in_bits = weights * (1 / math.log(2))
+        # States lie between -1 and 1, so modest weights prove that no exponential can overflow.
+        self._may_overflow = (np.abs(weights) @ np.ones_like(weights[0])).max() > 60
+
+    def _blocks(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut each range's targets into blocks whose logits stay in cache: sizes and ranges."""
+        most = np.maximum(_FLOATS_IN_CACHE // np.diff(self._bounds), 1)
+        n_blocks = -(-counts // most)
+        of_block = owners_of(n_blocks)
+        earlier = ranges(np.zeros_like(n_blocks), n_blocks) * most[of_block]
+        return np.minimum(most[of_block], counts[of_block] - earlier), of_block
+
+    def log_probabilities(
+        self,
+        states: np.ndarray,
+        targets: np.ndarray,
+        counts: np.ndarray,
+        gradient: np.ndarray | None,
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Of ``targets`` that are sorted by range, with ``counts`` in each and a state per column.
+
+        Given the weights' ``gradient``, adds to it and also returns that of the states.
+        """
+        sizes, of_block = self._blocks(counts)
+        edges, lows, highs = offsets_of(sizes), self._bounds[of_block], self._bounds[of_block + 1]
+        cells = targets * np.repeat(sizes, sizes) + ranges(-lows * sizes, sizes)
+        logits, totals = np.empty((2, len(targets)), states.dtype)
+        errors = None if gradient is None else np.empty_like(states)
+        for first, last, low, high in np.stack([edges[:-1], edges[1:], lows, highs], 1).tolist():
+            block, chosen = states[:, first:last], cells[first:last]
+            odds = self._in_bits[low:high] @ block
+            if self._may_overflow:
+                odds -= odds.max(axis=0)
+            logits[first:last] = odds.take(chosen)
+            total = np.dot(self._ones[low:high], np.exp2(odds, out=odds), out=totals[first:last])
+            if gradient is not None:
+                odds *= 1 / total
+                odds.ravel()[chosen] -= 1
+                gradient[low:high] += odds @ block.T
+                np.matmul(self._weights[low:high].T, odds, out=errors[:, first:last])
+        return logits * math.log(2) - np.log(totals), errors
+
+
+class _Output:
+    """The class-factored output under fixed weights."""
+
+    def __init__(self, layers: Layers, class_bounds: Sequence[int]) -> None:
+        self._classes = _Softmax(layers.to_class, (0, len(layers.to_class)))
+        self._symbols = _Softmax(layers.to_symbol, class_bounds)
+        self._class_of = owners_of(np.diff(class_bounds)).astype(np.int16)
+
+    def predict(
+        self, states: np.ndarray, targets: np.ndarray, gradient: Layers | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Each target's log probability, and with a ``gradient`` to fill, that of its state.
+
+        ``states`` has a row per target, with a constant 1 at its end for the biases.
+        """
+        classes = self._class_of.take(targets)
+        order = np.argsort(classes, kind="stable")
+        counts = np.bincount(classes, minlength=self._class_of[-1] + 1)
+        states = states.take(order, axis=0).T
+        logs, errors = self._classes.log_probabilities(
+            states, classes[order], counts.sum(keepdims=True), gradient and gradient.to_class
+        )
+        within, more_errors = self._symbols.log_probabilities(
+            states, targets[order], counts, gradient and gradient.to_symbol
+        )
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        if gradient:
+            errors += more_errors
+            errors = errors.T.take(back, axis=0)
+        return (logs + within)[back], errors
+
+
+class _Cell:
+    """The gated unit under fixed weights.
+
+    A step reads a ``stack`` whose rows are the embedded input, a constant 1 and the state, so one
+    product gives both gates with their biases.
+    """
+
+    def __init__(self, layers: Layers) -> None:
+        self.hidden, self.driven = layers.from_state.shape[1], layers.from_input.shape[1] + 1
+        joined = np.hstack([layers.from_input, layers.gate_bias, layers.from_state])
+        self._to_gates, to_candidate = np.split(joined, [2 * self.hidden])
+        self._to_half_gates = self._to_gates / 2
+        self._drive, self._recall = np.split(to_candidate, [self.driven], axis=1)
+
+    def forward(self, stack: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The next state, and the activations that the backward pass needs."""
+        # The logistic function by way of tanh, which is faster and cannot overflow.
+        gates = self._to_half_gates @ stack
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        recalled = self._recall @ stack[self.driven :]
+        recalled *= gates[self.hidden :]
+        candidate = self._drive @ stack[: self.driven]
+        candidate += recalled
+        np.tanh(candidate, out=candidate)
+        retained = stack[self.driven :] - candidate
+        retained *= gates[: self.hidden]
+        return candidate + retained, (stack, gates, recalled, candidate, retained)
+
+    def backward(
+        self, error: np.ndarray, activations: tuple[np.ndarray, ...], of_joined: np.ndarray
+    ) -> np.ndarray:
+        """The gradient of a step's stack from that of its result. Adds to the weights' gradient."""
+        stack, gates, recalled, candidate, retained = activations
+        hidden, driven = self.hidden, self.driven
+        of_gates = 1 - gates
+        of_update, of_reset = of_gates[:hidden], of_gates[hidden:]
+        of_update *= error
+        of_candidate = 1 - np.square(candidate)
+        of_candidate *= of_update
+        of_update *= retained
+        of_reset *= recalled
+        of_reset *= of_candidate
+        of_recalled = of_candidate * gates[hidden:]
+        of_joined[: 2 * hidden] += of_gates @ stack.T
+        of_joined[2 * hidden :, :driven] += of_candidate @ stack[:driven].T
+        of_joined[2 * hidden :, driven:] += of_recalled @ stack[driven:].T
+        of_stack = self._to_gates.T @ of_gates
+        of_stack[:driven] += self._drive.T @ of_candidate
+        of_stack[driven:] += self._recall.T @ of_recalled
+        of_stack[driven:] += error * gates[:hidden]
+        return of_stack
+
+    def stack(self, embedded: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The input of a step, from an embedded symbol per row and a state per column."""
+        stack = np.empty((self.driven + self.hidden, len(embedded)), state.dtype)
+        stack[: self.driven - 1], stack[self.driven - 1] = embedded.T, 1
+        stack[self.driven :] = state
+        return stack
 
 
 class Network:
@@ -106,7 +221,6 @@ class Network:
     def __init__(self, architecture: Architecture, weights: np.ndarray) -> None:
         self.architecture, self.weights = architecture, weights
         self._layers = Layers.of(weights, architecture)
-        self._class_of = owners_of(np.diff(architecture.class_bounds)).astype(np.int16)
 
     @classmethod
     def untrained(cls, architecture: Architecture, counts: np.ndarray) -> Network:
@@ -119,49 +233,10 @@ class Network:
         # Update gates from open to nearly shut give the units short and long memories at the start.
         hidden = architecture.hidden_size
         layers.gate_bias[:hidden, 0] = np.linspace(-2, 3, hidden)
-        layers.to_class[:, -1] = np.log(np.bincount(network._class_of, counts))
+        layers.to_class[:, -1] = np.log(np.add.reduceat(counts, architecture.class_bounds[:-1]))
         layers.to_symbol[:, -1] = np.log(counts)
         return network
 
-    def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and the activations that the backward pass needs."""
-        hidden = len(state)
-        echo = self._layers.from_state @ state
-        gates, recalled = echo[: 2 * hidden], echo[2 * hidden :]
-        gates += drive[: 2 * hidden]
-        # The logistic function by way of tanh, which is faster and cannot overflow.
-        gates *= 0.5
-        np.tanh(gates, out=gates)
-        gates += 1
-        gates *= 0.5
-        update, reset = gates[:hidden], gates[hidden:]
-        candidate = np.tanh(drive[2 * hidden :] + reset * recalled)
-        return candidate + update * (state - candidate), update, reset, recalled, candidate
-
-    def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradient: Layers | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each target's log probability, and with a ``gradient`` to fill, that of its state.
-
-        ``states`` has a row per target, with a constant 1 at its end for the biases.
-        """
-        layers, bounds = self._layers, self.architecture.class_bounds
-        order = np.argsort(self._class_of[targets], kind="stable")
-        states, targets = states.take(order, axis=0), targets[order].astype(np.int64)
-        classes = self._class_of[targets].astype(np.int64)
-        errors = np.zeros_like(states if gradient else states[:, :0])
-        into = gradient and (gradient.to_class, errors)
-        logs = _softmax_layer(layers.to_class, states, classes, into)
-        offsets = offsets_of(np.bincount(classes, minlength=len(bounds) - 1))
-        for k in np.flatnonzero((np.diff(offsets) > 0) & (np.diff(bounds) > 1)):
-            own, at = slice(bounds[k], bounds[k + 1]), slice(offsets[k], offsets[k + 1])
-            into = gradient and (gradient.to_symbol[own], errors[at])
-            places = targets[at] - own.start
-            logs[at] += _softmax_layer(layers.to_symbol[own], states[at], places, into)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return logs[back], errors.take(back, axis=0)
-
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -169,38 +244,30 @@ class Network:
 
         The gradient is truncated at the window's start; ``state`` counts as given.
         """
-        layers, hidden = self._layers, len(state)
+        layers, cell = self._layers, _Cell(self._layers)
         vector = np.zeros_like(self.weights)
         gradient = Layers.of(vector, self.architecture)
-        embedded = layers.embedding.take(inputs, axis=0)
-        continues = (inputs != END).astype(state.dtype)
-        states, trace = np.ones((*inputs.shape, hidden + 1), state.dtype), []
-        for step, vectors in enumerate(embedded):
-            before = state * continues[step]
-            drive = layers.from_input @ vectors.T + layers.gate_bias
-            state, *activations = self._step(drive, before)
-            states[step, :, :hidden] = state.T
-            trace.append((before, *activations))
-
-        logs, errors = self._predict(states.reshape(-1, hidden + 1), targets.ravel(), gradient)
+        restarts = [np.flatnonzero(symbols == END) for symbols in inputs]
+        states, trace = np.ones((*inputs.shape, cell.hidden + 1), state.dtype), []
+        for step, symbols in enumerate(inputs):
+            stack = cell.stack(layers.embedding.take(symbols, axis=0), state)
+            stack[cell.driven :, restarts[step]] = 0
+            state, activations = cell.forward(stack)
+            states[step, :, :-1] = state.T
+            trace.append(activations)
+
+        output = _Output(layers, self.architecture.class_bounds)
+        logs, errors = output.predict(states.reshape(inputs.size, -1), targets.ravel(), gradient)
         errors, error = errors.reshape(states.shape), np.zeros_like(state)
-        of_embedded = np.empty((embedded.shape[2], *inputs.shape), state.dtype)
-        delta = np.empty((3 * hidden, state.shape[1]), state.dtype)
-        of_update, of_reset, of_candidate = np.split(delta, 3)
+        of_embedded = np.empty((cell.driven - 1, *inputs.shape), state.dtype)
+        of_joined = np.zeros((3 * cell.hidden, cell.driven + cell.hidden), state.dtype)
         for step in reversed(range(len(inputs))):
-            before, update, reset, recalled, candidate = trace[step]
-            error += errors[step, :, :hidden].T
-            admitted = error * (1 - update)
-            np.multiply(admitted, 1 - candidate * candidate, out=of_candidate)
-            np.multiply(admitted * update, before - candidate, out=of_update)
-            of_recalled = of_candidate * reset
-            np.multiply(of_recalled * recalled, 1 - reset, out=of_reset)
-            gradient.from_input[:] += delta @ embedded[step]
-            gradient.gate_bias[:] += delta.sum(axis=1, keepdims=True)
-            of_embedded[:, step] = layers.from_input.T @ delta
-            of_candidate[:] = of_recalled
-            gradient.from_state[:] += delta @ before.T
-            error = (error * update + layers.from_state.T @ delta) * continues[step]
+            error += errors[step, :, :-1].T
+            of_stack = cell.backward(error, trace.pop(), of_joined)
+            of_embedded[:, step], error = of_stack[: cell.driven - 1], of_stack[cell.driven :]
+            error[:, restarts[step]] = 0
+        parts = np.split(of_joined, [cell.driven - 1, cell.driven], axis=1)
+        gradient.from_input[:], gradient.gate_bias[:], gradient.from_state[:] = parts
         symbols, n_symbols = inputs.ravel().astype(np.intp), len(layers.embedding)
         for feature, values in enumerate(of_embedded):
             gradient.embedding[:, feature] = np.bincount(symbols, values.ravel(), n_symbols)
@@ -213,6 +280,7 @@ class Network:
         Outputs are evaluated a window of steps at a time, and states carry over between windows.
         """
         layers, lengths = self._layers, np.diff(offsets)
+        cell, output = _Cell(layers), _Output(layers, self.architecture.class_bounds)
         firsts = offsets[:-1][np.argsort(-lengths, kind="stable")]
         busy = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         inputs, logs = np.roll(symbols, 1), np.empty(len(symbols), self.weights.dtype)
@@ -223,10 +291,10 @@ class Network:
             embedded = layers.embedding.take(inputs[places], axis=0)
             states = np.ones((len(places), len(state) + 1), state.dtype)
             for first, count in zip(offsets_of(lanes).tolist(), lanes.tolist(), strict=False):
-                drive = layers.from_input @ embedded[first : first + count].T + layers.gate_bias
-                state = self._step(drive, state[:, :count])[0]
+                stack = cell.stack(embedded[first : first + count], state[:, :count])
+                state = cell.forward(stack)[0]
                 states[first : first + count, :-1] = state.T
-            logs[places] = self._predict(states, symbols[places])[0]
+            logs[places] = output.predict(states, symbols[places])[0]
         return row_sums(logs, offsets, np.float64)
 
 
@@ -258,12 +326,16 @@ class Trainer:
 
     def _update(self, gradient: np.ndarray) -> None:
         self._updates += 1
-        # The gradient is summed over tokens. Adding one keeps a few from making a full step.
-        work = np.square(gradient)
-        work += 1
-        work -= self._mean_square
-        work *= max(1 / self._updates, 0.05)
-        self._mean_square += work
-        gradient /= np.sqrt(self._mean_square, out=work)
-        gradient *= self._rate / math.sqrt(1 + self._experience / _TOKENS_AT_FULL_RATE)
-        self.network.weights -= gradient
+        rate = self._rate / math.sqrt(1 + self._experience / _TOKENS_AT_FULL_RATE)
+        for first in range(0, len(gradient), _FLOATS_IN_CACHE):
+            at = slice(first, first + _FLOATS_IN_CACHE)
+            step, mean_square = gradient[at], self._mean_square[at]
+            # The gradient is summed over tokens. Adding one keeps a few from making a full step.
+            work = np.square(step)
+            work += 1
+            work -= mean_square
+            work *= max(1 / self._updates, 0.05)
+            mean_square += work
+            step /= np.sqrt(mean_square, out=work)
+            step *= rate
+            self.network.weights[at] -= step
