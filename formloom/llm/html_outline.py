@@ -36,6 +36,9 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies share sidebar social"
     " sponsored subscribe".split()
 )
+# Blog software lists a post's topics among its classes. They say nothing about the page's layout.
+_POSTS = frozenset("article entry hentry post".split())
+_TOPIC_PREFIXES = ("author-", "category-", "tag-")
 # How much the markup's own claim to hold the article raises a container's score.
 _BONUS = {"article": 2.0, "main": 1.5}
 # A parent gets this share of a container's score, so it wins if it joins two like children.
@@ -83,10 +86,13 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """An element's generalised step, with sorted classes and no digits, and if it is furniture."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     classes = values.get("class", "").split()
+    if not _POSTS.isdisjoint([tag, *classes]):
+        classes = [name for name in classes if not name.startswith(_TOPIC_PREFIXES)]
     step = ".".join([tag, *sorted({re.sub(r"[\d>]+", "*", name) for name in classes})])
     names = (*classes, values.get("id", ""), values.get("role", ""))
     own_names = " ".join(name for name in names if not name.startswith(("has-", "no-", "with-")))
-    words = {tag, *re.findall(r"[a-z]+", own_names)}
+    # The names of the main element describe the layout around it, as "sidebar-left" does.
+    words = {tag} if tag == "main" else {tag, *re.findall(r"[a-z]+", own_names)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     page_header = "header" in words and not in_article
     return step, tag in _FURNITURE or hidden or page_header or bool(words & _FURNITURE_WORDS)
@@ -152,7 +158,7 @@ class Outline:
         self._open = Element(tag, step, furniture, parent, box, block)
         self._open_tags[tag] += 1
         self._elements.append(self._open)
-        if tag == "main" or (tag == "h1" and in_article):
+        if (tag == "main" or (tag == "h1" and in_article)) and not self._open_tags["template"]:
             # Whatever wraps the article is layout, even a form or a "sidebar-layout".
             while parent is not None and not parent.holds_article:
                 parent.holds_article, parent = True, parent.parent

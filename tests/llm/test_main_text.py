@@ -20,6 +20,12 @@ SCHEMA = "page_id long, url string, html string, text string, host string"
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "a\nb\nc\nd\ne"),
         ("<article><header><h1>Title</h1></header><div><p>Body text</p></div>", "Title\nBody text"),
         ("<form><div class='sidebar-layout'><main><p>Wrapped</p></main></div></form>", "Wrapped"),
+        ("<main class='sidebar-left'><p>Beside a sidebar</p></main>", "Beside a sidebar"),
+        ("<article class='comments-open'><h1>Title</h1><p>Body", "Title\nBody"),
+        ("<div class='post tag-social category-cookies'><p>Filed under</div>", "Filed under"),
+        ("<main hidden><p>An earlier view of the page</main><main><p>Shown</main>", "Shown"),
+        ("<template><main><p>Never rendered at all</main></template><p>Shown", "Shown"),
+        ("<article><p>Body text<div class='tag-menu'>a b c</div></article>", "Body text"),
         ("<nav>menu</nav><div class=ad>buy</div><footer>legal</footer>", ""),
         ("<p class=ad>buy<p>news<p hidden>not shown", "news"),
         ("<p>cut off <a href='x", "cut off"),
@@ -49,6 +55,12 @@ def test_paths_ignore_ids_digits_and_the_order_of_classes():
     assert {Outline(html).best_path() for html in pages} == {"body>div.post-*.wide"}
 
 
+def test_posts_on_different_topics_vote_for_one_path():
+    topics = "category-news tag-a", "category-sport author-b", ""
+    pages = (f'<article class="post {names}">x' for names in topics)
+    assert {Outline(html).best_path() for html in pages} == {"body>article.post"}
+
+
 def test_a_host_outvotes_the_page_that_would_mislead_itself(spark):
     def page(story, box="A box of middling length"):
         return f'<div class="box">{box}</div><div class="story n{len(story)}">{story}</div>'
