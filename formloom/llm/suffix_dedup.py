@@ -256,12 +256,14 @@ def cut_repeats(
     """
     others = one_row_per_id(documents).withColumn("text", F.col("text").isNotNull())
     others = others.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    remaining = F.arrow_udf(_remaining_text, "string")("text", "spans")
-    covered = F.exists("spans", lambda span: span["end"] - span["start"] == F.octet_length("text"))
+    # Marked like this, the function is not run a second time for the filter on its result.
+    remaining = F.arrow_udf(_remaining_text, "string").asNondeterministic()("text", "spans")
     return (
         _with_spans(texts_of(documents), length, share_bytes)
-        .where(~covered)
         .join(others, "doc_id")
-        .select(F.col("row").withField("text", F.when(F.col("row.text"), remaining)).alias("row"))
+        .select("row", (F.size("spans") > 0).alias("was_cut"), remaining.alias("remaining"))
+        .where("remaining != '' OR NOT was_cut")
+        .withColumn("remaining", F.when(F.col("row.text"), F.col("remaining")))
+        .select(F.col("row").withField("text", F.col("remaining")).alias("row"))
         .select("row.*")
     )

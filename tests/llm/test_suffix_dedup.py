@@ -95,3 +95,11 @@ def test_cutting_keeps_columns_and_whole_characters(spark):
 
 def test_no_documents_give_no_rows(no_documents):
     assert find_repeats(no_documents).isEmpty()
+
+
+def test_a_document_goes_if_only_part_of_a_character_is_left(spark):
+    # The two accented letters have the same first byte.
+    shared = " ".join(f"word{number}" for number in range(20))
+    rows = [(1, f"{shared}é"), (2, f"{shared}è"), (3, f"{shared}è{shared}"), (4, ""), (5, None)]
+    cut = cut_repeats(documents_of(spark, rows)).select("doc_id", "text")
+    assert sorted(map(tuple, cut.collect())) == [rows[0], (4, ""), (5, None)]
