@@ -5,10 +5,11 @@ JSON null and a missing member both come out as SQL NULL.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Spark holds a number written with an exponent as a double and prints it as 1000.0 or 1.0E10.
 _PRINTED_DOUBLE = r"[0-9](\.0|E-?[0-9]+)([,\]}]|\z)"
@@ -74,15 +75,6 @@ def text(value: Column) -> Column:
     return bind(value, of)
 
 
-def scalar_text(value: Column) -> Column:
-    """The :func:`text` of a string, number or boolean, without leaving generated code.
-
-    Numbers inside an object or array keep Spark's spelling.
-    """
-    is_double = F.schema_of_variant(value) == "DOUBLE"
-    return F.when(is_double, _plain_decimal(value)).otherwise(value.cast("string"))
-
-
 def is_present(value: Column) -> Column:
     """Whether a value is neither missing nor JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -140,26 +132,42 @@ def entries(value: Column, entry_type: str = "variant") -> Column:
     )
 
 
+def _strings_in(record: Column, shape: T.DataType) -> Iterator[Column]:
+    if isinstance(shape, T.StructType):
+        for member in shape:
+            yield from _strings_in(record[member.name], member.dataType)
+    elif isinstance(shape, T.StringType):
+        yield record
+
+
+def _with_strings_uncast(shape: T.DataType) -> str:
+    if isinstance(shape, T.StructType):
+        members = (f"`{member.name}`:{_with_strings_uncast(member.dataType)}" for member in shape)
+        return f"struct<{','.join(members)}>"
+    return "variant" if isinstance(shape, T.StringType) else shape.simpleString()
+
+
+def _with_texts(uncast: Column, shape: T.DataType) -> Column:
+    if isinstance(shape, T.StructType):
+        members = (_with_texts(uncast[m.name], m.dataType).alias(m.name) for m in shape)
+        return F.when(uncast.isNotNull(), F.struct(*members))
+    return text(uncast) if isinstance(shape, T.StringType) else uncast
+
+
 def records(value: Column, members: str, read: Callable[[Column, str], Column] = entries) -> Column:
     """The entries of a value as structs of ``members``, which are listed as ``name:type,...``.
 
-    A member of type string gets its :func:`text`. Spark's much faster cast gives just that unless
-    it prints a double, and only then are the members read again one by one. ``read`` finds the
-    entries, as :func:`entries` does.
+    A member of type string gets its :func:`text`, also inside a nested struct. Spark's much faster
+    cast gives just that unless it prints a double, and only then are the members read again one by
+    one. ``read`` finds the entries, as :func:`entries` does.
     """
-    listed = (member.split(":", 1) for member in members.split(","))
-    types = {name.strip("`"): data_type for name, data_type in listed}
-    strings = [name for name in types if types[name] == "string"]
-    uncast = ",".join(f"`{name}`:{'variant' if name in strings else types[name]}" for name in types)
-
-    def with_texts(entry: Column) -> Column:
-        values = {name: text(entry[name]) if name in strings else entry[name] for name in types}
-        return F.when(entry.isNotNull(), F.struct(*(values[name].alias(name) for name in types)))
+    shape = T.DataType.fromDDL(f"struct<{members}>")
 
     def of(held: Column) -> Column:
         def checked(cast: Column) -> Column:
-            doubtful = F.exists(F.concat(*(cast[name] for name in strings)), _may_print_double)
-            reread = F.transform(read(held, f"struct<{uncast}>"), with_texts)
+            doubtful = F.exists(F.concat(*_strings_in(cast, shape)), _may_print_double)
+            uncast = read(held, _with_strings_uncast(shape))
+            reread = F.transform(uncast, lambda entry: _with_texts(entry, shape))
             return F.when(doubtful, reread).otherwise(cast)
 
         return bind(read(held, f"struct<{members}>"), checked)

@@ -18,7 +18,7 @@ from formloom.functions.casts import TEXT_READERS
 from formloom.functions.forms import ANSWER_MEMBERS, answer_map, form_entries
 from formloom.functions.helpers import sqlize_tenant_id
 from formloom.functions.keys import surrogate_key
-from formloom.functions.values import compact_json, is_present, json_order_key, scalar_text
+from formloom.functions.values import compact_json, is_present, json_order_key, text
 from formloom.operators.ranking import first_per_group
 
 ACCEPTED = "ok"
@@ -51,7 +51,7 @@ def form(product: Product, members: str) -> Column:
 def _header_value(column: HeaderColumn) -> Column:
     if column.type == "variant":
         return F.when(is_present(member(column.member)), member(column.member))
-    written = scalar_text(member(column.member))
+    written = text(member(column.member))
     return surrogate_key(written) if column.hashed else TEXT_READERS[column.type](written)
 
 
@@ -89,8 +89,8 @@ def _has_elements(product: Product) -> Column:
 def _extraction_steps(product: Product) -> tuple[dict[str, Column], ...]:
     extracted = {
         "verdict": _verdict(product),
-        "create_user": scalar_text(member("createdUser")),
-        "update_user": scalar_text(member("updatedUser")),
+        "create_user": text(member("createdUser")),
+        "update_user": text(member("updatedUser")),
         **{column.name: _header_value(column) for column in product.common_columns},
         "version": compact_json(member(product.version_member)),
         "entries": form(product, ANSWER_MEMBERS),

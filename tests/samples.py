@@ -341,9 +341,11 @@ def _respelled_numbers() -> list[tuple]:
     """Two versions of one award, whose numeric ids are written plainly and with an exponent."""
 
     def version(number: int, thousand: str, twenty: str) -> str:
+        header = {"projectNumber": "<<1.5e10>>", "projectTitle": {"part": [twenty, "2.0"]}}
+        picks = {**element("picks", "a,b"), "extraSettings": {"multi": "<<1e0>>"}}
         records = [{"id": twenty, "name": thousand, "effort": 60}, {"id": 20}]
         form = element(thousand, "1e3,"), element("Sponsor", records, lookupType="sponsor")
-        printed = award("north-u", thousand, number, *form, projectNumber="<<1.5e10>>")
+        printed = award("north-u", thousand, number, *form, picks, **header)
         return re.sub('"<<(.*?)>>"', r"\1", printed)
 
     return delivered(
