@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 14
+_MAX_HEAD_BYTES = 1 << 26
+_LENGTH = re.compile(r"[0-9]{1,20}")
 _DIGESTS = ("sha1", "sha256", "sha512", "md5")
 
 
@@ -48,32 +52,57 @@ def _seek_member(stream: BinaryIO, start: int) -> int:
         start += len(data) - len(_GZIP_MAGIC) + 1
 
 
-def _members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes | None]]:
+def _header_fields(head: bytes) -> dict[str, str]:
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
+class _Frame:
+    """A member's bytes as they are inflated. What overruns its Content-Length is not kept."""
+
+    def __init__(self) -> None:
+        self.headers: dict[str, str] | None = None
+        self._held = bytearray()
+        self._expected = _MAX_HEAD_BYTES
+
+    def feed(self, data: bytes) -> None:
+        if len(self._held) > self._expected:
+            return
+        searched = max(0, len(self._held) - len(_BLANK_LINE))
+        self._held += data
+        in_head = self.headers is None and self._held.startswith(b"WARC/1.")
+        if in_head and (end := self._held.find(_BLANK_LINE, searched)) >= 0:
+            self.headers = _header_fields(self._held[:end])
+            del self._held[: end + len(_BLANK_LINE)]
+            length = _LENGTH.fullmatch(self.headers.get("content-length", ""))
+            self._expected = int(length[0]) + len(_BLANK_LINE) if length else -1
+
+    def block(self) -> bytes | None:
+        """The record's block, if the member ended where its headers said."""
+        if len(self._held) != self._expected or not self._held.endswith(_BLANK_LINE):
+            return None
+        return memoryview(self._held)[: -len(_BLANK_LINE)].tobytes()
+
+
+def _members(stream: BinaryIO) -> Iterator[tuple[int, int, _Frame | None]]:
     """The offset, compressed length and content of each gzip member; no content if it is broken."""
     offset, data = stream.tell(), b""
     while data := data or stream.read(_READ_BYTES):
-        inflater, parts, end = zlib.decompressobj(_GZIP), [], offset
-        try:
+        inflater, frame, end = zlib.decompressobj(_GZIP), _Frame(), offset
+        with suppress(zlib.error):
             while data:
-                parts.append(inflater.decompress(data))
+                frame.feed(inflater.decompress(data))
                 end += len(data) - len(inflater.unused_data)
                 data = b"" if inflater.eof else stream.read(_READ_BYTES)
-        except zlib.error:
-            parts.clear()
         if inflater.eof:
-            content, data = b"".join(parts), inflater.unused_data
+            data = inflater.unused_data
         else:
-            content, data, end = None, b"", _seek_member(stream, offset + 1)
-        yield offset, end - offset, content
+            frame, data, end = None, b"", _seek_member(stream, offset + 1)
+        yield offset, end - offset, frame
         offset = end
 
 
-def _header_fields(head: bytes) -> dict[str, str]:
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in fields}
-
-
 def _contradicts(claim: str | None, content: bytes) -> bool:
     """Whether a digest in base 32 or hex is wrong. One of an unknown algorithm cannot be told."""
     algorithm, _, value = (claim or "").lower().replace("-", "").partition(":")
@@ -84,17 +113,14 @@ def _contradicts(claim: str | None, content: bytes) -> bool:
     return value.rstrip("=") not in spellings
 
 
-def _parse(content: bytes | None) -> tuple[dict[str, str], bytes, str | None]:
-    if content is None:
+def _parse(frame: _Frame | None) -> tuple[dict[str, str], bytes, str | None]:
+    if frame is None:
         return {}, b"", "broken_gzip"
-    head, _, rest = content.partition(_BLANK_LINE)
-    if not head.startswith(b"WARC/1."):
+    if (headers := frame.headers) is None:
         return {}, b"", "not_warc"
-    headers = _header_fields(head)
-    length = headers.get("content-length", "")
-    if not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
+    payload = block = frame.block()
+    if block is None:
         return headers, b"", "wrong_length"
-    payload = block = rest[: int(length)]
     if headers.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     if _contradicts(headers.get("warc-block-digest"), block):
@@ -110,7 +136,9 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Read an archive from the stream's position on, with one record in memory at a time.
 
     A block ends where Content-Length says, whatever it contains, and block and payload are checked
-    against their digests. After a broken member, reading goes on with the next one.
+    against their digests. A member that inflates to more than it announces, such as a whole archive
+    compressed as one, is reported without being held. After a broken member, reading goes on with
+    the next one.
     """
     for offset, length, content in _members(stream):
         yield Record(offset, length, *_parse(content))

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import PythonException
@@ -80,6 +81,9 @@ def test_each_record_is_a_gzip_member_at_its_offset():
         (altered(record(b"abc"), b"abc", b"abd"), "wrong_block_digest"),
         (altered(record(b"abc"), b"Length: 3", b"Length: 2"), "wrong_length"),
         (altered(record(b"abc"), b"Content-Length", b"Size"), "wrong_length"),
+        (altered(record(b"abc"), b"Length: 3", b"Length: " + b"9" * 5000), "wrong_length"),
+        (gzip.compress(gzip.decompress(record(b"abc")) * 2), "wrong_length"),
+        (record(b"abc", Note=random.Random(0).randbytes(100_000).hex()), None),
         (record(b"abc", **{"WARC-Payload-Digest": "sha1:AAAA"}), "wrong_payload_digest"),
         (record(b"", **{"WARC-Payload-Digest": f"SHA-256:{hashlib.sha256().hexdigest()}"}), None),
         (altered(record(b"abc"), b"Length: 3", b"LENGTH:\r\n\t3"), None),
@@ -95,6 +99,22 @@ def test_damage_is_named_and_reading_goes_on(member, error):
     assert found[2].payload == b"after"
 
 
+def test_bytes_beyond_the_announced_length_are_not_held():
+    archive = io.BytesIO()
+    with gzip.GzipFile(fileobj=archive, mode="wb", compresslevel=1) as member:
+        member.write(gzip.decompress(record(b"abc")))
+        member.writelines(bytes(1 << 20) for _ in range(200))
+    archive.write(record(b"after"))
+    archive.seek(0)
+    tracemalloc.start()
+    try:
+        errors = [one.error for one in read_records(archive)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert errors == ["wrong_length", None] and peak < 64 << 20
+
+
 def test_a_damaged_archive_fails_a_strict_read(spark, tmp_path):
     (tmp_path / "a crawl.warc.gz").write_bytes(record(b"whole") + record(b"cut off")[:-3])
     files = find_archives(spark, str(tmp_path))
