@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies share sidebar social"
     " sponsored subscribe".split()
 )
+# Within these, an article with a headline is a teaser for another page.
+_ASIDES = ("aside", "dialog", "footer", "nav")
 # Blog software lists a post's topics among its classes. They say nothing about the page's layout.
 _POSTS = frozenset("article entry hentry post".split())
 _TOPIC_PREFIXES = ("author-", "category-", "tag-")
@@ -105,6 +107,7 @@ class Outline:
         self._open = Element("body", "body")
         self._open_tags: Counter[str] = Counter()
         self._elements = [self._open]
+        self._has_headline = False
         # Each run of text with its element and whether it is in a link; None between two blocks.
         self._runs: list[tuple[str, Element, bool] | None] = []
         position = 0
@@ -158,11 +161,17 @@ class Outline:
         self._open = Element(tag, step, furniture, parent, box, block)
         self._open_tags[tag] += 1
         self._elements.append(self._open)
-        if (tag == "main" or (tag == "h1" and in_article)) and not self._open_tags["template"]:
+        is_headline = tag == "h1" and in_article and self._awaits_headline()
+        if (tag == "main" or is_headline) and not self._open_tags["template"]:
+            self._has_headline |= is_headline
             # Whatever wraps the article is layout, even a form or a "sidebar-layout".
             while parent is not None and not parent.holds_article:
                 parent.holds_article, parent = True, parent.parent
 
+    def _awaits_headline(self) -> bool:
+        """Only the first headline outside an aside is the page's own; comments may have one too."""
+        return not self._has_headline and not any(self._open_tags[tag] for tag in _ASIDES)
+
     def best_path(self) -> str | None:
         """The path of the container with the most text outside links; the first of equals."""
         for box in self._boxes:

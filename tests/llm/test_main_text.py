@@ -50,6 +50,22 @@ def test_everything_around_and_between_the_article_is_left_out():
     assert article_of(html, []) == "Head\nFirst link and some more.\nSecond."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{story}<section id='comments'>{other}</section></main>",
+        "<aside>{other}</aside>{story}",
+        "<nav>{other}</nav><form>{story}</form>",
+        "{story}<div class='related'>{other}</div>",
+        "<footer>{other}</footer>{story}",
+    ],
+)
+def test_teasers_and_comments_stay_out_although_they_have_headlines(layout):
+    story = "<article><h1>Title</h1><p>Body</p></article>"
+    other = f"<article><h1>Another</h1><p>{prose(2, 50)}</p></article>"
+    assert article_of(layout.format(story=story, other=other), []) == "Title\nBody"
+
+
 def test_paths_ignore_ids_digits_and_the_order_of_classes():
     pages = ('<body><div class="post-17 wide" id="a">x', '<DIV CLASS="wide  post-3"><p>y')
     assert {Outline(html).best_path() for html in pages} == {"body>div.post-*.wide"}
