@@ -180,7 +180,7 @@ def retype_columns(model: Model, warehouse: Warehouse) -> DataFrame:
         staged = StagedRows(
             rows, list(affected), product, folder, [F.xxhash64("load_id").alias("checksum")]
         )
-        merge = Merge(staged, warehouse, list(affected), product)
+        merge = Merge(staged.everything(), warehouse, list(affected), product)
 
         def migrate(layout: Layout) -> None:
             namespace = namespaces[layout.tenant_schema]
@@ -192,7 +192,7 @@ def retype_columns(model: Model, warehouse: Warehouse) -> DataFrame:
                     for c in namespace.tables[product.wide_table].schema
                 ]
             )
-            migrated = merge.write(namespace, layout, schema)
+            migrated = merge.write(staged, namespace, layout, schema)
             namespace.commit({product.wide_table: migrated}, {load_mark(product): None})
 
         in_parallel(warehouse.spark, [partial(migrate, layout) for layout in affected])
