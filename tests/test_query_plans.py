@@ -8,9 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from formloom import Model, build_models, parse_documents
+from formloom import AWARD, Model, build_models, parse_documents
 from formloom.jobs.inputs import documents
 from formloom.jobs.registry import JOBS
+from formloom.operators.star import bridge_rows
 from formloom.operators.versions import along_versions, versions
 from formloom.session import fill_in
 from formloom.sources.scratch import BROADCAST_LIMIT_SETTING, as_lookup
@@ -120,3 +121,20 @@ def test_a_build_reads_its_source_twice_however_many_tenants_it_has(spark, raw,
     )
     build_models(raw(rows).withColumn("raw", F.udf(counted).asNondeterministic()("raw")), warehouse)
     assert reads.value == 2 * len(rows)
+
+
+def test_a_group_key_is_hashed_before_its_answer_is_split(spark, plan_of):
+    cells = spark.range(3).selectExpr(
+        "'t' AS tenant_id", "string(id) AS award_id", "concat(id, ',b')::variant AS answer"
+    )
+    plan = plan_of(bridge_rows(cells, "'team'", AWARD, "text"))
+    assert plan.index("AS group_key") < plan.index("posexplode") < plan.index("AS row_key")
+
+
+def test_a_bridge_row_takes_less_room_than_the_digits_of_its_key(raw, warehouse):
+    answer = [f"S{at}" for at in range(5000)]
+    build_models(raw(delivered(award("t", "A", 1, element("Sponsor", answer)))), warehouse)
+    tenant = warehouse.namespace("ANALYTICS_T")
+    (folder,) = tenant.tables["brdg_award_sponsor"].folders
+    assert tenant.read("brdg_award_sponsor").count() == len(answer)
+    assert warehouse.files.size(warehouse.path(folder)) < 48 * len(answer)
