@@ -130,8 +130,13 @@ def _update_tenants(
 
 
 def _parse_once(batch: DataFrame, product: Product) -> DataFrame:
-    """The parsed batch, stored for its several readers. Only rejects keep their text."""
-    parsed = parse_deliveries(batch, product).select(*DELIVERY_COLUMNS, "verdict", "body")
+    """The parsed batch, stored for its several readers. Only rejects keep their text.
+
+    A batch is often a few large files. It is dealt out first, because the parse and all readers of
+    the stored rows would otherwise keep only one core busy per file.
+    """
+    spread = batch.hint("rebalance", "load_id")
+    parsed = parse_deliveries(spread, product).select(*DELIVERY_COLUMNS, "verdict", "body")
     slim = parsed.withColumn("raw", F.when(~is_accepted(), F.col("raw")))
     return extract(checkpoint(slim), product)
 

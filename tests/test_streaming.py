@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formloom import AWARD, Warehouse
 from formloom.errors import RunStopped
 from formloom.plans.wide_tables import ensure_wide_table
+from formloom.session import filled_in
 from formloom.sources.across import unpivot_tables
 from formloom.sources.tables import read_table
 from formloom.streaming import awards, ingest, models, sessions
@@ -127,6 +128,15 @@ def test_a_batch_of_wide_rows_is_read_once(feed):
     assert feed.query.lastProgress.numInputRows == 2
 
 
+def test_a_batch_of_one_file_is_parsed_by_several_tasks(spark, raw):
+    batch = raw(delivered(*(award("t", f"A{n}", 1, element("x")) for n in range(400)))).coalesce(1)
+    with filled_in(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parsed = models._parse_once(batch, AWARD)
+    tasks = parsed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
 def test_a_new_save_reads_only_the_weeks_of_its_session(feed, monkeypatch):
     def saves(first_id, times):
         texts = (award("t", "A", 0, updatedUser="u", updateDate=str(time)) for time in times)
