@@ -13,7 +13,7 @@ from formloom.functions.keys import surrogate_key
 from formloom.functions.times import SECONDS_PER_DAY, seconds_between
 from formloom.operators.documents import is_accepted, parse_deliveries, parse_documents
 from formloom.sources.tables import DELIVERY_COLUMNS, DELIVERY_SCHEMA
-from formloom.sources.warehouse import Namespace, Table
+from formloom.sources.warehouse import UNIQUE_TEXT, Namespace, Table
 from formloom.streaming.runner import DEFAULT_BATCH_BYTES, first_seen, start
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -55,7 +55,9 @@ def ingest(
             "destination", F.expr("if(reason IS NULL, 'raw', 'quarantine')")
         )
         schemas = {"raw": checked.drop("reason").schema, "quarantine": checked.schema}
-        added = namespace.warehouse.write_many(namespace.name, routed, "destination", schemas)
+        added = namespace.warehouse.write_many(
+            namespace.name, routed, "destination", schemas, **UNIQUE_TEXT
+        )
         return {
             name: namespace.extended(name, replace(added[name], schema=schema))
             for name, schema in schemas.items()
